@@ -1,0 +1,144 @@
+"""Strict and lossless reading of JSON text with built-in expressions.
+
+Plain ``from_json`` is not enough for a bronze layer. It ignores text after the first value, takes
+the first of repeated member names, respells numbers (``12345678.50`` becomes ``1.23456785E7``), and
+returns the string ``"{}"`` and the object ``{}`` as the same text.
+
+``parse_strict`` closes the first gap and ``flatten_record`` the second. The other two are closed by
+*marking*: before parsing, literals (numbers, booleans, null) and strings that look like a container
+are turned into strings with a leading ``~``. In what is parsed from marked text, the first
+characters therefore tell a value's kind, and ``plain_value`` gives the value back as it was written.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+RECORD_TYPE = "map<string,string>"
+MARKED_NULL = "~null"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+_BRACKET_OR_MARK = r"[{\[~]|\\u00(?:[57][bB]|7[eE])"
+_NEEDS_NO_MARK = rf'"(?!{_BRACKET_OR_MARK}){_CHARACTERS}"|[^"0-9tfn-]++|"{_CHARACTERS}"\s*+:'
+# \G ties each match to the end of the one before, so a match never starts inside a string.
+_NEXT_TO_MARK = rf'\G((?:{_NEEDS_NO_MARK})*+)(?:"({_CHARACTERS})"|({_LITERAL})(?!\s*+:))'
+_MARKED_VALUE = rf'(?<=[\[,:])(?:"~({_LITERAL})"|(")~)'
+_MARKED_EMPTY = r"\A(?:|\[\]|\{\}|~false|~-?0(?:\.0+)?(?:[eE].+)?)\z"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def mark_scalars(text: Column) -> Column:
+    """Mark JSON text as described above. Valid text stays valid and invalid text stays invalid."""
+    return F.regexp_replace(text, _NEXT_TO_MARK, '$1"~$2$3"')
+
+
+def is_object(marked: Column) -> Column:
+    return marked.startswith("{")
+
+
+def is_array(marked: Column) -> Column:
+    return marked.startswith("[")
+
+
+def is_empty(marked: Column) -> Column:
+    """Whether a marked value is ``[]``, ``{}``, the empty string, zero or false."""
+    return ((F.octet_length(marked) <= 2) | marked.startswith("~")) & marked.rlike(_MARKED_EMPTY)
+
+
+def plain_value(marked: Column) -> Column:
+    """A marked value as text: strings decoded, literals as written, containers as compact JSON."""
+    unmarked = (
+        F.when(marked == MARKED_NULL, None)
+        .when(marked.startswith("~"), F.substr(marked, F.lit(2)))
+        .when(is_array(marked) | is_object(marked), F.regexp_replace(marked, _MARKED_VALUE, "$1$2"))
+        .otherwise(marked)
+    )
+    return F.when(marked.contains("~"), unmarked).otherwise(marked)
+
+
+def parse_strict(text: Column, data_type: str) -> Column:
+    """The value of ``text`` if it is exactly one strict JSON value of that type, else null.
+
+    The text is parsed inside an envelope, which comes out intact only if nothing follows the value.
+    """
+    envelope = F.concat(F.lit('{"envelope":{"value":['), text, F.lit('],"seal":[]}}'))
+    parsed = F.from_json(envelope, f"envelope map<string,array<{data_type}>>, error string", _STRICT)
+
+    def unwrap(result: Column) -> Column:
+        values = result["envelope"]["value"]
+        intact = F.map_keys(result["envelope"]) == F.lit(["value", "seal"])
+        return F.when(result["error"].isNull() & intact & (F.size(values) == 1), F.get(values, 0))
+
+    return let(parsed, unwrap)
+
+
+def array_objects(marked: Column) -> Column:
+    """The elements of a marked array as records, with null for each element that is no object."""
+    one_by_one = F.transform(
+        F.from_json(marked, "array<string>"),
+        lambda element: F.when(is_object(element), F.from_json(element, RECORD_TYPE)),
+    )
+    return F.coalesce(F.from_json(marked, f"array<{RECORD_TYPE}>"), one_by_one)
+
+
+def list_entries(column: str, members: Sequence[str]) -> Column:
+    """The object elements of a bronze list column, as structs of the given text members.
+
+    Text that is not a valid JSON array has no entries. Only a list that also holds other elements
+    than objects takes the slower path that looks at them one by one.
+    """
+    entry_type = "struct<" + ",".join(f"{member}:string" for member in members) + ">"
+    one_by_one = F.transform(
+        parse_strict(mark_scalars(F.col(column)), "array<string>"),
+        lambda element: F.when(is_object(element), F.from_json(plain_value(element), entry_type)),
+    )
+    entries = F.coalesce(parse_strict(F.col(column), f"array<{entry_type}>"), one_by_one)
+    return F.filter(entries, lambda entry: entry.isNotNull())
+
+
+def flatten_record(record: Column) -> Column:
+    """A marked record as a map from dotted path to plain text, with objects opened at any depth.
+
+    Arrays stay JSON text, and an empty nested object gives no path.
+    """
+    nested = F.filter(F.map_values(record), is_object)
+    depth_bound = F.array_max(F.transform(nested, lambda text: F.size(F.split(text, r"\{")) - 1))
+    levels = F.array_repeat(F.lit(0), F.coalesce(depth_bound, F.lit(0)))
+    members = F.aggregate(levels, _last_per_name(F.map_entries(record)), lambda members, _: _open_objects(members))
+    return F.transform_values(F.map_from_entries(members), lambda _, value: plain_value(value))
+
+
+def _open_objects(members: Column) -> Column:
+    """Replace each member that is an object by that object's own members."""
+
+    def opened(member: Column) -> Column:
+        children = F.transform(
+            _last_per_name(F.map_entries(F.from_json(member["value"], RECORD_TYPE))),
+            lambda child: F.struct(
+                F.concat_ws(".", member["key"], child["key"]).alias("key"), child["value"].alias("value")
+            ),
+        )
+        return F.when(is_object(member["value"]), children).otherwise(F.array(member))
+
+    return _last_per_name(F.flatten(F.transform(members, opened)))
+
+
+def _last_per_name(members: Column) -> Column:
+    """Of members with one name, keep the last."""
+
+    def without_repeats(listed: Column) -> Column:
+        names = listed["key"]
+        last_ones = F.filter(
+            listed, lambda member, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["key"])
+        )
+        return F.when(F.size(F.array_distinct(names)) == F.size(listed), listed).otherwise(last_ones)
+
+    return let(members, without_repeats)
