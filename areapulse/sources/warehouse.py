@@ -168,6 +168,16 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table and return it as stored."""
+        with self.change() as change:
+            change.replace(name, rows)
+        return change.read(name)
+
+    def checkpoint(self, stream: str) -> str:
+        """Where a streaming query that feeds this warehouse keeps its progress and state."""
+        return f"{self.root}/checkpoints/{stream}"
+
     def register_views(self) -> None:
         """Offer every table, as it is now, to ``spark.sql`` under its name."""
         snapshot = self.snapshot()

@@ -1,5 +1,6 @@
 """The jobs that follow their input as it arrives, built on Structured Streaming.
 
-Each job returns a configured ``DataStreamWriter``, so the caller picks the trigger and starts it.
-Its ``run_`` twin streams what a folder holds now and returns the resulting table.
+Each job starts a query and returns it. With an ``interval`` the query keeps running; without one
+it takes what has arrived since its checkpoint and stops. The job's ``run_`` twin streams what a
+data folder holds now into the shared scratch folder and returns the resulting table.
 """
