@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 AREA = "area_cd"
 STAMP = "create_at"
+BRONZE_PREFIX = "bronze_"
 
 
 @dataclass(frozen=True)
@@ -22,14 +23,15 @@ class Feed:
 
     @property
     def table(self) -> str:
-        return f"bronze_{self.section.lower()}"
+        return BRONZE_PREFIX + self.section.lower()
 
-    def member_path(self, column: str) -> str:
-        """The dotted path within a record from which a declared column is filled."""
-        name = column.upper()
-        if self.nested and name.startswith(f"{self.nested}_"):
-            return f"{self.nested}.{name.removeprefix(f'{self.nested}_')}"
-        return name
+    @property
+    def members(self) -> dict[str, str]:
+        """The declared columns that a record fills, each with its dotted path within the record."""
+        paths = {column: column.upper() for column in self.columns if column not in (AREA, STAMP)}
+        if self.nested:
+            return {column: path.replace(f"{self.nested}_", f"{self.nested}.") for column, path in paths.items()}
+        return paths
 
 
 def _names(text: str) -> tuple[str, ...]:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.feeds import STAMP
+from areapulse.functions.values import computed_once
 
-STAMP_FORMAT = "yyyy-MM-dd-HH:mm:ss"
-UNDATED = "undated"
+# The hour number under which rows with invalid stamps are stored. It lies before all real hours.
+UNDATED = -1_000_000_000
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -38,6 +39,11 @@ def stamp_hour(stamp: Column | str = STAMP) -> Column:
     return _hour_number(stamp, _STAMP)
 
 
+def hour_or_undated() -> Column:
+    """The hour number of a row's stamp. All invalid stamps share ``UNDATED``."""
+    return F.coalesce(stamp_hour(), F.lit(UNDATED))
+
+
 def reading_hour(text: Column | str) -> Column:
     """The hour number of a ``yyyy-MM-dd HH:mm`` reading time."""
     return _hour_number(text, _READING_TIME)
@@ -49,7 +55,7 @@ def is_valid_stamp(stamp: Column | str = STAMP) -> Column:
 
 def with_hour(rows: DataFrame) -> DataFrame:
     """The rows that have a valid stamp, with its hour number as ``hour``."""
-    return rows.withColumn("hour", stamp_hour()).where(F.col("hour").isNotNull())
+    return rows.withColumn("hour", computed_once(stamp_hour())).where(F.col("hour").isNotNull())
 
 
 def stamp_seconds(stamp: Column | str = STAMP) -> Column:
@@ -63,16 +69,6 @@ def reading_seconds(text: Column | str) -> Column:
     return reading_hour(text).cast("long") * 3600 + _two_digits_at(text, 15) * 60
 
 
-def format_stamp(time: Column | str) -> Column:
-    """A timestamp written as a batch stamp."""
-    return F.date_format(time, STAMP_FORMAT)
-
-
-def hour_label(stamp: Column | str = STAMP) -> Column:
-    """The stamp's hour as ``yyyy-MM-dd-HH``. All invalid stamps share the label ``UNDATED``."""
-    return F.when(is_valid_stamp(stamp), F.substring(stamp, 1, 13)).otherwise(UNDATED)
-
-
 def hour_start(hour: Column) -> Column:
     """The start of a numbered hour as a timestamp without zone."""
     return F.timestamp_add("HOUR", hour, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -23,6 +23,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator. A later filter on the column then cannot copy the expression and run it again."""
+    return F.explode(F.array(value))
+
+
 def number(text: Column | str) -> Column:
     """A plain decimal as a double. Placeholders, exponents, separators and padding give null."""
     return F.when(F.rlike(text, F.lit(_NUMBER)), _as_double(text))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.feeds import AREA, STAMP, Feed
-from areapulse.functions.clock import stamp_hour, with_hour
+from areapulse.functions.clock import hour_or_undated, stamp_hour, with_hour
 from areapulse.functions.values import is_known_key, named
 from areapulse.operators.layout import stack
 
@@ -42,6 +42,11 @@ def first_per_hour(rows: DataFrame, key: Sequence[str], wanted: Sequence[str] |
     return rows.groupBy(stamp_hour().alias("_hour"), *key).agg(first).select(*unpack("_first", wanted, key))
 
 
+def hours_of(rows: DataFrame) -> list[int]:
+    """The hour numbers that occur. How many depends on the time covered, not on the number of rows."""
+    return [hour for (hour,) in rows.select(hour_or_undated()).distinct().collect()]
+
+
 def hourly_readings(rows: DataFrame, feed: Feed, *wanted: str) -> DataFrame:
     """What reports start from: the key, ``hour`` number, stamp and ``wanted`` columns of each first row.
 

@@ -1,119 +1,133 @@
-"""From landed documents to flat records, in one pass of built-in expressions and without a shuffle.
+"""From landed documents to flat records, in one pass and without a shuffle.
 
-The steps are ``screen_documents``, ``split_sections`` and ``explode_records``. Each parse sits in a
-generator (``explode`` or ``inline``). Catalyst cannot push a later filter below a generator, so no
-text is parsed a second time just to be filtered.
+Bodies cross to Python in Arrow batches, are decoded once, and come back under declared schemas.
+Joins, explosions and counts all stay in Spark.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from areapulse.feeds import STAMP, Feed
-from areapulse.functions import jsontext
+from areapulse.functions import bodies
 from areapulse.operators.joins import flag_listed
 
-ROOT = "CITYDATA"
+# The helper travels with each task, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(bodies)
+
 OK = "ok"
 
+# A decoded document takes many times the memory of its text, so only this many are held at once.
+_DOCUMENTS_AT_ONCE = 64
+
 
 def batch_stamps(payloads: DataFrame) -> DataFrame:
     """``batch_id`` and ``create_at``: a batch is stamped with its last fetch, even one that failed."""
     return payloads.groupBy("batch_id").agg(F.max("fetched_at").alias(STAMP))
 
 
-def _marked_root() -> Column:
-    root = jsontext.parse_strict(jsontext.mark_scalars(F.col("body")), f"struct<{ROOT}:string>")[ROOT]
-    return jsontext.let(root, lambda text: F.when(jsontext.is_object(text), text))
+def screen(
+    documents: DataFrame, areas: DataFrame | None = None, fields: str = "", read: Callable[[dict], dict] = lambda _: {}
+) -> DataFrame:
+    """Add ``status``: ``unlisted`` if ``areas`` lack the document's area, ``empty``, ``malformed`` or ``ok``.
 
+    ``read`` makes the values of further ``fields``, given as a DDL schema, from the root object of
+    an ok document. Only the other documents keep their ``body``.
+    """
+    flagged = documents.withColumn("listed", F.lit(True)) if areas is None else flag_listed(documents, "area_id", areas)
+    added = StructType.fromDDL(f"struct<{fields}>")
+    schema = StructType([*flagged.drop("body").schema, *added]).add("usable", "boolean").add("body", "string")
+    content_type = to_arrow_type(added)
+
+    def content_of(body: str | None, listed: bool) -> dict | None:
+        try:
+            root = bodies.root_of(body) if body and listed else None
+            return None if root is None else read(root)
+        except RecursionError:
+            return None
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+                part = batch.slice(start, _DOCUMENTS_AT_ONCE)
+                texts = part["body"].to_pylist()
+                contents = list(map(content_of, texts, part["listed"].to_pylist()))
+                kept = [text if content is None else None for text, content in zip(texts, contents, strict=True)]
+                decoded = pa.array(contents, content_type)
+                results = [*decoded.flatten(), decoded.is_valid(), pa.array(kept, pa.string())]
+                yield pa.record_batch([*part.drop_columns("body").columns, *results], schema.names)
+
+    status = (
+        F.when(F.col("usable"), OK)
+        .when(~F.col("listed"), "unlisted")
+        .when(F.col("body") != "", "malformed")
+        .otherwise("empty")
+    )
+    return flagged.mapInArrow(decode, schema).withColumn("status", status).drop("listed", "usable")
 
-def root_json() -> Column:
-    """The root object of ``body`` as compact JSON; null unless the body is a usable document."""
-    return jsontext.let(_marked_root(), jsontext.plain_value)
 
+def with_root(documents: DataFrame, areas: DataFrame) -> DataFrame:
+    """``screen``, adding the ``root`` object as compact JSON."""
+    return screen(documents, areas, "root string", lambda root: {"root": bodies.to_json(root)})
 
-def root_sections(feeds: Sequence[Feed] = ()) -> Column:
-    """A struct of the feeds' sections as marked text; null unless ``body`` is a usable document.
 
-    Without feeds this is the cheapest check of a body. The slower second reading is reached only
-    by bodies that fail the first; it lets the last of several root members count.
+def with_records(documents: DataFrame, areas: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """``screen``, adding an array of records under each section's name, and the ``defects`` with their content.
+
+    A record has its ``declared`` members in a struct and all ``further`` ones in a map, both by dotted path.
     """
-    sections = "struct<" + ",".join(f"{feed.section}:string" for feed in feeds) + ">"
-    body = jsontext.mark_scalars(F.col("body")) if feeds else F.col("body")
-    return F.coalesce(
-        jsontext.parse_strict(body, f"struct<{ROOT}:{sections}>")[ROOT], F.from_json(_marked_root(), sections)
-    )
+    declared = {feed.section: frozenset(feed.members.values()) for feed in feeds}
 
+    def read(root: dict) -> dict:
+        content = {"defects": []}
+        for name, paths in declared.items():
+            section = root.get(name)
+            records = map(bodies.flatten, bodies.records_of(section))
+            content[name] = [(flat, [(path, flat[path]) for path in sorted(flat.keys() - paths)]) for flat in records]
+            if reason := bodies.defect_of(section):
+                content["defects"].append((name, reason, bodies.to_json(section)))
+        return content
 
-def body_status(content: Column) -> Column:
-    """``ok``, ``empty`` or ``malformed``, given what ``root_json`` or ``root_sections`` made of ``body``."""
-    body = F.col("body")
-    return F.when(body.isNull() | (body == ""), "empty").when(content.isNull(), "malformed").otherwise(OK)
+    fields = ["defects array<struct<section string, reason string, content string>>"]
+    for feed in feeds:
+        members = ", ".join(f"`{path}` string" for path in feed.members.values())
+        fields.append(f"{feed.section} array<struct<declared struct<{members}>, further map<string, string>>>")
+    return screen(documents, areas, ", ".join(fields), read)
 
 
-def screen_documents(payloads: DataFrame, areas: DataFrame, content: Column) -> DataFrame:
-    """Add ``content``, and ``status``, which is ``unlisted`` or else the ``body_status``."""
-    listed = F.col("listed")
-    return (
-        flag_listed(payloads, "area_id", areas)
-        .withColumn("content", F.explode(F.array(F.when(listed, content))))
-        .withColumn("status", F.when(listed, body_status(F.col("content"))).otherwise("unlisted"))
-        .drop("listed")
-    )
+def with_defects(documents: DataFrame, areas: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """``screen``, adding ``defects``: each ``section`` that is wholly or partly unusable, with the ``reason``."""
+    sections = [feed.section for feed in feeds]
 
+    def read(root: dict) -> dict:
+        return {"defects": [(name, reason) for name in sections if (reason := bodies.defect_of(root.get(name)))]}
 
-def split_sections(payloads: DataFrame, areas: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per usable document and ``section``, with its ``shape`` and its marked ``records``.
+    return screen(documents, areas, "defects array<struct<section string, reason string>>", read)
 
-    An unusable document gives one row with a null section. ``reason`` says what is wrong with a
-    document or section and ``content`` keeps its text; both are null if nothing is wrong. An array
-    with ``stray_elements`` still gives its objects as records.
-    """
-    usable = F.col("status") == OK
-    text, shape, elements = F.col("text"), F.col("shape"), F.col("elements")
-    sections = [
-        F.struct(F.lit(feed.section).alias("section"), F.col("content")[feed.section].alias("text")) for feed in feeds
-    ]
-    parsed = F.when(shape == "array", jsontext.array_objects(text)).when(
-        shape == "object", F.array(F.from_json(text, jsontext.RECORD_TYPE))
-    )
-    reason = (
-        F.when(~usable, F.col("status"))
-        .when(shape == "scalar", "scalar_section")
-        .when(F.exists(elements, lambda element: element.isNull()), "stray_elements")
-    )
-    return (
-        screen_documents(payloads, areas, root_sections(feeds))
-        .withColumn("body", F.when(~usable, F.col("body")))
-        .select("*", F.inline_outer(F.when(usable, F.array(*sections))))
-        .withColumn("shape", _shape(text))
-        .withColumn("elements", F.explode(F.array(parsed)))
-        .withColumns({"records": F.array_compact(elements), "reason": reason})
-        .withColumn("content", F.when(F.col("reason").isNotNull(), F.coalesce("body", jsontext.plain_value(text))))
-        .drop("body", "status", "text", "elements")
-    )
 
+def with_shapes(documents: DataFrame, areas: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """``screen``, adding ``shapes``: each ``section`` with its ``shape`` and number of ``records``."""
+    sections = [feed.section for feed in feeds]
 
-def _shape(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "missing")
-        .when(text == jsontext.MARKED_NULL, "null")
-        .when(jsontext.is_empty(text), "empty")
-        .when(jsontext.is_object(text), "object")
-        .when(jsontext.is_array(text), "array")
-        .otherwise("scalar")
-    )
+    def read(root: dict) -> dict:
+        shapes = {name: bodies.shape_of(root[name]) if name in root else "missing" for name in sections}
+        return {"shapes": [(name, shape, len(bodies.records_of(root.get(name)))) for name, shape in shapes.items()]}
+
+    return screen(documents, areas, "shapes array<struct<section string, shape string, records bigint>>", read)
 
 
-def explode_records(sections: DataFrame) -> DataFrame:
-    """One row per record, with ``members`` as a map from path to text, and one row per ``reason``."""
+def with_paths(documents: DataFrame, areas: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """``screen``, adding ``records``: each one's ``section``, its dotted ``paths`` and the ``null_paths`` of those."""
+    sections = [feed.section for feed in feeds]
 
-    def row(members: Column, reason: Column, content: Column) -> Column:
-        return F.struct(members.alias("members"), reason.alias("reason"), content.alias("content"))
+    def read(root: dict) -> dict:
+        flats = [(name, bodies.flatten(record)) for name in sections for record in bodies.records_of(root.get(name))]
+        return {"records": [(name, list(flat), [path for path in flat if flat[path] is None]) for name, flat in flats]}
 
-    no_text, no_members = F.lit(None).cast("string"), F.lit(None).cast(jsontext.RECORD_TYPE)
-    records = F.transform("records", lambda record: row(jsontext.flatten_record(record), no_text, no_text))
-    rejected = F.when(F.col("reason").isNotNull(), F.array(row(no_members, F.col("reason"), F.col("content"))))
-    carried = [name for name in sections.columns if name not in ("records", "reason", "content", "shape")]
-    return sections.select(*carried, F.inline(F.flatten(F.array_compact(F.array(records, rejected)))))
+    fields = "records array<struct<section string, paths array<string>, null_paths array<string>>>"
+    return screen(documents, areas, fields, read)

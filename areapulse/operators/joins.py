@@ -20,15 +20,6 @@ def join_back(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(renamed), equal_keys, how).drop(*renamed.values())
 
 
-def distinct_left_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """The distinct rows of a left join.
-
-    Each side is made distinct first. That makes the result distinct too, and an area answered in
-    many pages never multiplies its copies on one side by its copies on the other.
-    """
-    return left.distinct().join(right.distinct(), on, "left")
-
-
 def flag_listed(rows: DataFrame, area_column: str, areas: DataFrame) -> DataFrame:
     """Add ``listed``: whether the row's area is in the area list.
 

@@ -1,12 +1,13 @@
 """The newest rows of a table: its newest batch, each area's newest batch, or each key's newest row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.feeds import AREA, STAMP
-from areapulse.functions.clock import is_valid_stamp, stamp_seconds
+from areapulse.functions.clock import UNDATED, is_valid_stamp, stamp_seconds
+from areapulse.functions.values import computed_once
 from areapulse.operators.dedup import candidate, unpack
 from areapulse.operators.joins import join_back
 
@@ -25,6 +26,20 @@ def newest_batch(rows: DataFrame) -> DataFrame:
     return placed.where(F.col(STAMP) == overall(placed, F.max(STAMP)))
 
 
+def last_hours(hours: Iterable[int], read: Callable[[list[int]], DataFrame]) -> DataFrame:
+    """As few of a table's ``hours`` as are sure to hold its ``newest_batch``, fetched with ``read``.
+
+    Those are the last ones, back to an hour with a row that has an area, and the undated rows,
+    whose stamp text may sort anywhere.
+    """
+    newest_first, count = sorted(set(hours) - {UNDATED}, reverse=True), 1
+    while True:
+        rows = read([*newest_first[:count], UNDATED])
+        if count >= len(newest_first) or not rows.where(F.col(AREA).isNotNull() & is_valid_stamp()).isEmpty():
+            return rows
+        count *= 4
+
+
 def newest_batch_per_area(rows: DataFrame) -> DataFrame:
     """The distinct rows that carry their own area's greatest valid stamp.
 
@@ -40,6 +55,7 @@ def newest_batch_per_area(rows: DataFrame) -> DataFrame:
 def newest_row(rows: DataFrame, key: Sequence[str], wanted: Sequence[str] | None = None) -> DataFrame:
     """Per key, the row with the greatest valid stamp; ties go to the smallest row, as in deduplication."""
     wanted = wanted or rows.columns
-    newest_first = F.struct((-stamp_seconds()).alias("age"), candidate(rows.columns, key, wanted).alias("row"))
-    newest = rows.where(is_valid_stamp()).groupBy(*key).agg(F.min(newest_first)["row"].alias("_newest"))
+    newest_first = F.struct("_age", candidate(rows.columns, key, wanted).alias("row"))
+    dated = rows.withColumn("_age", computed_once(-stamp_seconds())).dropna(subset="_age")
+    newest = dated.groupBy(*key).agg(F.min(newest_first)["row"].alias("_newest"))
     return newest.select(*unpack("_newest", wanted, key))

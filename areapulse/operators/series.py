@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areapulse.feeds import AREA, Feed
+from areapulse.feeds import AREA, STAMP, Feed
 from areapulse.functions.clock import hour_of_day, reading_hour
-from areapulse.functions.jsontext import list_entries
+from areapulse.functions.lists import list_entries
+from areapulse.functions.values import computed_once
 from areapulse.operators.dedup import hourly_readings
 
 
@@ -44,7 +45,7 @@ def forecasts_with_outcomes(
     forecasts = (
         hourly_readings(rows, feed, forecast_list)
         .select(AREA, F.col("hour").alias("issued"), entries)
-        .withColumn("hour", reading_hour("forecast.FCST_TIME"))
+        .withColumn("hour", computed_once(reading_hour("forecast.FCST_TIME")))
         .select(
             AREA,
             "hour",
@@ -52,4 +53,6 @@ def forecasts_with_outcomes(
             F.col("forecast").dropFields("FCST_TIME").alias("forecast"),
         )
     )
-    return forecasts.where(F.col("horizon") >= 1).join(hourly_readings(rows, feed, *outcomes), ["hour", AREA])
+    # Spark does not know how much the explosion adds, and left to itself may broadcast the forecasts.
+    readings = hourly_readings(rows, feed, *outcomes).drop(STAMP).hint("shuffle_hash")
+    return forecasts.where(F.col("horizon") >= 1).join(readings, ["hour", AREA])

@@ -20,7 +20,7 @@ from areapulse.feeds import (
     Feed,
 )
 from areapulse.functions.clock import date_of, hour_start, stamp_seconds
-from areapulse.functions.jsontext import list_entries
+from areapulse.functions.lists import list_entries
 from areapulse.functions.values import congestion_rank, is_known_key, number
 from areapulse.operators.components import connected_components
 from areapulse.operators.dedup import area_hours, hourly_readings

@@ -90,7 +90,7 @@ def dedup_conflicts(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     A row is dropped for coming ``later`` than the kept one or, under the same stamp, because an
     ``other_area`` or the ``same_area`` reported the key too.
     """
-    group = ["table_name", "key", "hour"]
+    group = ["hour", "table_name", "key"]
     rows = stack_tables(tables, lambda feed: [F.array(*feed.key).alias("key"), stamp_hour().alias("hour"), STAMP, AREA])
     contested = (
         rows.groupBy(*group)

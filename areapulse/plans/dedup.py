@@ -20,11 +20,11 @@ from areapulse.feeds import (
     WEATHER,
     Feed,
 )
-from areapulse.functions.clock import hour_label, hour_start, stamp_hour
-from areapulse.operators.dedup import first_per_hour
+from areapulse.functions.clock import hour_start, stamp_hour
+from areapulse.operators.dedup import first_per_hour, hours_of
 from areapulse.operators.layout import stack, stack_tables
 from areapulse.plans.ingest import load_documents
-from areapulse.session import run_together
+from areapulse.session import in_parallel
 from areapulse.sources.inputs import adopt_history, read_areas, read_payloads, text_schema
 from areapulse.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -38,7 +38,7 @@ def deduplicate(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, keep_late_c
     """
     with warehouse.change() as change:
         due = [feed for feed in feeds if feed.table in change.tables and change.tables[feed.table].has_unmerged_rows]
-        run_together(change.spark, [partial(merge_hours, change, feed, None, keep_late_columns) for feed in due])
+        in_parallel(change.spark, partial(merge_hours, change, keep_late_columns=keep_late_columns), due)
 
 
 def merge_hours(change: Change, feed: Feed, arrived: DataFrame | None = None, keep_late_columns: bool = False) -> None:
@@ -53,11 +53,6 @@ def merge_hours(change: Change, feed: Feed, arrived: DataFrame | None = None, ke
     change.replace_hours(feed.table, first_per_hour(rows, feed.key), touched)
 
 
-def hours_of(rows: DataFrame) -> list[str]:
-    """The hour labels that occur. Their number depends on the time covered, not on the number of rows."""
-    return [row[0] for row in rows.select(hour_label()).distinct().collect()]
-
-
 def hourly_row_counts(versions: Mapping[str, Snapshot]) -> DataFrame:
     """Per bronze table and hour, the number of rows in each of the named warehouse versions."""
     rows = stack(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from areapulse.feeds import AREA, BIKE, CHARGER, EVENT, FACILITY_FEEDS, PARKING, STAMP, SUBWAY, Feed
 from areapulse.functions.clock import date_of, hour_start, stamp_seconds, with_hour
-from areapulse.functions.jsontext import list_entries
+from areapulse.functions.lists import list_entries
 from areapulse.functions.values import is_known_key, number, positive_number
 from areapulse.operators.dedup import hourly_readings
 from areapulse.operators.latest import newest_row, overall
@@ -29,7 +29,7 @@ def latest_row_per_lot(parking: DataFrame) -> DataFrame:
     """Each lot's own newest row, and how many seconds it lies behind the newest row of all."""
     rows = parking.where(F.col("prk_cd").isNotNull() & F.col(AREA).isNotNull())
     wanted = ["prk_cd", AREA, STAMP, "prk_nm", "cpcty", "cur_prk_cnt", "cur_prk_yn"]
-    age = overall(rows, F.max(stamp_seconds())) - stamp_seconds()
+    age = overall(rows.select(STAMP).distinct(), F.max(stamp_seconds())) - stamp_seconds()
     return newest_row(rows, PARKING.key, wanted).withColumn("age_seconds", age)
 
 

@@ -1,7 +1,6 @@
 """Whether the feeds deliver: gaps, stale readings and unsound population rows."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from areapulse.functions.values import congestion_rank, number
 from areapulse.operators.joins import flag_listed
 from areapulse.operators.latest import overall
 from areapulse.operators.layout import stack, stack_tables
-from areapulse.session import run_together
+from areapulse.session import in_parallel
 from areapulse.sources.inputs import read_areas, read_bronze, read_bronze_tables
 from areapulse.sources.warehouse import Warehouse
 
@@ -100,7 +99,7 @@ def validate_population(warehouse: Warehouse, population: DataFrame, areas: Data
         REJECTED_POPULATION: checked.where(F.col("reason").isNotNull()),
     }
     with warehouse.change() as change:
-        run_together(warehouse.spark, [partial(change.replace, name, rows) for name, rows in tables.items()])
+        in_parallel(warehouse.spark, lambda name: change.replace(name, tables[name]), tables)
 
 
 def run_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading landed documents into the bronze tables, each batch exactly once."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from areapulse.feeds import (
     AREA,
     BIKE,
+    BRONZE_PREFIX,
     CHARGER,
     COMMERCE,
     EVENT,
@@ -22,47 +24,37 @@ from areapulse.feeds import (
     Feed,
 )
 from areapulse.functions.values import named
-from areapulse.operators import documents
-from areapulse.operators.layout import broadcast_if_small, spread, stack, stack_tables
-from areapulse.session import cached, run_together
+from areapulse.operators.documents import OK, batch_stamps, with_records, with_root
+from areapulse.operators.layout import spread, stack, stack_tables
+from areapulse.session import cached, in_parallel
 from areapulse.sources.inputs import adopt_history, read_areas, read_payloads
-from areapulse.sources.scratch import staging_folder
 from areapulse.sources.warehouse import Change, Snapshot, Warehouse
 
 DOCUMENTS = "documents"
 QUARANTINE = "quarantine"
 LOADED_BATCHES = "loaded_batches"
 
-_QUARANTINE_COLUMNS = ("fetch_id", "batch_id", "area_id", STAMP, "section", "reason", "content")
+# What says where a stored or rejected document came from.
+_ORIGIN = ("fetch_id", "batch_id", "area_id", STAMP)
 
-# Up to this many due batches are named in a filter, so that the scan skips the loaded ones.
-_MOST_BATCHES_IN_FILTER = 1000
+# The stamps of up to this many batches, about 30 MB, are broadcast. More are joined by a shuffle.
+_MOST_BROADCAST_BATCHES = 100_000
 
 # A source that sends more different members than this uses data as member names. The load stops
 # instead of building an unusable table.
-_MOST_MEMBER_PATHS = 10_000
+_MOST_FURTHER_PATHS = 10_000
 
 
 def extract_documents(warehouse: Warehouse, payloads: DataFrame, areas: DataFrame) -> None:
     """Sort the documents of new batches into ``documents``, with their root object, and ``quarantine``."""
     with warehouse.change() as change, cached(_due_batches(change, payloads, [DOCUMENTS])) as due:
-        stamped = _stamp_due_documents(change, payloads, due, [DOCUMENTS])
+        stamped = _due_documents(change, payloads, due, [DOCUMENTS])
         if stamped is None:
             return
-        usable = documents.screen_documents(stamped, areas, documents.root_json()).where(
-            (F.col("status") == documents.OK) & _is_due(F.lit(DOCUMENTS))
-        )
-        unusable = (
-            documents.screen_documents(stamped, areas, documents.root_sections())
-            .where((F.col("status") != documents.OK) & _is_due(F.lit(QUARANTINE)))
-            .withColumns({"section": F.lit(None).cast("string"), "reason": F.col("status"), "content": F.col("body")})
-        )
-        appended = {
-            DOCUMENTS: usable.select("fetch_id", "batch_id", "area_id", STAMP, "content"),
-            QUARANTINE: unusable.select(*_QUARANTINE_COLUMNS),
-            LOADED_BATCHES: due,
-        }
-        _append_all(change, appended)
+        with cached(with_root(stamped, areas)) as screened:
+            usable = screened.where((F.col("status") == OK) & _is_due(DOCUMENTS))
+            rows = {DOCUMENTS: usable.select(*_ORIGIN, F.col("root").alias("content")), QUARANTINE: _unusable(screened)}
+            _append_and_record(change, rows, due)
 
 
 def load_documents(warehouse: Warehouse, payloads: DataFrame, areas: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
@@ -73,38 +65,24 @@ def load_documents(warehouse: Warehouse, payloads: DataFrame, areas: DataFrame,
     with the ledger ``loaded_batches``, so a repeated or restarted load adds nothing twice. A batch
     must have landed whole before it is loaded.
 
-    The documents are parsed once, into a staging folder with one partition per table. New columns
-    are found there, and each table's write then reads only its own partition.
+    The documents are decoded once and cached with a column per section, so each table's write
+    reads only its own records.
     """
-    spark, tables = warehouse.spark, [feed.table for feed in feeds]
-    with (
-        warehouse.change() as change,
-        cached(_due_batches(change, payloads, tables)) as due,
-        staging_folder(spark) as staging,
-    ):
-        stamped = _stamp_due_documents(change, payloads, due, tables)
+    tables = [feed.table for feed in feeds]
+    with warehouse.change() as change, cached(_due_batches(change, payloads, tables)) as due:
+        stamped = _due_documents(change, payloads, due, tables)
         if stamped is None:
             return
-        table = F.coalesce(F.concat(F.lit("bronze_"), F.lower("section")), F.lit(QUARANTINE))
-        sections = documents.split_sections(stamped, areas, feeds).where(_is_due(table)).drop("tables", "fetched_at")
-        records = documents.explode_records(sections).withColumn(
-            "target", F.when(F.col("reason").isNull(), table).otherwise(QUARANTINE)
-        )
-        records.write.partitionBy("target").parquet(staging)
-
-        staged = spark.read.schema(records.schema).parquet(staging)
-        paths = _member_paths(staged)
-        appended = {
-            feed.table: _bronze_rows(staged.where(F.col("target") == feed.table), feed, paths.get(feed.table, []))
-            for feed in feeds
-        }
-        rejected = staged.where(F.col("target") == QUARANTINE).select(*_QUARANTINE_COLUMNS)
-        _append_all(change, {**appended, QUARANTINE: rejected, LOADED_BATCHES: due})
+        with cached(with_records(stamped, areas, feeds)) as screened:
+            further = _further_paths(screened, feeds)
+            rows = {feed.table: _bronze_rows(screened, feed, further[feed.section]) for feed in feeds}
+            rows[QUARANTINE] = _unusable(screened).union(_defects(screened))
+            _append_and_record(change, rows, due)
 
 
 def _due_batches(stored: Snapshot, payloads: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Each batch that some table still lacks, with its stamp and those ``tables``."""
-    due = documents.batch_stamps(payloads).withColumn("tables", F.lit([*tables, QUARANTINE]))
+    due = batch_stamps(payloads).withColumn("tables", F.lit([*tables, QUARANTINE]))
     if LOADED_BATCHES not in stored.tables:
         return due
     loaded = stored.read(LOADED_BATCHES).groupBy("batch_id").agg(F.flatten(F.collect_list("tables")).alias("loaded"))
@@ -112,47 +90,62 @@ def _due_batches(stored: Snapshot, payloads: DataFrame, tables: Sequence[str]) -
     return due.join(loaded, "batch_id", "left").select("batch_id", STAMP, remaining).where(F.size("tables") > 0)
 
 
-def _is_due(table: Column) -> Column:
+def _due_documents(stored: Snapshot, payloads: DataFrame, due: DataFrame, tables: Sequence[str]) -> DataFrame | None:
+    """The documents of the due batches with their stamps; None if there is nothing to load or create.
+
+    The range of due ids is pushed down to the scan, which then skips the bodies of loaded batches.
+    """
+    count, first, last = due.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
+    if count == 0 and all(table in stored.tables for table in tables):
+        return None
+    documents = payloads.where(F.col("batch_id").between(first, last)).select("fetch_id", "batch_id", "area_id", "body")
+    return spread(documents, "fetch_id").join(F.broadcast(due) if count <= _MOST_BROADCAST_BATCHES else due, "batch_id")
+
+
+def _is_due(table: Column | str) -> Column:
     return F.array_contains("tables", table)
 
 
-def _stamp_due_documents(
-    stored: Snapshot, payloads: DataFrame, due: DataFrame, tables: Sequence[str]
-) -> DataFrame | None:
-    """The documents of the due batches with their stamps; None if there is nothing to load or create."""
-    batch_ids = [row.batch_id for row in due.select("batch_id").take(_MOST_BATCHES_IN_FILTER + 1)]
-    if not batch_ids and all(table in stored.tables for table in tables):
-        return None
-    if len(batch_ids) <= _MOST_BATCHES_IN_FILTER:
-        payloads = payloads.where(F.col("batch_id").isin(batch_ids))
-    return spread(payloads, "fetch_id").join(broadcast_if_small(due), "batch_id")
+def _unusable(screened: DataFrame) -> DataFrame:
+    """The quarantine rows of whole documents, which have no ``section``."""
+    no_section = F.lit(None).cast("string").alias("section")
+    rejected = screened.where((F.col("status") != OK) & _is_due(QUARANTINE))
+    return rejected.select(*_ORIGIN, no_section, F.col("status").alias("reason"), F.col("body").alias("content"))
+
+
+def _defects(screened: DataFrame) -> DataFrame:
+    """The quarantine rows of single sections. Each is due together with its section's table."""
+    defects = screened.select(*_ORIGIN, "tables", F.inline("defects"))
+    return defects.where(_is_due(F.concat(F.lit(BRONZE_PREFIX), F.lower("section")))).drop("tables")
 
 
-def _member_paths(staged: DataFrame) -> dict[str, list[str]]:
-    """Per table, the sorted paths that occur in its staged records."""
-    found = staged.select("target", F.explode(F.map_keys("members"))).distinct().take(_MOST_MEMBER_PATHS + 1)
-    if len(found) > _MOST_MEMBER_PATHS:
-        raise ValueError(f"the documents hold over {_MOST_MEMBER_PATHS} different members; see the field discovery")
-    paths: dict[str, list[str]] = {}
-    for table, path in sorted(found):
-        paths.setdefault(table, []).append(path)
-    return paths
+def _further_paths(screened: DataFrame, feeds: Sequence[Feed]) -> dict[str, list[str]]:
+    """Per section, the sorted paths of the undeclared members that its records have."""
+    paths = [F.flatten(F.transform(F.col(feed.section)["further"], F.map_keys)) for feed in feeds]
+    by_section = F.explode(F.map_from_arrays(F.lit([feed.section for feed in feeds]), F.array(*paths)))
+    found = screened.select(by_section).select("key", F.explode("value")).distinct().take(_MOST_FURTHER_PATHS + 1)
+    if len(found) > _MOST_FURTHER_PATHS:
+        raise ValueError(f"the documents hold over {_MOST_FURTHER_PATHS} undeclared members; see the field discovery")
+    return {feed.section: sorted(path for section, path in found if section == feed.section) for feed in feeds}
 
 
-def _bronze_rows(records: DataFrame, feed: Feed, paths: Sequence[str]) -> DataFrame:
+def _bronze_rows(screened: DataFrame, feed: Feed, further_paths: Sequence[str]) -> DataFrame:
     """The declared columns, then a column for each further path, named in lower case with ``_`` for dots."""
-    members = F.col("members")
-    values = {column: members[feed.member_path(column)] for column in feed.columns}
-    values |= {AREA: F.col("area_id"), STAMP: F.col(STAMP)}
-    for path in paths:
-        column = path.lower().replace(".", "_")
-        if column not in feed.columns:
-            values[column] = F.coalesce(values[column], members[path]) if column in values else members[path]
-    return records.select(*(value.alias(column) for column, value in values.items()))
+    records = screened.where(_is_due(feed.table)).select("area_id", STAMP, F.inline(feed.section))
+    rows = records.select("area_id", STAMP, "declared.*", "further").toDF(AREA, STAMP, *feed.members, "further")
+    spellings = defaultdict(list)
+    for path in further_paths:
+        spellings[path.lower().replace(".", "_")].append(F.col("further")[path])
+    added = [F.coalesce(*values).alias(column) for column, values in spellings.items() if column not in feed.columns]
+    return rows.select(*feed.columns, *added)
 
 
-def _append_all(change: Change, rows: Mapping[str, DataFrame]) -> None:
-    run_together(change.spark, [partial(change.append, name, frame) for name, frame in rows.items()])
+def _append_and_record(change: Change, rows: Mapping[str, DataFrame], due: DataFrame) -> None:
+    """Append to all tables at once and enter the batches in the ledger, which is small and rewritten."""
+    ledger = change.read(LOADED_BATCHES).union(due) if LOADED_BATCHES in change.tables else due
+    writes = [partial(change.append, name, frame) for name, frame in rows.items()]
+    writes.append(partial(change.replace, LOADED_BATCHES, ledger.hint("rebalance")))
+    in_parallel(change.spark, lambda write: write(), writes)
 
 
 def column_fill(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -186,7 +179,7 @@ def run_extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     extract_documents(warehouse, read_payloads(spark, data_dir), read_areas(spark, data_dir))
     sorted_out = stack([warehouse.read(DOCUMENTS), warehouse.read(QUARANTINE)])
-    status = F.coalesce("reason", F.lit(documents.OK)).alias("status")
+    status = F.coalesce("reason", F.lit(OK)).alias("status")
     return sorted_out.select("fetch_id", "batch_id", "area_id", STAMP, status)
 
 

@@ -4,29 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.feeds import FEEDS
-from areapulse.operators.documents import explode_records, split_sections
+from areapulse.operators.documents import with_paths, with_shapes
 from areapulse.operators.layout import spread
 from areapulse.sources.inputs import read_areas, read_payloads
 
 
 def section_shapes(payloads: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per batch and section, how many usable documents sent it in which shape, and the records they gave."""
-    sections = split_sections(spread(payloads, "fetch_id"), areas, FEEDS).where(F.col("section").isNotNull())
-    return sections.groupBy("batch_id", "section", "shape").agg(
-        F.count("*").alias("documents"), F.sum(F.coalesce(F.array_size("records"), F.lit(0))).alias("records")
+    """Per batch and section, how many usable documents sent it in which shape, and the records they gave.
+
+    A section is ``missing``, ``null``, ``empty`` (``[]``, ``{}``, ``""``, zero or false), an
+    ``object``, an ``array`` or another ``scalar``.
+    """
+    return (
+        with_shapes(spread(payloads, "fetch_id"), areas, FEEDS)
+        .select("batch_id", F.inline("shapes"))
+        .groupBy("batch_id", "section", "shape")
+        .agg(F.count("*").alias("documents"), F.sum("records").alias("records"))
     )
 
 
 def discovered_fields(payloads: DataFrame, areas: DataFrame) -> DataFrame:
-    """Every member path of every section: how many records have and fill it, and when it first came."""
-    records = explode_records(split_sections(spread(payloads, "fetch_id"), areas, FEEDS))
-    members = records.select("section", "fetched_at", F.explode("members").alias("path", "value"))
-    # A minimum over text makes Spark sort its input, so the members are counted per fetch time first.
-    per_fetch_time = members.groupBy("section", "path", "fetched_at").agg(
-        F.count("*").alias("records"), F.count("value").alias("filled")
+    """Every member path of every section: how many records have and fill it, and when it first came.
+
+    Most records of a section have the same paths, so equal ones are counted before they are taken apart.
+    """
+    layouts = (
+        with_paths(spread(payloads, "fetch_id"), areas, FEEDS)
+        .select("fetched_at", F.inline("records"))
+        .groupBy("section", "paths", "null_paths")
+        .agg(F.count("*").alias("records"), F.min("fetched_at").alias("first_seen"))
     )
-    return per_fetch_time.groupBy("section", "path").agg(
-        F.sum("records").alias("records"), F.sum("filled").alias("filled"), F.min("fetched_at").alias("first_seen")
+    filled = F.when(F.array_contains("null_paths", F.col("path")), 0).otherwise(F.col("records"))
+    return (
+        layouts.withColumn("path", F.explode("paths"))
+        .groupBy("section", "path")
+        .agg(F.sum("records").alias("records"), F.sum(filled).alias("filled"), F.min("first_seen").alias("first_seen"))
     )
 
 

@@ -1,18 +1,10 @@
 """What the reports of ``payload_audits`` return, in DuckDB SQL."""
 
 from areapulse.feeds import FEEDS
-from areapulse.plans.sql_fragments import leaves, records, sections, union_all
+from areapulse.plans.sql_fragments import SECTION_SHAPE, leaves, records, sections, union_all
 
 SECTION_SHAPES = f"""
-    WITH shaped AS (
-        SELECT batch_id, section, part,
-               CASE WHEN part IS NULL THEN 'missing'
-                    WHEN json_type(part) = 'NULL' THEN 'null'
-                    WHEN part::VARCHAR IN ('[]', '{{}}', '""', 'false') OR try_cast(part::VARCHAR AS DOUBLE) = 0
-                        THEN 'empty'
-                    WHEN json_type(part) IN ('OBJECT', 'ARRAY') THEN lower(json_type(part))
-                    ELSE 'scalar' END AS shape
-        FROM {union_all(map(sections, FEEDS))})
+    WITH shaped AS (SELECT batch_id, section, part, {SECTION_SHAPE} AS shape FROM {union_all(map(sections, FEEDS))})
     SELECT batch_id, section, shape, count(*) AS documents,
            sum(CASE shape WHEN 'object' THEN 1
                           WHEN 'array' THEN len(list_filter(json_type(part, '$[*]'), lambda kind: kind = 'OBJECT'))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from areapulse.feeds import AREA, POPULATION
 from areapulse.functions.clock import hour_of_day
 from areapulse.plans.population import hourly_people
-from areapulse.session import cached, run_together
+from areapulse.session import cached, in_parallel
 from areapulse.sources.inputs import read_bronze
 from areapulse.sources.scratch import checkpoint_and_count
 
@@ -47,7 +47,7 @@ def cluster_rhythms(population: DataFrame, clusters: int = 4) -> DataFrame:
     # profiles makes reruns agree, whatever the cluster and the input files look like.
     tasks = _FEWEST_TASKS + count // _PROFILES_PER_TASK
     with cached(points.repartition(tasks, AREA).sortWithinPartitions(AREA).select("features")) as training:
-        models = run_together(population.sparkSession, [partial(_fit, training, clusters, seed) for seed in _SEEDS])
+        models = in_parallel(population.sparkSession, partial(_fit, training, clusters), _SEEDS).values()
     best = min(models, key=lambda model: (-len(model.clusterCenters()), round(model.summary.trainingCost / count, 9)))
     return best.transform(points).select(AREA, "readings", "cluster_no")
 

@@ -2,38 +2,46 @@
 
 "Newest" means the newest batch of the whole table, so an area that this batch lacks drops out.
 After a rerun within an hour, deduplication leaves only the newly seen keys under the newest stamp,
-and the tables shrink to those. ``charger_traffic_per_area`` is the form that keeps every area.
+and the tables shrink to those. With ``per_area``, a model takes each area's own newest batches
+instead, keeps every area, and says in two more columns which batches a row comes from.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.feeds import AREA, CHARGER, EVENT, POPULATION, ROAD, ROAD_SPEED, ROAD_TIME, STAMP, WEATHER, Feed
-from areapulse.functions.clock import UNDATED
+from areapulse.functions.clock import hour_or_undated
 from areapulse.functions.values import congestion_rank
-from areapulse.operators.dedup import first_per_hour
-from areapulse.operators.joins import distinct_left_join
-from areapulse.operators.latest import newest_batch, newest_batch_per_area
+from areapulse.operators.dedup import first_per_hour, hours_of
+from areapulse.operators.latest import last_hours, newest_batch, newest_batch_per_area
 from areapulse.operators.layout import stack
-from areapulse.session import run_together
+from areapulse.session import in_parallel
 from areapulse.sources.inputs import read_bronze_tables
+from areapulse.sources.scratch import checkpoint
 from areapulse.sources.warehouse import Snapshot, Warehouse
 
 # ISO 3166-2 code of the region that the areas lie in.
 COUNTRY_CODE = "KR-11"
 
+# The bronze columns that the models read, besides area and stamp.
+SOURCE_COLUMNS = {
+    CHARGER: ("stat_id", "stat_usetime"),
+    EVENT: ("event_nm", "event_period", "event_place"),
+    POPULATION: ("area_congest_lvl", "area_ppltn_min", "area_ppltn_max"),
+    ROAD: (ROAD_SPEED, ROAD_TIME),
+    WEATHER: ("temp", "wind_spd"),
+}
+
 COLUMN_DESCRIPTIONS = {
     "area_cd": "Code of the reporting area",
     "charger_id": "Id of the charging station",
     "use_time": "Opening hours of the charging station, free text",
     "road_speed": "Mean road speed of the area in km/h",
     "traffic_time": "When the road speed was measured",
-    "charger_at": "Stamp of the batch that the station comes from",
-    "road_at": "Stamp of the batch that the road speed comes from",
     "event_nm": "Name of the event",
     "event_period": "First and last day of the event, or free text",
     "event_place": "Where the event takes place",
@@ -46,58 +54,59 @@ COLUMN_DESCRIPTIONS = {
     "temp": "Temperature in degrees Celsius",
     "wind_spd": "Wind speed in m/s",
     "event_count": "Name of an event in the area; count the rows to get the number of events",
+    "charger_at": "Stamp of the batch that the station comes from",
+    "event_at": "Stamp of the batch that the event comes from",
+    "population_at": "Stamp of the batch that the head count comes from",
+    "road_at": "Stamp of the batch that the road speed comes from",
+    "weather_at": "Stamp of the batch that the weather comes from",
 }
 
 
-def charger_traffic(chargers: DataFrame, roads: DataFrame) -> DataFrame:
+def charger_traffic(chargers: DataFrame, roads: DataFrame, per_area: bool = False) -> DataFrame:
     """The newest charging stations with their area's road speed."""
-    return distinct_left_join(_stations(newest_batch(chargers)), _speeds(newest_batch(roads)), AREA)
-
+    stations = _side(chargers, charger_id=F.col("stat_id"), use_time=F.col("stat_usetime"))
+    speeds = _side(roads, road_speed=F.col(ROAD_SPEED), traffic_time=F.col(ROAD_TIME))
+    return _join_newest({"charger_at": stations, "road_at": speeds}, per_area)
 
-def charger_traffic_per_area(chargers: DataFrame, roads: DataFrame) -> DataFrame:
-    """Charging stations and road speed from each area's own newest batches."""
-    stations = newest_batch_per_area(_stations(chargers, STAMP)).withColumnRenamed(STAMP, "charger_at")
-    speeds = newest_batch_per_area(_speeds(roads, STAMP)).withColumnRenamed(STAMP, "road_at")
-    return stations.join(speeds, AREA, "left").select(
-        AREA, "charger_id", "use_time", "road_speed", "traffic_time", "charger_at", "road_at"
-    )
 
+def event_population(events: DataFrame, population: DataFrame, per_area: bool = False) -> DataFrame:
+    """The newest events with their area's crowding label and head count."""
+    listings = _side(events, "event_nm", "event_period", "event_place")
+    crowds = _side(population, "area_congest_lvl", "area_ppltn_min", "area_ppltn_max")
+    return _join_newest({"event_at": listings, "population_at": crowds}, per_area)
 
-def _stations(chargers: DataFrame, *more: str) -> DataFrame:
-    return chargers.select(AREA, F.col("stat_id").alias("charger_id"), F.col("stat_usetime").alias("use_time"), *more)
 
+def traffic_population(roads: DataFrame, population: DataFrame, per_area: bool = False) -> DataFrame:
+    """The newest road speeds with their area's crowding level as a number and its head count."""
+    speeds = _side(roads, road_traffic_spd=F.col(ROAD_SPEED), road_traffic_time=F.col(ROAD_TIME))
+    ranked = population.withColumn("area_congest_lvl", congestion_rank())
+    crowds = _side(ranked, "area_congest_lvl", "area_ppltn_min", "area_ppltn_max")
+    joined = _join_newest({"road_at": speeds, "population_at": crowds}, per_area)
+    return joined.withColumn("country_code", F.lit(COUNTRY_CODE))
 
-def _speeds(roads: DataFrame, *more: str) -> DataFrame:
-    return roads.select(AREA, F.col(ROAD_SPEED).alias("road_speed"), F.col(ROAD_TIME).alias("traffic_time"), *more)
 
+def weather_event(weather: DataFrame, events: DataFrame, per_area: bool = False) -> DataFrame:
+    """The newest temperature and wind readings with the names of their area's events."""
+    readings, names = _side(weather, "temp", "wind_spd"), _side(events, event_count=F.col("event_nm"))
+    return _join_newest({"weather_at": readings, "event_at": names}, per_area)
 
-def event_population(events: DataFrame, population: DataFrame) -> DataFrame:
-    """The newest events with their area's crowding label and head count."""
-    return distinct_left_join(
-        newest_batch(events).select(AREA, "event_nm", "event_period", "event_place"),
-        newest_batch(population).select(AREA, "area_congest_lvl", "area_ppltn_min", "area_ppltn_max"),
-        AREA,
-    )
 
+def _side(rows: DataFrame, *kept: str, **renamed: Column) -> DataFrame:
+    return rows.select(AREA, STAMP, *kept, *(value.alias(name) for name, value in renamed.items()))
 
-def traffic_population(roads: DataFrame, population: DataFrame) -> DataFrame:
-    """The newest road speeds with their area's crowding level as a number and its head count."""
-    speeds = newest_batch(roads).select(
-        AREA, F.col(ROAD_SPEED).alias("road_traffic_spd"), F.col(ROAD_TIME).alias("road_traffic_time")
-    )
-    crowds = newest_batch(population).select(
-        AREA, congestion_rank().alias("area_congest_lvl"), "area_ppltn_min", "area_ppltn_max"
-    )
-    return distinct_left_join(speeds, crowds, AREA).withColumn("country_code", F.lit(COUNTRY_CODE))
 
+def _join_newest(sides: Mapping[str, DataFrame], per_area: bool) -> DataFrame:
+    """The distinct rows of a left join of the two sides' newest batches. Their keys name the stamp columns.
 
-def weather_event(weather: DataFrame, events: DataFrame) -> DataFrame:
-    """The newest temperature and wind readings with the names of their area's events."""
-    return distinct_left_join(
-        newest_batch(weather).select(AREA, "temp", "wind_spd"),
-        newest_batch(events).select(AREA, F.col("event_nm").alias("event_count")),
-        AREA,
-    )
+    Each side is made distinct first. That makes the result distinct too, and an area answered in
+    many pages never multiplies its copies on one side by its copies on the other.
+    """
+    if not per_area:
+        left, right = (newest_batch(rows).drop(STAMP).distinct() for rows in sides.values())
+        return left.join(right, AREA, "left")
+    left, right = (newest_batch_per_area(rows).withColumnRenamed(STAMP, name) for name, rows in sides.items())
+    joined = left.join(right, AREA, "left")
+    return joined.select(*(name for name in joined.columns if name not in sides), *sides)
 
 
 @dataclass(frozen=True)
@@ -106,13 +115,17 @@ class Model:
 
     name: str
     description: str
-    build: Callable[[DataFrame, DataFrame], DataFrame]
+    build: Callable[[DataFrame, DataFrame, bool], DataFrame]
     sources: tuple[Feed, Feed]
+    per_area: bool = False
 
+    def for_every_area(self) -> "Model":
+        """The variant that is built from each area's own newest batches."""
+        description = f"{self.description}, from each area's own newest batches"
+        return replace(self, name=f"{self.name}_per_area", description=description, per_area=True)
 
-CHARGER_TRAFFIC = Model(
-    "silver_charger_traffic", "Charging stations with road speed", charger_traffic, (CHARGER, ROAD)
-)
+
+CHARGER_TRAFFIC = Model("silver_charger_traffic", "Charging stations with road speed", charger_traffic, (CHARGER, ROAD))
 EVENT_POPULATION = Model(
     "silver_event_population", "Events with crowding and head count", event_population, (EVENT, POPULATION)
 )
@@ -120,17 +133,12 @@ TRAFFIC_POPULATION = Model(
     "silver_traffic_population", "Road speed with crowding and head count", traffic_population, (ROAD, POPULATION)
 )
 WEATHER_EVENT = Model("silver_weather_event", "Temperature and wind with events", weather_event, (WEATHER, EVENT))
-CHARGER_TRAFFIC_PER_AREA = Model(
-    "silver_charger_traffic_per_area",
-    "Charging stations with road speed, from each area's own newest batches",
-    charger_traffic_per_area,
-    (CHARGER, ROAD),
-)
 
 MODELS = (CHARGER_TRAFFIC, EVENT_POPULATION, TRAFFIC_POPULATION, WEATHER_EVENT)
+PER_AREA_MODELS = tuple(model.for_every_area() for model in MODELS)
 
 
-def sources_of(models: Sequence[Model]) -> list[Feed]:
+def sources_of(models: Iterable[Model]) -> list[Feed]:
     return list(dict.fromkeys(feed for model in models for feed in model.sources))
 
 
@@ -138,32 +146,42 @@ def rebuild(warehouse: Warehouse, bronze: Mapping[Feed, DataFrame], models: Sequ
     """Replace the models' tables in one change, with their table and column descriptions."""
 
     def write(model: Model) -> None:
-        rows = model.build(*(bronze[feed] for feed in model.sources))
+        rows = model.build(*(bronze[feed] for feed in model.sources), model.per_area)
         described = [F.col(name).alias(name, metadata={"comment": COLUMN_DESCRIPTIONS[name]}) for name in rows.columns]
         change.replace(model.name, rows.select(*described), model.description)
 
     with warehouse.change() as change:
-        run_together(warehouse.spark, [partial(write, model) for model in models])
+        in_parallel(warehouse.spark, write, models)
 
 
 def refresh_silver(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> None:
-    """Rebuild models of the newest batch from the warehouse's own bronze tables."""
-    stored, feeds = warehouse.snapshot(), sources_of(models)
-    tails = run_together(warehouse.spark, [partial(_tail_with_newest_batch, stored, feed) for feed in feeds])
-    rebuild(warehouse, dict(zip(feeds, tails, strict=True)), models)
+    """Rebuild models from the warehouse's own bronze tables, reading only the last hours where that is enough."""
+    stored = warehouse.snapshot()
+    needed_whole = sources_of(model for model in models if model.per_area)
+
+    def needed_rows(feed: Feed) -> DataFrame:
+        if feed in needed_whole:
+            return stored.read(feed.table)
+        tail = last_hours(stored.tables[feed.table].hours, partial(stored.read_hours, feed.table))
+        return tail.unionByName(stored.read_unmerged(feed.table))
 
+    rebuild(warehouse, in_parallel(warehouse.spark, needed_rows, sources_of(models)), models)
 
-def _tail_with_newest_batch(stored: Snapshot, feed: Feed) -> DataFrame:
-    """As little of a stored table as is sure to hold its newest batch, so the history is not scanned.
 
-    That is the last hours, back to one with a row that has an area, and the rows whose stamp text
-    may sort anywhere: the undated and the unmerged ones.
+def rebuild_from_history(warehouse: Warehouse, history: Mapping[Feed, DataFrame]) -> None:
+    """Rebuild the four models as if the bronze ``history`` had been deduplicated first.
+
+    Each hour is deduplicated on its own, so only the last ones have to be.
     """
-    hours = sorted(stored.tables[feed.table].hours.keys() - {UNDATED}, reverse=True)
-    count = 1
-    while count < len(hours) and stored.read_hours(feed.table, hours[:count]).where(F.col(AREA).isNotNull()).isEmpty():
-        count *= 2
-    return stack([stored.read_hours(feed.table, [*hours[:count], UNDATED]), stored.read_unmerged(feed.table)])
+
+    def deduplicated(feed: Feed, hours: list[int]) -> DataFrame:
+        rows = history[feed].where(hour_or_undated().isin(hours))
+        return checkpoint(first_per_hour(rows, feed.key, [AREA, STAMP, *SOURCE_COLUMNS[feed]]))
+
+    def tail(feed: Feed) -> DataFrame:
+        return last_hours(hours_of(history[feed].where(F.col(AREA).isNotNull())), partial(deduplicated, feed))
+
+    rebuild(warehouse, in_parallel(warehouse.spark, tail, sources_of(MODELS)))
 
 
 def all_model_rows(stored: Snapshot) -> DataFrame:
@@ -183,28 +201,47 @@ def _rebuilt(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
 
 
 def run_silver_charger_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charging stations of the newest batch with their area's road speed."""
     return _rebuilt(spark, data_dir, CHARGER_TRAFFIC)
 
 
-def run_silver_charger_traffic_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rebuilt(spark, data_dir, CHARGER_TRAFFIC_PER_AREA)
-
-
 def run_silver_event_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of the newest batch with their area's crowding and head count."""
     return _rebuilt(spark, data_dir, EVENT_POPULATION)
 
 
 def run_silver_traffic_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The road speeds of the newest batch with their area's crowding rank and head count."""
     return _rebuilt(spark, data_dir, TRAFFIC_POPULATION)
 
 
 def run_silver_weather_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperature and wind of the newest batch with the names of their area's events."""
     return _rebuilt(spark, data_dir, WEATHER_EVENT)
 
 
+def run_silver_charger_traffic_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charging stations with road speed, from each area's own newest batches."""
+    return _rebuilt(spark, data_dir, CHARGER_TRAFFIC.for_every_area())
+
+
+def run_silver_event_population_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with crowding and head count, from each area's own newest batches."""
+    return _rebuilt(spark, data_dir, EVENT_POPULATION.for_every_area())
+
+
+def run_silver_traffic_population_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road speed with crowding rank and head count, from each area's own newest batches."""
+    return _rebuilt(spark, data_dir, TRAFFIC_POPULATION.for_every_area())
+
+
+def run_silver_weather_event_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature and wind with event names, from each area's own newest batches."""
+    return _rebuilt(spark, data_dir, WEATHER_EVENT.for_every_area())
+
+
 def run_silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four tables from the deduplicated history and return all their rows."""
-    history = read_bronze_tables(spark, data_dir, sources_of(MODELS))
     warehouse = Warehouse.in_scratch(spark)
-    rebuild(warehouse, {feed: first_per_hour(rows, feed.key) for feed, rows in history.items()})
+    rebuild_from_history(warehouse, read_bronze_tables(spark, data_dir, sources_of(MODELS)))
     return all_model_rows(warehouse.snapshot())

@@ -34,7 +34,9 @@ def model_rows(name: str, bronze: Callable[[Feed], str] = lambda feed: feed.tabl
 
 
 def all_model_rows(bronze: Callable[[Feed], str]) -> str:
-    rows = union_all(f"SELECT '{name}' AS model, COLUMNS(*)::VARCHAR FROM ({model_rows(name, bronze)})" for name in _MODELS)
+    rows = union_all(
+        f"SELECT '{name}' AS model, COLUMNS(*)::VARCHAR FROM ({model_rows(name, bronze)})" for name in _MODELS
+    )
     return f"""
         SELECT model, area_cd, charger_id, use_time, road_speed, traffic_time, event_nm, event_period, event_place,
                road_traffic_spd, road_traffic_time, area_congest_lvl, area_ppltn_min, area_ppltn_max, country_code,
@@ -48,12 +50,22 @@ def _newest_per_area(feed: Feed) -> str:
         QUALIFY rank() OVER (PARTITION BY area_cd ORDER BY create_at DESC) = 1)"""
 
 
+def _per_area_rows(name: str, left_stamp: str, right_stamp: str) -> str:
+    left, right, columns = _MODELS[name]
+    return f"""
+        SELECT DISTINCT area_cd, {columns}, l.create_at AS {left_stamp}, r.create_at AS {right_stamp}
+        FROM {_newest_per_area(left)} l LEFT JOIN {_newest_per_area(right)} r USING (area_cd)"""
+
+
 CHARGER_TRAFFIC = model_rows("silver_charger_traffic")
 EVENT_POPULATION = model_rows("silver_event_population")
 TRAFFIC_POPULATION = model_rows("silver_traffic_population")
 WEATHER_EVENT = model_rows("silver_weather_event")
 MODELS_OF_DEDUPLICATED_HISTORY = all_model_rows(first_per_hour)
 
-CHARGER_TRAFFIC_PER_AREA = f"""
-    SELECT DISTINCT area_cd, {_MODELS["silver_charger_traffic"][2]}, c.create_at AS charger_at, r.create_at AS road_at
-    FROM {_newest_per_area(CHARGER)} c LEFT JOIN {_newest_per_area(ROAD)} r USING (area_cd)"""
+CHARGER_TRAFFIC_PER_AREA = _per_area_rows("silver_charger_traffic", "charger_at", "road_at")
+EVENT_POPULATION_PER_AREA = _per_area_rows("silver_event_population", "event_at", "population_at")
+TRAFFIC_POPULATION_PER_AREA = f"""
+    SELECT * EXCLUDE (country_code), country_code
+    FROM ({_per_area_rows("silver_traffic_population", "road_at", "population_at")})"""
+WEATHER_EVENT_PER_AREA = _per_area_rows("silver_weather_event", "weather_at", "event_at")

@@ -17,6 +17,13 @@ SCREENED_DOCUMENTS = f"""(
            CASE WHEN area_id IN (SELECT area_id FROM area_list) THEN {BODY_STATUS} ELSE 'unlisted' END AS status
     FROM area_payloads)"""
 
+SECTION_SHAPE = """
+    CASE WHEN part IS NULL THEN 'missing'
+         WHEN json_type(part) = 'NULL' THEN 'null'
+         WHEN part::VARCHAR IN ('[]', '{}', '""', 'false') OR try_cast(part::VARCHAR AS DOUBLE) = 0 THEN 'empty'
+         WHEN json_type(part) IN ('OBJECT', 'ARRAY') THEN lower(json_type(part))
+         ELSE 'scalar' END"""
+
 
 def union_all(selects: Iterable[str]) -> str:
     return "(" + "\nUNION ALL BY NAME\n".join(f"({select})" for select in selects) + ")"
@@ -125,13 +132,10 @@ def leaves(rows: str) -> str:
 
 def loaded(feed: Feed) -> str:
     """The declared bronze columns of the feed's records."""
-
-    def value(column: str) -> str:
-        path = feed.member_path(column)
-        from_record = f"CASE WHEN json_type(entry, '$.{path}') <> 'OBJECT' THEN {member(path)} END"
-        return {"area_cd": "area_id", "create_at": "create_at"}.get(column, from_record)
-
-    return f"(SELECT {', '.join(f'{value(column)} AS {column}' for column in feed.columns)} FROM {records(feed)})"
+    values = {"area_cd": "area_id", "create_at": "create_at"}
+    for column, path in feed.members.items():
+        values[column] = f"CASE WHEN json_type(entry, '$.{path}') <> 'OBJECT' THEN {member(path)} END"
+    return f"(SELECT {', '.join(f'{values[column]} AS {column}' for column in feed.columns)} FROM {records(feed)})"
 
 
 def with_loaded(feed: Feed) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from areapulse.feeds import AREA, POPULATION, ROAD, ROAD_SPEED, STAMP, WEATHER
 from areapulse.functions.clock import hour_start, stamp_seconds, with_hour
-from areapulse.functions.jsontext import list_entries
+from areapulse.functions.lists import list_entries
 from areapulse.functions.values import DRY, RAIN, SNOW, congestion_rank, positive_number
 from areapulse.operators.dedup import area_hours
 from areapulse.operators.latest import newest_batch

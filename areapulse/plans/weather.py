@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from areapulse.feeds import AREA, STAMP, WEATHER
 from areapulse.functions.clock import with_hour
-from areapulse.functions.jsontext import list_entries
+from areapulse.functions.lists import list_entries
 from areapulse.functions.values import is_wet, number
 from areapulse.operators.joins import join_back
 from areapulse.operators.series import forecasts_with_outcomes

@@ -25,15 +25,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once, so that small tables fill the gaps of large ones.
+def in_parallel[K, V](spark: SparkSession, action: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:
+    """Each item with the result of ``action``, which is started for all of them at once.
 
-    Returns their results in order. If one fails, the error is raised after all have ended.
+    The Spark jobs of small tables then fill the gaps that those of large ones leave. If one action
+    fails, its error is raised after all have ended.
     """
-    targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
-        futures = [pool.submit(target) for target in targets]
-    return [future.result() for future in futures]
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from areapulse.feeds import FEEDS, Feed
-from areapulse.session import run_together
+from areapulse.session import in_parallel
 from areapulse.sources.folders import Folder
 from areapulse.sources.warehouse import Warehouse
 
@@ -56,8 +56,7 @@ def read_bronze_tables(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS, late_columns: bool = False
 ) -> dict[Feed, DataFrame]:
     """``read_bronze`` for several feeds, whose files are listed at the same time."""
-    tables = run_together(spark, [partial(read_bronze, spark, data_dir, feed, late_columns) for feed in feeds])
-    return dict(zip(feeds, tables, strict=True))
+    return in_parallel(spark, partial(read_bronze, spark, data_dir, late_columns=late_columns), feeds)
 
 
 def adopt_history(warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> None:

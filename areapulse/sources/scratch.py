@@ -1,8 +1,6 @@
 """Working space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +26,6 @@ def new_scratch_folder(spark: SparkSession) -> NewFolder:
     return NewFolder(spark, scratch_root(spark))
 
 
-@contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """A new scratch folder that is removed at the end of the block."""
-    folder = new_scratch_folder(spark)
-    try:
-        yield folder.uri
-    finally:
-        folder.remove()
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
     scratch_root(rows.sparkSession)

@@ -5,36 +5,29 @@ goes to a new folder, and a change takes effect when one small JSON file appears
 current folders of each table::
 
     <root>/versions/0000000007.json
-    <root>/<table>/<write id>/*.parquet                      rows added by append or replace
-    <root>/<table>/<write id>/_day=2025-01-03/*.parquet      rows stored by hour
+    <root>/<table>/<write id>/*.parquet
 
-Rows stored by hour carry the hidden column ``_slot``, their hour label and write id. The version
-file says which write holds each hour. Replacing an hour therefore writes that hour only, and
-reading it opens one day folder and pushes the slot down to the Parquet scan.
+A deduplicated table is stored *by hour*: the version file says which write holds each hour, and the
+rows carry their write and hour in the hidden column ``_slot``. Replacing an hour therefore writes
+that hour only, and reading it opens one folder and pushes the slot down to the Parquet scan.
 
 Nothing that was ever published is deleted here, so running readers are never disturbed.
 ``Warehouse.unused_paths`` lists what a retention job may remove. One job writes at a time.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from areapulse.functions.clock import hour_label
+from areapulse.functions.clock import hour_or_undated
 from areapulse.sources.folders import Folder, NewFolder
 from areapulse.sources.scratch import new_scratch_folder
 
-_DAY_LENGTH = len("yyyy-MM-dd")
-
-# A task writes one file for each day it holds. Beyond this many days, a shuffle by day costs less
-# than the small files would.
-_MOST_DAYS_PER_TASK = 16
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the warehouse first. Nothing was published; run the job again."""
@@ -48,7 +41,7 @@ class Table:
     description: str = ""
     folders: list[str] = field(default_factory=list)
     adopted: list[str] = field(default_factory=list)
-    hours: dict[str, str] = field(default_factory=dict)
+    hours: dict[int, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -58,8 +51,9 @@ class Table:
     def has_unmerged_rows(self) -> bool:
         return bool(self.folders or self.adopted)
 
-    def day_folders(self, hours: Collection[str]) -> list[str]:
-        return sorted({f"{self.hours[hour]}/_day={hour[:_DAY_LENGTH]}" for hour in hours})
+    @classmethod
+    def from_json(cls, entry: dict) -> "Table":
+        return cls(**{**entry, "hours": {int(hour): folder for hour, folder in entry["hours"].items()}})
 
 
 class Snapshot:
@@ -80,13 +74,15 @@ class Snapshot:
         table = self.tables[name]
         return self._scan(table.schema, [*table.adopted, *self._paths(name, table.folders)])
 
-    def read_hours(self, name: str, hours: Collection[str]) -> DataFrame:
-        """The rows stored under the given hour labels."""
+    def read_hours(self, name: str, hours: Iterable[int]) -> DataFrame:
+        """The rows stored under the given hour numbers."""
         table = self.tables[name]
-        stored = [hour for hour in hours if hour in table.hours]
-        schema = StructType([*table.schema, StructField("_slot", StringType())])
-        rows = self._scan(schema, self._paths(name, table.day_folders(stored)))
-        return rows.where(F.col("_slot").isin([f"{hour}@{table.hours[hour]}" for hour in stored])).drop("_slot")
+        folders = {hour: table.hours[hour] for hour in hours if hour in table.hours}
+        if not folders:
+            return self._scan(table.schema, [])
+        rows = self._scan(table.schema.add("_slot", "string"), self._paths(name, sorted(set(folders.values()))))
+        slots = ", ".join(f"'{folder}@{hour}'" for hour, folder in folders.items())
+        return rows.where(f"_slot IN ({slots})").drop("_slot")
 
     def _paths(self, name: str, folders: list[str]) -> list[str]:
         return [f"{self.root}/{name}/{folder}" for folder in folders]
@@ -127,17 +123,15 @@ class Change(Snapshot):
         rows.write.parquet(folder.uri)
         self.tables[name] = replace(table, columns=_stored(widened), folders=[*table.folders, folder.name])
 
-    def replace_hours(self, name: str, rows: DataFrame, hours: Collection[str]) -> None:
-        """Let ``rows``, whose hour labels are exactly ``hours``, replace those hours and all unmerged rows."""
+    def replace_hours(self, name: str, rows: DataFrame, hours: Collection[int]) -> None:
+        """Let ``rows``, whose stamps lie in exactly these ``hours``, replace those hours and all unmerged rows.
+
+        Rows that come sorted by hour, as deduplicated ones do, let a later scan skip the other hours.
+        """
         table = self.create(name, rows.schema)
         folder = self._new_folder(name)
         if hours:
-            slotted = rows.withColumn("_slot", hour_label()).withColumns(
-                {"_day": F.substring("_slot", 1, _DAY_LENGTH), "_slot": F.concat("_slot", F.lit(f"@{folder.name}"))}
-            )
-            if len({hour[:_DAY_LENGTH] for hour in hours}) > _MOST_DAYS_PER_TASK:
-                slotted = slotted.hint("rebalance", "_day")
-            slotted.sortWithinPartitions("_day", "_slot").write.partitionBy("_day").parquet(folder.uri)
+            rows.withColumn("_slot", F.concat_ws("@", F.lit(folder.name), hour_or_undated())).write.parquet(folder.uri)
         stored = {**table.hours, **dict.fromkeys(hours, folder.name)}
         self.tables[name] = Table(_stored(rows.schema), table.description, hours=stored)
 
@@ -218,9 +212,9 @@ class Warehouse:
         return unused
 
     def _load(self, file_name: str) -> Snapshot:
-        tables = json.loads(self._versions.read_text(file_name))
-        version = int(file_name.removesuffix(".json"))
-        return Snapshot(self.spark, self.root, version, {name: Table(**table) for name, table in tables.items()})
+        entries = json.loads(self._versions.read_text(file_name))
+        tables = {name: Table.from_json(entry) for name, entry in entries.items()}
+        return Snapshot(self.spark, self.root, int(file_name.removesuffix(".json")), tables)
 
 
 def _stored(schema: StructType) -> dict:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from areapulse.feeds import AREA, FEEDS, STAMP
 from areapulse.functions.clock import hour_start, stamp_hour
-from areapulse.operators.documents import body_status, root_sections
+from areapulse.operators.documents import screen
 from areapulse.operators.layout import stack_tables
 from areapulse.plans.dedup import deduplicate
 from areapulse.plans.ingest import load_documents
@@ -51,12 +51,12 @@ def fetch_health(payloads: DataFrame) -> DataFrame:
     """Per hour of fetching, the good, empty and broken answers and their bytes. Works on batches too."""
     status = F.col("status")
     return (
-        payloads.withColumn("status", F.explode(F.array(body_status(root_sections()))))
+        screen(payloads.select("fetched_at", "body", F.coalesce(F.octet_length("body"), F.lit(0)).alias("bytes")))
         .groupBy(hour_start(stamp_hour("fetched_at")).alias("fetch_hour"))
         .agg(
             F.count("*").alias("fetches"),
             *(F.count_if(status == name).alias(f"{name}_count") for name in ("ok", "empty", "malformed")),
-            F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
+            F.sum("bytes").alias("body_bytes"),
         )
     )
 

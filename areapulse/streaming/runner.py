@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from areapulse.feeds import Feed
 from areapulse.functions.clock import stamp_seconds
+from areapulse.functions.values import computed_once
 from areapulse.sources.inputs import PAYLOAD_SCHEMA, PAYLOADS, table_path, text_schema
 
 # Spark's watermark starts at 1970 and would drop any older row. Event time is therefore the stamp
@@ -37,7 +38,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, f
 
 def with_event_time(rows: DataFrame, delay: str) -> DataFrame:
     """The rows with a valid stamp, with that stamp as ``event_time`` under a watermark of ``delay``."""
-    event_time = F.timestamp_seconds(stamp_seconds() + _EVENT_TIME_SHIFT_SECONDS)
+    event_time = computed_once(F.timestamp_seconds(stamp_seconds() + _EVENT_TIME_SHIFT_SECONDS))
     return rows.withColumn("event_time", event_time).dropna(subset="event_time").withWatermark("event_time", delay)
 
 

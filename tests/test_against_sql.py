@@ -17,6 +17,8 @@ from areapulse.plans import (
     feed_health_sql,
     ingest,
     ingest_sql,
+    operations,
+    operations_sql,
     payload_audits,
     payload_audits_sql,
     population,
@@ -66,6 +68,12 @@ CASES = [
     (silver.run_silver_traffic_population, silver_sql.TRAFFIC_POPULATION),
     (silver.run_silver_weather_event, silver_sql.WEATHER_EVENT),
     (silver.run_silver_charger_traffic_per_area, silver_sql.CHARGER_TRAFFIC_PER_AREA),
+    (silver.run_silver_event_population_per_area, silver_sql.EVENT_POPULATION_PER_AREA),
+    (silver.run_silver_traffic_population_per_area, silver_sql.TRAFFIC_POPULATION_PER_AREA),
+    (silver.run_silver_weather_event_per_area, silver_sql.WEATHER_EVENT_PER_AREA),
+    (operations.run_rejection_summary, operations_sql.REJECTIONS),
+    (operations.run_hourly_completeness, operations_sql.HOURLY_COMPLETENESS),
+    (operations.run_silver_dropouts, operations_sql.SILVER_DROPOUTS),
     (payload_audits.run_section_shape_audit, payload_audits_sql.SECTION_SHAPES),
     (payload_audits.run_payload_field_discovery, payload_audits_sql.DISCOVERED_FIELDS),
     (bronze_audits.run_documented_columns_check, bronze_audits_sql.DOCUMENTED_COLUMN_STATUSES),
