@@ -1,5 +1,6 @@
 """Deduplicating the bronze tables: per natural key and clock hour, the first row stays."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -28,6 +29,8 @@ from areapulse.session import in_parallel
 from areapulse.sources.inputs import adopt_history, read_areas, read_payloads, text_schema
 from areapulse.sources.warehouse import Change, Snapshot, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def deduplicate(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, keep_late_columns: bool = False) -> None:
     """Merge the rows appended since the last run into the deduplicated tables.
@@ -47,6 +50,7 @@ def merge_hours(change: Change, feed: Feed, arrived: DataFrame | None = None, ke
     unmerged = change.read_unmerged(feed.table)
     new_rows = unmerged if arrived is None else stack([unmerged, arrived])
     touched = hours_of(new_rows)
+    _log.info("merging %d hours of %s", len(touched), feed.table)
     rows = stack([change.read_hours(feed.table, touched), new_rows])
     if not keep_late_columns:
         rows = rows.select(*feed.columns)

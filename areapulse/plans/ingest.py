@@ -1,5 +1,6 @@
 """Loading landed documents into the bronze tables, each batch exactly once."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -30,6 +31,8 @@ from areapulse.session import cached, in_parallel
 from areapulse.sources.inputs import adopt_history, read_areas, read_payloads
 from areapulse.sources.warehouse import Change, Snapshot, Warehouse
 
+_log = logging.getLogger(__name__)
+
 DOCUMENTS = "documents"
 QUARANTINE = "quarantine"
 LOADED_BATCHES = "loaded_batches"
@@ -96,6 +99,7 @@ def _due_documents(stored: Snapshot, payloads: DataFrame, due: DataFrame, tables
     The range of due ids is pushed down to the scan, which then skips the bodies of loaded batches.
     """
     count, first, last = due.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
+    _log.info("%d batches are due", count)
     if count == 0 and all(table in stored.tables for table in tables):
         return None
     documents = payloads.where(F.col("batch_id").between(first, last)).select("fetch_id", "batch_id", "area_id", "body")

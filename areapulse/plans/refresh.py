@@ -1,26 +1,34 @@
 """The hourly job: load new documents, deduplicate the bronze tables, rebuild the silver tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapulse.feeds import FEEDS, Feed
 from areapulse.plans.dedup import deduplicate, hourly_row_counts
 from areapulse.plans.ingest import load_documents
-from areapulse.plans.silver import all_model_rows, refresh_silver
+from areapulse.plans.silver import MODELS, Model, all_model_rows, refresh_silver
 from areapulse.sources.inputs import adopt_history, read_areas, read_payloads
 from areapulse.sources.warehouse import Warehouse
 
 
 def hourly_refresh(
-    warehouse: Warehouse, payloads: DataFrame, areas: DataFrame, keep_late_columns: bool = False
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    areas: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    models: Sequence[Model] = MODELS,
+    keep_late_columns: bool = False,
 ) -> None:
     """Bring the warehouse up to date with the landed documents.
 
     Each of the three steps is one change of the warehouse and does only what is still to be done.
     After a stop anywhere, calling this again finishes the run without losing or doubling rows.
     """
-    load_documents(warehouse, payloads, areas)
-    deduplicate(warehouse, keep_late_columns=keep_late_columns)
-    refresh_silver(warehouse)
+    load_documents(warehouse, payloads, areas, feeds)
+    deduplicate(warehouse, feeds, keep_late_columns)
+    refresh_silver(warehouse, models)
 
 
 def run_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

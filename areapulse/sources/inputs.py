@@ -1,7 +1,8 @@
 """Readers for the input tables, with declared schemas.
 
-A *data folder* holds each table as ``<name>.parquet``, a file or a folder of files. The root of a
-warehouse works as a data folder too, so every report can run on the live tables.
+A *data folder* holds each table as ``<name>.parquet``, a file or a folder of files. The area list
+and the documents may be JSON Lines instead, as ``<name>.jsonl``. The root of a warehouse works as a
+data folder too, so the reports can run on the live tables.
 """
 
 from collections.abc import Iterable, Sequence
@@ -33,8 +34,12 @@ PAYLOAD_SCHEMA = StructType(
 )
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """The name of a table's file or folder within a data folder, and its format."""
+    for file_name, file_format in ((f"{name}.parquet", "parquet"), (f"{name}.jsonl", "json")):
+        if Folder(spark, f"{data_dir}/{file_name}").exists():
+            return file_name, file_format
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def read_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +69,16 @@ def adopt_history(warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed] = F
     with warehouse.change() as change:
         absent = [feed for feed in feeds if feed.table not in change.tables]
         for feed, rows in read_bronze_tables(warehouse.spark, data_dir, absent, late_columns=True).items():
+            file_name, _ = locate(warehouse.spark, data_dir, feed.table)
             columns = dict.fromkeys([*feed.columns, *rows.columns])
-            change.adopt(feed.table, table_path(data_dir, feed.table), text_schema(columns))
+            change.adopt(feed.table, f"{data_dir}/{file_name}", text_schema(columns))
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | None) -> DataFrame:
-    path = table_path(data_dir, name)
-    if Folder(spark, path).exists():
-        reader = spark.read.option("mergeSchema", "true") if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
     stored = Warehouse(spark, data_dir).snapshot()
-    if name not in stored.tables:
-        raise FileNotFoundError(f"{data_dir} has no table {name}")
-    return stored.read(name) if schema is None else stored.read(name).select(*schema.names)
+    if name in stored.tables:
+        return stored.read(name) if schema is None else stored.read(name).select(*schema.names)
+    file_name, file_format = locate(spark, data_dir, name)
+    if schema is None:
+        return spark.read.parquet(f"{data_dir}/{file_name}", mergeSchema=True)
+    return spark.read.load(f"{data_dir}/{file_name}", file_format, schema, mode="FAILFAST")

@@ -16,6 +16,7 @@ Nothing that was ever published is deleted here, so running readers are never di
 """
 
 import json
+import logging
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -28,6 +29,8 @@ from areapulse.functions.clock import hour_or_undated
 from areapulse.sources.folders import Folder, NewFolder
 from areapulse.sources.scratch import new_scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the warehouse first. Nothing was published; run the job again."""
@@ -195,6 +198,8 @@ class Warehouse:
                 self._versions.publish_text(f"{change.version:010d}.json", text)
             except FileExistsError as error:
                 raise ConcurrentChange(f"version {change.version} of {self.root} exists already") from error
+            changed = sorted(name for name, table in change.tables.items() if table != base.tables.get(name))
+            _log.info("version %d of %s changes %s", change.version, self.root, ", ".join(changed))
 
     def unused_paths(self, keep_versions: int = 1) -> list[str]:
         """What the newest ``keep_versions`` versions do not need. Ask while no job is writing."""

@@ -41,6 +41,13 @@ def follow_area_state(warehouse: Warehouse, population: DataFrame, interval: str
     return for_each_delivery(population, upsert, warehouse.checkpoint(AREA_STATE), interval)
 
 
+def current_readings(warehouse: Warehouse) -> DataFrame:
+    """Each area's crowding rank and head count, as ``follow_area_state`` last stored them."""
+    return warehouse.read(AREA_STATE).select(
+        AREA, STAMP, congestion_rank().alias("congest_rank"), "area_ppltn_min", "area_ppltn_max", "ppltn_time"
+    )
+
+
 def raise_alerts(warehouse: Warehouse, population: DataFrame, hours: int = 3) -> None:
     """Append one alert for each area that the next rows, in stamp order, make packed for ``hours`` in a row.
 
@@ -89,9 +96,7 @@ def follow_pairs(target: str, roads: DataFrame, population: DataFrame, interval:
 def run_stream_latest_area_state(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     follow_area_state(warehouse, stream_bronze(spark, data_dir, POPULATION)).awaitTermination()
-    return warehouse.read(AREA_STATE).select(
-        AREA, STAMP, congestion_rank().alias("congest_rank"), "area_ppltn_min", "area_ppltn_max", "ppltn_time"
-    )
+    return current_readings(warehouse)
 
 
 def run_stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

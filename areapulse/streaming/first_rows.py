@@ -26,7 +26,9 @@ def follow_closed_hours(
     """
     first = F.min(candidate(feed.columns, feed.key, feed.columns)).alias("_first")
     hours = with_event_time(rows, wait).groupBy(F.window("event_time", "1 hour"), *feed.key).agg(first)
-    return append_to_table(hours.select(*unpack("_first", feed.columns, feed.key)), target, interval)
+    # Where stateful steps may be chained, Spark admits late rows for one more delivery after an hour has closed.
+    strictly_late = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    return append_to_table(hours.select(*unpack("_first", feed.columns, feed.key)), target, interval, strictly_late)
 
 
 def follow_with_upserts(warehouse: Warehouse, rows: DataFrame, feed: Feed, interval: str | None = None) -> StreamingQuery:

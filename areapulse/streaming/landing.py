@@ -1,20 +1,21 @@
 """Following the landed documents: loading them, keeping silver current and watching the source."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from areapulse.feeds import AREA, FEEDS, STAMP
+from areapulse.feeds import AREA, FEEDS, STAMP, Feed
 from areapulse.functions.clock import hour_start, stamp_hour
 from areapulse.operators.documents import screen
 from areapulse.operators.layout import stack_tables
-from areapulse.plans.dedup import deduplicate
 from areapulse.plans.ingest import load_documents
-from areapulse.plans.silver import EVENT_POPULATION, MODELS, Model, refresh_silver, sources_of
+from areapulse.plans.refresh import hourly_refresh
+from areapulse.plans.silver import EVENT_POPULATION, MODELS, Model
 from areapulse.sources.inputs import read_areas
-from areapulse.sources.warehouse import Warehouse
+from areapulse.sources.warehouse import Snapshot, Warehouse
 from areapulse.streaming.runner import for_each_delivery, stream_payloads
 
 FETCH_HEALTH = "fetch_health"
@@ -29,22 +30,17 @@ def follow_documents(
     )
 
 
-def follow_silver(
+def follow_refresh(
     warehouse: Warehouse,
     payloads: DataFrame,
     areas: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
     models: Sequence[Model] = MODELS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """After each delivery, load and deduplicate the models' bronze tables and replace the models."""
-    feeds = sources_of(models)
-
-    def refresh(delivery: DataFrame) -> None:
-        load_documents(warehouse, delivery, areas, feeds)
-        deduplicate(warehouse, feeds)
-        refresh_silver(warehouse, models)
-
-    return for_each_delivery(payloads, refresh, warehouse.checkpoint("silver"), interval)
+    """Run the hourly job on each delivery: load and deduplicate the ``feeds``, then replace the ``models``."""
+    refresh = partial(hourly_refresh, warehouse, areas=areas, feeds=feeds, models=models)
+    return for_each_delivery(payloads, refresh, warehouse.checkpoint("refresh"), interval)
 
 
 def fetch_health(payloads: DataFrame) -> DataFrame:
@@ -72,19 +68,23 @@ def follow_fetch_health(warehouse: Warehouse, payloads: DataFrame, interval: str
     )
 
 
+def rows_per_batch(stored: Snapshot) -> DataFrame:
+    """Per bronze table and batch stamp, the stored rows and the areas that they come from."""
+    rows = stack_tables({feed: stored.read(feed.table) for feed in FEEDS}, lambda feed: [STAMP, AREA])
+    return rows.groupBy("table_name", STAMP).agg(F.count("*").alias("row_count"), F.count_distinct(AREA).alias("areas"))
+
+
 def run_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the documents into new bronze tables; returns their rows and areas per batch stamp."""
     warehouse = Warehouse.in_scratch(spark)
     follow_documents(warehouse, stream_payloads(spark, data_dir), read_areas(spark, data_dir)).awaitTermination()
-    stored = warehouse.snapshot()
-    rows = stack_tables({feed: stored.read(feed.table) for feed in FEEDS}, lambda feed: [STAMP, AREA])
-    return rows.groupBy("table_name", STAMP).agg(F.count("*").alias("row_count"), F.count_distinct(AREA).alias("areas"))
+    return rows_per_batch(warehouse.snapshot())
 
 
 def run_stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     payloads, areas = stream_payloads(spark, data_dir), read_areas(spark, data_dir)
-    follow_silver(warehouse, payloads, areas, [EVENT_POPULATION]).awaitTermination()
+    follow_refresh(warehouse, payloads, areas, EVENT_POPULATION.sources, [EVENT_POPULATION]).awaitTermination()
     return warehouse.read(EVENT_POPULATION.name)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from areapulse.feeds import Feed
 from areapulse.functions.clock import stamp_seconds
 from areapulse.functions.values import computed_once
-from areapulse.sources.inputs import PAYLOAD_SCHEMA, PAYLOADS, table_path, text_schema
+from areapulse.sources.inputs import PAYLOAD_SCHEMA, PAYLOADS, locate, text_schema
 
 # Spark's watermark starts at 1970 and would drop any older row. Event time is therefore the stamp
 # plus exactly 2000 years, which keeps it readable in progress reports.
@@ -29,11 +29,10 @@ def stream_bronze(spark: SparkSession, data_dir: str, feed: Feed, files_per_deli
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if files:
-        reader = reader.option("maxFilesPerTrigger", files)
+    file_name, file_format = locate(spark, data_dir, name)
+    reader = spark.readStream.option("maxFilesPerTrigger", files) if files else spark.readStream
     # As a glob, the path may be a single file as well as a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.load(f"{data_dir}/{{{file_name}}}", file_format, schema, mode="FAILFAST")
 
 
 def with_event_time(rows: DataFrame, delay: str) -> DataFrame:

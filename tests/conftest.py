@@ -8,6 +8,8 @@ from areapulse.sources.warehouse import Warehouse
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder within TEST_DATA_DIR that sample tests read")
+    parser.addoption("--odd-rows", type=int, default=900, help="the size of the generated tables of odd rows")
+    parser.addoption("--odd-seed", type=int, default=0, help="the seed of the generated tables of odd rows")
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +31,12 @@ def sample_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
 
 
+@pytest.fixture
+def inbox(tmp_path):
+    """A data folder that a test fills."""
+    return str(tmp_path / "inbox")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

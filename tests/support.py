@@ -40,6 +40,11 @@ def bronze(spark, feed, rows, late_columns=()):
     return spark.createDataFrame(text_table([*feed.columns, *late_columns], rows))
 
 
+def append(warehouse, feed, rows):
+    with warehouse.change() as change:
+        change.append(feed.table, rows)
+
+
 def area_list(spark, *ids):
     return spark.createDataFrame(text_table(["area_id", "area_name"], [{"area_id": area} for area in ids]))
 

@@ -1,4 +1,4 @@
-"""Every job with an exact result returns what its DuckDB SQL says, on the sample tables."""
+"""Every job with an exact result returns what its DuckDB SQL says, on the sample tables and on odd rows."""
 
 import pytest
 
@@ -33,6 +33,7 @@ from areapulse.plans import (
     weather_sql,
 )
 from areapulse.streaming import crowds, crowds_sql, first_rows, first_rows_sql, landing, landing_sql
+from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql
 
 CASES = [
@@ -118,7 +119,21 @@ CASES = [
     (crowds.run_stream_traffic_population_pairs, crowds_sql.TRAFFIC_POPULATION_PAIRS),
 ]
 
+every_job = pytest.mark.parametrize(("job", "sql"), CASES, ids=[job.__name__ for job, _ in CASES])
 
-@pytest.mark.parametrize(("job", "sql"), CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_its_sql(spark, sample_dir, job, sql):
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory, request):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_tables(folder, request.config.getoption("--odd-rows"), request.config.getoption("--odd-seed"))
+    return folder
+
+
+@every_job
+def test_on_the_sample(spark, sample_dir, job, sql):
     assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+
+
+@every_job
+def test_on_odd_rows(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
