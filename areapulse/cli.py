@@ -117,8 +117,9 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    """Print the names that the query command takes."""
-    print(*sorted(named_queries()), sep="\n")
+    """Print the names that the query command takes, and what each is for."""
+    for name, query in sorted(named_queries().items()):
+        print(f"{name:36}{query.__doc__}")
 
 
 def _parser() -> argparse.ArgumentParser:

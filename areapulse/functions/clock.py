@@ -5,6 +5,8 @@ clock hours since 1970-01-01 00:00, so neither the session's time zone nor dayli
 change a result. Text that is not a real time in exactly the expected format gives null.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +23,21 @@ _READING_TIME = rf"\A{_DATE} {_HOUR_MINUTE}\z"
 _PERIOD = rf"\A{_DATE}~{_DATE}\z"
 
 
-def _date_at(text: Column | str, position: int) -> Column:
+def _date_at(text: str, position: int) -> Column:
     return F.substring(text, position, 10).try_cast("date")
 
 
-def _two_digits_at(text: Column | str, position: int) -> Column:
+def _two_digits_at(text: str, position: int) -> Column:
     return F.substring(text, position, 2).try_cast("int")
 
 
-def _hour_number(text: Column | str, pattern: str) -> Column:
+@cache
+def _hour_number(text: str, pattern: str) -> Column:
     number = F.unix_date(_date_at(text, 1)) * 24 + _two_digits_at(text, 12)
     return F.when(F.rlike(text, F.lit(pattern)), number)
 
 
-def stamp_hour(stamp: Column | str = STAMP) -> Column:
+def stamp_hour(stamp: str = STAMP) -> Column:
     """The hour number of a ``yyyy-MM-dd-HH:mm:ss`` stamp."""
     return _hour_number(stamp, _STAMP)
 
@@ -44,12 +47,12 @@ def hour_or_undated() -> Column:
     return F.coalesce(stamp_hour(), F.lit(UNDATED))
 
 
-def reading_hour(text: Column | str) -> Column:
+def reading_hour(text: str) -> Column:
     """The hour number of a ``yyyy-MM-dd HH:mm`` reading time."""
     return _hour_number(text, _READING_TIME)
 
 
-def is_valid_stamp(stamp: Column | str = STAMP) -> Column:
+def is_valid_stamp(stamp: str = STAMP) -> Column:
     return stamp_hour(stamp).isNotNull()
 
 
@@ -58,13 +61,13 @@ def with_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour", computed_once(stamp_hour())).where(F.col("hour").isNotNull())
 
 
-def stamp_seconds(stamp: Column | str = STAMP) -> Column:
+def stamp_seconds(stamp: str = STAMP) -> Column:
     """Seconds from 1970-01-01 00:00 to a stamp."""
     within_hour = _two_digits_at(stamp, 15) * 60 + _two_digits_at(stamp, 18)
     return stamp_hour(stamp).cast("long") * 3600 + within_hour
 
 
-def reading_seconds(text: Column | str) -> Column:
+def reading_seconds(text: str) -> Column:
     """Seconds from 1970-01-01 00:00 to a reading time."""
     return reading_hour(text).cast("long") * 3600 + _two_digits_at(text, 15) * 60
 
@@ -86,7 +89,7 @@ def is_weekend(hour: Column) -> Column:
     return F.weekday(date_of(hour)) >= 5
 
 
-def period_dates(text: Column | str) -> Column:
+def period_dates(text: str) -> Column:
     """``start_date`` and ``end_date`` of a ``yyyy-MM-dd~yyyy-MM-dd`` period; null unless both are real."""
     start, end = _date_at(text, 1), _date_at(text, 12)
     is_period = F.rlike(text, F.lit(_PERIOD)) & start.isNotNull() & end.isNotNull()

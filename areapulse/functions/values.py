@@ -18,9 +18,9 @@ _NUMBER = r"\A-?[0-9]{1,12}(?:\.[0-9]{1,12})?\z"
 _POSITIVE_NUMBER = r"\A(?=[0.]*+[1-9])[0-9]{1,12}(?:\.[0-9]{1,12})?\z"
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks, as late columns can."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def computed_once(value: Column) -> Column:

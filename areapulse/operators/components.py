@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.sources.scratch import checkpoint, checkpoint_and_count
+from areapulse.sources.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame, edges_for_one_task: int = 250_000) -> DataFrame:
@@ -20,14 +20,14 @@ def connected_components(edges: DataFrame, edges_for_one_task: int = 250_000) ->
 
     A component is named after one of its nodes, the same one on every run.
     """
-    edges, remaining = checkpoint_and_count(_simple(edges))
+    edges = checkpoint(_simple(edges))
     passes: list[DataFrame] = []
-    while remaining > edges_for_one_task:
+    while edges.count() > edges_for_one_task:
         leaders = checkpoint(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         for end in ("a", "b"):
             edges = edges.join(leaders, F.col(end) == F.col("node")).drop(end, "node").withColumnRenamed("leader", end)
-        edges, remaining = checkpoint_and_count(_simple(edges))
+        edges = checkpoint(_simple(edges))
 
     components = _components_of_small_graph(edges)
     for leaders in reversed(passes):

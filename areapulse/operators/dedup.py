@@ -8,12 +8,12 @@ millions of copies sends one row per task.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from areapulse.feeds import AREA, STAMP, Feed
 from areapulse.functions.clock import hour_or_undated, stamp_hour, with_hour
-from areapulse.functions.values import is_known_key, named
+from areapulse.functions.values import is_known_key, quoted
 from areapulse.operators.layout import stack
 
 
@@ -24,12 +24,13 @@ def candidate(columns: Sequence[str], key: Sequence[str], wanted: Sequence[str])
     that is wanted. They are left out, which keeps the long list columns out of most scans.
     """
     deciding = columns[: max(map(columns.index, wanted), default=-1) + 1]
-    return F.struct(STAMP, *(named(name) for name in deciding if name != STAMP and name not in key))
+    return F.struct(STAMP, *(quoted(name) for name in deciding if name != STAMP and name not in key))
 
 
-def unpack(struct: str, columns: Sequence[str], key: Sequence[str]) -> list[Column]:
-    """``columns`` of a grouped row, taking all but the key out of a ``candidate`` struct."""
-    return [F.col(name) if name in key else F.col(struct)[name].alias(name) for name in columns]
+def first_rows(groups: GroupedData, columns: Sequence[str], key: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """The grouping columns and the fields of the smallest ``candidate`` of each group."""
+    smallest = groups.agg(F.min(candidate(columns, key, wanted)).alias("_first"))
+    return smallest.select(*smallest.columns[:-1], "_first.*")
 
 
 def first_per_hour(rows: DataFrame, key: Sequence[str], wanted: Sequence[str] | None = None) -> DataFrame:
@@ -38,8 +39,8 @@ def first_per_hour(rows: DataFrame, key: Sequence[str], wanted: Sequence[str] |
     Keys compare exactly and null is one key. Rows with invalid stamps form one more group per key.
     """
     wanted = wanted or rows.columns
-    first = F.min(candidate(rows.columns, key, wanted)).alias("_first")
-    return rows.groupBy(stamp_hour().alias("_hour"), *key).agg(first).select(*unpack("_first", wanted, key))
+    groups = rows.groupBy(stamp_hour().alias("_hour"), *key)
+    return first_rows(groups, rows.columns, key, wanted).select(*map(quoted, wanted))
 
 
 def hours_of(rows: DataFrame) -> list[int]:
@@ -55,12 +56,8 @@ def hourly_readings(rows: DataFrame, feed: Feed, *wanted: str) -> DataFrame:
     by the length of the history and cannot be skewed.
     """
     identified = F.col(AREA).isNotNull() if feed.key == (AREA,) else is_known_key(feed.key[0])
-    return (
-        with_hour(rows.where(identified))
-        .groupBy("hour", *feed.key)
-        .agg(F.min(candidate(feed.columns, feed.key, wanted)).alias("_first"))
-        .select("hour", *unpack("_first", [*feed.key, STAMP, *wanted], feed.key))
-    )
+    groups = with_hour(rows.where(identified)).groupBy("hour", *feed.key)
+    return first_rows(groups, feed.columns, feed.key, wanted).select("hour", *feed.key, STAMP, *wanted)
 
 
 def area_hours(readings: Mapping[str, tuple[DataFrame, Feed, Sequence[str]]]) -> DataFrame:

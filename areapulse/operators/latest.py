@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areapulse.feeds import AREA, STAMP
 from areapulse.functions.clock import UNDATED, is_valid_stamp, stamp_seconds
 from areapulse.functions.values import computed_once
-from areapulse.operators.dedup import candidate, unpack
+from areapulse.operators.dedup import candidate
 from areapulse.operators.joins import join_back
 
 
@@ -58,4 +58,4 @@ def newest_row(rows: DataFrame, key: Sequence[str], wanted: Sequence[str] | None
     newest_first = F.struct("_age", candidate(rows.columns, key, wanted).alias("row"))
     dated = rows.withColumn("_age", computed_once(-stamp_seconds())).dropna(subset="_age")
     newest = dated.groupBy(*key).agg(F.min(newest_first)["row"].alias("_newest"))
-    return newest.select(*unpack("_newest", wanted, key))
+    return newest.select(*key, "_newest.*").select(*wanted)

@@ -10,6 +10,9 @@ from areapulse.feeds import Feed
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Keeps a small input on a large cluster from being cut into thousands of tasks and files.
+_MOST_SHARES_PER_TASK = 16
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -22,13 +25,15 @@ def stack_tables(tables: Mapping[Feed, DataFrame], columns: Callable[[Feed], lis
 
 
 def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to parse.
+    """Give idle cores a share of a scan whose rows are costly to parse.
 
-    JSON text compresses so well that a few file splits can hold minutes of work. A scan with
-    enough splits, which is any large one, is returned as it is, without a shuffle.
+    JSON text compresses so well that one Parquet row group, which cannot be split, may hold minutes
+    of work. A scan that keeps most cores busy, as any large one does, is returned without a shuffle.
+    Counting its busy tasks reads no text.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    busy = len(scan.select(F.spark_partition_id()).distinct().take(cores))
+    return scan.repartition(min(cores, busy * _MOST_SHARES_PER_TASK), *by) if 0 < 2 * busy <= cores else scan
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

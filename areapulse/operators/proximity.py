@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from areapulse.functions.geo import great_circle_metres, point_in_space
 from areapulse.operators.layout import stack
 from areapulse.operators.ranking import top_per_group
-from areapulse.sources.scratch import checkpoint, checkpoint_and_count
+from areapulse.sources.scratch import checkpoint
 
 _AXES = ("x", "y", "z")
 _CELL_CAPACITY = 256
@@ -58,10 +58,8 @@ def _candidate_pairs(
     visits = _cells_in_reach(spots.withColumn("origin", point_in_space(F.col("spot"))), radius, side)
     sites = sites.withColumn("cell", _cell_of_point(side))
     while side > _SMALLEST_SIDE_METRES:
-        crowded, any_crowded = checkpoint_and_count(
-            sites.groupBy("cell").count().where(F.col("count") > _CELL_CAPACITY).select("cell")
-        )
-        if not any_crowded:
+        crowded = checkpoint(sites.groupBy("cell").count().where(F.col("count") > _CELL_CAPACITY).select("cell"))
+        if crowded.isEmpty():
             break
         yield visits.join(sites.join(crowded, "cell", "left_anti"), "cell")
         side /= _SPLIT
@@ -79,12 +77,14 @@ def _cell_of_point(side: float) -> Column:
 def _cells_in_reach(spots: DataFrame, radius: float, side: float) -> DataFrame:
     reach = radius + _ROUNDING_METRES
     for axis in _AXES:
-        at = F.col("origin")[axis]
-        spots = spots.withColumn(axis, F.explode(F.sequence(F.floor((at - reach) / side), F.floor((at + reach) / side))))
+        first, last = (F.floor((F.col("origin")[axis] + step) / side) for step in (-reach, reach))
+        spots = spots.withColumn(axis, F.explode(F.sequence(first, last)))
     return spots.select("spot", "origin", F.struct(*_AXES).alias("cell"))
 
 
-def _promising_parts(visits: DataFrame, sites: DataFrame, target_key: list[str], radius: float, count: int) -> DataFrame:
+def _promising_parts(
+    visits: DataFrame, sites: DataFrame, target_key: list[str], radius: float, count: int
+) -> DataFrame:
     """Replace visits to crowded cells by visits to those of their parts that can hold a winner.
 
     A part with ``count`` different targets proves that the winners are no further away than its far

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 # Sums over tasks differ in their last digits from run to run. Rounded coefficients do not.
 _COEFFICIENT_DIGITS = 6
 
+# The penalty is shared among the cases, so it reins in a model of a few hours and fades with more.
+_TOTAL_PENALTY = 2.0
+
 
 def fit_linear(training: DataFrame, features: Sequence[str], target: str) -> Column:
     """Fit ``target`` by ridge regression in one distributed pass. Without rows, the model is 0."""
     cases = training.select(array_to_vector(F.array(*features)).alias("features"), F.col(target).alias("label"))
-    if training.isEmpty():
+    count = training.count()
+    if count == 0:
         return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(cases)
+    model = LinearRegression(solver="normal", regParam=_TOTAL_PENALTY / count).fit(cases)
     terms = [
         round(float(weight), _COEFFICIENT_DIGITS) * F.col(name)
         for name, weight in zip(features, model.coefficients.toArray(), strict=True)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.operators.layout import stack
-from areapulse.sources.scratch import checkpoint, checkpoint_and_count
+from areapulse.operators.layout import broadcast_if_small, stack
+from areapulse.sources.scratch import checkpoint
 
 # Links followed between two merges into the table of best costs, which is the costly step.
 _HOPS_PER_PASS = 3
@@ -18,20 +18,18 @@ def cheapest_routes(starts: DataFrame, links: DataFrame, max_cost: float) -> Dat
     costs that just improved are extended, until none does, so routes may have any number of links.
     """
     links = checkpoint(links.groupBy(F.col("start").alias("node"), "end").agg(F.min("cost").alias("step")))
-    best = starts.select("origin", "node").distinct().withColumn("cost", F.lit(0.0))
-    best, improved = checkpoint_and_count(best)
-    frontier = best
-    while improved:
+    links = broadcast_if_small(links)
+    best = frontier = checkpoint(starts.select("origin", "node").distinct().withColumn("cost", F.lit(0.0)))
+    while not frontier.isEmpty():
         offers = []
         for _ in range(_HOPS_PER_PASS):
             frontier = _extend(frontier, links, max_cost)
             offers.append(frontier)
-        merged = (
+        merged = checkpoint(
             stack([best.withColumn("known", F.col("cost")), *offers])
             .groupBy("origin", "node")
             .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("known"))).alias("improved"))
         )
-        merged, improved = checkpoint_and_count(merged, F.col("improved"))
         best, frontier = merged.drop("improved"), merged.where("improved").drop("improved")
     return best
 

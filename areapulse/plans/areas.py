@@ -118,18 +118,22 @@ def overlap_groups(tables: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def run_area_hour_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return one typed row per area and hour with its crowd, road, weather and payment readings."""
     tables = read_bronze_tables(spark, data_dir, [POPULATION, ROAD, WEATHER, COMMERCE])
     snapshot = area_hour_snapshot(tables, read_areas(spark, data_dir))
     return Warehouse.in_scratch(spark).store("area_hour_snapshot", snapshot)
 
 
 def run_commerce_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily card payments per area and industry, to show what an area lives on."""
     return commerce_by_industry(read_bronze(spark, data_dir, COMMERCE))
 
 
 def run_area_facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lots, docks, charging stations and subway stations each listed area has now."""
     return facility_counts(read_bronze_tables(spark, data_dir, FACILITY_FEEDS), read_areas(spark, data_dir))
 
 
 def run_area_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of areas that share facilities, within which totals would count some twice."""
     return overlap_groups(read_bronze_tables(spark, data_dir, FACILITY_FEEDS))

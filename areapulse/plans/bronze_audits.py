@@ -4,13 +4,13 @@ from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from areapulse.feeds import AREA, CHARGER, EVENT, FACILITY_FEEDS, POPULATION, ROAD, STAMP, WEATHER, Feed
 from areapulse.functions.clock import stamp_hour
-from areapulse.functions.values import named
+from areapulse.operators.columns import filled_counts
 from areapulse.operators.joins import join_back
 from areapulse.operators.layout import stack, stack_tables
 from areapulse.sources.inputs import read_bronze_tables
@@ -40,16 +40,15 @@ def documented_columns(
 
     def check(feed: Feed, rows: DataFrame) -> DataFrame:
         present = [name.lower() for name in rows.columns]
-        findings = [
-            finding(name, "ok" if name in documented[feed] else "undocumented", F.count_if(named(name).isNull()))
-            for name in present
-        ]
-        findings += [finding(name, "missing", F.lit(None)) for name in documented[feed] if name not in present]
-        summary = rows.agg(F.array(*findings).alias("findings"))
-        return summary.select(F.lit(feed.table).alias("table_name"), F.inline("findings"))
-
-    def finding(name: str, status: str, nulls: Column) -> Column:
-        return F.struct(F.lit(name).alias("column_name"), F.lit(status).alias("status"), nulls.alias("null_count"))
+        missing = [name for name in documented[feed] if name not in present]
+        padded = rows.toDF(*present).select("*", *(F.lit(None).alias(name) for name in missing))
+        is_missing, is_documented = F.col("column_name").isin(missing), F.col("column_name").isin(*documented[feed])
+        return filled_counts(padded).select(
+            F.lit(feed.table).alias("table_name"),
+            "column_name",
+            F.when(is_missing, "missing").when(is_documented, "ok").otherwise("undocumented").alias("status"),
+            F.when(~is_missing, F.col("rows") - F.col("filled")).alias("null_count"),
+        )
 
     return stack(check(feed, rows) for feed, rows in tables.items())
 
@@ -141,16 +140,20 @@ def key_spelling_variants(tables: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def run_documented_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documentation of the silver tables' sources differs from their real columns."""
     return documented_columns(read_bronze_tables(spark, data_dir, list(DOCUMENTED_COLUMNS), late_columns=True))
 
 
 def run_bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, placeholders, distinct values and sizes of every bronze column."""
     return column_profile(read_bronze_tables(spark, data_dir, late_columns=True))
 
 
 def run_dedup_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which areas lose rows to deduplication, and why."""
     return dedup_conflicts(read_bronze_tables(spark, data_dir))
 
 
 def run_key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility keys that come in several spellings and so escape deduplication."""
     return key_spelling_variants(read_bronze_tables(spark, data_dir, [EVENT, *FACILITY_FEEDS]))

@@ -58,5 +58,6 @@ _SPELLINGS = union_all(
 KEY_SPELLING_VARIANTS = f"""
     SELECT table_name,
            translate(trim(nfc_normalize(spelling), ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS folded_key,
-           count(*) AS spellings, sum(n)::BIGINT AS row_count, first(spelling ORDER BY n DESC, spelling) AS main_spelling
+           count(*) AS spellings, sum(n)::BIGINT AS row_count,
+           first(spelling ORDER BY n DESC, spelling) AS main_spelling
     FROM {_SPELLINGS} GROUP BY ALL HAVING count(*) > 1"""

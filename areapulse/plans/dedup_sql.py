@@ -24,4 +24,5 @@ ROWS_BEFORE_AND_AFTER = "FROM " + union_all(
 
 MERGED_BIKE_HOURS = f"""
     FROM {first_per_hour(feeds.BIKE, with_loaded(feeds.BIKE))}
-    SEMI JOIN (SELECT DISTINCT {hour()} AS touched FROM {loaded(feeds.BIKE)}) ON touched IS NOT DISTINCT FROM {hour()}"""
+    SEMI JOIN (SELECT DISTINCT {hour()} AS touched FROM {loaded(feeds.BIKE)})
+      ON touched IS NOT DISTINCT FROM {hour()}"""

@@ -83,12 +83,15 @@ def parking_near_events(events: DataFrame, parking: DataFrame, radius: float = 5
 
 
 def run_event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly event listings reduced to one row per event."""
     return event_catalog(read_bronze(spark, data_dir, EVENT))
 
 
 def run_event_crowd_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much fuller each area is on days with an event."""
     return event_crowd_lift(read_bronze(spark, data_dir, EVENT), read_bronze(spark, data_dir, POPULATION))
 
 
 def run_parking_near_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest lots within 500 metres of each current event."""
     return parking_near_events(read_bronze(spark, data_dir, EVENT), read_bronze(spark, data_dir, PARKING))

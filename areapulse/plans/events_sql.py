@@ -36,10 +36,12 @@ PARKING_NEAR_EVENTS = f"""
         SELECT event_nm, event_place, prk_cd,
                min(2 * 6371000 * asin(least(1, sqrt(
                    pow(sin(radians(lot.y - venue.y) / 2), 2)
-                   + cos(radians(venue.y)) * cos(radians(lot.y)) * pow(sin(radians(lot.x - venue.x) / 2), 2))))) AS metres
+                   + cos(radians(venue.y)) * cos(radians(lot.y))
+                     * pow(sin(radians(lot.x - venue.x) / 2), 2))))) AS metres
         FROM {_placed(EVENT, "event_x", "event_y")} venue
         JOIN {_placed(PARKING, "lng", "lat")} lot ON lot.y BETWEEN venue.y - 0.01 AND venue.y + 0.01
         GROUP BY ALL)
     SELECT event_nm, event_place,
-           row_number() OVER (PARTITION BY event_nm, event_place ORDER BY metres, prk_cd)::INT AS rank_no, prk_cd, metres
+           row_number() OVER (PARTITION BY event_nm, event_place ORDER BY metres, prk_cd)::INT AS rank_no,
+           prk_cd, metres
     FROM distances WHERE metres <= 500 QUALIFY rank_no <= 3"""

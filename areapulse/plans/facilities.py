@@ -148,29 +148,36 @@ def approx_distinct_keys(tables: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def run_latest_row_per_lot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parking lot's newest row and its age, also for lots that the newest batch lacks."""
     return latest_row_per_lot(read_bronze(spark, data_dir, PARKING))
 
 
 def run_parking_fee_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the history of each lot's fees, with the time that each version was valid."""
     versions = parking_fee_versions(read_bronze(spark, data_dir, PARKING))
     return Warehouse.in_scratch(spark).store("parking_fee_versions", versions)
 
 
 def run_parking_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly parking occupancy per area, from the lots that count their cars."""
     return parking_occupancy(read_bronze(spark, data_dir, PARKING))
 
 
 def run_bike_dock_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dock's daily gains, losses and empty hours, to plan restocking."""
     return bike_dock_flows(read_bronze(spark, data_dir, BIKE))
 
 
 def run_charger_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free and busy charging connectors per area, hour and type."""
     return charger_availability(read_bronze(spark, data_dir, CHARGER))
 
 
 def run_subway_lift_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how long each subway lift or escalator was out of use."""
     return subway_lift_outages(read_bronze(spark, data_dir, SUBWAY))
 
 
 def run_approx_distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the different facilities and events seen, per day and in all."""
     return approx_distinct_keys(read_bronze_tables(spark, data_dir, [EVENT, *FACILITY_FEEDS]))

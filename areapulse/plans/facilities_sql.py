@@ -49,11 +49,13 @@ CHARGER_AVAILABILITY = f"""
 
 SUBWAY_LIFT_OUTAGES = f"""
     WITH lift_hours AS (
-        SELECT sub_stn_nm, {member("ELVTR_NM")} AS lift, snap_hour, count(*) FILTER ({member("USE_YN")} = 'N') > 0 AS down
+        SELECT sub_stn_nm, {member("ELVTR_NM")} AS lift, snap_hour,
+               count(*) FILTER ({member("USE_YN")} = 'N') > 0 AS down
         FROM {entries(dated(SUBWAY), "sub_faciinfo")} WHERE {known("sub_stn_nm")} AND lift IS NOT NULL GROUP BY ALL),
     outages AS (
         SELECT sub_stn_nm, lift, count(*) AS hours
-        FROM (SELECT *, snap_hour - to_hours(row_number() OVER (PARTITION BY sub_stn_nm, lift ORDER BY snap_hour)) AS run
+        FROM (SELECT *,
+                     snap_hour - to_hours(row_number() OVER (PARTITION BY sub_stn_nm, lift ORDER BY snap_hour)) AS run
               FROM lift_hours WHERE down)
         GROUP BY sub_stn_nm, lift, run)
     SELECT sub_stn_nm, lift, hours_seen, coalesce(sum(hours), 0)::BIGINT AS hours_out, count(hours) AS outages,

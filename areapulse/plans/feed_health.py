@@ -103,10 +103,12 @@ def validate_population(warehouse: Warehouse, population: DataFrame, areas: Data
 
 
 def run_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours in which a listed area delivered no population reading."""
     return feed_gaps(read_bronze(spark, data_dir, POPULATION), read_areas(spark, data_dir))
 
 
 def run_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the source's readings are when they are collected, per table and area."""
     return feed_freshness(read_bronze_tables(spark, data_dir, list(READING_TIMES)))
 
 

@@ -9,7 +9,8 @@ POPULATION_GAPS = f"""
         SELECT DISTINCT area_cd, snap_hour FROM {dated(POPULATION)} WHERE area_cd IN (SELECT area_id FROM area_list)),
     expected AS (
         SELECT area_id AS area_cd, unnest(generate_series(
-            coalesce((SELECT min(snap_hour) FROM present WHERE area_cd = area_id), (SELECT min(snap_hour) FROM present)),
+            coalesce((SELECT min(snap_hour) FROM present WHERE area_cd = area_id),
+                     (SELECT min(snap_hour) FROM present)),
             (SELECT max(snap_hour) FROM present), INTERVAL 1 HOUR)) AS snap_hour
         FROM area_list),
     missing AS (

@@ -24,7 +24,7 @@ from areapulse.feeds import (
     WEATHER,
     Feed,
 )
-from areapulse.functions.values import named
+from areapulse.operators.columns import filled_counts
 from areapulse.operators.documents import OK, batch_stamps, with_records, with_root
 from areapulse.operators.layout import spread, stack, stack_tables
 from areapulse.session import cached, in_parallel
@@ -154,18 +154,18 @@ def _append_and_record(change: Change, rows: Mapping[str, DataFrame], due: DataF
 
 def column_fill(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per column of a table after an append: is it new, and how many old and new rows fill it?"""
-    both = stack([before.withColumn("_before", F.lit(True)), after.withColumn("_before", F.lit(False))])
-
-    def fill(name: str) -> Column:
-        old, total = (F.count_if(named(name).isNotNull() & side) for side in (F.col("_before"), ~F.col("_before")))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(name not in before.columns).alias("is_new"),
-            old.alias("old_filled"),
-            (total - old).alias("new_filled"),
+    old = filled_counts(before).select("column_name", F.col("filled").alias("old"))
+    old_filled = F.coalesce("old", F.lit(0))
+    return (
+        filled_counts(after)
+        .join(old, "column_name", "left")
+        .select(
+            "column_name",
+            F.col("old").isNull().alias("is_new"),
+            old_filled.alias("old_filled"),
+            (F.col("filled") - old_filled).alias("new_filled"),
         )
-
-    return both.agg(F.array(*map(fill, after.columns)).alias("columns")).select(F.inline("columns"))
+    )
 
 
 def _loaded(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Snapshot:

@@ -83,13 +83,16 @@ def silver_dropouts(tables: Mapping[Feed, DataFrame], areas: DataFrame) -> DataF
 
 
 def run_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load would quarantine, per area, section and reason."""
     return rejection_summary(read_payloads(spark, data_dir), read_areas(spark, data_dir))
 
 
 def run_hourly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bronze table and hour, whether as many areas delivered as usual."""
     return hourly_completeness(read_bronze_tables(spark, data_dir))
 
 
 def run_silver_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed areas that each silver table lacks, and when they were last seen."""
     tables = read_bronze_tables(spark, data_dir, [model.sources[0] for model in MODELS])
     return silver_dropouts(tables, read_areas(spark, data_dir))

@@ -43,8 +43,10 @@ def discovered_fields(payloads: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def run_section_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the shapes in which each section arrived and the records that it gave."""
     return section_shapes(read_payloads(spark, data_dir), read_areas(spark, data_dir))
 
 
 def run_payload_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the source sends, with its fill and first appearance, to spot schema drift."""
     return discovered_fields(read_payloads(spark, data_dir), read_areas(spark, data_dir))

@@ -121,20 +121,25 @@ def forecast_accuracy(population: DataFrame) -> DataFrame:
 
 
 def run_congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's unbroken stretches of crowded hours, with their peaks."""
     return congestion_episodes(read_bronze(spark, data_dir, POPULATION))
 
 
 def run_top_crowded_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten areas with the highest peak head count of each day."""
     return top_crowded_areas(read_bronze(spark, data_dir, POPULATION), read_areas(spark, data_dir))
 
 
 def run_population_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical head counts by area, kind of day and hour of day, with subtotals."""
     return hour_profile(read_bronze(spark, data_dir, POPULATION))
 
 
 def run_population_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which an area held far more people than is usual at that time of day."""
     return surges(read_bronze(spark, data_dir, POPULATION))
 
 
 def run_population_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's head-count forecasts scored against later readings."""
     return forecast_accuracy(read_bronze(spark, data_dir, POPULATION))

@@ -4,7 +4,8 @@ from areapulse.feeds import POPULATION
 from areapulse.plans.sql_fragments import CONGESTION_RANK, entries, hourly, member, positive, reading_time
 
 _CROWDS = f"""(
-    SELECT area_cd, snap_hour, area_congest_lvl, {CONGESTION_RANK} AS congest_rank, {positive("area_ppltn_max")} AS people
+    SELECT area_cd, snap_hour, area_congest_lvl, {CONGESTION_RANK} AS congest_rank,
+           {positive("area_ppltn_max")} AS people
     FROM {hourly(POPULATION)})"""
 
 HOURLY_PEOPLE = f"(FROM {_CROWDS} WHERE people IS NOT NULL)"

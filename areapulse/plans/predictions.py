@@ -140,8 +140,10 @@ def _factor(log_ratio: Column) -> Column:
 
 
 def run_predict_people_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last day's head counts with a prediction of each, made one hour ahead."""
     return predict_people_next_hour(read_bronze(spark, data_dir, POPULATION))
 
 
 def run_predict_road_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last day's road speeds with an estimate that could stand in if the road feed failed."""
     return predict_road_speed(*(read_bronze(spark, data_dir, feed) for feed in (ROAD, POPULATION, WEATHER)))

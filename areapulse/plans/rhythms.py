@@ -12,7 +12,7 @@ from areapulse.functions.clock import hour_of_day
 from areapulse.plans.population import hourly_people
 from areapulse.session import cached, in_parallel
 from areapulse.sources.inputs import read_bronze
-from areapulse.sources.scratch import checkpoint_and_count
+from areapulse.sources.scratch import checkpoint
 
 _SEEDS = (1, 2, 3)
 _PROFILE_DIGITS = 9
@@ -38,7 +38,8 @@ def daily_profiles(population: DataFrame) -> DataFrame:
 
 def cluster_rhythms(population: DataFrame, clusters: int = 4) -> DataFrame:
     """Each area with a daily profile and its ``cluster_no``, from the best of several k-means runs."""
-    profiles, count = checkpoint_and_count(daily_profiles(population))
+    profiles = checkpoint(daily_profiles(population))
+    count = profiles.count()
     if count == 0:
         return profiles.select(AREA, "readings", F.lit(0).alias("cluster_no"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
@@ -57,4 +58,5 @@ def _fit(training: DataFrame, clusters: int, seed: int) -> KMeansModel:
 
 
 def run_cluster_area_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The areas sorted into four kinds by the daily rhythm of their head count."""
     return cluster_rhythms(read_bronze(spark, data_dir, POPULATION))

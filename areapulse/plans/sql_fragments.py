@@ -49,7 +49,8 @@ def hour(text: str = "create_at") -> str:
 def period_date(part: int) -> str:
     """The first or second date of ``event_period``, if it is two real dates."""
     start, end = (_exact_time(f"split_part(event_period, '~', {index})", "%Y-%m-%d") for index in (1, 2))
-    return f"(CASE WHEN length(event_period) = 21 AND {start} - {end} IS NOT NULL THEN [{start}, {end}][{part}] END)::DATE"
+    is_period = f"length(event_period) = 21 AND {start} - {end} IS NOT NULL"
+    return f"(CASE WHEN {is_period} THEN [{start}, {end}][{part}] END)::DATE"
 
 
 def number(text: str) -> str:
@@ -125,7 +126,8 @@ def leaves(rows: str) -> str:
         WITH RECURSIVE walk AS (
             SELECT section, fetched_at, NULL::VARCHAR AS path, entry AS value FROM {rows}
             UNION ALL
-            SELECT section, fetched_at, concat_ws('.', path, unnest(json_keys(value))), unnest(json_extract(value, '$.*'))
+            SELECT section, fetched_at, concat_ws('.', path, unnest(json_keys(value))),
+                   unnest(json_extract(value, '$.*'))
             FROM walk WHERE json_type(value) = 'OBJECT')
         SELECT *, json_type(value) <> 'NULL' AS is_filled FROM walk WHERE json_type(value) IS DISTINCT FROM 'OBJECT')"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from areapulse.feeds import AREA, POPULATION, ROAD, ROAD_SPEED, STAMP, WEATHER
 from areapulse.functions.clock import hour_start, stamp_seconds, with_hour
 from areapulse.functions.lists import list_entries
-from areapulse.functions.values import DRY, RAIN, SNOW, congestion_rank, positive_number
+from areapulse.functions.values import DRY, RAIN, SNOW, computed_once, congestion_rank, positive_number
 from areapulse.operators.dedup import area_hours
 from areapulse.operators.latest import newest_batch
 from areapulse.operators.layout import spread
@@ -24,9 +24,9 @@ _QUANTILE_ACCURACY = 1000
 
 def _link_readings(roads: DataFrame) -> DataFrame:
     """Every link entry with a known speed: ``hour``, the stamp as ``seconds``, ``link_id`` and ``speed``."""
-    rows = with_hour(spread(roads.select(AREA, STAMP, _LINKS))).withColumn("seconds", stamp_seconds())
-    entries = rows.select("hour", "seconds", F.inline(list_entries(_LINKS, ["LINK_ID", "SPD"])))
-    readings = entries.select("hour", "seconds", F.col("LINK_ID").alias("link_id"), positive_number("SPD").alias("speed"))
+    rows = with_hour(spread(roads.select(STAMP, _LINKS))).withColumn("seconds", stamp_seconds())
+    entries = F.inline(list_entries(_LINKS, ["LINK_ID", "SPD"])).alias("link_id", "speed")
+    readings = rows.select("hour", "seconds", entries).withColumn("speed", computed_once(positive_number("speed")))
     return readings.where(F.col("speed").isNotNull())
 
 
@@ -64,11 +64,13 @@ def link_speed_quantiles(roads: DataFrame) -> DataFrame:
 
 def area_travel_times(roads: DataFrame, max_seconds: float = 600.0) -> DataFrame:
     """The fastest drive from any junction of one area to any of another, at the newest link speeds."""
-    entries = newest_batch(roads).select(
-        AREA, F.inline(list_entries(_LINKS, ["START_ND_CD", "END_ND_CD", "DIST", "SPD"]))
+    entries = F.inline(list_entries(_LINKS, ["START_ND_CD", "END_ND_CD", "DIST", "SPD"]))
+    links = checkpoint(
+        newest_batch(roads)
+        .select(AREA, entries.alias("start", "end", "metres", "speed"))
+        .select(AREA, "start", "end", (3.6 * positive_number("metres") / positive_number("speed")).alias("cost"))
+        .dropna()
     )
-    seconds = 3.6 * positive_number("DIST") / positive_number("SPD")
-    links = checkpoint(entries.select(AREA, "START_ND_CD", "END_ND_CD", seconds).toDF(AREA, "start", "end", "cost").dropna())
     junctions = links.select(AREA, F.explode(F.array("start", "end")).alias("node")).distinct()
     return (
         cheapest_routes(junctions.withColumnRenamed(AREA, "origin"), links, max_seconds)
@@ -119,7 +121,9 @@ def rain_speed_effect(weather: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
-def crowd_speed_correlation(population: DataFrame, roads: DataFrame, max_lag: int = 3, min_pairs: int = 12) -> DataFrame:
+def crowd_speed_correlation(
+    population: DataFrame, roads: DataFrame, max_lag: int = 3, min_pairs: int = 12
+) -> DataFrame:
     """Per area, Pearson's correlation of head count with the road speed 0 to ``max_lag`` hours later."""
     hours = area_hours({"crowd": (population, POPULATION, ["area_ppltn_max"]), "road": (roads, ROAD, [ROAD_SPEED])})
     series = hours.select(
@@ -143,25 +147,31 @@ def crowd_speed_correlation(population: DataFrame, roads: DataFrame, max_lag: in
 
 
 def run_road_link_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical speed and the slow hours of every road link, to find bottlenecks."""
     return link_speeds(read_bronze(spark, data_dir, ROAD))
 
 
 def run_approx_link_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the spread of link speeds over all areas, hour by hour."""
     return link_speed_quantiles(read_bronze(spark, data_dir, ROAD))
 
 
 def run_area_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest drive between areas at current speeds, for those within ten minutes of each other."""
     return area_travel_times(read_bronze(spark, data_dir, ROAD))
 
 
 def run_traffic_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every past hour's road speed with the head count that was known then."""
     rows = traffic_population_history(read_bronze(spark, data_dir, ROAD), read_bronze(spark, data_dir, POPULATION))
     return Warehouse.in_scratch(spark).store("traffic_population_history", rows)
 
 
 def run_rain_speed_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much rain and snow slow the traffic of each area."""
     return rain_speed_effect(read_bronze(spark, data_dir, WEATHER), read_bronze(spark, data_dir, ROAD))
 
 
 def run_crowd_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each area's road speed follows its head count, up to three hours later."""
     return crowd_speed_correlation(read_bronze(spark, data_dir, POPULATION), read_bronze(spark, data_dir, ROAD))

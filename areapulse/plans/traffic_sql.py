@@ -50,7 +50,8 @@ RAIN_SPEED_EFFECT = f"""
 
 CROWD_SPEED_CORRELATION = f"""
     SELECT area_cd, lag_hours, count(*) AS pairs,
-           CASE WHEN count(DISTINCT people) > 1 AND count(DISTINCT speed) > 1 THEN corr(people, speed) END AS correlation
+           CASE WHEN count(DISTINCT people) > 1 AND count(DISTINCT speed) > 1
+                THEN corr(people, speed) END AS correlation
     FROM (SELECT area_cd, people, lag_hours, snap_hour + to_hours(lag_hours) AS snap_hour
           FROM (SELECT *, unnest([0, 1, 2, 3]) AS lag_hours FROM {HOURLY_PEOPLE}))
     JOIN {HOURLY_SPEEDS} USING (area_cd, snap_hour)

@@ -47,8 +47,10 @@ def warning_log(weather: DataFrame) -> DataFrame:
 
 
 def run_weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's temperature and precipitation forecasts scored against later readings."""
     return forecast_accuracy(read_bronze(spark, data_dir, WEATHER))
 
 
 def run_weather_warning_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather warning once per area, with how long it was listed."""
     return warning_log(read_bronze(spark, data_dir, WEATHER))

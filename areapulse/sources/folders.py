@@ -9,7 +9,7 @@ class Folder:
     """A folder reached through the session's Hadoop configuration: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()

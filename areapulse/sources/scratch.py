@@ -2,10 +2,9 @@
 
 import tempfile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from areapulse.sources.folders import NewFolder
+from areapulse.sources.folders import Folder, NewFolder
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -13,12 +12,14 @@ def scratch_root(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if shared and not (current or "").startswith(Folder(spark, shared).uri):
+        context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="areapulse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="areapulse-"))
     return context.getCheckpointDir()
 
 
@@ -30,11 +31,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
-
-
-def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """``checkpoint``, counting all rows, or those that meet ``condition``, in the same pass."""
-    seen = Observation()
-    count = F.count(F.lit(1)) if condition is None else F.count_if(condition)
-    saved = checkpoint(rows.observe(seen, count.alias("rows")))
-    return saved, seen.get["rows"]

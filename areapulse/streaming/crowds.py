@@ -75,9 +75,8 @@ def raise_alerts(warehouse: Warehouse, population: DataFrame, hours: int = 3) ->
 
 def follow_congestion(warehouse: Warehouse, population: DataFrame, interval: str | None = None) -> StreamingQuery:
     """``raise_alerts`` for each delivery of a stream that comes in stamp order."""
-    return for_each_delivery(
-        population, lambda delivery: raise_alerts(warehouse, delivery), warehouse.checkpoint(CONGESTION_ALERTS), interval
-    )
+    checkpoint = warehouse.checkpoint(CONGESTION_ALERTS)
+    return for_each_delivery(population, lambda delivery: raise_alerts(warehouse, delivery), checkpoint, interval)
 
 
 def follow_pairs(target: str, roads: DataFrame, population: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -94,18 +93,21 @@ def follow_pairs(target: str, roads: DataFrame, population: DataFrame, interval:
 
 
 def run_stream_latest_area_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the population rows into a table of current state; returns each area's newest reading."""
     warehouse = Warehouse.in_scratch(spark)
     follow_area_state(warehouse, stream_bronze(spark, data_dir, POPULATION)).awaitTermination()
     return current_readings(warehouse)
 
 
 def run_stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the population rows; returns one alert for each run of three or more packed hours."""
     warehouse = Warehouse.in_scratch(spark)
     follow_congestion(warehouse, stream_bronze(spark, data_dir, POPULATION)).awaitTermination()
     return warehouse.read(CONGESTION_ALERTS)
 
 
 def run_stream_traffic_population_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the road and population rows; returns their pairs by area and batch."""
     target = new_scratch_folder(spark).uri
     roads, population = stream_bronze(spark, data_dir, ROAD), stream_bronze(spark, data_dir, POPULATION)
     follow_pairs(target, roads, population).awaitTermination()

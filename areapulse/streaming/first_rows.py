@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from areapulse.feeds import BIKE, PARKING, Feed
-from areapulse.operators.dedup import candidate, unpack
+from areapulse.operators.dedup import first_rows
 from areapulse.plans.dedup import merge_hours
 from areapulse.sources.scratch import new_scratch_folder
 from areapulse.sources.warehouse import Warehouse
@@ -24,14 +24,16 @@ def follow_closed_hours(
     This is a windowed aggregate. Dropping duplicates instead would keep the first row to arrive,
     not the one with the earliest stamp. State is one row per key and open hour.
     """
-    first = F.min(candidate(feed.columns, feed.key, feed.columns)).alias("_first")
-    hours = with_event_time(rows, wait).groupBy(F.window("event_time", "1 hour"), *feed.key).agg(first)
+    hours = with_event_time(rows, wait).groupBy(F.window("event_time", "1 hour"), *feed.key)
+    closed = first_rows(hours, feed.columns, feed.key, feed.columns).select(*feed.columns)
     # Where stateful steps may be chained, Spark admits late rows for one more delivery after an hour has closed.
     strictly_late = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    return append_to_table(hours.select(*unpack("_first", feed.columns, feed.key)), target, interval, strictly_late)
+    return append_to_table(closed, target, interval, strictly_late)
 
 
-def follow_with_upserts(warehouse: Warehouse, rows: DataFrame, feed: Feed, interval: str | None = None) -> StreamingQuery:
+def follow_with_upserts(
+    warehouse: Warehouse, rows: DataFrame, feed: Feed, interval: str | None = None
+) -> StreamingQuery:
     """Merge each delivery into the hours that it touches. Merging the same rows again changes nothing."""
 
     def upsert(delivery: DataFrame) -> None:
@@ -42,12 +44,14 @@ def follow_with_upserts(warehouse: Warehouse, rows: DataFrame, feed: Feed, inter
 
 
 def run_stream_dedup_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the bike dock rows; returns each dock's first row of every hour that has closed."""
     target = new_scratch_folder(spark).uri
     follow_closed_hours(target, stream_bronze(spark, data_dir, BIKE), BIKE).awaitTermination()
     return read_appended(spark, target)
 
 
 def run_stream_dedup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the parking rows into a deduplicated table, and return that table."""
     warehouse = Warehouse.in_scratch(spark)
     follow_with_upserts(warehouse, stream_bronze(spark, data_dir, PARKING), PARKING).awaitTermination()
     return warehouse.read(PARKING.table)

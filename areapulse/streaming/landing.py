@@ -82,6 +82,7 @@ def run_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the documents through the hourly job; returns the event and population silver table."""
     warehouse = Warehouse.in_scratch(spark)
     payloads, areas = stream_payloads(spark, data_dir), read_areas(spark, data_dir)
     follow_refresh(warehouse, payloads, areas, EVENT_POPULATION.sources, [EVENT_POPULATION]).awaitTermination()
@@ -89,6 +90,7 @@ def run_stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the documents; returns the hourly counts of good, empty and broken answers."""
     warehouse = Warehouse.in_scratch(spark)
     follow_fetch_health(warehouse, stream_payloads(spark, data_dir)).awaitTermination()
     return warehouse.read(FETCH_HEALTH)

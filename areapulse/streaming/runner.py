@@ -17,6 +17,14 @@ from areapulse.sources.inputs import PAYLOAD_SCHEMA, PAYLOADS, locate, text_sche
 # plus exactly 2000 years, which keeps it readable in progress reports.
 _EVENT_TIME_SHIFT_SECONDS = 730_485 * 86_400
 
+# State that grows with the number of keys, and with the backlog when catching up, belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_payloads(spark: SparkSession, data_dir: str, files_per_delivery: int | None = None) -> DataFrame:
     """The landed documents as a stream. The files of one batch must fall into one delivery."""
@@ -46,7 +54,7 @@ def append_to_table(
 ) -> StreamingQuery:
     """Append to a Parquet table that lies, with its checkpoint, in ``target``, each row exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{target}/rows")
-    return _start(rows.sparkSession, writer, f"{target}/checkpoint", interval, settings or {})
+    return _start(rows.sparkSession, writer, f"{target}/checkpoint", interval, {**_STATE_ON_DISK, **(settings or {})})
 
 
 def read_appended(spark: SparkSession, target: str) -> DataFrame:

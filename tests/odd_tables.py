@@ -12,7 +12,8 @@ START, HOURS = datetime(2025, 3, 8, 20), 32
 
 AREAS = ["A", "B", "C", "a", "", "None", None]
 KEYS = ["K1", "K2", "K3", "k1", " K1", "한", "\N{HANGUL CHOSEONG HIEUH}\N{HANGUL JUNGSEONG A}", "하", "", "None", None]
-NUMBERS = ["1", "2", "3.5", "10", "010", "24", "60", "150"] * 3 + ["0", "-4", "", "-", "nan", "1,200", " 7", "1e2", None]
+NUMBERS = ["1", "2", "3.5", "10", "010", "24", "60", "150"] * 3
+NUMBERS += ["0", "-4", "", "-", "nan", "1,200", " 7", "1e2", None]
 LEVELS = ["여유", "보통", "약간 붐빔", "붐빔", "붐빔", "붐빔", "약간붐빔", None]
 WEATHER = ["없음", "비", "눈", "우박", None]
 FLAGS = ["Y", "Y", "N", "N", "n", None]

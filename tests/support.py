@@ -84,7 +84,7 @@ def bag(*rows):
 def plan_of(frame):
     """The physical plan as it was finally run."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def query(sql, data_dir):

@@ -43,7 +43,8 @@ def test_one_event_name_at_two_places_keeps_two_rows(spark):
 
 
 def test_late_columns_are_dropped_unless_asked_for_and_never_filled_from_other_rows(spark, warehouse):
-    rows = bronze(spark, BIKE, [dock("S", at(10)), dock("S", at(10, 5), late="1"), dock("T", at(10), late="2")], ["late"])
+    docks = [dock("S", at(10)), dock("S", at(10, 5), late="1"), dock("T", at(10), late="2")]
+    rows = bronze(spark, BIKE, docks, ["late"])
     append(warehouse, BIKE, rows)
     deduplicate(warehouse, keep_late_columns=True)
     assert rows_of(warehouse.read(BIKE.table), "sbike_spot_id", "late") == bag(("S", None), ("T", "2"))

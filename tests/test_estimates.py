@@ -39,7 +39,8 @@ def test_speed_quantiles_are_within_one_percent_in_rank(spark, sample_dir):
 def split_cases(cases):
     """The training cases and the test cases, which lie in the last 24 hours."""
     start = max(hour for _, hour in cases) - timedelta(hours=23)
-    return ({case: value for case, value in cases.items() if (case[1] >= start) == is_test} for is_test in (False, True))
+    test = {(area, hour): value for (area, hour), value in cases.items() if hour >= start}
+    return {case: value for case, value in cases.items() if case not in test}, test
 
 
 def error(rows, truth, guess):
@@ -67,7 +68,8 @@ def test_predicted_speeds_beat_the_mean_of_the_area(spark, sample_dir):
         earlier[area].append(speed)
 
     rows = predictions.run_predict_road_speed(spark, sample_dir).collect()
-    assert sorted((row[:2], row.speed) for row in rows) == sorted(item for item in test.items() if item[0][0] in earlier)
+    expected = [(area, hour, speed) for (area, hour), speed in test.items() if area in earlier]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     assert all(row.baseline == pytest.approx(fmean(earlier[row.area_cd])) for row in rows)
     assert all(0 < row.predicted < math.inf for row in rows)
     if len(training) >= 1000:
@@ -108,7 +110,10 @@ def test_speeds_of_the_test_hours_do_not_reach_the_model(spark):
     crowds = series(spark, POPULATION, "area_ppltn_max", wave, areas=range(2), hours=range(90))
 
     def predict(test_factor):
-        roads = series(spark, ROAD, ROAD_SPEED, lambda a, hour: 9000 / wave(a, hour) * (test_factor if hour >= 72 else 1))
+        def speed(area, hour):
+            return 9000 / wave(area, hour) * (test_factor if hour >= 72 else 1)
+
+        roads = series(spark, ROAD, ROAD_SPEED, speed)
         return predicted(predictions.predict_road_speed(roads, crowds, bronze(spark, WEATHER, [])))
 
     usual = predict(1)

@@ -69,8 +69,8 @@ def test_nearest_targets_equal_those_of_all_pairs(spark):
         least[origin, target] = min(metres(here, there), least.get((origin, target), math.inf))
     expected = []
     for origin in {origin for origin, _ in origins}:
-        in_reach = sorted((distance, pair[1]) for pair, distance in least.items() if pair[0] == origin and distance <= 500)
-        expected += [(origin, rank, target, distance) for rank, (distance, target) in enumerate(in_reach[:3], start=1)]
+        nearest = sorted((way, target) for (start, target), way in least.items() if start == origin)[:3]
+        expected += [(origin, rank, target, way) for rank, (way, target) in enumerate(nearest, start=1) if way <= 500]
 
     position = "position struct<lng double, lat double>"
     found = nearest_targets(
