@@ -22,7 +22,8 @@ def list_entries(column: str, members: Sequence[str]) -> Column:
         _parse_strict(F.regexp_replace(column, _STRING_LIKE_OBJECT, "$1 "), "array<string>"),
         lambda element: F.when(element.startswith("{"), F.from_json(element, entry_type)),
     )
-    return F.array_compact(F.coalesce(_parse_strict(F.col(column), f"array<{entry_type}>"), one_by_one))
+    entries = F.coalesce(_parse_strict(F.col(column), f"array<{entry_type}>"), one_by_one)
+    return F.when(F.col(column).contains("{"), F.array_compact(entries))
 
 
 def _parse_strict(text: Column, data_type: str) -> Column:

@@ -1,9 +1,7 @@
 """Loading landed documents into the bronze tables, each batch exactly once."""
 
-import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +23,19 @@ from areapulse.feeds import (
     Feed,
 )
 from areapulse.operators.columns import filled_counts
-from areapulse.operators.documents import OK, batch_stamps, with_records, with_root
-from areapulse.operators.layout import spread, stack, stack_tables
-from areapulse.session import cached, in_parallel
+from areapulse.operators.documents import OK, with_records, with_root
+from areapulse.operators.layout import stack, stack_tables
+from areapulse.session import cached
 from areapulse.sources.inputs import adopt_history, read_areas, read_payloads
-from areapulse.sources.warehouse import Change, Snapshot, Warehouse
-
-_log = logging.getLogger(__name__)
+from areapulse.sources.ledger import Load, is_due
+from areapulse.sources.warehouse import Snapshot, Warehouse
 
 DOCUMENTS = "documents"
 QUARANTINE = "quarantine"
-LOADED_BATCHES = "loaded_batches"
 
 # What says where a stored or rejected document came from.
 _ORIGIN = ("fetch_id", "batch_id", "area_id", STAMP)
 
-# The stamps of up to this many batches, about 30 MB, are broadcast. More are joined by a shuffle.
-_MOST_BROADCAST_BATCHES = 100_000
-
 # A source that sends more different members than this uses data as member names. The load stops
 # instead of building an unusable table.
 _MOST_FURTHER_PATHS = 10_000
@@ -50,14 +43,14 @@ _MOST_FURTHER_PATHS = 10_000
 
 def extract_documents(warehouse: Warehouse, payloads: DataFrame, areas: DataFrame) -> None:
     """Sort the documents of new batches into ``documents``, with their root object, and ``quarantine``."""
-    with warehouse.change() as change, cached(_due_batches(change, payloads, [DOCUMENTS])) as due:
-        stamped = _due_documents(change, payloads, due, [DOCUMENTS])
-        if stamped is None:
+    with warehouse.change() as change:
+        load = Load(change, payloads, [DOCUMENTS, QUARANTINE])
+        if not load.is_needed:
             return
-        with cached(with_root(stamped, areas)) as screened:
-            usable = screened.where((F.col("status") == OK) & _is_due(DOCUMENTS))
-            rows = {DOCUMENTS: usable.select(*_ORIGIN, F.col("root").alias("content")), QUARANTINE: _unusable(screened)}
-            _append_and_record(change, rows, due)
+        with cached(with_root(load.documents(), areas)) as screened:
+            usable = screened.where((F.col("status") == OK) & is_due(DOCUMENTS))
+            contents = usable.select(*_ORIGIN, F.col("root").alias("content"))
+            load.append({DOCUMENTS: contents, QUARANTINE: _rejected(screened, defects=F.lit(None))})
 
 
 def load_documents(warehouse: Warehouse, payloads: DataFrame, areas: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
@@ -71,56 +64,26 @@ def load_documents(warehouse: Warehouse, payloads: DataFrame, areas: DataFrame,
     The documents are decoded once and cached with a column per section, so each table's write
     reads only its own records.
     """
-    tables = [feed.table for feed in feeds]
-    with warehouse.change() as change, cached(_due_batches(change, payloads, tables)) as due:
-        stamped = _due_documents(change, payloads, due, tables)
-        if stamped is None:
+    with warehouse.change() as change:
+        load = Load(change, payloads, [*(feed.table for feed in feeds), QUARANTINE])
+        if not load.is_needed:
             return
-        with cached(with_records(stamped, areas, feeds)) as screened:
+        with cached(with_records(load.documents(), areas, feeds)) as screened:
             further = _further_paths(screened, feeds)
-            rows = {feed.table: _bronze_rows(screened, feed, further[feed.section]) for feed in feeds}
-            rows[QUARANTINE] = _unusable(screened).union(_defects(screened))
-            _append_and_record(change, rows, due)
-
-
-def _due_batches(stored: Snapshot, payloads: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Each batch that some table still lacks, with its stamp and those ``tables``."""
-    due = batch_stamps(payloads).withColumn("tables", F.lit([*tables, QUARANTINE]))
-    if LOADED_BATCHES not in stored.tables:
-        return due
-    loaded = stored.read(LOADED_BATCHES).groupBy("batch_id").agg(F.flatten(F.collect_list("tables")).alias("loaded"))
-    remaining = F.coalesce(F.array_except("tables", "loaded"), "tables").alias("tables")
-    return due.join(loaded, "batch_id", "left").select("batch_id", STAMP, remaining).where(F.size("tables") > 0)
+            records = {feed.table: _bronze_rows(screened, feed, further[feed.section]) for feed in feeds}
+            load.append({**records, QUARANTINE: _rejected(screened, defects=F.col("defects"))})
 
 
-def _due_documents(stored: Snapshot, payloads: DataFrame, due: DataFrame, tables: Sequence[str]) -> DataFrame | None:
-    """The documents of the due batches with their stamps; None if there is nothing to load or create.
+def _rejected(screened: DataFrame, defects: Column) -> DataFrame:
+    """The quarantine rows: unusable documents, which have no ``section``, and the ``defects`` of the others.
 
-    The range of due ids is pushed down to the scan, which then skips the bodies of loaded batches.
+    A defect is due together with its section's table. The rows are few, so they are gathered into few files.
     """
-    count, first, last = due.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
-    _log.info("%d batches are due", count)
-    if count == 0 and all(table in stored.tables for table in tables):
-        return None
-    documents = payloads.where(F.col("batch_id").between(first, last)).select("fetch_id", "batch_id", "area_id", "body")
-    return spread(documents, "fetch_id").join(F.broadcast(due) if count <= _MOST_BROADCAST_BATCHES else due, "batch_id")
-
-
-def _is_due(table: Column | str) -> Column:
-    return F.array_contains("tables", table)
-
-
-def _unusable(screened: DataFrame) -> DataFrame:
-    """The quarantine rows of whole documents, which have no ``section``."""
     no_section = F.lit(None).cast("string").alias("section")
-    rejected = screened.where((F.col("status") != OK) & _is_due(QUARANTINE))
-    return rejected.select(*_ORIGIN, no_section, F.col("status").alias("reason"), F.col("body").alias("content"))
-
-
-def _defects(screened: DataFrame) -> DataFrame:
-    """The quarantine rows of single sections. Each is due together with its section's table."""
-    defects = screened.select(*_ORIGIN, "tables", F.inline("defects"))
-    return defects.where(_is_due(F.concat(F.lit(BRONZE_PREFIX), F.lower("section")))).drop("tables")
+    document = F.struct(no_section, F.col("status").alias("reason"), F.col("body").alias("content"))
+    rejections = F.inline(F.when(F.col("status") == OK, defects).otherwise(F.array(document)))
+    table = F.coalesce(F.concat(F.lit(BRONZE_PREFIX), F.lower("section")), F.lit(QUARANTINE))
+    return screened.select(*_ORIGIN, "tables", rejections).where(is_due(table)).drop("tables").hint("rebalance")
 
 
 def _further_paths(screened: DataFrame, feeds: Sequence[Feed]) -> dict[str, list[str]]:
@@ -134,8 +97,11 @@ def _further_paths(screened: DataFrame, feeds: Sequence[Feed]) -> dict[str, list
 
 
 def _bronze_rows(screened: DataFrame, feed: Feed, further_paths: Sequence[str]) -> DataFrame:
-    """The declared columns, then a column for each further path, named in lower case with ``_`` for dots."""
-    records = screened.where(_is_due(feed.table)).select("area_id", STAMP, F.inline(feed.section))
+    """The declared columns, then a column for each further path, named in lower case with ``_`` for dots.
+
+    A declared column is never filled from a further path, so a record cannot change its area or stamp.
+    """
+    records = screened.where(is_due(feed.table)).select("area_id", STAMP, F.inline(feed.section))
     rows = records.select("area_id", STAMP, "declared.*", "further").toDF(AREA, STAMP, *feed.members, "further")
     spellings = defaultdict(list)
     for path in further_paths:
@@ -144,14 +110,6 @@ def _bronze_rows(screened: DataFrame, feed: Feed, further_paths: Sequence[str])
     return rows.select(*feed.columns, *added)
 
 
-def _append_and_record(change: Change, rows: Mapping[str, DataFrame], due: DataFrame) -> None:
-    """Append to all tables at once and enter the batches in the ledger, which is small and rewritten."""
-    ledger = change.read(LOADED_BATCHES).union(due) if LOADED_BATCHES in change.tables else due
-    writes = [partial(change.append, name, frame) for name, frame in rows.items()]
-    writes.append(partial(change.replace, LOADED_BATCHES, ledger.hint("rebalance")))
-    in_parallel(change.spark, lambda write: write(), writes)
-
-
 def column_fill(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per column of a table after an append: is it new, and how many old and new rows fill it?"""
     old = filled_counts(before).select("column_name", F.col("filled").alias("old"))

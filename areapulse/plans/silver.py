@@ -162,7 +162,7 @@ def refresh_silver(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> No
     def needed_rows(feed: Feed) -> DataFrame:
         if feed in needed_whole:
             return stored.read(feed.table)
-        tail = last_hours(stored.tables[feed.table].hours, partial(stored.read_hours, feed.table))
+        tail = last_hours(stored.table(feed.table).hours, partial(stored.read_hours, feed.table))
         return tail.unionByName(stored.read_unmerged(feed.table))
 
     rebuild(warehouse, in_parallel(warehouse.spark, needed_rows, sources_of(models)), models)

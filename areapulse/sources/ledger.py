@@ -1,0 +1,84 @@
+"""The ledger of loaded batches, by which each table gets each batch exactly once.
+
+A ledger row says that some ``tables`` have had a batch. It is published in the same change of the
+warehouse as the rows themselves, so no stop can leave one without the other.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from areapulse.feeds import STAMP
+from areapulse.operators.layout import broadcast_if_small, spread
+from areapulse.session import in_parallel
+from areapulse.sources.scratch import checkpoint
+from areapulse.sources.warehouse import Change
+
+_log = logging.getLogger(__name__)
+
+LOADED_BATCHES = "loaded_batches"
+
+# Up to this many due batches are named in a filter, so that the scan skips the bodies of all others.
+_MOST_BATCHES_IN_FILTER = 1000
+
+
+def is_due(table: Column | str) -> Column:
+    """Whether a table still lacks the batch of one of the ``Load.documents``."""
+    return F.array_contains("tables", table)
+
+
+class Load:
+    """The landed batches that some of ``tables`` still lack, on their way into a change of the warehouse."""
+
+    def __init__(self, change: Change, payloads: DataFrame, tables: Sequence[str]):
+        self._change, self._payloads, self._tables = change, payloads, tables
+        self._due = self._due_batches()
+        self._ids = [row.batch_id for row in self._due.take(_MOST_BATCHES_IN_FILTER + 1)]
+
+    @property
+    def is_needed(self) -> bool:
+        """Whether there is a batch to load or a table to create."""
+        return bool(self._ids) or any(table not in self._change.tables for table in self._tables)
+
+    def documents(self) -> DataFrame:
+        """The documents of the due batches, each with its batch's stamp."""
+        documents = self._payloads.select("fetch_id", "batch_id", "area_id", "body")
+        stamps = self._due.select("batch_id", STAMP, "tables")
+        if len(self._ids) <= _MOST_BATCHES_IN_FILTER:
+            documents, stamps = documents.where(F.col("batch_id").isin(self._ids)), F.broadcast(stamps)
+        else:
+            stamps = broadcast_if_small(stamps)
+        return spread(documents, "fetch_id").join(stamps, "batch_id")
+
+    def append(self, rows: Mapping[str, DataFrame]) -> None:
+        """Append to all tables at once, and enter the batches in the ledger, which is small and rewritten."""
+        change = self._change
+        ledger = change.read(LOADED_BATCHES).union(self._due) if LOADED_BATCHES in change.tables else self._due
+        writes = [partial(change.append, name, frame) for name, frame in rows.items()]
+        writes.append(partial(change.replace, LOADED_BATCHES, ledger.hint("rebalance")))
+        in_parallel(change.spark, lambda write: write(), writes)
+
+    def _due_batches(self) -> DataFrame:
+        """The ledger rows that are still missing. A batch is stamped with its last fetch, even one that failed."""
+        landed = (
+            self._payloads.groupBy("batch_id")
+            .agg(F.max("fetched_at").alias(STAMP), F.bit_xor(F.xxhash64("fetch_id")).alias("fingerprint"))
+            .withColumn("tables", F.lit(list(self._tables)))
+        )
+        if LOADED_BATCHES not in self._change.tables:
+            return checkpoint(landed)
+        loaded = (
+            self._change.read(LOADED_BATCHES)
+            .groupBy("batch_id")
+            .agg(F.flatten(F.collect_list("tables")).alias("loaded"), F.max("fingerprint").alias("as_loaded"))
+        )
+        batches = checkpoint(landed.join(loaded, "batch_id", "left"))
+        changed = batches.where(F.col("fingerprint") != F.col("as_loaded"))
+        count, example = changed.agg(F.count("*"), F.max("batch_id")).first()
+        if count:
+            _log.warning("%d batches, such as %d, changed after their load and are not loaded again", count, example)
+        remaining = F.coalesce(F.array_except("tables", "loaded"), "tables")
+        return batches.withColumn("tables", remaining).where(F.size("tables") > 0).select(*landed.columns)

@@ -65,8 +65,13 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str, version: int, tables: Mapping[str, Table]):
         self.spark, self.root, self.version, self.tables = spark, root, version, dict(tables)
 
+    def table(self, name: str) -> Table:
+        if name not in self.tables:
+            raise LookupError(f"version {self.version} of {self.root} has no table {name}")
+        return self.tables[name]
+
     def read(self, name: str) -> DataFrame:
-        table = self.tables[name]
+        table = self.table(name)
         if not table.hours:
             return self.read_unmerged(name)
         by_hour = self.read_hours(name, table.hours)
@@ -74,12 +79,12 @@ class Snapshot:
 
     def read_unmerged(self, name: str) -> DataFrame:
         """The rows that are not stored by hour. In a bronze table, those still to be deduplicated."""
-        table = self.tables[name]
+        table = self.table(name)
         return self._scan(table.schema, [*table.adopted, *self._paths(name, table.folders)])
 
     def read_hours(self, name: str, hours: Iterable[int]) -> DataFrame:
         """The rows stored under the given hour numbers."""
-        table = self.tables[name]
+        table = self.table(name)
         folders = {hour: table.hours[hour] for hour in hours if hour in table.hours}
         if not folders:
             return self._scan(table.schema, [])

@@ -99,6 +99,13 @@ def test_each_table_gets_each_batch_once(spark, warehouse):
     assert rows_of(warehouse.read(QUARANTINE), "reason") == {("empty",): 1, ("stray_elements",): 4}
 
 
+def test_a_batch_that_grows_after_its_load_is_reported(spark, warehouse, caplog):
+    fetches, areas = [(7, "A", at(10), lots("P")), (7, "A", at(10), lots("Q"))], area_list(spark, "A")
+    for landed in (fetches[:1], fetches[:1], fetches):
+        load_documents(warehouse, payloads(spark, landed), areas, [PARKING])
+    assert caplog.text.count("1 batches, such as 7, changed after their load") == 1
+
+
 def test_many_documents_in_one_task_keep_their_own_content(spark, warehouse):
     bodies = [lots(str(index)) if index % 3 else f"broken {index}" for index in range(2000)]
     bodies[1] = '{"CITYDATA": ' + "[" * 100_000
@@ -117,7 +124,7 @@ def test_loading_nothing_creates_empty_tables(spark, warehouse):
 
 def test_sides_too_large_to_broadcast_give_the_same_rows(spark, warehouse, monkeypatch):
     monkeypatch.setattr("areapulse.operators.layout.BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr("areapulse.plans.ingest._MOST_BROADCAST_BATCHES", 0)
+    monkeypatch.setattr("areapulse.sources.ledger._MOST_BATCHES_IN_FILTER", 0)
     landed = payloads(spark, [(1, "A", at(10), lots("P")), (1, "B", at(11), lots("Q"))])
     load_documents(warehouse, landed, area_list(spark, "A", "C"), [PARKING])
     assert rows_of(warehouse.read(PARKING.table), "prk_cd", "create_at") == bag(("P", at(11)))
