@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.sources.scratch import checkpoint
+from areapulse.sources.scratch import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame, edges_for_one_task: int = 250_000) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, edges_for_one_task: int = 250_000) ->
         passes.append(leaders)
         for end in ("a", "b"):
             edges = edges.join(leaders, F.col(end) == F.col("node")).drop(end, "node").withColumnRenamed("leader", end)
-        edges = checkpoint(_simple(edges))
+        edges = materialize(_simple(edges))
 
     components = _components_of_small_graph(edges)
     for leaders in reversed(passes):

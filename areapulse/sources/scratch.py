@@ -31,3 +31,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a written table, whose real size replaces Spark's estimate.
+
+    A checkpoint keeps the estimate. In a loop of self-joins that number gains digits exponentially,
+    until planning never ends.
+    """
+    folder = new_scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

@@ -15,7 +15,14 @@ from areapulse.session import cached
 from areapulse.sources.inputs import text_schema
 from areapulse.sources.scratch import new_scratch_folder
 from areapulse.sources.warehouse import Warehouse
-from areapulse.streaming.runner import append_to_table, for_each_delivery, read_appended, stream_bronze, with_event_time
+from areapulse.streaming.runner import (
+    append_to_table,
+    for_each_delivery,
+    read_appended,
+    stream_bronze,
+    thin_out_copies,
+    with_event_time,
+)
 
 AREA_STATE = "area_state"
 PACKED_RUNS = "packed_runs"
@@ -87,7 +94,10 @@ def follow_pairs(target: str, roads: DataFrame, population: DataFrame, interval:
     """
     speeds = roads.select(AREA, STAMP, F.col(ROAD_SPEED).alias("road_traffic_spd"))
     crowds = population.select(AREA, STAMP, congestion_rank().alias("congest_rank"), "area_ppltn_min", "area_ppltn_max")
-    left, right = (with_event_time(side.dropna(subset=AREA), _PAIR_DELAY).dropDuplicates() for side in (speeds, crowds))
+    left, right = (
+        with_event_time(thin_out_copies(side.dropna(subset=AREA)), _PAIR_DELAY).dropDuplicates()
+        for side in (speeds, crowds)
+    )
     pairs = left.join(right, [AREA, STAMP, "event_time"]).drop("event_time")
     return append_to_table(pairs, target, interval, {"spark.sql.streaming.multipleWatermarkPolicy": "max"})
 

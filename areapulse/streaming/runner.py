@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -43,6 +44,19 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, f
     return reader.load(f"{data_dir}/{{{file_name}}}", file_format, schema, mode="FAILFAST")
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such step of its own and sends all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def with_event_time(rows: DataFrame, delay: str) -> DataFrame:
     """The rows with a valid stamp, with that stamp as ``event_time`` under a watermark of ``delay``."""
     event_time = computed_once(F.timestamp_seconds(stamp_seconds() + _EVENT_TIME_SHIFT_SECONDS))

@@ -13,6 +13,7 @@ from areapulse.operators.layout import spread
 from areapulse.plans import population, silver
 from areapulse.plans.dedup import deduplicate
 from areapulse.sources.inputs import read_bronze
+from areapulse.sources.scratch import materialize
 from tests.support import append, at, bronze, plan_of
 
 
@@ -71,6 +72,13 @@ def test_reading_an_hour_opens_only_the_write_that_holds_it(spark, warehouse):
         assert {path.split("/")[-2] for path in stored.read_hours(BIKE.table, [hour]).inputFiles()} == {folder}
 
 
+def test_size_estimates_do_not_compound_in_a_loop_of_self_joins(spark):
+    rows = spark.range(10)
+    for _ in range(3):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled_to_spread_it(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert "Exchange" not in plan_of(spread(rows))
