@@ -89,7 +89,7 @@ def _silver(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Gather the small writes of many runs into one folder per table."""
+    """Gather the small writes of many runs into few folders."""
     compact(_warehouse(options))
 
 

@@ -25,9 +25,9 @@ from areapulse.feeds import (
 from areapulse.operators.columns import filled_counts
 from areapulse.operators.documents import OK, with_records, with_root
 from areapulse.operators.layout import stack, stack_tables
+from areapulse.operators.ledger import Load, is_due
 from areapulse.session import cached
 from areapulse.sources.inputs import adopt_history, read_areas, read_payloads
-from areapulse.sources.ledger import Load, is_due
 from areapulse.sources.warehouse import Snapshot, Warehouse
 
 DOCUMENTS = "documents"
@@ -110,19 +110,15 @@ def _bronze_rows(screened: DataFrame, feed: Feed, further_paths: Sequence[str])
     return rows.select(*feed.columns, *added)
 
 
-def column_fill(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per column of a table after an append: is it new, and how many old and new rows fill it?"""
-    old = filled_counts(before).select("column_name", F.col("filled").alias("old"))
-    old_filled = F.coalesce("old", F.lit(0))
+def column_fill(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Per column of a widened table: is it new, and how many of the old and of the appended rows fill it?"""
+    old = filled_counts(old_rows).select("column_name", F.col("filled").alias("old_filled"))
     return (
-        filled_counts(after)
+        filled_counts(new_rows)
         .join(old, "column_name", "left")
-        .select(
-            "column_name",
-            F.col("old").isNull().alias("is_new"),
-            old_filled.alias("old_filled"),
-            (F.col("filled") - old_filled).alias("new_filled"),
-        )
+        .withColumns({"is_new": F.col("old_filled").isNull(), "new_filled": F.col("filled")})
+        .select("column_name", "is_new", "old_filled", "new_filled")
+        .fillna(0)
     )
 
 
@@ -153,12 +149,12 @@ def run_ingest_all_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_append_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the landed parking records to the parking history; returns the ``column_fill``."""
+    """Append the landed parking records to the parking history; returns how each column is filled."""
     feed, warehouse = PARKING, Warehouse.in_scratch(spark)
     adopt_history(warehouse, data_dir, [feed])
-    before = warehouse.read(feed.table)
+    before = warehouse.snapshot()
     load_documents(warehouse, read_payloads(spark, data_dir), read_areas(spark, data_dir), [feed])
-    return column_fill(before, warehouse.read(feed.table))
+    return column_fill(before.read(feed.table), warehouse.snapshot().appended_since(before).read(feed.table))
 
 
 def run_ingest_charger(spark: SparkSession, data_dir: str) -> DataFrame:

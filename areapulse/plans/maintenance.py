@@ -3,6 +3,7 @@
 from collections import Counter
 from functools import partial
 
+from areapulse.functions.clock import UNDATED
 from areapulse.session import in_parallel
 from areapulse.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -12,19 +13,25 @@ def compact(warehouse: Warehouse, enough_hours: int = 24) -> None:
 
     Every hourly run adds a folder per table, and a report over the history has to list them all.
     Of a deduplicated table, folders that hold ``enough_hours`` stay, so old data is not copied again.
+    Its undated rows, which every silver refresh reads, get a folder of their own.
     """
     with warehouse.change() as change:
         in_parallel(warehouse.spark, partial(_compact_table, change, enough_hours), change.tables)
 
 
 def _compact_table(change: Change, enough_hours: int, name: str) -> None:
-    table = change.tables[name]
-    small = {folder for folder, hours in Counter(table.hours.values()).items() if hours < enough_hours}
-    if len(small) > 1 and not table.has_unmerged_rows:
-        hours = [hour for hour, folder in table.hours.items() if folder in small]
-        change.replace_hours(name, change.read_hours(name, hours), hours)
-    elif len(table.folders) > 1 and not table.hours and not table.adopted:
+    table = change.table(name)
+    if len(table.folders) > 1 and not table.hours and not table.adopted:
         change.replace(name, change.read(name), table.description)
+    if table.has_unmerged_rows:
+        return
+
+    hours_in = Counter(table.hours.values())
+    scattered = [hour for hour, folder in table.hours.items() if hour != UNDATED and hours_in[folder] < enough_hours]
+    if len({table.hours[hour] for hour in scattered}) > 1:
+        change.replace_hours(name, change.read_hours(name, scattered), scattered)
+    if hours_in[table.hours.get(UNDATED)] > 1:
+        change.replace_hours(name, change.read_hours(name, [UNDATED]).hint("rebalance"), [UNDATED])
 
 
 def describe(stored: Snapshot) -> str:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areapulse.feeds import FEEDS, Feed
 from areapulse.plans.dedup import deduplicate, hourly_row_counts
@@ -45,8 +44,6 @@ def run_load_and_dedup_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     adopt_history(warehouse, data_dir)
     before = warehouse.snapshot()
     load_documents(warehouse, read_payloads(spark, data_dir), read_areas(spark, data_dir))
-    appended = warehouse.snapshot()
+    loaded = warehouse.snapshot().appended_since(before)
     deduplicate(warehouse)
-    counts = hourly_row_counts({"rows_before": before, "with_loaded": appended, "rows_kept": warehouse.snapshot()})
-    loaded = (F.col("with_loaded") - F.col("rows_before")).alias("rows_loaded")
-    return counts.select("table_name", "snap_hour", "rows_before", loaded, "rows_kept")
+    return hourly_row_counts({"rows_before": before, "rows_loaded": loaded, "rows_kept": warehouse.snapshot()})

@@ -92,6 +92,15 @@ class Snapshot:
         slots = ", ".join(f"'{folder}@{hour}'" for hour, folder in folders.items())
         return rows.where(f"_slot IN ({slots})").drop("_slot")
 
+    def appended_since(self, older: "Snapshot") -> "Snapshot":
+        """The same tables with only the rows that were appended after ``older`` and are still unmerged."""
+        known = {folder for table in older.tables.values() for folder in table.folders}
+        tables = {
+            name: Table(table.columns, folders=[folder for folder in table.folders if folder not in known])
+            for name, table in self.tables.items()
+        }
+        return Snapshot(self.spark, self.root, self.version, tables)
+
     def _paths(self, name: str, folders: list[str]) -> list[str]:
         return [f"{self.root}/{name}/{folder}" for folder in folders]
 

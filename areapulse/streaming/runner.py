@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Queries start one at a time, so that none inherits the settings that another one starts under.
+_STARTING = Lock()
+
 
 def stream_payloads(spark: SparkSession, data_dir: str, files_per_delivery: int | None = None) -> DataFrame:
     """The landed documents as a stream. The files of one batch must fall into one delivery."""
@@ -91,7 +95,7 @@ def _start(
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # State partitions are never coalesced, so one per core is a better default than Spark's 200.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, {**partitions, **settings}):
+    with _STARTING, _defaults(spark, {**partitions, **settings}):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -100,9 +100,9 @@ def query(sql, data_dir):
 
 def assert_matches_sql(frame, sql, data_dir):
     columns, expected = query(sql, data_dir)
-    assert frame.columns == columns
+    assert frame.columns == columns, f"{frame.columns} != {columns}"
     actual = _in_order(columns, frame.collect())
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, _in_order(columns, expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 

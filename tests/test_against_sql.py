@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its DuckDB SQL says, on the sample tables and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from areapulse.plans import (
@@ -119,21 +121,23 @@ CASES = [
     (crowds.run_stream_traffic_population_pairs, crowds_sql.TRAFFIC_POPULATION_PAIRS),
 ]
 
-every_job = pytest.mark.parametrize(("job", "sql"), CASES, ids=[job.__name__ for job, _ in CASES])
-
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory, request):
-    folder = str(tmp_path_factory.mktemp("odd"))
-    write_tables(folder, request.config.getoption("--odd-rows"), request.config.getoption("--odd-seed"))
-    return folder
+def comparisons(spark, sample_dir, tmp_path_factory, request):
+    """The selected comparisons, running a few at a time because one alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd_rows": str(tmp_path_factory.mktemp("odd"))}
+    write_tables(folders["odd_rows"], request.config.getoption("--odd-rows"), request.config.getoption("--odd-seed"))
 
+    def compare(job, sql, data):
+        assert_matches_sql(job(spark, folders[data]), sql, folders[data])
 
-@every_job
-def test_on_the_sample(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_odd_rows(spark, odd_dir, job, sql):
-    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+@pytest.mark.parametrize("data", ["sample", "odd_rows"])
+@pytest.mark.parametrize(("job", "sql"), CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_its_sql(comparisons, request, job, sql, data):
+    comparisons[request.node].result()

@@ -10,7 +10,16 @@ import numpy as np
 import pytest
 
 from areapulse.feeds import POPULATION, ROAD, ROAD_SPEED, WEATHER
-from areapulse.plans import facilities, facilities_sql, population_sql, predictions, rhythms, traffic, traffic_sql
+from areapulse.plans import (
+    facilities,
+    facilities_sql,
+    population_sql,
+    predictions,
+    rhythms,
+    rhythms_sql,
+    traffic,
+    traffic_sql,
+)
 from tests.support import bronze, query
 
 
@@ -122,12 +131,7 @@ def test_speeds_of_the_test_hours_do_not_reach_the_model(spark):
 
 
 def test_clusters_explain_most_of_the_spread_of_profiles(spark, sample_dir):
-    sql = f"""
-        SELECT area_cd, sum(readings), list(people ORDER BY time_of_day)
-        FROM (SELECT area_cd, hour(snap_hour) AS time_of_day, avg(people) AS people, count(*) AS readings
-              FROM {population_sql.HOURLY_PEOPLE} GROUP BY ALL)
-        GROUP BY ALL HAVING count(*) = 24 ORDER BY area_cd"""
-    areas = query(sql, sample_dir)[1]
+    areas = sorted(query(rhythms_sql.MEANS_BY_HOUR_OF_DAY, sample_dir)[1])
     rows = sorted(rhythms.run_cluster_area_rhythms(spark, sample_dir).collect())
     assert [row[:2] for row in rows] == [area[:2] for area in areas]
 

@@ -124,7 +124,7 @@ def test_loading_nothing_creates_empty_tables(spark, warehouse):
 
 def test_sides_too_large_to_broadcast_give_the_same_rows(spark, warehouse, monkeypatch):
     monkeypatch.setattr("areapulse.operators.layout.BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr("areapulse.sources.ledger._MOST_BATCHES_IN_FILTER", 0)
+    monkeypatch.setattr("areapulse.operators.ledger._MOST_BATCHES_IN_FILTER", 0)
     landed = payloads(spark, [(1, "A", at(10), lots("P")), (1, "B", at(11), lots("Q"))])
     load_documents(warehouse, landed, area_list(spark, "A", "C"), [PARKING])
     assert rows_of(warehouse.read(PARKING.table), "prk_cd", "create_at") == bag(("P", at(11)))

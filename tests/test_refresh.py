@@ -1,6 +1,7 @@
 """The hourly job ends with the same tables in whichever order batches come and wherever it stops."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from areapulse.plans.refresh import hourly_refresh
 from areapulse.plans.silver import EVENT_POPULATION
@@ -13,16 +14,19 @@ def fetch(batch, area, stamp, event, people):
     return batch, area, stamp, document(EVENT_STTS={"EVENT_NM": event}, LIVE_PPLTN_STTS=[{"AREA_PPLTN_MAX": people}])
 
 
-BATCHES = [
-    [fetch(1, "A", at(10), "fair", 100), (1, "B", at(10), "")],
-    [fetch(2, "A", at(11), "fair", 200)],
-    [fetch(3, "A", at(11, 30), "fair", 300), fetch(3, "B", at(11, 30), "race", 400)],
+FETCHES = [
+    fetch(1, "A", at(10), "fair", 100),
+    (1, "B", at(10), ""),
+    fetch(2, "A", at(11), "fair", 200),
+    fetch(3, "A", at(11, 30), "fair", 300),
+    fetch(3, "B", at(11, 30), "race", 400),
 ]
 
 
-def refresh(warehouse, fetches):
+def refresh(warehouse, batches=(1, 2, 3)):
     spark, model = warehouse.spark, EVENT_POPULATION
-    hourly_refresh(warehouse, payloads(spark, fetches), area_list(spark, "A", "B"), model.sources, [model])
+    landed = payloads(spark, FETCHES).where(F.col("batch_id").isin(*batches))
+    hourly_refresh(warehouse, landed, area_list(spark, "A", "B"), model.sources, [model])
 
 
 def contents(warehouse):
@@ -33,14 +37,14 @@ def contents(warehouse):
 @pytest.fixture(scope="module")
 def loaded_at_once(spark):
     warehouse = Warehouse.in_scratch(spark)
-    refresh(warehouse, sum(BATCHES, []))
+    refresh(warehouse)
     assert rows_of(warehouse.read(EVENT_POPULATION.name), "event_nm", "area_ppltn_max") == bag(("race", "400"))
     return contents(warehouse)
 
 
 def test_late_batches_do_not_become_the_newest(warehouse, loaded_at_once):
-    for batch in reversed(BATCHES):
-        refresh(warehouse, batch)
+    for batch in (3, 2, 1):
+        refresh(warehouse, [batch])
     assert contents(warehouse) == loaded_at_once
 
 
@@ -55,8 +59,8 @@ def test_a_restart_finishes_a_killed_run(warehouse, loaded_at_once, monkeypatch,
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Folder, "publish_text", publish_until_killed)
-        refresh(warehouse, sum(BATCHES, []))
+        refresh(warehouse)
     assert EVENT_POPULATION.name not in warehouse.snapshot().tables
 
-    refresh(warehouse, sum(BATCHES, []))
+    refresh(warehouse)
     assert contents(warehouse) == loaded_at_once

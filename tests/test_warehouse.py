@@ -1,6 +1,7 @@
 """Changes take effect whole or not at all, and maintenance changes no row."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -73,7 +74,10 @@ def test_compaction_and_retention_keep_every_row(spark, warehouse):
         shutil.rmtree(path) if path.is_dir() else path.unlink()
 
     assert {name: rows_of(warehouse.read(name)) for name in before} == before
-    assert [len(list((local(warehouse.root) / name).iterdir())) for name in before] == [2, 1]
+    assert [len(list((local(warehouse.root) / name).iterdir())) for name in before] == [3, 1]
+    hours = warehouse.snapshot().table(BIKE.table).hours
+    hours_in = Counter(hours.values())
+    assert [hours_in[hours[hour]] for hour in sorted(hours)] == [1, 3, 3, 3, 2, 2]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
