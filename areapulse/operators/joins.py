@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.operators.layout import broadcast_if_small, fits_broadcast
+from areapulse.operators.layout import broadcast_if_small, fits_broadcast, stack
 
 
 def join_back(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,6 +20,16 @@ def join_back(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(renamed), equal_keys, how).drop(*renamed.values())
 
 
+def left_join(left: DataFrame, right: DataFrame, on: str, hot_right: bool = False) -> DataFrame:
+    """A left join in which a hot key is split, on the left side or, with ``hot_right``, on either.
+
+    Adaptive execution cannot split the right side of a left join, but it can that of an inner join.
+    """
+    if not hot_right:
+        return left.join(right, on, "left")
+    return stack([left.join(right, on), left.join(right.select(on).distinct(), on, "left_anti")])
+
+
 def flag_listed(rows: DataFrame, area_column: str, areas: DataFrame) -> DataFrame:
     """Add ``listed``: whether the row's area is in the area list.
 

@@ -17,6 +17,7 @@ from areapulse.feeds import AREA, CHARGER, EVENT, POPULATION, ROAD, ROAD_SPEED,
 from areapulse.functions.clock import hour_or_undated
 from areapulse.functions.values import congestion_rank
 from areapulse.operators.dedup import first_per_hour, hours_of
+from areapulse.operators.joins import left_join
 from areapulse.operators.latest import last_hours, newest_batch, newest_batch_per_area
 from areapulse.operators.layout import stack
 from areapulse.session import in_parallel
@@ -88,14 +89,14 @@ def traffic_population(roads: DataFrame, population: DataFrame, per_area: bool =
 def weather_event(weather: DataFrame, events: DataFrame, per_area: bool = False) -> DataFrame:
     """The newest temperature and wind readings with the names of their area's events."""
     readings, names = _side(weather, "temp", "wind_spd"), _side(events, event_count=F.col("event_nm"))
-    return _join_newest({"weather_at": readings, "event_at": names}, per_area)
+    return _join_newest({"weather_at": readings, "event_at": names}, per_area, hot_right=True)
 
 
 def _side(rows: DataFrame, *kept: str, **renamed: Column) -> DataFrame:
     return rows.select(AREA, STAMP, *kept, *(value.alias(name) for name, value in renamed.items()))
 
 
-def _join_newest(sides: Mapping[str, DataFrame], per_area: bool) -> DataFrame:
+def _join_newest(sides: Mapping[str, DataFrame], per_area: bool, hot_right: bool = False) -> DataFrame:
     """The distinct rows of a left join of the two sides' newest batches. Their keys name the stamp columns.
 
     Each side is made distinct first. That makes the result distinct too, and an area answered in
@@ -103,9 +104,9 @@ def _join_newest(sides: Mapping[str, DataFrame], per_area: bool) -> DataFrame:
     """
     if not per_area:
         left, right = (newest_batch(rows).drop(STAMP).distinct() for rows in sides.values())
-        return left.join(right, AREA, "left")
+        return left_join(left, right, AREA, hot_right)
     left, right = (newest_batch_per_area(rows).withColumnRenamed(STAMP, name) for name, rows in sides.items())
-    joined = left.join(right, AREA, "left")
+    joined = left_join(left, right, AREA, hot_right)
     return joined.select(*(name for name in joined.columns if name not in sides), *sides)
 
 

@@ -11,9 +11,8 @@ from areapulse.functions.values import PACKED_RANK, congestion_rank
 from areapulse.operators.latest import newest_row
 from areapulse.operators.layout import stack
 from areapulse.operators.series import run_id
-from areapulse.session import cached
 from areapulse.sources.inputs import text_schema
-from areapulse.sources.scratch import new_scratch_folder
+from areapulse.sources.scratch import checkpoint, new_scratch_folder
 from areapulse.sources.warehouse import Warehouse
 from areapulse.streaming.runner import (
     append_to_table,
@@ -67,23 +66,22 @@ def raise_alerts(warehouse: Warehouse, population: DataFrame, hours: int = 3) ->
     hour, since, is_new = F.col("hour"), F.col("since"), F.col("alert_at").isNotNull()
     with warehouse.change() as change:
         change.create(PACKED_RUNS, _RUN_SCHEMA)
-        runs = (
+        runs = checkpoint(
             stack([change.read(PACKED_RUNS), packed_hours])
             .withColumn("remembered", F.max(F.when(~is_new, hour)).over(Window.partitionBy(AREA)))
             .where(~is_new | F.col("remembered").isNull() | (hour > F.col("remembered")))
             .withColumn("run", run_id([AREA]))
             .withColumn("since", F.min(F.coalesce(since, hour)).over(Window.partitionBy(AREA, "run")))
         )
-        with cached(runs):
-            due = runs.where(is_new & (hour - since + 1 == hours))
-            change.append(CONGESTION_ALERTS, due.select(AREA, hour_start(since).alias("since_hour"), "alert_at"))
-            change.replace(PACKED_RUNS, runs.groupBy(AREA).agg(F.max(hour).alias("hour"), F.max(since).alias("since")))
+        due = runs.where(is_new & (hour - since + 1 == hours))
+        change.append(CONGESTION_ALERTS, due.select(AREA, hour_start(since).alias("since_hour"), "alert_at"))
+        change.replace(PACKED_RUNS, runs.groupBy(AREA).agg(F.max(hour).alias("hour"), F.max(since).alias("since")))
 
 
 def follow_congestion(warehouse: Warehouse, population: DataFrame, interval: str | None = None) -> StreamingQuery:
     """``raise_alerts`` for each delivery of a stream that comes in stamp order."""
-    checkpoint = warehouse.checkpoint(CONGESTION_ALERTS)
-    return for_each_delivery(population, lambda delivery: raise_alerts(warehouse, delivery), checkpoint, interval)
+    progress = warehouse.checkpoint(CONGESTION_ALERTS)
+    return for_each_delivery(population, lambda delivery: raise_alerts(warehouse, delivery), progress, interval)
 
 
 def follow_pairs(target: str, roads: DataFrame, population: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -34,16 +34,34 @@ def test_deduplication_shuffles_once_and_only_one_row_per_task_and_key(spark, sa
     assert "partial_min" in plan.split("Exchange")[1]
 
 
-def test_a_hot_group_is_split_when_its_summary_is_joined_back(spark):
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") >= 30_000, F.col("id")))
+@pytest.fixture
+def hot_rows(spark):
+    """Rows of which half share one ``key``, in a session that treats kilobytes as it would gigabytes."""
     small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
     with settings(spark, small_scale):
-        assert "skew=true" in plan_of(join_back(rows, rows.groupBy("key").count(), ["key"]))
+        yield spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") >= 30_000, F.col("id")))
+
+
+def test_a_hot_group_is_split_when_its_summary_is_joined_back(hot_rows):
+    assert "skew=true" in plan_of(join_back(hot_rows, hot_rows.groupBy("key").count(), ["key"]))
+
+
+@pytest.mark.parametrize("per_area", [False, True])
+@pytest.mark.parametrize("model", [silver.EVENT_POPULATION, silver.WEATHER_EVENT], ids=lambda model: model.name)
+def test_an_area_with_half_of_all_events_is_split_on_either_side_of_a_silver_join(hot_rows, model, per_area):
+    filled = {"area_cd": F.expr("coalesce(key, 0)"), "event_nm": F.col("id"), "create_at": F.lit(at(10))}
+    tables = [
+        hot_rows.select(*(filled.get(name, F.lit(None)).cast("string").alias(name) for name in feed.columns))
+        for feed in model.sources
+    ]
+    joins = re.findall(r"SortMergeJoin\(skew=true\) .*, (\w+)", plan_of(model.build(*tables, per_area)))
+    assert {"Inner", "LeftOuter"} & set(joins)
 
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir):
