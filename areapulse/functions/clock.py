@@ -72,6 +72,11 @@ def reading_seconds(text: str) -> Column:
     return reading_hour(text).cast("long") * 3600 + _two_digits_at(text, 15) * 60
 
 
+def format_stamp(time: str) -> Column:
+    """A timestamp written as a stamp."""
+    return F.date_format(time, "yyyy-MM-dd-HH:mm:ss")
+
+
 def hour_start(hour: Column) -> Column:
     """The start of a numbered hour as a timestamp without zone."""
     return F.timestamp_add("HOUR", hour, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -32,7 +32,8 @@ def screen(
     """Add ``status``: ``unlisted`` if ``areas`` lack the document's area, ``empty``, ``malformed`` or ``ok``.
 
     ``read`` makes the values of further ``fields``, given as a DDL schema, from the root object of
-    an ok document. Only the other documents keep their ``body``.
+    an ok document. Only the other documents keep their ``body``. One that is nested too deeply to
+    be read counts as malformed.
     """
     flagged = documents.withColumn("listed", F.lit(True)) if areas is None else flag_listed(documents, "area_id", areas)
     added = StructType.fromDDL(f"struct<{fields}>")

@@ -17,6 +17,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without the hidden ones that start with ``_`` or ``.``."""
         if not self.exists():
@@ -45,11 +48,18 @@ class Folder:
 
 
 class NewFolder(Folder):
-    """A folder under a fresh random name. Only such a folder is ever removed, and only by its maker."""
+    """A folder under a fresh random name. Only such a folder is ever moved or removed, and only by its maker."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.name = uuid4().hex
+        self._spark, self.name = spark, uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}")
 
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that must not exist yet."""
+        target = Folder(self._spark, path)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from areapulse.feeds import FEEDS, Feed
+from areapulse.feeds import AREA, FEEDS, STAMP, Feed
 from areapulse.session import in_parallel
 from areapulse.sources.folders import Folder
 from areapulse.sources.warehouse import Warehouse
@@ -25,11 +25,13 @@ def text_schema(names: Iterable[str]) -> StructType:
 
 
 AREA_SCHEMA = text_schema(["area_id", "area_name"])
+
+# The batch id may be a partition column. Spark puts those last, and a running stream must not see the order change.
 PAYLOAD_SCHEMA = StructType(
     [
         StructField("fetch_id", LongType()),
-        StructField("batch_id", LongType()),
         *text_schema(["area_id", "fetched_at", "body"]),
+        StructField("batch_id", LongType()),
     ]
 )
 
@@ -69,6 +71,8 @@ def adopt_history(warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed] = F
     with warehouse.change() as change:
         absent = [feed for feed in feeds if feed.table not in change.tables]
         for feed, rows in read_bronze_tables(warehouse.spark, data_dir, absent, late_columns=True).items():
+            if missing := {*feed.key, AREA, STAMP} - set(rows.columns):
+                raise ValueError(f"{feed.table} in {data_dir} lacks the columns {sorted(missing)}")
             file_name, _ = locate(warehouse.spark, data_dir, feed.table)
             columns = dict.fromkeys([*feed.columns, *rows.columns])
             change.adopt(feed.table, f"{data_dir}/{file_name}", text_schema(columns))

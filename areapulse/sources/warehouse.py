@@ -38,7 +38,11 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """What a version file says about one table."""
+    """What a version file says about one table.
+
+    Its rows are those of its own ``folders``, those at the ``adopted`` paths outside the warehouse,
+    and for each of its ``hours`` those that the folder named there holds for that hour.
+    """
 
     columns: dict
     description: str = ""

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from areapulse.feeds import Feed
 from areapulse.functions.clock import stamp_seconds
 from areapulse.functions.values import computed_once
+from areapulse.sources.folders import Folder
 from areapulse.sources.inputs import PAYLOAD_SCHEMA, PAYLOADS, locate, text_schema
 
 # Spark's watermark starts at 1970 and would drop any older row. Event time is therefore the stamp
@@ -44,8 +45,10 @@ def stream_bronze(spark: SparkSession, data_dir: str, feed: Feed, files_per_deli
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, files: int | None) -> DataFrame:
     file_name, file_format = locate(spark, data_dir, name)
     reader = spark.readStream.option("maxFilesPerTrigger", files) if files else spark.readStream
-    # As a glob, the path may be a single file as well as a folder.
-    return reader.load(f"{data_dir}/{{{file_name}}}", file_format, schema, mode="FAILFAST")
+    if Folder(spark, f"{data_dir}/{file_name}").is_file():
+        # A file source takes a single file only as a glob.
+        file_name = f"{{{file_name}}}"
+    return reader.load(f"{data_dir}/{file_name}", file_format, schema, mode="FAILFAST")
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 
 from areapulse.feeds import BIKE, FEEDS, PARKING, ROAD
+from areapulse.plans.dedup import deduplicate
 from areapulse.plans.ingest import DOCUMENTS, QUARANTINE, extract_documents, load_documents
 from areapulse.plans.operations import rejection_summary
 from tests.support import area_list, at, bag, document, payloads, rows_of
@@ -83,6 +84,15 @@ def test_new_members_widen_the_table(spark, warehouse):
     }
 
 
+def test_any_member_name_makes_a_usable_column(spark, warehouse):
+    names = ["", "*", "a b", "a`b", "further", "요금"]
+    landed = payloads(spark, [(1, "A", at(10), lots("P", **{name.upper(): name for name in names}))])
+    load_documents(warehouse, landed, area_list(spark, "A"), [PARKING])
+    deduplicate(warehouse, keep_late_columns=True)
+    (row,) = warehouse.read(PARKING.table).collect()
+    assert [row[name] for name in names] == names
+
+
 def test_each_table_gets_each_batch_once(spark, warehouse):
     body = document(PRK_STTS={"PRK_CD": "P"}, SBIKE_STTS=[{"SBIKE_SPOT_ID": "S"}, 1])
     first = [(5, "A", at(10), body), (5, "A", at(10), body), (5, "A", at(10), "")]

@@ -61,6 +61,12 @@ def test_adopted_history_is_read_in_place_and_never_changed(spark, warehouse, tm
     assert {path: path.read_bytes() for path in history.rglob("part-*")} == files
 
 
+def test_history_without_stamps_is_refused(warehouse, inbox):
+    land(inbox, BIKE.table, text_table(["sbike_spot_id", "area_cd", "created"], []))
+    with pytest.raises(ValueError, match="create_at"):
+        adopt_history(warehouse, inbox, [BIKE])
+
+
 def test_compaction_and_retention_keep_every_row(spark, warehouse):
     for stamps in ([at(1), at(2), at(3), at(4, 30)], [at(4)], [at(5), "soon"]):
         append(warehouse, BIKE, bronze(spark, BIKE, [{"create_at": stamp} for stamp in stamps]))
