@@ -40,6 +40,18 @@ def test_from_landed_lines_to_reports(spark, warehouse, tmp_path, capsys):
     assert "| charger_id | string | Id of the charging station |" in capsys.readouterr().out
 
 
+def test_the_steps_can_be_run_one_by_one(warehouse, tmp_path, capsys):
+    landing, target = tmp_path / "landing", ["--warehouse", warehouse.root]
+    write_lines(landing / "area_list.jsonl", [{"area_id": "A"}])
+    land_batch(landing, 1, "A", at(10))
+    main(["load", "--input", str(landing), *target])
+    for command in ("dedup", "silver", "compact", "unused"):
+        main([command, *target])
+
+    assert rows_of(warehouse.read("silver_charger_traffic"), "charger_id") == bag(("station 1",))
+    assert f"{warehouse.root}/bronze_charger_stts/" in capsys.readouterr().out
+
+
 def test_only_listed_queries_are_accepted(capsys):
     main(["list"])
     assert {"hourly_refresh", "feed_gaps", "stream_ingest"} <= set(capsys.readouterr().out.split())
