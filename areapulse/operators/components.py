@@ -1,35 +1,36 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node joins the neighbour with the lowest hash, and the graph is rewritten over those
-leaders. It shrinks by a constant factor per pass, so even a long chain takes only logarithmically
-many passes. Once it is counted to be small, one task saves the passes that would remain.
+pass every node joins its first neighbour in some order, and the graph is rewritten over those
+leaders, until no edge is left. The order of the names folds stars and cliques at once. Whenever a
+pass fails to halve the edges, the next one takes a random order, which shrinks any graph by a
+constant factor. So even a long chain takes only logarithmically many passes.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.sources.scratch import checkpoint, materialize
+from areapulse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame, edges_for_one_task: int = 250_000) -> DataFrame:
-    """``node`` and ``component`` for each node of the undirected edges ``a``, ``b`` between different text nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for each node of the undirected edges ``a``, ``b`` between different nodes.
 
     A component is named after one of its nodes, the same one on every run.
     """
-    edges = checkpoint(_simple(edges))
+    edges = materialize(_simple(edges))
+    components = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     passes: list[DataFrame] = []
-    while edges.count() > edges_for_one_task:
-        leaders = checkpoint(_leaders(edges, seed=len(passes)))
+    remaining, halved = edges.count(), True
+    while remaining:
+        leaders = materialize(_leaders(edges, seed=None if halved else len(passes)))
         passes.append(leaders)
         for end in ("a", "b"):
             edges = edges.join(leaders, F.col(end) == F.col("node")).drop(end, "node").withColumnRenamed("leader", end)
         edges = materialize(_simple(edges))
+        before, remaining = remaining, edges.count()
+        halved = 2 * remaining <= before
 
-    components = _components_of_small_graph(edges)
     for leaders in reversed(passes):
         resolved = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
         components = resolved.select("node", F.coalesce("component", "leader").alias("component"))
@@ -42,30 +43,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``: of itself and its neighbours, the one with the lowest hash."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in ("a", "b"))
+def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Each ``node`` with its ``leader``: the first of itself and its neighbours, by name or by seeded hash."""
+    a, b = (
+        F.struct((F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)).alias("hash"), F.col(end).alias("name"))
+        for end in ("a", "b")
+    )
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("leader"))
-
-
-def _components_of_small_graph(edges: DataFrame) -> DataFrame:
-    """Union-find, naming each component after its smallest node."""
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                smaller, larger = sorted(map(root, ends))
-                parents[larger] = smaller
-        if parents:
-            yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
-
-    return edges.coalesce(1).mapInArrow(unite, "node string, component string")

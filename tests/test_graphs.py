@@ -6,23 +6,39 @@ from itertools import pairwise, product
 
 import pytest
 
+from areapulse.feeds import PARKING
 from areapulse.functions.geo import EARTH_RADIUS_METRES
 from areapulse.operators.components import connected_components
 from areapulse.operators.proximity import nearest_targets
 from areapulse.operators.routes import cheapest_routes
+from areapulse.plans.areas import overlap_groups
+from tests.support import bag, bronze, rows_of
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 12, 1000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, edges_for_one_task):
+def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain, rays = [f"chain {n}" for n in range(20)], [f"ray {n}" for n in range(30)]
     edges = [*pairwise(chain), *(("hub", ray) for ray in rays), ("x", "y"), ("y", "x"), ("loop", "loop")]
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_for_one_task).collect()
+    found = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
 
     groups = {component: sorted(node for node, other in found if other == component) for _, component in found}
     assert sorted(groups.values()) == [sorted(chain), sorted(["hub", *rays]), ["x", "y"]]
     assert all(component in nodes for component, nodes in groups.items())
 
 
+def test_a_graph_without_edges_has_no_components(spark):
+    assert connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).collect() == []
+
+
+def test_areas_overlap_along_a_long_chain_and_around_a_hub(spark):
+    chain, rays = [f"C{n:04d}" for n in range(1500)], [f"H{n:04d}" for n in range(700)]
+    lots = [{"prk_cd": pair[0], "area_cd": area} for pair in pairwise(chain) for area in pair]
+    lots += [{"prk_cd": "hub", "area_cd": area} for area in rays] + [{"prk_cd": "own", "area_cd": "alone"}]
+
+    groups = overlap_groups({PARKING: bronze(spark, PARKING, lots)})
+    expected = [(area, areas[0], len(areas)) for areas in (chain, rays, ["alone"]) for area in areas]
+    assert rows_of(groups, "area_cd", "group_cd", "group_size") == bag(*expected)
+
+
 def test_routes_equal_those_of_exhaustive_relaxation(spark):
     chance = random.Random(4)
     links = [(node, node + 1, 1.0) for node in range(40)]
