@@ -34,12 +34,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file so that it appears whole or not at all. It must not exist yet."""
         draft, final = self._path.suffix(f"/_draft-{uuid4().hex}"), self._path.suffix(f"/{name}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):

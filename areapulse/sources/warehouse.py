@@ -213,7 +213,7 @@ class Warehouse:
         if change.tables != base.tables:
             text = json.dumps({name: asdict(table) for name, table in sorted(change.tables.items())})
             try:
-                self._versions.publish_text(f"{change.version:010d}.json", text)
+                self._versions.publish(f"{change.version:010d}.json", text.encode())
             except FileExistsError as error:
                 raise ConcurrentChange(f"version {change.version} of {self.root} exists already") from error
             changed = sorted(name for name, table in change.tables.items() if table != base.tables.get(name))

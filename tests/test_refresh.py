@@ -50,7 +50,7 @@ def test_late_batches_do_not_become_the_newest(warehouse, loaded_at_once):
 
 @pytest.mark.parametrize("finished_steps", [0, 1, 2])
 def test_a_restart_finishes_a_killed_run(warehouse, loaded_at_once, monkeypatch, finished_steps):
-    publish = Folder.publish_text
+    publish = Folder.publish
 
     def publish_until_killed(folder, name, text):
         if len(folder.names()) == finished_steps:
@@ -58,7 +58,7 @@ def test_a_restart_finishes_a_killed_run(warehouse, loaded_at_once, monkeypatch,
         publish(folder, name, text)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Folder, "publish_text", publish_until_killed)
+        patch.setattr(Folder, "publish", publish_until_killed)
         refresh(warehouse)
     assert EVENT_POPULATION.name not in warehouse.snapshot().tables
 
