@@ -25,7 +25,9 @@ def shingles(text, width=5):
 
 def similar_pairs(sets, percent=75):
     pairs = combinations(enumerate(sets), 2)
-    return {(a, b) for (a, left), (b, right) in pairs if left and 100 * len(left & right) >= percent * len(left | right)}
+    return {
+        (a, b) for (a, left), (b, right) in pairs if left and 100 * len(left & right) >= percent * len(left | right)
+    }
 
 
 def families(seed):
@@ -71,7 +73,9 @@ def test_sets_that_crowd_into_one_segment_meet_in_the_empty_ones():
 
 def test_the_census_sets_aside_unrelated_texts(spark):
     texts = [words(60, "passage") + words(100 + 3 * own, own) for own in range(100)] + [words(80, "twin")] * 2
-    rows = documents(spark, enumerate(map(" ".join, texts))).select("doc_id", "text", sha256(F.col("text")).alias("digest"))
+    rows = documents(spark, enumerate(map(" ".join, texts))).select(
+        "doc_id", "text", sha256(F.col("text")).alias("digest")
+    )
     assert rows_of(take_census(rows, 5, Threshold(3, 4)).where("may_link"), "doc_id") == bag((100,), (101,))
 
 
@@ -89,7 +93,13 @@ def test_groups_equal_those_of_all_pairs(spark, block_shingles, percent, width):
 def test_odd_rows(spark):
     long_text = " ".join(words(700_000, "long"))
     rows = [(1, None), (2, ""), (3, " \n"), (4, " \n"), (5, "Two words"), (6, "two\tWORDS "), (6, "two\tWORDS ")]
-    rows += [(None, "two words"), (7, "a b c d e f g"), (8, "a b c d e f g h"), (9, long_text), (10, long_text + " end")]
+    rows += [
+        (None, "two words"),
+        (7, "a b c d e f g"),
+        (8, "a b c d e f g h"),
+        (9, long_text),
+        (10, long_text + " end"),
+    ]
 
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows), "digest", "component_id"))
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == bag(

@@ -35,7 +35,9 @@ def test_a_small_sample_has_every_language_and_counts_cover_all_rows(model):
 
 
 def test_the_model_does_not_depend_on_the_order_of_rows(labelled, model):
-    shuffled = fit_language_model(labelled.repartition(5).withColumn("doc_id", -labelled.doc_id), Training(sample_rows=60))
+    shuffled = fit_language_model(
+        labelled.repartition(5).withColumn("doc_id", -labelled.doc_id), Training(sample_rows=60)
+    )
     assert np.array_equal(shuffled.weights, model.weights) and shuffled.temperature == model.temperature
 
 
@@ -52,13 +54,17 @@ def test_the_temperature_undoes_overconfidence():
 
 
 def test_unseen_and_odd_texts(spark, model):
-    rows = [(doc_id, sentence(language, -doc_id), language) for doc_id, language in enumerate([*SYLLABLES] * 5, start=1000)]
+    rows = [
+        (doc_id, sentence(language, -doc_id), language) for doc_id, language in enumerate([*SYLLABLES] * 5, start=1000)
+    ]
     rows += [(1, None, "und"), (2, "", "und"), (3, "12 ** ½", "und"), (None, "SCHEINUNG", "bb"), (4, "kato", "aa")] * 2
     rows += [(5, "0 " * 500_000 + sentence("bb", 0, 50_000), "bb")]
 
     found = identify_languages(with_clashing_columns(documents(spark, rows), "score", "_prediction"), model)
     assert rows_of(found, "doc_id", "lang_pred") == bag(*((doc_id, language) for doc_id, _, language in rows))
-    assert all(0 <= score <= 1 and (score == 0) == (name == "und") for name, score in rows_of(found, "lang_pred", "score"))
+    assert all(
+        0 <= score <= 1 and (score == 0) == (name == "und") for name, score in rows_of(found, "lang_pred", "score")
+    )
 
 
 def test_no_rows_and_no_labels(spark, model):

@@ -16,7 +16,9 @@ def from_sources(spark, counts, text="x"):
 
 def assert_fair(rows):
     """One block per position, each within its window, and no source ever a whole block off its weight."""
-    blocks = {(row.position, row.source, row.block, row.release, row.deadline) for row in rows if row.position is not None}
+    blocks = {
+        (row.position, row.source, row.block, row.release, row.deadline) for row in rows if row.position is not None
+    }
     weights, served = {row.source: row.weight for row in rows if row.weight}, Counter()
     for slot, (position, source, block, release, deadline) in enumerate(sorted(blocks)):
         assert release <= position == slot < deadline and block == served[source]
@@ -46,7 +48,9 @@ def test_the_mix_runs_over_many_periods_until_a_source_is_used_up(spark):
     mixed = mix_sources(docs, weights, block_rows=3)
 
     assert assert_fair(mixed.collect()) == {"hot": 55, "mid": 33, "rare": 21}
-    assert mixed.count() == 1066 and rows_of(mixed.where("source = 'unwanted'"), "block", "position") == bag(*[(None, None)] * 5)
+    assert mixed.count() == 1066 and rows_of(
+        mixed.where("source = 'unwanted'"), "block", "position"
+    ) == bag(*[(None, None)] * 5)
     assert rows_of(mixed) == rows_of(mix_sources(docs.repartition(7), weights, block_rows=3))
 
 

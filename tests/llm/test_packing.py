@@ -52,7 +52,9 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
-@pytest.mark.parametrize(("lengths", "capacity", "fewest"), [([5, 4, 3, 3, 3, 2], 10, 2), ([3, 3, 2, 2, 2, 2] * 9, 7, 18)])
+@pytest.mark.parametrize(
+    ("lengths", "capacity", "fewest"), [([5, 4, 3, 3, 3, 2], 10, 2), ([3, 3, 2, 2, 2, 2] * 9, 7, 18)]
+)
 def test_swaps_empty_bins_that_best_fit_needs(lengths, capacity, fewest):
     lengths = np.sort(lengths)[::-1]
     first = best_fit(lengths, capacity)

@@ -37,7 +37,9 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark):
 
 
 def test_without_labels_only_texts_without_letters_go(spark):
-    kept = corpus_pipeline.keep_identified_languages(spark, documents(spark, [(1, "text"), (2, "12"), (3, None)]), "unused")
+    kept = corpus_pipeline.keep_identified_languages(
+        spark, documents(spark, [(1, "text"), (2, "12"), (3, None)]), "unused"
+    )
     assert rows_of(kept, "doc_id") == bag((1,))
 
 

@@ -11,7 +11,9 @@ from tests.support import bag, plan_of, rows_of
 
 
 def judged(spark, urls, rules, **options):
-    pages = with_clashing_columns(spark.createDataFrame([(url,) for url in urls], "url string"), "host", "rule", "digest")
+    pages = with_clashing_columns(
+        spark.createDataFrame([(url,) for url in urls], "url string"), "host", "rule", "digest"
+    )
     result = judge_urls(pages, spark.createDataFrame(rules, "action string, host string, path string"), **options)
     return result.select("url", "host", "path", "rule", "verdict")
 
@@ -36,7 +38,10 @@ def test_colliding_short_hashes_and_ties_give_the_result_of_trying_every_rule(sp
     chance = random.Random(2)
 
     def location():
-        return ".".join(chance.choices("abc", k=chance.randint(1, 4))), "/" + "".join(chance.choices("xy/", k=chance.randint(0, 5)))
+        return (
+            ".".join(chance.choices("abc", k=chance.randint(1, 4))),
+            "/" + "".join(chance.choices("xy/", k=chance.randint(0, 5))),
+        )
 
     def verdict(host, path):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
@@ -45,7 +50,9 @@ def test_colliding_short_hashes_and_ties_give_the_result_of_trying_every_rule(sp
 
     rules = [(chance.choice(["allow", "block"]), *location()) for _ in range(300)]
     expected = [verdict(*location()) for _ in range(500)]
-    assert rows_of(judged(spark, [row[0] for row in expected], rules, default="block", prefix_bytes=1)) == bag(*expected)
+    assert rows_of(
+        judged(spark, [row[0] for row in expected], rules, default="block", prefix_bytes=1)
+    ) == bag(*expected)
 
 
 def test_odd_rules_and_empty_tables(spark):
