@@ -1,5 +1,6 @@
 """The entries of the bronze columns that hold a JSON array as text, read with built-in expressions."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# No stored text can know this name, so none can close the envelope that it is parsed in.
+_SEAL = secrets.token_hex(8)
+
 # The opening quote of an element that is a string, but whose text begins like an object.
 _STRING_LIKE_OBJECT = r'([\[,]\s*")(?=\{|\\u007[bB])'
 
@@ -32,12 +36,12 @@ def _parse_strict(text: Column, data_type: str) -> Column:
     ``from_json`` ignores whatever follows the first value. So the text is parsed inside an envelope,
     which comes out intact only if nothing does.
     """
-    envelope = F.concat(F.lit('{"envelope":{"value":['), text, F.lit('],"seal":[]}}'))
+    envelope = F.concat(F.lit('{"envelope":{"value":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
     parsed = F.from_json(envelope, f"envelope map<string,array<{data_type}>>, error string", _STRICT)
 
     def unwrap(result: Column) -> Column:
         values = result["envelope"]["value"]
-        intact = F.map_keys(result["envelope"]) == F.lit(["value", "seal"])
+        intact = F.map_keys(result["envelope"]) == F.lit(["value", _SEAL])
         return F.when(result["error"].isNull() & intact & (F.size(values) == 1), F.get(values, 0))
 
     # Passing the result through a lambda parses the text once, however often it is looked at.

@@ -84,7 +84,7 @@ def test_list_entries_agree_with_a_strict_parser(spark):
     ]
     texts = {None, "", "None", "[]", "null", '{"A": "1"}', "[{'A': '1'}]", *whole}
     texts |= {text[:end] for text in whole for end in range(len(text))}
-    texts |= {text + tail for text in whole for tail in ("]", ",[]", "[]", " x", "}", "]}}")}
+    texts |= {text + tail for text in whole for tail in ("]", ",[]", "[]", " x", "}", "]}}", '],"seal":[]}} x')}
     chance = random.Random(1)
     for text in whole * 50:
         position = chance.randrange(len(text))
