@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapulse.functions.geo import great_circle_metres, point_in_space
+from areapulse.operators.joins import join_back
 from areapulse.operators.layout import stack
 from areapulse.operators.ranking import top_per_group
 from areapulse.sources.scratch import checkpoint
@@ -47,7 +48,7 @@ def nearest_targets(origins: DataFrame, targets: DataFrame, radius: float, count
     in_reach = pairs.withColumn("metres", great_circle_metres(F.col("spot"), F.col("position"))).where(
         F.col("metres") <= radius
     )
-    return nearest(origins.join(nearest(in_reach, ["spot"]), "spot"), origin_key)
+    return nearest(join_back(origins, nearest(in_reach, ["spot"]), ["spot"]), origin_key)
 
 
 def _candidate_pairs(

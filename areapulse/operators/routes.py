@@ -16,10 +16,12 @@ def cheapest_routes(starts: DataFrame, links: DataFrame, max_cost: float) -> Dat
     ``starts`` lists each ``origin`` with the ``node``s it may start from. ``links`` are one-way,
     from ``start`` to ``end``, with a positive ``cost``. This is Bellman-Ford over a frontier: only
     costs that just improved are extended, until none does, so routes may have any number of links.
+    An origin without such costs is finished, and its rows are not shuffled or written again.
     """
     links = checkpoint(links.groupBy(F.col("start").alias("node"), "end").agg(F.min("cost").alias("step")))
     links = broadcast_if_small(links)
     best = frontier = checkpoint(starts.select("origin", "node").distinct().withColumn("cost", F.lit(0.0)))
+    finished = []
     while not frontier.isEmpty():
         offers = []
         for _ in range(_HOPS_PER_PASS):
@@ -30,8 +32,11 @@ def cheapest_routes(starts: DataFrame, links: DataFrame, max_cost: float) -> Dat
             .groupBy("origin", "node")
             .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("known"))).alias("improved"))
         )
-        best, frontier = merged.drop("improved"), merged.where("improved").drop("improved")
-    return best
+        costs, frontier = merged.drop("improved"), merged.where("improved").drop("improved")
+        active = broadcast_if_small(frontier.select("origin").distinct())
+        finished.append(costs.join(active, "origin", "left_anti"))
+        best = costs.join(active, "origin", "left_semi")
+    return stack(finished or [best])
 
 
 def _extend(frontier: DataFrame, links: DataFrame, max_cost: float) -> DataFrame:

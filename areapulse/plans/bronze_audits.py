@@ -87,28 +87,23 @@ def dedup_conflicts(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """How many rows each area loses to deduplication, and why.
 
     A row is dropped for coming ``later`` than the kept one or, under the same stamp, because an
-    ``other_area`` or the ``same_area`` reported the key too.
+    ``other_area`` or the ``same_area`` reported the key too. Each table is scanned once, for
+    counts from which the kept rows follow as well.
     """
     group = ["hour", "table_name", "key"]
     rows = stack_tables(tables, lambda feed: [F.array(*feed.key).alias("key"), stamp_hour().alias("hour"), STAMP, AREA])
-    contested = (
-        rows.groupBy(*group)
-        .agg(F.min(F.struct(STAMP, AREA)).alias("kept"), F.count("*").alias("rows"))
-        .where(F.col("rows") > 1)
-    )
+    counts = rows.groupBy(*group, STAMP, AREA).agg(F.count("*").alias("rows"))
+    groups = counts.groupBy(*group).agg(F.min(F.struct(STAMP, AREA)).alias("kept"), F.sum("rows").alias("total"))
     reason = (
         F.when(F.col(STAMP) != F.col("kept")[STAMP], "later")
         .when(F.col(AREA).eqNullSafe(F.col("kept")[AREA]), "same_area")
         .otherwise("other_area")
     )
-    # All rows of a contested group are charged, and then its kept row is refunded.
-    charged = join_back(rows, contested, group).select("table_name", AREA, reason, F.lit(1))
-    refunded = contested.select("table_name", F.col("kept")[AREA], F.lit("same_area"), F.lit(-1))
+    dropped = F.col("rows") - (reason == "same_area").cast("int")
     return (
-        charged.union(refunded)
-        .toDF("table_name", AREA, "reason", "rows")
-        .groupBy("table_name", AREA, "reason")
-        .agg(F.sum("rows").alias("dropped_rows"))
+        join_back(counts, groups.where(F.col("total") > 1), group)
+        .groupBy("table_name", AREA, reason.alias("reason"))
+        .agg(F.sum(dropped).alias("dropped_rows"))
         .where(F.col("dropped_rows") > 0)
     )
 
