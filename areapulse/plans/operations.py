@@ -13,10 +13,11 @@ from areapulse.operators.layout import spread, stack, stack_tables
 from areapulse.operators.series import median_of, same_hour_on_days_before
 from areapulse.plans.silver import MODELS, Model
 from areapulse.sources.inputs import read_areas, read_bronze_tables, read_payloads
+from areapulse.sources.scratch import checkpoint
 
 
 def rejection_summary(payloads: DataFrame, areas: DataFrame) -> DataFrame:
-    """What a load would quarantine, per area, section and reason, to tell lasting faults from single ones.
+    """The documents and sections that a load would quarantine, to tell lasting faults from single ones.
 
     The section is null where the whole document is unusable. Nothing is loaded.
     """
@@ -38,26 +39,36 @@ def rejection_summary(payloads: DataFrame, areas: DataFrame) -> DataFrame:
 def hourly_completeness(tables: Mapping[Feed, DataFrame], least_share: float = 0.8, days: int = 7) -> DataFrame:
     """Per table and hour, the areas that delivered, against the median of that hour on the ``days`` before.
 
+    Every table has every hour from the first to the last of any table, with 0 areas where it has no
+    rows. Only of an outage of all tables are no more than the first ``days`` listed. ``hours_skipped``
+    counts the hours just before in which the table got no rows.
+
     Some feeds rest at night, so an hour is compared with its like and not with the hour before. It
-    ``is_short`` with less than ``least_share`` of the usual areas. ``hours_skipped`` counts the
-    hours just before it in which the table got no rows at all.
+    ``is_short`` with less than ``least_share`` of the usual areas, or if the table has been silent for
+    a whole day, so that a dead feed never becomes usual.
     """
-    delivered = stack_tables(tables, lambda feed: [AREA, STAMP]).where(F.col(AREA).isNotNull())
-    areas, usual = F.col("areas"), F.col("usual_areas")
-    skipped = F.col("hour") - F.lag("hour").over(Window.partitionBy("table_name").orderBy("hour")) - 1
+    delivered = with_hour(stack_tables(tables, lambda feed: [AREA, STAMP]).where(F.col(AREA).isNotNull()))
+    counts = checkpoint(delivered.groupBy("table_name", "hour").agg(F.count_distinct(AREA).alias("areas")))
+    hour, areas, skipped = F.col("hour"), F.col("areas"), F.col("hours_skipped")
+    first, last = (F.lit(bound).cast("int") for bound in counts.agg(F.min(hour), F.max(hour)).first())
+    hours = counts.select(F.explode(F.sequence(hour, F.least(hour + 24 * days, last))).alias("hour")).distinct()
+    grid = hours.withColumn("table_name", F.explode(F.lit([feed.table for feed in tables])))
+
+    before = Window.partitionBy("table_name").orderBy(hour).rowsBetween(Window.unboundedPreceding, -1)
+    last_delivery = F.coalesce(F.max(F.when(areas > 0, hour)).over(before), first - 1)
+    is_short = (areas < least_share * F.col("usual_areas")) | ((areas == 0) & (skipped >= 23))
     return (
-        with_hour(delivered)
-        .groupBy("table_name", "hour")
-        .agg(F.count_distinct(AREA).alias("areas"))
+        grid.join(counts, ["table_name", "hour"], "left")
+        .fillna(0)
         .withColumn("earlier", same_hour_on_days_before(areas, ["table_name"], days))
         .select(
             "table_name",
-            hour_start(F.col("hour")).alias("snap_hour"),
+            hour_start(hour).alias("snap_hour"),
             "areas",
             median_of(F.col("earlier")).alias("usual_areas"),
-            F.coalesce(skipped, F.lit(0)).alias("hours_skipped"),
+            (hour - last_delivery - 1).alias("hours_skipped"),
         )
-        .withColumn("is_short", (areas < least_share * usual).eqNullSafe(True))
+        .withColumn("is_short", is_short.eqNullSafe(True))
     )
 
 

@@ -18,16 +18,26 @@ REJECTIONS = f"""
     FROM rejected WHERE reason IS NOT NULL GROUP BY ALL"""
 
 _AREAS_PER_HOUR = union_all(
-    f"""SELECT '{feed.table}' AS table_name, snap_hour, count(DISTINCT area_cd) AS areas,
-               coalesce(date_diff('hour', lag(snap_hour) OVER (ORDER BY snap_hour), snap_hour) - 1, 0) AS skipped
+    f"""SELECT '{feed.table}' AS table_name, snap_hour, count(DISTINCT area_cd) AS areas
         FROM {dated(feed)} WHERE area_cd IS NOT NULL GROUP BY snap_hour"""
     for feed in FEEDS
 )
 
 HOURLY_COMPLETENESS = f"""
-    WITH hours AS {_AREAS_PER_HOUR}
+    WITH delivered AS MATERIALIZED {_AREAS_PER_HOUR},
+    clock AS (
+        SELECT DISTINCT unnest(generate_series(snap_hour, snap_hour + INTERVAL 7 DAY, INTERVAL 1 HOUR)) AS snap_hour
+        FROM delivered),
+    hours AS MATERIALIZED (
+        SELECT table_name, snap_hour, coalesce(areas, 0) AS areas, date_diff('hour', coalesce(
+                   (SELECT max(snap_hour) + INTERVAL 1 HOUR FROM delivered
+                    WHERE table_name = grid.table_name AND snap_hour < grid.snap_hour),
+                   (SELECT min(snap_hour) FROM delivered)), snap_hour) AS skipped
+        FROM (SELECT *, unnest({[feed.table for feed in FEEDS]}) AS table_name FROM clock) grid
+        LEFT JOIN delivered USING (table_name, snap_hour) WHERE snap_hour <= (SELECT max(snap_hour) FROM delivered))
     SELECT today.table_name, today.snap_hour, today.areas, median(earlier.areas) AS usual_areas,
-           today.skipped::INT AS hours_skipped, coalesce(today.areas < 0.8 * usual_areas, false) AS is_short
+           today.skipped::INT AS hours_skipped,
+           coalesce(today.areas < 0.8 * usual_areas OR today.areas = 0 AND today.skipped >= 23, false) AS is_short
     FROM hours today LEFT JOIN hours earlier
       ON earlier.table_name = today.table_name AND hour(earlier.snap_hour) = hour(today.snap_hour)
      AND date_diff('day', earlier.snap_hour, today.snap_hour) BETWEEN 1 AND 7

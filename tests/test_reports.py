@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from areapulse.feeds import BIKE, EVENT, PARKING, POPULATION, ROAD, ROAD_SPEED, SUBWAY
+from areapulse.feeds import BIKE, COMMERCE, EVENT, PARKING, POPULATION, ROAD, ROAD_SPEED, SUBWAY, WEATHER
 from areapulse.plans import areas, bronze_audits, events, facilities, feed_health, operations, population, traffic
 from tests.support import area_list, at, bag, bronze, rows_of
 
@@ -35,14 +35,22 @@ def test_an_area_is_expected_from_its_own_first_hour_to_the_last_of_any_listed_a
     )
 
 
-def test_an_hour_is_short_against_the_same_hour_of_earlier_days(table):
-    rows = [*((at(10), area) for area in "AABC"), (at(11), "A"), (at(10, day=2), "A"), (at(11, day=2), "A")]
-    hours = operations.hourly_completeness({ROAD: table(ROAD, "area_cd", *rows)})
-    assert rows_of(hours.drop("table_name")) == bag(
-        (hour(10), 3, None, 0, False),
-        (hour(11), 1, None, 0, False),
-        (hour(10, day=2), 1, 3.0, 22, True),
-        (hour(11, day=2), 1, 1.0, 0, False),
+def test_a_thin_hour_a_missed_hour_and_a_dead_feed_are_short_but_a_usual_night_rest_is_not(table):
+    def rows(days, hours, areas="A"):
+        return [(at(number, day=day), area) for day in days for number in hours for area in areas]
+
+    missing = {*rows([2], [10], "AB"), *rows([3], [4], "ABC")}
+    tables = {
+        ROAD: table(ROAD, "area_cd", *set(rows(range(1, 8), range(24), "ABC")) - missing),
+        COMMERCE: table(COMMERCE, "area_cd", *rows(range(1, 8), range(7, 23))),
+        WEATHER: table(WEATHER, "area_cd", *rows([1], range(24))),
+    }
+    hours = operations.hourly_completeness(tables)
+    assert hours.count() == 3 * 7 * 24
+    assert rows_of(hours.where("is_short"), "table_name", "snap_hour", "areas", "hours_skipped") == bag(
+        (ROAD.table, hour(10, day=2), 1, 0),
+        (ROAD.table, hour(4, day=3), 0, 0),
+        *((WEATHER.table, hour(silent % 24, day=2 + silent // 24), 0, silent) for silent in range(6 * 24)),
     )
 
 
