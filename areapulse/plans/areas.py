@@ -21,7 +21,7 @@ from areapulse.feeds import (
 )
 from areapulse.functions.clock import date_of, hour_start, stamp_seconds
 from areapulse.functions.lists import list_entries
-from areapulse.functions.values import congestion_rank, is_known_key, number
+from areapulse.functions.values import congestion_rank, is_known_key, number, positive_number
 from areapulse.operators.components import connected_components
 from areapulse.operators.dedup import area_hours, hourly_readings
 from areapulse.operators.joins import join_back, with_area_name
@@ -32,6 +32,15 @@ from areapulse.sources.warehouse import Warehouse
 
 _FACILITY_COUNTS = {PARKING: "lots", BIKE: "docks", CHARGER: "chargers", SUBWAY: "stations"}
 
+# Each segment's percentage among payers, and the percentages among visitors that add up to the same people.
+SEGMENTS = {
+    "male": ("cmrcl_male_rate", ["male_ppltn_rate"]),
+    "female": ("cmrcl_female_rate", ["female_ppltn_rate"]),
+    "age_10": ("cmrcl_10_rate", ["ppltn_rate_0", "ppltn_rate_10"]),
+    **{f"age_{age}": (f"cmrcl_{age}_rate", [f"ppltn_rate_{age}"]) for age in (20, 30, 40, 50)},
+    "age_60": ("cmrcl_60_rate", ["ppltn_rate_60", "ppltn_rate_70"]),
+}
+
 
 def area_hour_snapshot(tables: Mapping[Feed, DataFrame], areas: DataFrame) -> DataFrame:
     """One typed row per area and hour from the population, road, weather and payment tables."""
@@ -117,6 +126,45 @@ def overlap_groups(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     return join_back(members, groups, ["component"]).drop("component")
 
 
+def visitor_payer_mix(population: DataFrame, commerce: DataFrame) -> DataFrame:
+    """Per area and segment, its share of the people and of the payments over the hours that report both."""
+    crowd = population, POPULATION, ["area_ppltn_max", *(own for _, visitors in SEGMENTS.values() for own in visitors)]
+    trade = commerce, COMMERCE, ["area_sh_payment_cnt", *(payers for payers, _ in SEGMENTS.values())]
+    people, payments = positive_number("crowd.area_ppltn_max"), positive_number("trade.area_sh_payment_cnt")
+
+    def percent(text: Column) -> Column:
+        return F.when(number(text).between(0, 100), number(text))
+
+    segments = [
+        F.struct(
+            F.lit(name).alias("segment"),
+            F.array(*(F.col("crowd")[own] for own in visitors), F.lit("0")).alias("visitors"),
+            F.col("trade")[payers].alias("payers"),
+        )
+        for name, (payers, visitors) in SEGMENTS.items()
+    ]
+    rates = area_hours({"crowd": crowd, "trade": trade}).select(
+        AREA, people.alias("people"), payments.alias("payments"), F.inline(F.array(*segments))
+    )
+    visitors = percent(F.col("visitors")[0]) + percent(F.col("visitors")[1])
+    return (
+        rates.withColumns({"visitors": visitors, "payers": percent(F.col("payers"))})
+        .dropna()
+        .groupBy(AREA, "segment")
+        .agg(
+            F.count("*").alias("hours"),
+            (F.sum(F.col("visitors") * F.col("people")) / F.sum("people")).alias("visitor_percent"),
+            (F.sum(F.col("payers") * F.col("payments")) / F.sum("payments")).alias("payer_percent"),
+        )
+        .withColumn("affinity", F.try_divide("payer_percent", "visitor_percent"))
+    )
+
+
+def run_visitor_payer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is present against who pays in each area, by sex and age group."""
+    return visitor_payer_mix(read_bronze(spark, data_dir, POPULATION), read_bronze(spark, data_dir, COMMERCE))
+
+
 def run_area_hour_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one typed row per area and hour with its crowd, road, weather and payment readings."""
     tables = read_bronze_tables(spark, data_dir, [POPULATION, ROAD, WEATHER, COMMERCE])

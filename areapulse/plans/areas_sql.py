@@ -1,6 +1,7 @@
 """What the reports of ``areas`` return, in DuckDB SQL."""
 
 from areapulse.feeds import COMMERCE, FACILITY_FEEDS, POPULATION, ROAD, ROAD_SPEED, WEATHER
+from areapulse.plans.areas import SEGMENTS
 from areapulse.plans.sql_fragments import CONGESTION_RANK, dated, entries, hourly, known, member, number, union_all
 
 AREA_HOUR_SNAPSHOT = f"""
@@ -48,3 +49,19 @@ OVERLAP_GROUPS = f"""
         UNION
         SELECT area_cd, neighbour FROM reached JOIN neighbours USING (via))
     SELECT area_cd, min(via) AS group_cd, count(*) AS group_size FROM reached GROUP BY ALL"""
+
+_SEGMENT_RATES = union_all(
+    f"""SELECT area_cd, '{name}' AS segment, people, payments, {" + ".join(map(number, visitors))} AS visitors,
+               {number(payers)} AS payers
+        FROM pairs WHERE {" AND ".join(f"{number(rate)} BETWEEN 0 AND 100" for rate in (payers, *visitors))}"""
+    for name, (payers, visitors) in SEGMENTS.items()
+)
+
+VISITOR_PAYER_MIX = f"""
+    WITH pairs AS MATERIALIZED (
+        SELECT *, {number("area_ppltn_max")} AS people, {number("area_sh_payment_cnt")} AS payments
+        FROM {hourly(POPULATION)} JOIN {hourly(COMMERCE)} USING (area_cd, snap_hour) WHERE people > 0 AND payments > 0)
+    SELECT area_cd, segment, count(*) AS hours, sum(visitors * people) / sum(people) AS visitor_percent,
+           sum(payers * payments) / sum(payments) AS payer_percent,
+           payer_percent / nullif(visitor_percent, 0) AS affinity
+    FROM {_SEGMENT_RATES} GROUP BY area_cd, segment"""

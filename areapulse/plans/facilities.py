@@ -1,4 +1,4 @@
-"""Reports on parking lots, bike docks, charging stations and subway lifts."""
+"""Reports on parking lots, bike docks, charging stations and subway stations."""
 
 from collections.abc import Mapping
 
@@ -12,6 +12,7 @@ from areapulse.functions.values import is_known_key, number, positive_number
 from areapulse.operators.dedup import hourly_readings
 from areapulse.operators.latest import newest_row, overall
 from areapulse.operators.layout import spread, stack_tables
+from areapulse.operators.ranking import top_per_group
 from areapulse.operators.series import hours_away, run_id
 from areapulse.sources.inputs import read_bronze, read_bronze_tables
 from areapulse.sources.warehouse import Warehouse
@@ -147,6 +148,36 @@ def approx_distinct_keys(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
+def subway_waits(stations: DataFrame) -> DataFrame:
+    """Per station, line and direction: the wait for the next train and the gap to the one after, hour by hour.
+
+    Of each hour, the earliest batch with a usable arrival counts. Only the first two different
+    arrivals of an hour matter, so the ranking is cut to these before its shuffle.
+    """
+    platform, seconds = ["sub_stn_nm", "sub_stn_line", "direction"], F.col("seconds")
+    trains = F.inline(list_entries("sub_detail", ["SUB_DIR", "SUB_ARV_SEC"])).alias("direction", "seconds")
+    arrivals = with_hour(stations.where(is_known_key("sub_stn_nm"))).select(*platform[:2], "hour", STAMP, trains)
+    arrivals = arrivals.withColumn("seconds", number(seconds)).where(seconds >= 0).distinct()
+    first_two = top_per_group(arrivals, [*platform, "hour"], [STAMP, "seconds"], 2).groupBy(*platform, "hour")
+    has_gap = (F.count("*") == 2) & (F.min(STAMP) == F.max(STAMP))
+    gap = F.when(has_gap, F.max(seconds) - F.min(seconds))
+    return (
+        first_two.agg(F.min_by(seconds, "rank_no").alias("wait"), gap.alias("gap"))
+        .groupBy(*platform)
+        .agg(
+            F.count("*").alias("hours"),
+            F.avg("wait").alias("mean_wait"),
+            F.get(F.sort_array(F.collect_list("wait")), F.expr("int((9 * count(*) - 1) div 10)")).alias("p90_wait"),
+            F.avg("gap").alias("mean_gap"),
+        )
+    )
+
+
+def run_subway_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical wait for the next train, and the gap to the one after, per subway platform."""
+    return subway_waits(read_bronze(spark, data_dir, SUBWAY))
+
+
 def run_latest_row_per_lot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parking lot's newest row and its age, also for lots that the newest batch lacks."""
     return latest_row_per_lot(read_bronze(spark, data_dir, PARKING))

@@ -72,3 +72,14 @@ _KEYS = union_all(
 EXACT_DISTINCT_KEYS = f"""
     SELECT table_name, snap_date, count(*) AS row_count, count(DISTINCT key) AS distinct_keys
     FROM {_KEYS} GROUP BY table_name, ROLLUP (snap_date)"""
+
+SUBWAY_WAITS = f"""
+    WITH arrivals AS (
+        SELECT sub_stn_nm, sub_stn_line, {member("SUB_DIR")} AS direction, snap_hour,
+               {number(member("SUB_ARV_SEC"))} AS seconds
+        FROM {entries(dated(SUBWAY), "sub_detail")} WHERE {known("sub_stn_nm")} AND seconds >= 0
+        QUALIFY create_at = min(create_at) OVER (PARTITION BY sub_stn_nm, sub_stn_line, direction, snap_hour)),
+    hours AS (SELECT * EXCLUDE (seconds), list_sort(list(DISTINCT seconds)) AS times FROM arrivals GROUP BY ALL)
+    SELECT sub_stn_nm, sub_stn_line, direction, count(*) AS hours, avg(times[1]) AS mean_wait,
+           list_sort(list(times[1]))[ceil(0.9 * count(*))::INT] AS p90_wait, avg(times[2] - times[1]) AS mean_gap
+    FROM hours GROUP BY ALL"""

@@ -1,16 +1,20 @@
-"""Reports on the weather feed: how good its forecasts are and which warnings it carried."""
+"""Reports on the weather feed: its forecasts, its warnings and the air that people breathed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areapulse.feeds import AREA, STAMP, WEATHER
-from areapulse.functions.clock import with_hour
+from areapulse.feeds import AREA, POPULATION, STAMP, WEATHER
+from areapulse.functions.clock import date_of, with_hour
 from areapulse.functions.lists import list_entries
-from areapulse.functions.values import is_wet, number
+from areapulse.functions.values import is_wet, number, positive_number
+from areapulse.operators.dedup import area_hours
 from areapulse.operators.joins import join_back
 from areapulse.operators.series import forecasts_with_outcomes
 from areapulse.sources.inputs import read_bronze
 
+# The source's labels for bad and very bad air.
+BAD_AIR = ("나쁨", "매우나쁨")
+
 
 def forecast_accuracy(weather: DataFrame) -> DataFrame:
     """Per horizon, the temperature error and the hits, misses and false alarms for rain or snow."""
@@ -46,6 +50,34 @@ def warning_log(weather: DataFrame) -> DataFrame:
     return join_back(warnings, newest, [AREA]).withColumn("is_current", is_current).drop("newest")
 
 
+def air_quality_exposure(weather: DataFrame, population: DataFrame) -> DataFrame:
+    """Per area and day: fine dust as a plain, a people-weighted and a peak 24-hour mean, and the hours of bad air."""
+    hours = area_hours(
+        {"air": (weather, WEATHER, ["pm25_index", "pm25"]), "crowd": (population, POPULATION, ["area_ppltn_max"])}
+    )
+    dust, people, is_bad = F.col("dust"), F.col("people"), F.col("air.pm25_index").isin(*BAD_AIR)
+    readings = hours.withColumns({"dust": number("air.pm25"), "people": positive_number("crowd.area_ppltn_max")})
+    readings = readings.where(dust >= 0).select(AREA, "hour", dust, people, is_bad.alias("is_bad"))
+    last_day = Window.partitionBy(AREA).orderBy("hour").rangeBetween(-23, 0)
+    return (
+        readings.withColumn("running_mean", F.avg(dust).over(last_day))
+        .groupBy(AREA, date_of(F.col("hour")).alias("snap_date"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.avg(dust).alias("mean_pm25"),
+            (F.sum(dust * people) / F.sum(people)).alias("weighted_pm25"),
+            F.max("running_mean").alias("peak_24h"),
+            F.count_if("is_bad").alias("bad_hours"),
+            F.coalesce(F.sum(F.when(F.col("is_bad"), people)), F.lit(0.0)).alias("exposed_person_hours"),
+        )
+    )
+
+
+def run_air_quality_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily fine dust per area, and how many people were present in the hours of bad air."""
+    return air_quality_exposure(read_bronze(spark, data_dir, WEATHER), read_bronze(spark, data_dir, POPULATION))
+
+
 def run_weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's temperature and precipitation forecasts scored against later readings."""
     return forecast_accuracy(read_bronze(spark, data_dir, WEATHER))

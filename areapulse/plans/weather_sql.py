@@ -1,7 +1,7 @@
 """What the reports of ``weather`` return, in DuckDB SQL."""
 
-from areapulse.feeds import WEATHER
-from areapulse.plans.sql_fragments import dated, entries, hourly, member, number, reading_time
+from areapulse.feeds import POPULATION, WEATHER
+from areapulse.plans.sql_fragments import dated, entries, hourly, member, number, positive, reading_time
 
 FORECAST_ACCURACY = f"""
     WITH forecasts AS (
@@ -25,3 +25,15 @@ WARNING_LOG = f"""
            {member("ANNOUNCE_TIME")} AS announced, min(create_at) AS first_seen, max(create_at) AS last_seen,
            count(DISTINCT snap_hour) AS hours_listed, bool_or(create_at = newest) AS is_current
     FROM {entries(_WITH_NEWEST, "news_list")} WHERE area_cd IS NOT NULL AND warning IS NOT NULL GROUP BY ALL"""
+
+AIR_QUALITY_EXPOSURE = f"""
+    WITH readings AS MATERIALIZED (
+        SELECT area_cd, snap_hour, {number("pm25")} AS dust, {positive("area_ppltn_max")} AS people,
+               pm25_index IN ('나쁨', '매우나쁨') AS is_bad
+        FROM {hourly(WEATHER)} LEFT JOIN {hourly(POPULATION)} USING (area_cd, snap_hour) WHERE dust >= 0)
+    SELECT area_cd, snap_hour::DATE AS snap_date, count(*) AS hours, avg(dust) AS mean_pm25,
+           sum(dust * people) / sum(people) AS weighted_pm25,
+           max((SELECT avg(dust) FROM readings WHERE area_cd = own.area_cd
+                AND date_diff('hour', snap_hour, own.snap_hour) BETWEEN 0 AND 23)) AS peak_24h,
+           count(*) FILTER (is_bad) AS bad_hours, coalesce(sum(people) FILTER (is_bad), 0) AS exposed_person_hours
+    FROM readings own GROUP BY area_cd, snap_date"""
