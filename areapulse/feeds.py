@@ -122,5 +122,10 @@ WEATHER = Feed(
 FEEDS = (CHARGER, EVENT, COMMERCE, POPULATION, PARKING, ROAD, BIKE, SUBWAY, WEATHER)
 FACILITY_FEEDS = (PARKING, BIKE, CHARGER, SUBWAY)
 
+# The columns that hold a JSON array as text.
+LIST_COLUMNS = _names("""
+    charger_details cmrcl_rsb fcst_ppltn road_traffic_stts sub_detail sub_faciinfo fcst24hours news_list
+""")
+
 ROAD_SPEED = "avg_road_data_road_traffic_spd"
 ROAD_TIME = "avg_road_data_road_traffic_time"

@@ -10,6 +10,7 @@ apart from strings.
 
 import json
 import re
+from collections.abc import Callable, Iterator, Set
 
 ROOT = "CITYDATA"
 
@@ -18,6 +19,8 @@ Value = dict | list | str | bytes | bool | None
 # Half of a surrogate pair is valid in JSON but not in UTF-8. The first two branches skip what is fine.
 _LONE_SURROGATE = re.compile(r"\\(?:\\|u[dD][89abAB]\w\w\\u[dD][c-fC-F]|(u[dD][89a-fA-F][0-9a-fA-F]{2}))")
 
+_STRUCTURE = re.compile(r'("(?:[^"\\]+|\\.)*+"|[][{}"]|NaN|Infinity)')
+
 # No decoded text holds a lone surrogate, so two of them can mark the quotes around a number for removal.
 _BEFORE, _AFTER = "\ud800", "\ud801"
 _ENCODER = json.JSONEncoder(
@@ -32,11 +35,40 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _decode(text: str, read_constant: Callable[[str], Value] = _refuse) -> Value:
+    return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=read_constant)
+
+
+def _decode_inside_out(text: str) -> Value:
+    """For nesting that the parser's own stack cannot hold: each level alone, with NaN where an inner one stood."""
+    levels: list[tuple[list[str], list[Value]]] = [([], [])]
+
+    def finish() -> Value:
+        pieces, inner = levels.pop()
+        inner.reverse()
+        return _decode("".join(pieces), lambda _: inner.pop())
+
+    for piece in _STRUCTURE.split(text):
+        if piece in ("[", "{"):
+            levels.append(([], []))
+        elif piece in ("NaN", "Infinity", '"') or (piece in ("]", "}") and len(levels) == 1):
+            _refuse(piece)
+        levels[-1][0].append(piece)
+        if piece in ("]", "}"):
+            value = finish()
+            levels[-1][0].append(" NaN ")
+            levels[-1][1].append(value)
+    return finish()
+
+
 def root_of(body: str) -> dict[str, Value] | None:
     """The root object of a body, or None unless the body is strict JSON that has one."""
     storable = _LONE_SURROGATE.sub(lambda escape: "\N{REPLACEMENT CHARACTER}" if escape[1] else escape[0], body)
     try:
-        document = json.loads(storable, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+        try:
+            document = _decode(storable)
+        except RecursionError:
+            document = _decode_inside_out(storable)
     except ValueError:
         return None
     root = document.get(ROOT) if isinstance(document, dict) else None
@@ -47,7 +79,25 @@ def to_json(value: Value) -> str:
     """Compact JSON with the numbers as they were written."""
     if isinstance(value, bytes):
         return value.decode()
-    return _ENCODER.encode(value).replace(f'"{_BEFORE}', "").replace(f'{_AFTER}"', "")
+    try:
+        return _ENCODER.encode(value).replace(f'"{_BEFORE}', "").replace(f'{_AFTER}"', "")
+    except RecursionError:
+        return "".join(_encode_level_by_level(value))
+
+
+def _encode_level_by_level(value: Value) -> Iterator[str]:
+    levels = [(iter([("", value)]), "")]
+    while levels:
+        for lead, inner in levels[-1][0]:
+            if isinstance(inner, list | dict) and inner:
+                is_list = isinstance(inner, list)
+                leads = ["," * (at > 0) + ("" if is_list else f"{to_json(name)}:") for at, name in enumerate(inner)]
+                levels.append((zip(leads, inner if is_list else inner.values(), strict=True), "]" if is_list else "}"))
+                yield lead + ("[" if is_list else "{")
+                break
+            yield lead + to_json(inner)
+        else:
+            yield levels.pop()[1]
 
 
 def shape_of(section: Value) -> str:
@@ -65,19 +115,40 @@ def records_of(section: Value) -> list[dict[str, Value]]:
     return [section] if section and isinstance(section, dict) else []
 
 
-def flatten(record: dict[str, Value], prefix: str = "") -> dict[str, str | None]:
-    """A record's values as text by dotted path. Arrays stay JSON, and an empty object gives no path."""
-    flat = {}
-    for name, value in record.items():
-        if isinstance(value, str) or value is None:
-            flat[prefix + name] = value
-        elif isinstance(value, dict):
-            flat |= flatten(value, f"{prefix}{name}.")
+def flatten(record: dict[str, Value]) -> dict[str, str | None]:
+    """A record's values as text by dotted path, at any depth. Arrays stay JSON, and an empty object gives no path."""
+    flat, names, levels = {}, [], [iter(record.items())]
+    while levels:
+        for name, value in levels[-1]:
+            if isinstance(value, dict):
+                names.append(name)
+                levels.append(iter(value.items()))
+                break
+            path = ".".join([*names, name]) if names else name
+            flat[path] = value if isinstance(value, str) or value is None else to_json(value)
         else:
-            flat[prefix + name] = to_json(value)
+            del levels[-1], names[-1:]
     return flat
 
 
+def further_members(
+    flat: dict[str, str | None], declared_paths: Set[str], declared_columns: Set[str]
+) -> tuple[dict[str, str | None], dict[str, str]]:
+    """The undeclared members by column name, and by path the values whose name is taken.
+
+    A column's name is the path in lower case with ``_`` for dots. A declared column is never filled
+    from another path, and any other name goes to its first path that has a value.
+    """
+    columns, displaced = {}, {}
+    for path in sorted(flat.keys() - declared_paths):
+        name = path.lower().replace(".", "_")
+        if name not in declared_columns and columns.get(name) is None:
+            columns[name] = flat[path]
+        elif flat[path] is not None:
+            displaced[path] = flat[path]
+    return columns, displaced
+
+
 def defect_of(section: Value) -> str | None:
     """Why a section, or a part of it, gives no records although it holds something."""
     if isinstance(section, list):

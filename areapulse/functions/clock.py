@@ -72,9 +72,9 @@ def reading_seconds(text: str) -> Column:
     return reading_hour(text).cast("long") * 3600 + _two_digits_at(text, 15) * 60
 
 
-def format_stamp(time: str) -> Column:
-    """A timestamp written as a stamp."""
-    return F.date_format(time, "yyyy-MM-dd-HH:mm:ss")
+def format_stamp(time: Column) -> Column:
+    """A timestamp written as a stamp. ``date_format`` would move a time that daylight saving skips."""
+    return F.translate(F.substring(time.cast("string"), 1, 19), " ", "-")
 
 
 def hour_start(hour: Column) -> Column:

@@ -30,7 +30,7 @@ def candidate(columns: Sequence[str], key: Sequence[str], wanted: Sequence[str])
 def first_rows(groups: GroupedData, columns: Sequence[str], key: Sequence[str], wanted: Sequence[str]) -> DataFrame:
     """The grouping columns and the fields of the smallest ``candidate`` of each group."""
     smallest = groups.agg(F.min(candidate(columns, key, wanted)).alias("_first"))
-    return smallest.select(*smallest.columns[:-1], "_first.*")
+    return smallest.select(*map(quoted, smallest.columns[:-1]), "_first.*")
 
 
 def first_per_hour(rows: DataFrame, key: Sequence[str], wanted: Sequence[str] | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def first_per_hour(rows: DataFrame, key: Sequence[str], wanted: Sequence[str] |
     Keys compare exactly and null is one key. Rows with invalid stamps form one more group per key.
     """
     wanted = wanted or rows.columns
-    groups = rows.groupBy(stamp_hour().alias("_hour"), *key)
+    groups = rows.groupBy(stamp_hour().alias("snap.hour"), *key)
     return first_rows(groups, rows.columns, key, wanted).select(*map(quoted, wanted))
 
 

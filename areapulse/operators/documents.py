@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from areapulse.feeds import Feed
+from areapulse.feeds import AREA, Feed
 from areapulse.functions import bodies
-from areapulse.operators.joins import flag_listed
+from areapulse.operators.area_lists import flag_listed
 
 # The helper travels with each task, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(bodies)
 
-OK = "ok"
+OK, UNLISTED = "ok", "unlisted"
 
 # A decoded document takes many times the memory of its text, so only this many are held at once.
 _DOCUMENTS_AT_ONCE = 64
@@ -32,20 +32,16 @@ def screen(
     """Add ``status``: ``unlisted`` if ``areas`` lack the document's area, ``empty``, ``malformed`` or ``ok``.
 
     ``read`` makes the values of further ``fields``, given as a DDL schema, from the root object of
-    an ok document. Only the other documents keep their ``body``. One that is nested too deeply to
-    be read counts as malformed.
+    an ok document. Only the other documents keep their ``body``.
     """
-    flagged = documents.withColumn("listed", F.lit(True)) if areas is None else flag_listed(documents, "area_id", areas)
+    flagged = documents.withColumn("listed", F.lit(True)) if areas is None else flag_listed(documents, areas)
     added = StructType.fromDDL(f"struct<{fields}>")
     schema = StructType([*flagged.drop("body").schema, *added]).add("usable", "boolean").add("body", "string")
     content_type = to_arrow_type(added)
 
     def content_of(body: str | None, listed: bool) -> dict | None:
-        try:
-            root = bodies.root_of(body) if body and listed else None
-            return None if root is None else read(root)
-        except RecursionError:
-            return None
+        root = bodies.root_of(body) if body and listed else None
+        return None if root is None else read(root)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +56,7 @@ def screen(
 
     status = (
         F.when(F.col("usable"), OK)
-        .when(~F.col("listed"), "unlisted")
+        .when(~F.col("listed"), UNLISTED)
         .when(F.col("body") != "", "malformed")
         .otherwise("empty")
     )
@@ -72,24 +68,28 @@ def with_root(documents: DataFrame, areas: DataFrame) -> DataFrame:
     return screen(documents, areas, "root string", lambda root: {"root": bodies.to_json(root)})
 
 
-def with_records(documents: DataFrame, areas: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def with_records(documents: DataFrame, areas: DataFrame | None, feeds: Sequence[Feed]) -> DataFrame:
     """``screen``, adding an array of records under each section's name, and the ``defects`` with their content.
 
-    A record has its ``declared`` members in a struct and all ``further`` ones in a map, both by dotted path.
+    A record has its ``declared`` members in a struct, by dotted path, and all ``further`` ones in a
+    map, by column name. A value whose column name is taken is a defect with a ``path``; only the
+    record's own area code gives way silently to that of the document.
     """
-    declared = {feed.section: frozenset(feed.members.values()) for feed in feeds}
+    declared = {feed.section: ({*feed.members.values(), AREA.upper()}, set(feed.columns)) for feed in feeds}
 
     def read(root: dict) -> dict:
-        content = {"defects": []}
-        for name, paths in declared.items():
-            section = root.get(name)
-            records = map(bodies.flatten, bodies.records_of(section))
-            content[name] = [(flat, [(path, flat[path]) for path in sorted(flat.keys() - paths)]) for flat in records]
+        content = {"defects": (defects := [])}
+        for name, (paths, columns) in declared.items():
+            section, content[name] = root.get(name), []
+            for flat in map(bodies.flatten, bodies.records_of(section)):
+                further, displaced = bodies.further_members(flat, paths, columns)
+                content[name].append((flat, list(further.items())))
+                defects += [(name, path, "displaced_member", value) for path, value in displaced.items()]
             if reason := bodies.defect_of(section):
-                content["defects"].append((name, reason, bodies.to_json(section)))
+                defects.append((name, None, reason, bodies.to_json(section)))
         return content
 
-    fields = ["defects array<struct<section string, reason string, content string>>"]
+    fields = ["defects array<struct<section string, path string, reason string, content string>>"]
     for feed in feeds:
         members = ", ".join(f"`{path}` string" for path in feed.members.values())
         fields.append(f"{feed.section} array<struct<declared struct<{members}>, further map<string, string>>>")

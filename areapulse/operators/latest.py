@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from areapulse.feeds import AREA, STAMP
 from areapulse.functions.clock import UNDATED, is_valid_stamp, stamp_seconds
 from areapulse.functions.values import computed_once
-from areapulse.operators.dedup import candidate
+from areapulse.operators.dedup import candidate, first_per_hour
 from areapulse.operators.joins import join_back
+from areapulse.sources.scratch import checkpoint
+
+# The length of "yyyy-MM-dd-HH", which all stamps of an hour begin with.
+_HOUR_PREFIX = 13
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
@@ -40,6 +44,35 @@ def last_hours(hours: Iterable[int], read: Callable[[list[int]], DataFrame]) ->
         count *= 4
 
 
+def deduplicated_tail(rows: DataFrame, key: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """As few of the deduplicated rows of a raw table as are sure to hold their ``newest_batch``.
+
+    One pass over the areas and stamps finds the last hours. All other columns are read only from
+    there on, and further back only while deduplication leaves no row with an area.
+    """
+    stamps = rows.where(F.col(AREA).isNotNull()).select(STAMP).distinct()
+    hours = stamps.groupBy(F.substring(STAMP, 1, _HOUR_PREFIX).alias("prefix"))
+    hours, count = checkpoint(hours.agg(F.every(is_valid_stamp()).alias("is_dated"))), 1
+    while last := hours.orderBy(F.desc("prefix")).take(count):
+        tail = checkpoint(first_rows_since(rows, key, wanted, last[-1].prefix, not all(own.is_dated for own in last)))
+        if len(last) < count or not tail.where(F.col(AREA).isNotNull()).isEmpty():
+            return tail
+        count *= 4
+    return rows.select(*wanted).limit(0)
+
+
+def first_rows_since(
+    rows: DataFrame, key: Sequence[str], wanted: Sequence[str], prefix: str, undated: bool = False
+) -> DataFrame:
+    """The deduplicated rows from the hour with this stamp prefix on, by a filter that the scan can use.
+
+    The ``undated`` rows of a key compete wherever their stamps sort, so asking for them scans the whole table.
+    """
+    is_recent = F.col(STAMP) >= prefix
+    needed = rows.where(is_recent | ~is_valid_stamp() if undated else is_recent & is_valid_stamp())
+    return first_per_hour(needed, key, wanted).where(is_recent)
+
+
 def newest_batch_per_area(rows: DataFrame) -> DataFrame:
     """The distinct rows that carry their own area's greatest valid stamp.
 

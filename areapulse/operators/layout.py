@@ -28,10 +28,12 @@ def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     """Give idle cores a share of a scan whose rows are costly to parse.
 
     JSON text compresses so well that one Parquet row group, which cannot be split, may hold minutes
-    of work. A scan that keeps most cores busy, as any large one does, is returned without a shuffle.
-    Counting its busy tasks reads no text.
+    of work. A scan with more splits than cores is returned as it is. Only of a smaller one are the
+    busy tasks counted, which reads no text.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > cores:
+        return scan
     busy = len(scan.select(F.spark_partition_id()).distinct().take(cores))
     return scan.repartition(min(cores, busy * _MOST_SHARES_PER_TASK), *by) if 0 < 2 * busy <= cores else scan
 

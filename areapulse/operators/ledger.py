@@ -1,10 +1,11 @@
-"""The ledger of loaded batches, by which each table gets each batch exactly once.
+"""The ledger of what has been loaded, by which each table gets each document exactly once.
 
-A ledger row says that some ``tables`` have had a batch. It is published in the same change of the
-warehouse as the rows themselves, so no stop can leave one without the other.
+``loaded_batches`` says that some ``tables`` have had a batch as it was, known by a fingerprint of its
+fetch ids and, if it lies in a folder of its own, by the ``listing`` of its files. Only for a batch
+that has changed since is ``loaded_documents`` asked which documents are new. Both are published in
+the same change of the warehouse as the rows, so no stop can leave one without the other.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -15,70 +16,105 @@ from areapulse.feeds import STAMP
 from areapulse.operators.layout import broadcast_if_small, spread
 from areapulse.session import in_parallel
 from areapulse.sources.scratch import checkpoint
-from areapulse.sources.warehouse import Change
-
-_log = logging.getLogger(__name__)
+from areapulse.sources.tables import Change
 
 LOADED_BATCHES = "loaded_batches"
+LOADED_DOCUMENTS = "loaded_documents"
 
-# Up to this many due batches are named in a filter, so that the scan skips the bodies of all others.
+# Up to this many batches are named in a filter, so that a scan skips the files or row groups of all others.
 _MOST_BATCHES_IN_FILTER = 1000
 
 
 def is_due(table: Column | str) -> Column:
-    """Whether a table still lacks the batch of one of the ``Load.documents``."""
+    """Whether a table still lacks one of the ``Load.documents``."""
     return F.array_contains("tables", table)
 
 
+def tables_that_had(entries: DataFrame, *key: str) -> DataFrame:
+    """Per key of some ledger entries, all the tables that they name, as ``had``."""
+    return entries.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_set("tables"))).alias("had"))
+
+
+class Batches:
+    """Some batches, one row each, and the means to pick their rows from a larger table."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = checkpoint(rows)
+        self._ids = [row.batch_id for row in self.rows.take(_MOST_BATCHES_IN_FILTER + 1)]
+
+    def __bool__(self) -> bool:
+        return bool(self._ids)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        if len(self._ids) <= _MOST_BATCHES_IN_FILTER:
+            return rows.where(F.col("batch_id").isin(self._ids))
+        return rows.join(broadcast_if_small(self.rows.select("batch_id")), "batch_id", "left_semi")
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows of these batches with the batches' columns."""
+        is_few = len(self._ids) <= _MOST_BATCHES_IN_FILTER
+        return rows.join(F.broadcast(self.rows) if is_few else broadcast_if_small(self.rows), "batch_id")
+
+
 class Load:
-    """The landed batches that some of ``tables`` still lack, on their way into a change of the warehouse."""
+    """The landed documents that some of ``tables`` still lack, on their way into a change of the warehouse.
 
-    def __init__(self, change: Change, payloads: DataFrame, tables: Sequence[str]):
+    With the ``listings`` of the batches' folders, no row of an unchanged batch is read.
+    """
+
+    def __init__(self, change: Change, payloads: DataFrame, tables: Sequence[str], listings: DataFrame | None = None):
         self._change, self._payloads, self._tables = change, payloads, tables
-        self._due = self._due_batches()
-        self._ids = [row.batch_id for row in self._due.take(_MOST_BATCHES_IN_FILTER + 1)]
+        self._ledger = change.read(LOADED_BATCHES) if LOADED_BATCHES in change.tables else None
+        self._examined = checkpoint(self._examine(listings))
+        self._due = Batches(self._lacking(self._examined, "fingerprint").select("batch_id", STAMP, "tables"))
 
     @property
     def is_needed(self) -> bool:
         """Whether there is a batch to load or a table to create."""
-        return bool(self._ids) or any(table not in self._change.tables for table in self._tables)
+        return bool(self._due) or any(table not in self._change.tables for table in self._tables)
 
     def documents(self) -> DataFrame:
-        """The documents of the due batches, each with its batch's stamp."""
-        documents = self._payloads.select("fetch_id", "batch_id", "area_id", "body")
-        stamps = self._due.select("batch_id", STAMP, "tables")
-        if len(self._ids) <= _MOST_BATCHES_IN_FILTER:
-            documents, stamps = documents.where(F.col("batch_id").isin(self._ids)), F.broadcast(stamps)
-        else:
-            stamps = broadcast_if_small(stamps)
-        return spread(documents, "fetch_id").join(stamps, "batch_id")
-
-    def append(self, rows: Mapping[str, DataFrame]) -> None:
-        """Append to all tables at once, and enter the batches in the ledger, which is small and rewritten."""
-        change = self._change
-        ledger = change.read(LOADED_BATCHES).union(self._due) if LOADED_BATCHES in change.tables else self._due
-        writes = [partial(change.append, name, frame) for name, frame in rows.items()]
-        writes.append(partial(change.replace, LOADED_BATCHES, ledger.hint("rebalance")))
+        """The due documents, each with its batch's stamp and the ``tables`` that lack it."""
+        documents = self._due.pick(self._payloads.select("fetch_id", "batch_id", "area_id", "body"))
+        documents = self._due.attach(spread(documents, "fetch_id"))
+        if self._ledger is None or not (seen := Batches(self._due.rows.join(self._ledger, "batch_id", "left_semi"))):
+            return documents
+        had = tables_that_had(seen.pick(self._change.read(LOADED_DOCUMENTS)), "batch_id", "fetch_id")
+        return _without_had(documents.join(broadcast_if_small(had), ["batch_id", "fetch_id"], "left"))
+
+    def append(self, documents: DataFrame, rows: Mapping[str, DataFrame]) -> None:
+        """Append the rows made from the ``documents`` to all tables at once, and enter these in the ledger."""
+        change, entries = self._change, documents.select("batch_id", "fetch_id", STAMP, "tables").hint("rebalance")
+        batches = self._examined if self._ledger is None else self._ledger.unionByName(self._examined).distinct()
+        writes = [partial(change.append, name, frame) for name, frame in {**rows, LOADED_DOCUMENTS: entries}.items()]
+        writes.append(partial(change.replace, LOADED_BATCHES, batches.hint("rebalance")))
         in_parallel(change.spark, lambda write: write(), writes)
 
-    def _due_batches(self) -> DataFrame:
-        """The ledger rows that are still missing. A batch is stamped with its last fetch, even one that failed."""
-        landed = (
-            self._payloads.groupBy("batch_id")
-            .agg(F.max("fetched_at").alias(STAMP), F.bit_xor(F.xxhash64("fetch_id")).alias("fingerprint"))
-            .withColumn("tables", F.lit(list(self._tables)))
-        )
-        if LOADED_BATCHES not in self._change.tables:
-            return checkpoint(landed)
-        loaded = (
-            self._change.read(LOADED_BATCHES)
-            .groupBy("batch_id")
-            .agg(F.flatten(F.collect_list("tables")).alias("loaded"), F.max("fingerprint").alias("as_loaded"))
-        )
-        batches = checkpoint(landed.join(loaded, "batch_id", "left"))
-        changed = batches.where(F.col("fingerprint") != F.col("as_loaded"))
-        count, example = changed.agg(F.count("*"), F.max("batch_id")).first()
-        if count:
-            _log.warning("%d batches, such as %d, changed after their load and are not loaded again", count, example)
-        remaining = F.coalesce(F.array_except("tables", "loaded"), "tables")
-        return batches.withColumn("tables", remaining).where(F.size("tables") > 0).select(*landed.columns)
+    def _examine(self, listings: DataFrame | None) -> DataFrame:
+        """The ledger rows of the batches that may have changed.
+
+        A batch is stamped with its last fetch, even one that failed. It keeps that one stamp if
+        further documents join it after its first load.
+        """
+        tables = F.lit(list(self._tables))
+        summary = F.max("fetched_at").alias(STAMP), F.bit_xor(F.xxhash64("fetch_id")).alias("fingerprint")
+        if listings is None:
+            batches = self._payloads.groupBy("batch_id").agg(*summary, F.lit(None).cast("long").alias("listing"))
+        else:
+            changed = Batches(self._lacking(listings.withColumn("tables", tables), "listing"))
+            batches = changed.attach(changed.pick(self._payloads).groupBy("batch_id").agg(*summary))
+        if self._ledger is not None:
+            stamps = self._ledger.groupBy("batch_id").agg(F.min(STAMP).alias("given"))
+            batches = batches.join(stamps, "batch_id", "left").withColumn(STAMP, F.coalesce("given", STAMP))
+        return batches.select("batch_id", STAMP, "fingerprint", "listing", tables.alias("tables"))
+
+    def _lacking(self, batches: DataFrame, state: str) -> DataFrame:
+        """The batches with those of their ``tables`` that have not had them in this ``state``, if there are any."""
+        if self._ledger is None:
+            return batches
+        return _without_had(batches.join(tables_that_had(self._ledger, "batch_id", state), ["batch_id", state], "left"))
+
+
+def _without_had(rows: DataFrame) -> DataFrame:
+    remaining = F.coalesce(F.array_except("tables", "had"), "tables")
+    return rows.withColumn("tables", remaining).drop("had").where(F.size("tables") > 0)

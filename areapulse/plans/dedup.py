@@ -26,8 +26,9 @@ from areapulse.operators.dedup import first_per_hour, hours_of
 from areapulse.operators.layout import stack, stack_tables
 from areapulse.plans.ingest import load_documents
 from areapulse.session import in_parallel
-from areapulse.sources.inputs import adopt_history, read_areas, read_payloads, text_schema
-from areapulse.sources.warehouse import Change, Snapshot, Warehouse
+from areapulse.sources.inputs import adopt_history, create_bronze, read_areas, read_payloads
+from areapulse.sources.tables import Change, Snapshot
+from areapulse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
@@ -40,31 +41,32 @@ def deduplicate(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, keep_late_c
     that were added late are dropped unless ``keep_late_columns`` is set.
     """
     with warehouse.change() as change:
-        due = [feed for feed in feeds if feed.table in change.tables and change.tables[feed.table].has_unmerged_rows]
+        due = [feed for feed in feeds if feed.table in change.tables and change.tables[feed.table].unmerged]
         in_parallel(change.spark, partial(merge_hours, change, keep_late_columns=keep_late_columns), due)
 
 
 def merge_hours(change: Change, feed: Feed, arrived: DataFrame | None = None, keep_late_columns: bool = False) -> None:
     """Merge a table's unmerged rows, and any ``arrived`` ones, into the hours that they touch."""
-    change.create(feed.table, text_schema(feed.columns))
-    unmerged = change.read_unmerged(feed.table)
-    new_rows = unmerged if arrived is None else stack([unmerged, arrived])
-    touched = hours_of(new_rows)
-    _log.info("merging %d hours of %s", len(touched), feed.table)
-    rows = stack([change.read_hours(feed.table, touched), new_rows])
-    if not keep_late_columns:
-        rows = rows.select(*feed.columns)
-    change.replace_hours(feed.table, first_per_hour(rows, feed.key), touched)
+    create_bronze(change, feed)
+    columns = None if keep_late_columns else feed.columns
+    rows = change.read_unmerged(feed.table, columns)
+    if arrived is not None:
+        rows = stack([rows, arrived.select(*columns or "*")])
+    if change.table(feed.table).hours:
+        touched = hours_of(rows)
+        _log.info("merging %d hours of %s", len(touched), feed.table)
+        rows = stack([change.read_hours(feed.table, touched, columns), rows])
+    change.replace_hours(feed.table, first_per_hour(rows, feed.key))
 
 
 def hourly_row_counts(versions: Mapping[str, Snapshot]) -> DataFrame:
     """Per bronze table and hour, the number of rows in each of the named warehouse versions."""
-    rows = stack(
-        stack_tables({feed: stored.read(feed.table) for feed in FEEDS}, lambda feed: [STAMP]).withColumn(
-            "version", F.lit(name)
-        )
-        for name, stored in versions.items()
-    )
+
+    def stamps(name: str, stored: Snapshot) -> DataFrame:
+        tables = in_parallel(stored.spark, lambda feed: stored.read(feed.table, [STAMP]), FEEDS)
+        return stack_tables(tables, lambda feed: [STAMP, F.lit(name).alias("version")])
+
+    rows = stack(stamps(name, stored) for name, stored in versions.items())
     per_stamp = rows.groupBy("table_name", STAMP).agg(
         *(F.count_if(F.col("version") == name).alias(name) for name in versions)
     )

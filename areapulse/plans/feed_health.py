@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areapulse.feeds import AREA, COMMERCE, POPULATION, ROAD, ROAD_TIME, STAMP, WEATHER, Feed
 from areapulse.functions.clock import hour_start, is_valid_stamp, reading_seconds, stamp_seconds, with_hour
 from areapulse.functions.values import congestion_rank, number
-from areapulse.operators.joins import flag_listed
+from areapulse.operators.area_lists import flag_listed
 from areapulse.operators.latest import overall
 from areapulse.operators.layout import stack, stack_tables
 from areapulse.session import in_parallel
@@ -93,7 +93,8 @@ def validate_population(warehouse: Warehouse, population: DataFrame, areas: Data
         .when(~((fewest >= 0) & (most >= 0)).eqNullSafe(True), "bad_count")
         .when(fewest > most, "min_above_max")
     )
-    checked = flag_listed(population, AREA, areas).withColumn("reason", reason).drop("listed")
+    flagged = flag_listed(population.withColumn("area_id", F.col(AREA)), areas)
+    checked = flagged.withColumn("reason", reason).drop("area_id", "listed")
     tables = {
         TYPED_POPULATION: typed_population(checked.where(F.col("reason").isNull())),
         REJECTED_POPULATION: checked.where(F.col("reason").isNotNull()),

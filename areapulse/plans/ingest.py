@@ -1,9 +1,8 @@
-"""Loading landed documents into the bronze tables, each batch exactly once."""
+"""Loading landed documents into the bronze tables, each exactly once."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.feeds import (
@@ -27,87 +26,76 @@ from areapulse.operators.documents import OK, with_records, with_root
 from areapulse.operators.layout import stack, stack_tables
 from areapulse.operators.ledger import Load, is_due
 from areapulse.session import cached
-from areapulse.sources.inputs import adopt_history, read_areas, read_payloads
-from areapulse.sources.warehouse import Snapshot, Warehouse
+from areapulse.sources.inputs import adopt_history, create_bronze, read_areas, read_payloads
+from areapulse.sources.tables import FURTHER, Snapshot
+from areapulse.sources.warehouse import Warehouse
 
 DOCUMENTS = "documents"
 QUARANTINE = "quarantine"
 
 # What says where a stored or rejected document came from.
-_ORIGIN = ("fetch_id", "batch_id", "area_id", STAMP)
-
-# A source that sends more different members than this uses data as member names. The load stops
-# instead of building an unusable table.
-_MOST_FURTHER_PATHS = 10_000
+ORIGIN = ("fetch_id", "batch_id", "area_id", STAMP)
 
 
 def extract_documents(warehouse: Warehouse, payloads: DataFrame, areas: DataFrame) -> None:
-    """Sort the documents of new batches into ``documents``, with their root object, and ``quarantine``."""
+    """Sort the new documents into ``documents``, with their root object, and ``quarantine``."""
     with warehouse.change() as change:
         load = Load(change, payloads, [DOCUMENTS, QUARANTINE])
         if not load.is_needed:
             return
         with cached(with_root(load.documents(), areas)) as screened:
             usable = screened.where((F.col("status") == OK) & is_due(DOCUMENTS))
-            contents = usable.select(*_ORIGIN, F.col("root").alias("content"))
-            load.append({DOCUMENTS: contents, QUARANTINE: _rejected(screened, defects=F.lit(None))})
+            contents = usable.select(*ORIGIN, F.col("root").alias("content"))
+            load.append(screened, {DOCUMENTS: contents, QUARANTINE: rejected(screened)})
 
 
-def load_documents(warehouse: Warehouse, payloads: DataFrame, areas: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Append the records of all batches that the feeds' tables have not had yet.
+def load_documents(
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    areas: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    listings: DataFrame | None = None,
+) -> None:
+    """Append the records of all documents that the feeds' tables have not had yet.
 
-    Tables are created on first load and widened by members that they have not seen before.
-    Unusable documents and sections go to ``quarantine`` with the reason. The tables change together
-    with the ledger ``loaded_batches``, so a repeated or restarted load adds nothing twice. A batch
-    must have landed whole before it is loaded.
+    ``areas`` is the area list or the log of its edits. Tables are created on first load and widened
+    by any number of members that they have not seen before. Unusable documents, sections and members
+    go to ``quarantine`` with the reason. The tables change together with the ledger, so a repeated
+    or restarted load adds nothing twice. With the ``listings`` of ``list_batches``, unchanged batches
+    are not even scanned.
 
     The documents are decoded once and cached with a column per section, so each table's write
     reads only its own records.
     """
     with warehouse.change() as change:
-        load = Load(change, payloads, [*(feed.table for feed in feeds), QUARANTINE])
+        load = Load(change, payloads, [*(feed.table for feed in feeds), QUARANTINE], listings)
         if not load.is_needed:
             return
+        for feed in feeds:
+            create_bronze(change, feed)
         with cached(with_records(load.documents(), areas, feeds)) as screened:
-            further = _further_paths(screened, feeds)
-            records = {feed.table: _bronze_rows(screened, feed, further[feed.section]) for feed in feeds}
-            load.append({**records, QUARANTINE: _rejected(screened, defects=F.col("defects"))})
+            records = {feed.table: bronze_rows(screened, feed) for feed in feeds}
+            load.append(screened, {**records, QUARANTINE: rejected(screened)})
 
 
-def _rejected(screened: DataFrame, defects: Column) -> DataFrame:
-    """The quarantine rows: unusable documents, which have no ``section``, and the ``defects`` of the others.
+def rejected(screened: DataFrame) -> DataFrame:
+    """The quarantine rows: unusable documents, which have no ``section``, and any ``defects`` of the others.
 
     A defect is due together with its section's table. The rows are few, so they are gathered into few files.
     """
-    no_section = F.lit(None).cast("string").alias("section")
-    document = F.struct(no_section, F.col("status").alias("reason"), F.col("body").alias("content"))
-    rejections = F.inline(F.when(F.col("status") == OK, defects).otherwise(F.array(document)))
+    whole = (F.lit(None).cast("string").alias(name) for name in ("section", "path"))
+    document = F.array(F.struct(*whole, F.col("status").alias("reason"), F.col("body").alias("content")))
+    defects = F.col("defects") if "defects" in screened.columns else None
+    rejections = F.inline(F.when(F.col("status") != OK, document).otherwise(defects))
     table = F.coalesce(F.concat(F.lit(BRONZE_PREFIX), F.lower("section")), F.lit(QUARANTINE))
-    return screened.select(*_ORIGIN, "tables", rejections).where(is_due(table)).drop("tables").hint("rebalance")
-
-
-def _further_paths(screened: DataFrame, feeds: Sequence[Feed]) -> dict[str, list[str]]:
-    """Per section, the sorted paths of the undeclared members that its records have."""
-    paths = [F.flatten(F.transform(F.col(feed.section)["further"], F.map_keys)) for feed in feeds]
-    by_section = F.explode(F.map_from_arrays(F.lit([feed.section for feed in feeds]), F.array(*paths)))
-    found = screened.select(by_section).select("key", F.explode("value")).distinct().take(_MOST_FURTHER_PATHS + 1)
-    if len(found) > _MOST_FURTHER_PATHS:
-        raise ValueError(f"the documents hold over {_MOST_FURTHER_PATHS} undeclared members; see the field discovery")
-    return {feed.section: sorted(path for section, path in found if section == feed.section) for feed in feeds}
+    return screened.select(*ORIGIN, "tables", rejections).where(is_due(table)).drop("tables").hint("rebalance")
 
 
-def _bronze_rows(screened: DataFrame, feed: Feed, further_paths: Sequence[str]) -> DataFrame:
-    """The declared columns, then a column for each further path, named in lower case with ``_`` for dots.
-
-    A declared column is never filled from a further path, so a record cannot change its area or stamp.
-    """
+def bronze_rows(screened: DataFrame, feed: Feed) -> DataFrame:
+    """The declared columns, and the further members as the map that a reader of the table gets as text columns."""
     records = screened.where(is_due(feed.table)).select("area_id", STAMP, F.inline(feed.section))
     rows = records.select("area_id", STAMP, "declared.*", "further").toDF(AREA, STAMP, *feed.members, "further")
-    spellings = defaultdict(list)
-    for path in further_paths:
-        spellings[path.lower().replace(".", "_")].append(F.col("further")[path])
-    added = [F.coalesce(*values).alias(column) for column, values in spellings.items() if column not in feed.columns]
-    return rows.select(*feed.columns, *added)
+    return rows.select(*feed.columns, F.col("further").alias(FURTHER))
 
 
 def column_fill(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -129,7 +117,7 @@ def _loaded(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Snapsh
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return _loaded(spark, data_dir, [feed]).read(feed.table).select(*feed.columns)
+    return _loaded(spark, data_dir, [feed]).read(feed.table, feed.columns)
 
 
 def run_extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +132,7 @@ def run_extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_all_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all nine tables from nothing; returns their row counts per area and batch stamp."""
     stored = _loaded(spark, data_dir, FEEDS)
-    rows = stack_tables({feed: stored.read(feed.table) for feed in FEEDS}, lambda feed: [AREA, STAMP])
+    rows = stack_tables({feed: stored.read(feed.table, feed.columns) for feed in FEEDS}, lambda feed: [AREA, STAMP])
     return rows.groupBy("table_name", AREA, STAMP).agg(F.count("*").alias("row_count"))
 
 

@@ -1,37 +1,51 @@
 """Looking after a warehouse: compacting its tables and documenting them."""
 
-from collections import Counter
 from functools import partial
 
-from areapulse.functions.clock import UNDATED
+from pyspark.sql import functions as F
+
+from areapulse.feeds import STAMP
+from areapulse.functions.clock import hour_or_undated
+from areapulse.functions.values import quoted
 from areapulse.session import in_parallel
-from areapulse.sources.warehouse import Change, Snapshot, Warehouse
+from areapulse.sources.tables import Change, Snapshot, part_value
+from areapulse.sources.warehouse import Warehouse
+
+_DAY = "snap.day"
 
 
-def compact(warehouse: Warehouse, enough_hours: int = 24) -> None:
-    """Gather each table's small writes into one folder. No row changes.
+def compact(warehouse: Warehouse, text_bytes_per_file: int = 512 << 20) -> None:
+    """Gather the appended rows of every stamped table into few files per day. No row, copy or column changes.
 
-    Every hourly run adds a folder per table, and a report over the history has to list them all.
-    Of a deduplicated table, folders that hold ``enough_hours`` stay, so old data is not copied again.
-    Its undated rows, which every silver refresh reads, get a folder of their own.
+    Every load adds a folder per table, and a reader has to list and open them all. Days that got no
+    new rows are not copied again, so a second run writes nothing. Deduplicated rows already have few
+    files per hour, and stay. All tables change at once.
     """
     with warehouse.change() as change:
-        in_parallel(warehouse.spark, partial(_compact_table, change, enough_hours), change.tables)
+        stamped = [name for name, table in change.tables.items() if STAMP in table.schema.names]
+        in_parallel(warehouse.spark, partial(_compact_table, change, text_bytes_per_file), stamped)
 
 
-def _compact_table(change: Change, enough_hours: int, name: str) -> None:
-    table = change.table(name)
-    if len(table.folders) > 1 and not table.hours and not table.adopted:
-        change.replace(name, change.read(name), table.description)
-    if table.has_unmerged_rows:
+def _compact_table(change: Change, text_bytes_per_file: int, name: str) -> None:
+    table, day = change.table(name), F.floor(hour_or_undated() / 24)
+    compacted = [place for place in table.folders if f"/{_DAY}=" in place]
+    scattered = [place for place in table.unmerged if place not in compacted]
+    if not scattered:
         return
-
-    hours_in = Counter(table.hours.values())
-    scattered = [hour for hour, folder in table.hours.items() if hour != UNDATED and hours_in[folder] < enough_hours]
-    if len({table.hours[hour] for hour in scattered}) > 1:
-        change.replace_hours(name, change.read_hours(name, scattered), scattered)
-    if hours_in[table.hours.get(UNDATED)] > 1:
-        change.replace_hours(name, change.read_hours(name, [UNDATED]).hint("rebalance"), [UNDATED])
+    days = change.read_stored(name, scattered).agg(F.collect_set(day)).first()[0] if compacted else []
+    places = [*scattered, *(place for place in compacted if part_value(place) in days)]
+    rows = change.read_stored(name, places)
+
+    # The days with enough text for several files are few enough to be named.
+    text = F.concat_ws("", *(F.col(quoted(own)).cast("string") for own in rows.columns))
+    files = F.least(F.floor(F.sum("bytes") / text_bytes_per_file), F.count_distinct("file")).alias("files")
+    sizes = rows.select(day.alias("day"), F.octet_length(text).alias("bytes"), F.input_file_name().alias("file"))
+    large = sizes.groupBy("day").agg(files).where("files > 1").collect()
+    files_of_day = F.coalesce(*(F.when(F.col(quoted(_DAY)) == value, count) for value, count in large), F.lit(1))
+
+    file = F.pmod(F.xxhash64(text), files_of_day) if large else F.lit(0)
+    tasks = change.spark.sparkContext.defaultParallelism + sum(count for _, count in large)
+    change.append_parts(name, rows.withColumn(_DAY, day).repartition(tasks, quoted(_DAY), file), _DAY, set(places))
 
 
 def describe(stored: Snapshot) -> str:

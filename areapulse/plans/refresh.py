@@ -8,7 +8,7 @@ from areapulse.feeds import FEEDS, Feed
 from areapulse.plans.dedup import deduplicate, hourly_row_counts
 from areapulse.plans.ingest import load_documents
 from areapulse.plans.silver import MODELS, Model, all_model_rows, refresh_silver
-from areapulse.sources.inputs import adopt_history, read_areas, read_payloads
+from areapulse.sources.inputs import adopt_history, list_batches, read_areas, read_payloads
 from areapulse.sources.warehouse import Warehouse
 
 
@@ -19,14 +19,17 @@ def hourly_refresh(
     feeds: Sequence[Feed] = FEEDS,
     models: Sequence[Model] = MODELS,
     keep_late_columns: bool = False,
+    listings: DataFrame | None = None,
 ) -> None:
     """Bring the warehouse up to date with the landed documents.
 
     Each of the three steps is one change of the warehouse and does only what is still to be done.
     After a stop anywhere, calling this again finishes the run without losing or doubling rows.
+    The raw rows that this run appends are removed as soon as their deduplicated form is published.
     """
-    load_documents(warehouse, payloads, areas, feeds)
-    deduplicate(warehouse, feeds, keep_late_columns)
+    with warehouse.without_leftovers():
+        load_documents(warehouse, payloads, areas, feeds, listings)
+        deduplicate(warehouse, feeds, keep_late_columns)
     refresh_silver(warehouse, models)
 
 
@@ -34,7 +37,8 @@ def run_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job on top of the folder's bronze history; returns the rows of all silver tables."""
     warehouse = Warehouse.in_scratch(spark)
     adopt_history(warehouse, data_dir)
-    hourly_refresh(warehouse, read_payloads(spark, data_dir), read_areas(spark, data_dir))
+    listings = list_batches(spark, data_dir)
+    hourly_refresh(warehouse, read_payloads(spark, data_dir), read_areas(spark, data_dir), listings=listings)
     return all_model_rows(warehouse.snapshot())
 
 

@@ -13,17 +13,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapulse.descriptions import COLUMN_DESCRIPTIONS
 from areapulse.feeds import AREA, CHARGER, EVENT, POPULATION, ROAD, ROAD_SPEED, ROAD_TIME, STAMP, WEATHER, Feed
-from areapulse.functions.clock import hour_or_undated
 from areapulse.functions.values import congestion_rank
-from areapulse.operators.dedup import first_per_hour, hours_of
 from areapulse.operators.joins import left_join
-from areapulse.operators.latest import last_hours, newest_batch, newest_batch_per_area
+from areapulse.operators.latest import deduplicated_tail, last_hours, newest_batch, newest_batch_per_area
 from areapulse.operators.layout import stack
 from areapulse.session import in_parallel
 from areapulse.sources.inputs import read_bronze_tables
-from areapulse.sources.scratch import checkpoint
-from areapulse.sources.warehouse import Snapshot, Warehouse
+from areapulse.sources.tables import Snapshot
+from areapulse.sources.warehouse import Warehouse
 
 # ISO 3166-2 code of the region that the areas lie in.
 COUNTRY_CODE = "KR-11"
@@ -37,30 +36,11 @@ SOURCE_COLUMNS = {
     WEATHER: ("temp", "wind_spd"),
 }
 
-COLUMN_DESCRIPTIONS = {
-    "area_cd": "Code of the reporting area",
-    "charger_id": "Id of the charging station",
-    "use_time": "Opening hours of the charging station, free text",
-    "road_speed": "Mean road speed of the area in km/h",
-    "traffic_time": "When the road speed was measured",
-    "event_nm": "Name of the event",
-    "event_period": "First and last day of the event, or free text",
-    "event_place": "Where the event takes place",
-    "road_traffic_spd": "Mean road speed of the area in km/h",
-    "road_traffic_time": "When the road speed was measured",
-    "area_congest_lvl": "Crowding level: the source's label or, if a number, 1 (quiet) to 4 (packed)",
-    "area_ppltn_min": "Lower end of the head count",
-    "area_ppltn_max": "Upper end of the head count",
-    "country_code": "ISO 3166-2 code of the region",
-    "temp": "Temperature in degrees Celsius",
-    "wind_spd": "Wind speed in m/s",
-    "event_count": "Name of an event in the area; count the rows to get the number of events",
-    "charger_at": "Stamp of the batch that the station comes from",
-    "event_at": "Stamp of the batch that the event comes from",
-    "population_at": "Stamp of the batch that the head count comes from",
-    "road_at": "Stamp of the batch that the road speed comes from",
-    "weather_at": "Stamp of the batch that the weather comes from",
-}
+# The columns of all four models, in the order in which they stand side by side.
+_MODEL_COLUMNS = """
+    area_cd charger_id use_time road_speed traffic_time event_nm event_period event_place road_traffic_spd
+    road_traffic_time area_congest_lvl area_ppltn_min area_ppltn_max country_code temp wind_spd event_count
+""".split()
 
 
 def charger_traffic(chargers: DataFrame, roads: DataFrame, per_area: bool = False) -> DataFrame:
@@ -148,8 +128,8 @@ def rebuild(warehouse: Warehouse, bronze: Mapping[Feed, DataFrame], models: Sequ
 
     def write(model: Model) -> None:
         rows = model.build(*(bronze[feed] for feed in model.sources), model.per_area)
-        described = [F.col(name).alias(name, metadata={"comment": COLUMN_DESCRIPTIONS[name]}) for name in rows.columns]
-        change.replace(model.name, rows.select(*described), model.description)
+        change.replace(model.name, rows)
+        change.describe(model.name, model.description, COLUMN_DESCRIPTIONS)
 
     with warehouse.change() as change:
         in_parallel(warehouse.spark, write, models)
@@ -162,9 +142,9 @@ def refresh_silver(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> No
 
     def needed_rows(feed: Feed) -> DataFrame:
         if feed in needed_whole:
-            return stored.read(feed.table)
-        tail = last_hours(stored.table(feed.table).hours, partial(stored.read_hours, feed.table))
-        return tail.unionByName(stored.read_unmerged(feed.table))
+            return stored.read(feed.table, feed.columns)
+        tail = last_hours(stored.table(feed.table).hours, partial(stored.read_hours, feed.table, columns=feed.columns))
+        return tail.unionByName(stored.read_unmerged(feed.table, feed.columns))
 
     rebuild(warehouse, in_parallel(warehouse.spark, needed_rows, sources_of(models)), models)
 
@@ -175,12 +155,8 @@ def rebuild_from_history(warehouse: Warehouse, history: Mapping[Feed, DataFrame]
     Each hour is deduplicated on its own, so only the last ones have to be.
     """
 
-    def deduplicated(feed: Feed, hours: list[int]) -> DataFrame:
-        rows = history[feed].where(hour_or_undated().isin(hours))
-        return checkpoint(first_per_hour(rows, feed.key, [AREA, STAMP, *SOURCE_COLUMNS[feed]]))
-
     def tail(feed: Feed) -> DataFrame:
-        return last_hours(hours_of(history[feed].where(F.col(AREA).isNotNull())), partial(deduplicated, feed))
+        return deduplicated_tail(history[feed], feed.key, [AREA, STAMP, *SOURCE_COLUMNS[feed]])
 
     rebuild(warehouse, in_parallel(warehouse.spark, tail, sources_of(MODELS)))
 
@@ -192,7 +168,7 @@ def all_model_rows(stored: Snapshot) -> DataFrame:
         rows.select(F.lit(name).alias("model"), *(F.col(column).cast("string") for column in rows.columns))
         for name, rows in tables.items()
     )
-    return combined.select("model", *(column for column in COLUMN_DESCRIPTIONS if column in combined.columns))
+    return combined.select("model", *_MODEL_COLUMNS)
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:

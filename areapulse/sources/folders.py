@@ -27,6 +27,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob. The others never leave the JVM."""
+        entries = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return entries[-1].getPath().getName() if entries else None
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path.suffix(f"/{name}"))
         try:
@@ -54,11 +62,11 @@ class NewFolder(Folder):
         self._spark, self.name = spark, uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def move_to(self, path: str) -> None:
-        """Rename the folder to a path that must not exist yet."""
+    def move_to(self, path: str, entry: str = "") -> None:
+        """Rename the folder, or one ``entry`` of it, to a path that must not exist yet."""
         target = Folder(self._spark, path)
         self._files.mkdirs(target._path.getParent())
-        if target.exists() or not self._files.rename(self._path, target._path):
+        if target.exists() or not self._files.rename(self._path.suffix(f"/{entry}"), target._path):
             raise FileExistsError(target.uri)
 
     def remove(self) -> None:

@@ -9,14 +9,18 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from areapulse.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 from areapulse.feeds import AREA, FEEDS, STAMP, Feed
 from areapulse.session import in_parallel
 from areapulse.sources.folders import Folder
+from areapulse.sources.tables import Change
 from areapulse.sources.warehouse import Warehouse
 
 AREA_LIST = "area_list"
+AREA_EDITS = "area_list_changes"
 PAYLOADS = "area_payloads"
 
 
@@ -49,11 +53,28 @@ def read_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, AREA_LIST, AREA_SCHEMA)
 
 
+def read_area_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of edits to the area list. A load that is given this takes the list in force at each batch's stamp."""
+    return _read(spark, data_dir, AREA_EDITS, text_schema(["area_id", "changed_at", "action"]))
+
+
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed documents, one row per answer of the source."""
     return _read(spark, data_dir, PAYLOADS, PAYLOAD_SCHEMA)
 
 
+def list_batches(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """If the documents lie in a folder per batch: each ``batch_id`` with a hash of its ``listing``. Opens no file.
+
+    List before reading the documents. A file that lands in between then changes the next listing.
+    """
+    path = f"{data_dir}/{locate(spark, data_dir, PAYLOADS)[0]}"
+    if not Folder(spark, path).last_name("batch_id=*"):
+        return None
+    files = spark.read.load(path, "binaryFile").groupBy(F.col("batch_id").cast("long").alias("batch_id"))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("listing"))
+
+
 def read_bronze(spark: SparkSession, data_dir: str, feed: Feed, late_columns: bool = False) -> DataFrame:
     """A bronze table with its declared columns or, with ``late_columns``, all that its files hold."""
     return _read(spark, data_dir, feed.table, None if late_columns else text_schema(feed.columns))
@@ -66,6 +87,12 @@ def read_bronze_tables(
     return in_parallel(spark, partial(read_bronze, spark, data_dir, late_columns=late_columns), feeds)
 
 
+def create_bronze(change: Change, feed: Feed) -> None:
+    """Make sure that a feed's table exists, with its declared columns and its descriptions."""
+    change.create(feed.table, text_schema(feed.columns))
+    change.describe(feed.table, TABLE_DESCRIPTIONS[feed], COLUMN_DESCRIPTIONS)
+
+
 def adopt_history(warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> None:
     """Let the bronze tables that the warehouse lacks start from those in ``data_dir``, without a copy."""
     with warehouse.change() as change:
@@ -74,14 +101,14 @@ def adopt_history(warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed] = F
             if missing := {*feed.key, AREA, STAMP} - set(rows.columns):
                 raise ValueError(f"{feed.table} in {data_dir} lacks the columns {sorted(missing)}")
             file_name, _ = locate(warehouse.spark, data_dir, feed.table)
-            columns = dict.fromkeys([*feed.columns, *rows.columns])
-            change.adopt(feed.table, f"{data_dir}/{file_name}", text_schema(columns))
+            create_bronze(change, feed)
+            change.adopt(feed.table, f"{data_dir}/{file_name}", text_schema(rows.columns))
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | None) -> DataFrame:
     stored = Warehouse(spark, data_dir).snapshot()
     if name in stored.tables:
-        return stored.read(name) if schema is None else stored.read(name).select(*schema.names)
+        return stored.read(name, schema and schema.names)
     file_name, file_format = locate(spark, data_dir, name)
     if schema is None:
         return spark.read.parquet(f"{data_dir}/{file_name}", mergeSchema=True)

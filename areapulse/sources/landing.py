@@ -1,11 +1,12 @@
-"""The collector's side of a data folder: adding a batch of answers to the landed documents."""
+"""The collector's side of a data folder: adding batches of answers to the landed documents."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.functions.clock import format_stamp
-from areapulse.sources.folders import NewFolder
-from areapulse.sources.inputs import PAYLOADS
+from areapulse.operators.layout import broadcast_if_small
+from areapulse.sources.folders import Folder, NewFolder
+from areapulse.sources.inputs import PAYLOADS, list_batches, read_payloads
 
 
 def land_batch(answers: DataFrame, data_dir: str, batch_id: int) -> None:
@@ -16,7 +17,7 @@ def land_batch(answers: DataFrame, data_dir: str, batch_id: int) -> None:
     documents = answers.select(
         F.xxhash64(F.lit(batch_id), F.monotonically_increasing_id()).alias("fetch_id"),
         "area_id",
-        format_stamp("fetched_at").alias("fetched_at"),
+        format_stamp(F.col("fetched_at")).alias("fetched_at"),
         "body",
     )
     draft = NewFolder(answers.sparkSession, f"{data_dir}/_drafts")
@@ -26,3 +27,23 @@ def land_batch(answers: DataFrame, data_dir: str, batch_id: int) -> None:
     except Exception:
         draft.remove()
         raise
+
+
+def land_payloads(payloads: DataFrame, data_dir: str) -> None:
+    """Land collected documents of any number of batches unchanged, each batch as a folder of its own.
+
+    All are written aside in one job and then renamed one by one. Batches that have landed before are
+    skipped, so a repeated or restarted run lands no document twice.
+    """
+    spark = payloads.sparkSession
+    landing, draft = Folder(spark, f"{data_dir}/{PAYLOADS}.parquet"), NewFolder(spark, f"{data_dir}/_drafts")
+    landing.create()
+    if landing.names():
+        landed = list_batches(spark, data_dir) or read_payloads(spark, data_dir)
+        payloads = payloads.join(broadcast_if_small(landed.select("batch_id").distinct()), "batch_id", "left_anti")
+    try:
+        payloads.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(draft.uri)
+        for batch in draft.names():
+            draft.move_to(f"{landing.uri}/{batch}", batch)
+    finally:
+        draft.remove()

@@ -1,33 +1,25 @@
 """A folder of Parquet tables that change all at once or not at all.
 
 Spark's overwrite modes delete before they write, so a stop in between loses data. Here every write
-goes to a new folder, and a change takes effect when one small JSON file appears that names the
-current folders of each table::
+goes to a new folder, and a change takes effect when one small file, ``<root>/versions/<n>.json``,
+appears that names the current folders of each table.
 
-    <root>/versions/0000000007.json
-    <root>/<table>/<write id>/*.parquet
-
-A deduplicated table is stored *by hour*: the version file says which write holds each hour, and the
-rows carry their write and hour in the hidden column ``_slot``. Replacing an hour therefore writes
-that hour only, and reading it opens one folder and pushes the slot down to the Parquet scan.
-
-Nothing that was ever published is deleted here, so running readers are never disturbed.
+What an earlier run has published is never deleted here, so running readers are not disturbed.
 ``Warehouse.unused_paths`` lists what a retention job may remove. One job writes at a time.
 """
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from areapulse.functions.clock import hour_or_undated
+from areapulse.sources.catalog import publish_views
 from areapulse.sources.folders import Folder, NewFolder
 from areapulse.sources.scratch import new_scratch_folder
+from areapulse.sources.tables import Change, Snapshot, Table
 
 _log = logging.getLogger(__name__)
 
@@ -36,149 +28,24 @@ class ConcurrentChange(RuntimeError):
     """Another job changed the warehouse first. Nothing was published; run the job again."""
 
 
-@dataclass(frozen=True)
-class Table:
-    """What a version file says about one table.
-
-    Its rows are those of its own ``folders``, those at the ``adopted`` paths outside the warehouse,
-    and for each of its ``hours`` those that the folder named there holds for that hour.
-    """
-
-    columns: dict
-    description: str = ""
-    folders: list[str] = field(default_factory=list)
-    adopted: list[str] = field(default_factory=list)
-    hours: dict[int, str] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns)
-
-    @property
-    def has_unmerged_rows(self) -> bool:
-        return bool(self.folders or self.adopted)
-
-    @classmethod
-    def from_json(cls, entry: dict) -> "Table":
-        return cls(**{**entry, "hours": {int(hour): folder for hour, folder in entry["hours"].items()}})
-
-
-class Snapshot:
-    """The tables of a warehouse as of one version."""
-
-    def __init__(self, spark: SparkSession, root: str, version: int, tables: Mapping[str, Table]):
-        self.spark, self.root, self.version, self.tables = spark, root, version, dict(tables)
-
-    def table(self, name: str) -> Table:
-        if name not in self.tables:
-            raise LookupError(f"version {self.version} of {self.root} has no table {name}")
-        return self.tables[name]
-
-    def read(self, name: str) -> DataFrame:
-        table = self.table(name)
-        if not table.hours:
-            return self.read_unmerged(name)
-        by_hour = self.read_hours(name, table.hours)
-        return by_hour.unionByName(self.read_unmerged(name)) if table.has_unmerged_rows else by_hour
-
-    def read_unmerged(self, name: str) -> DataFrame:
-        """The rows that are not stored by hour. In a bronze table, those still to be deduplicated."""
-        table = self.table(name)
-        return self._scan(table.schema, [*table.adopted, *self._paths(name, table.folders)])
-
-    def read_hours(self, name: str, hours: Iterable[int]) -> DataFrame:
-        """The rows stored under the given hour numbers."""
-        table = self.table(name)
-        folders = {hour: table.hours[hour] for hour in hours if hour in table.hours}
-        if not folders:
-            return self._scan(table.schema, [])
-        rows = self._scan(table.schema.add("_slot", "string"), self._paths(name, sorted(set(folders.values()))))
-        slots = ", ".join(f"'{folder}@{hour}'" for hour, folder in folders.items())
-        return rows.where(f"_slot IN ({slots})").drop("_slot")
-
-    def appended_since(self, older: "Snapshot") -> "Snapshot":
-        """The same tables with only the rows that were appended after ``older`` and are still unmerged."""
-        known = {folder for table in older.tables.values() for folder in table.folders}
-        tables = {
-            name: Table(table.columns, folders=[folder for folder in table.folders if folder not in known])
-            for name, table in self.tables.items()
-        }
-        return Snapshot(self.spark, self.root, self.version, tables)
-
-    def _paths(self, name: str, folders: list[str]) -> list[str]:
-        return [f"{self.root}/{name}/{folder}" for folder in folders]
-
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-
-class Change(Snapshot):
-    """The next version while it is being written. Threads may write different tables at once."""
-
-    def __init__(self, base: Snapshot):
-        super().__init__(base.spark, base.root, base.version + 1, base.tables)
-        self.written: list[NewFolder] = []
-
-    def create(self, name: str, schema: StructType) -> Table:
-        """The table of this name, created empty if there is none."""
-        return self.tables.setdefault(name, Table(_stored(schema)))
-
-    def adopt(self, name: str, path: str, schema: StructType) -> None:
-        """Start a table from existing Parquet files. They are read in place and never changed."""
-        self.tables[name] = Table(_stored(schema), adopted=[Folder(self.spark, path).uri])
-
-    def replace(self, name: str, rows: DataFrame, description: str = "") -> None:
-        """Make ``rows`` the whole table."""
-        folder = self._new_folder(name)
-        rows.write.parquet(folder.uri)
-        self.tables[name] = Table(_stored(rows.schema), description, folders=[folder.name])
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, creating the table or widening it. Columns that either side lacks read as null."""
-        table = self.create(name, rows.schema)
-        known = table.schema
-        widened = StructType([*known, *(column for column in rows.schema if column.name not in known.names)])
-        folder = self._new_folder(name)
-        rows.write.parquet(folder.uri)
-        self.tables[name] = replace(table, columns=_stored(widened), folders=[*table.folders, folder.name])
-
-    def replace_hours(self, name: str, rows: DataFrame, hours: Collection[int]) -> None:
-        """Let ``rows``, whose stamps lie in exactly these ``hours``, replace those hours and all unmerged rows.
-
-        Rows that come sorted by hour, as deduplicated ones do, let a later scan skip the other hours.
-        """
-        table = self.create(name, rows.schema)
-        folder = self._new_folder(name)
-        if hours:
-            rows.withColumn("_slot", F.concat_ws("@", F.lit(folder.name), hour_or_undated())).write.parquet(folder.uri)
-        stored = {**table.hours, **dict.fromkeys(hours, folder.name)}
-        self.tables[name] = Table(_stored(rows.schema), table.description, hours=stored)
-
-    def _new_folder(self, name: str) -> NewFolder:
-        folder = NewFolder(self.spark, f"{self.root}/{name}")
-        self.written.append(folder)
-        return folder
-
-
 class Warehouse:
-    """The tables under ``root``."""
+    """The tables under ``root``. With a ``database``, their names in that part of the catalog follow every change."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        self.spark, self.database = spark, database
         self.root = Folder(spark, root).uri
         self._versions = Folder(spark, f"{self.root}/versions")
+        self._own_writes: list[NewFolder] | None = None
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
+    def in_scratch(cls, spark: SparkSession, database: str | None = None) -> "Warehouse":
         """A new, empty warehouse in the shared scratch folder."""
-        return cls(spark, new_scratch_folder(spark).uri)
+        return cls(spark, new_scratch_folder(spark).uri, database)
 
     def snapshot(self) -> Snapshot:
-        """The current version. DataFrames read from it keep their rows whatever is published later."""
-        names = self._versions.names()
-        return self._load(names[-1]) if names else Snapshot(self.spark, self.root, 0, {})
+        """The current version. DataFrames read from it keep their rows whatever later runs publish."""
+        name = self._versions.last_name("[0-9]*.json")
+        return self._load(name) if name else Snapshot(self.spark, self.root, 0, {})
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -194,7 +61,7 @@ class Warehouse:
         return f"{self.root}/checkpoints/{stream}"
 
     def register_views(self) -> None:
-        """Offer every table, as it is now, to ``spark.sql`` under its name."""
+        """Offer every table, as it is now, to this session's ``spark.sql`` under its name."""
         snapshot = self.snapshot()
         for name in snapshot.tables:
             snapshot.read(name).createOrReplaceTempView(name)
@@ -218,27 +85,47 @@ class Warehouse:
                 raise ConcurrentChange(f"version {change.version} of {self.root} exists already") from error
             changed = sorted(name for name, table in change.tables.items() if table != base.tables.get(name))
             _log.info("version %d of %s changes %s", change.version, self.root, ", ".join(changed))
+        if self.database:
+            publish_views(change, self.database)
+        if self._own_writes is not None:
+            self._own_writes += change.written
+
+    @contextmanager
+    def without_leftovers(self) -> Iterator[None]:
+        """Afterwards, remove the folders that the block has itself both written and superseded."""
+        self._own_writes = written = []
+        try:
+            yield
+        finally:
+            self._own_writes = None
+        needed = {write for table in self.snapshot().tables.values() for write in table.writes}
+        for folder in written:
+            if folder.name not in needed:
+                folder.remove()
 
     def unused_paths(self, keep_versions: int = 1) -> list[str]:
         """What the newest ``keep_versions`` versions do not need. Ask while no job is writing."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         names = self._versions.names()
-        needed: dict[str, set[str]] = {}
-        for snapshot in map(self._load, names[-keep_versions:]):
-            for name, table in snapshot.tables.items():
-                needed.setdefault(name, set()).update(table.folders, table.hours.values())
         unused = [f"{self._versions.uri}/{name}" for name in names[:-keep_versions]]
-        for name, folders in sorted(needed.items()):
-            parent = Folder(self.spark, f"{self.root}/{name}")
-            unused += [f"{parent.uri}/{folder}" for folder in parent.names() if folder not in folders]
+        kept = list(map(self._load, names[-keep_versions:]))
+        for name in sorted({name for snapshot in kept for name in snapshot.tables}):
+            tables = [snapshot.tables[name] for snapshot in kept if name in snapshot.tables]
+            unused += [f"{self.root}/{name}/{place}" for place in self._unused_places(name, tables)]
         return unused
 
+    def _unused_places(self, name: str, tables: list[Table]) -> Iterator[str]:
+        places = {place for table in tables for place in table.places}
+        writes = {write for table in tables for write in table.writes}
+        for write in Folder(self.spark, f"{self.root}/{name}").names():
+            if write not in writes:
+                yield write
+            elif write not in places:
+                parts = (f"{write}/{part}" for part in Folder(self.spark, f"{self.root}/{name}/{write}").names())
+                yield from (part for part in parts if part not in places)
+
     def _load(self, file_name: str) -> Snapshot:
         entries = json.loads(self._versions.read_text(file_name))
         tables = {name: Table.from_json(entry) for name, entry in entries.items()}
         return Snapshot(self.spark, self.root, int(file_name.removesuffix(".json")), tables)
-
-
-def _stored(schema: StructType) -> dict:
-    return schema.toNullable().jsonValue()

@@ -1,6 +1,6 @@
 """Following the landed documents: loading them, keeping silver current and watching the source."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,36 +11,62 @@ from areapulse.feeds import AREA, FEEDS, STAMP, Feed
 from areapulse.functions.clock import hour_start, stamp_hour
 from areapulse.operators.documents import screen
 from areapulse.operators.layout import stack_tables
+from areapulse.operators.ledger import Batches
 from areapulse.plans.ingest import load_documents
 from areapulse.plans.refresh import hourly_refresh
 from areapulse.plans.silver import EVENT_POPULATION, MODELS, Model
-from areapulse.sources.inputs import read_areas
-from areapulse.sources.warehouse import Snapshot, Warehouse
+from areapulse.sources.inputs import AREA_LIST, read_areas, read_payloads
+from areapulse.sources.tables import Snapshot
+from areapulse.sources.warehouse import Warehouse
 from areapulse.streaming.runner import for_each_delivery, stream_payloads
 
 FETCH_HEALTH = "fetch_health"
 
 
 def follow_documents(
-    warehouse: Warehouse, payloads: DataFrame, areas: DataFrame, interval: str | None = None
+    warehouse: Warehouse, data_dir: str, interval: str | None = None, files_per_delivery: int | None = None
 ) -> StreamingQuery:
-    """Load each delivery into the nine bronze tables. The ledger of loaded batches absorbs replays."""
-    return for_each_delivery(
-        payloads, lambda delivery: load_documents(warehouse, delivery, areas), warehouse.checkpoint("load"), interval
-    )
+    """Load the documents of a data folder into the nine bronze tables as they land. The ledger absorbs replays."""
+    load = partial(load_documents, warehouse)
+    return _follow(warehouse.spark, data_dir, load, warehouse.checkpoint("load"), interval, files_per_delivery)
 
 
 def follow_refresh(
     warehouse: Warehouse,
-    payloads: DataFrame,
-    areas: DataFrame,
+    data_dir: str,
     feeds: Sequence[Feed] = FEEDS,
     models: Sequence[Model] = MODELS,
+    keep_late_columns: bool = False,
     interval: str | None = None,
+    files_per_delivery: int | None = None,
 ) -> StreamingQuery:
     """Run the hourly job on each delivery: load and deduplicate the ``feeds``, then replace the ``models``."""
-    refresh = partial(hourly_refresh, warehouse, areas=areas, feeds=feeds, models=models)
-    return for_each_delivery(payloads, refresh, warehouse.checkpoint("refresh"), interval)
+
+    def refresh(delivery: DataFrame, areas: DataFrame) -> None:
+        hourly_refresh(warehouse, delivery, warehouse.store(AREA_LIST, areas), feeds, models, keep_late_columns)
+
+    return _follow(warehouse.spark, data_dir, refresh, warehouse.checkpoint("refresh"), interval, files_per_delivery)
+
+
+def _follow(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[[DataFrame, DataFrame], None],
+    checkpoint: str,
+    interval: str | None,
+    files_per_delivery: int | None,
+) -> StreamingQuery:
+    """Call ``job`` with each delivery and the area list as it then is.
+
+    A limit on files could cut a batch in two, so such a delivery is widened to the whole of its batches.
+    """
+
+    def deliver(documents: DataFrame) -> None:
+        if files_per_delivery:
+            documents = Batches(documents.select("batch_id").distinct()).pick(read_payloads(spark, data_dir))
+        job(documents, read_areas(spark, data_dir))
+
+    return for_each_delivery(stream_payloads(spark, data_dir, files_per_delivery), deliver, checkpoint, interval)
 
 
 def fetch_health(payloads: DataFrame) -> DataFrame:
@@ -70,22 +96,21 @@ def follow_fetch_health(warehouse: Warehouse, payloads: DataFrame, interval: str
 
 def rows_per_batch(stored: Snapshot) -> DataFrame:
     """Per bronze table and batch stamp, the stored rows and the areas that they come from."""
-    rows = stack_tables({feed: stored.read(feed.table) for feed in FEEDS}, lambda feed: [STAMP, AREA])
+    rows = stack_tables({feed: stored.read(feed.table, feed.columns) for feed in FEEDS}, lambda feed: [STAMP, AREA])
     return rows.groupBy("table_name", STAMP).agg(F.count("*").alias("row_count"), F.count_distinct(AREA).alias("areas"))
 
 
 def run_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the documents into new bronze tables; returns their rows and areas per batch stamp."""
     warehouse = Warehouse.in_scratch(spark)
-    follow_documents(warehouse, stream_payloads(spark, data_dir), read_areas(spark, data_dir)).awaitTermination()
+    follow_documents(warehouse, data_dir).awaitTermination()
     return rows_per_batch(warehouse.snapshot())
 
 
 def run_stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the documents through the hourly job; returns the event and population silver table."""
     warehouse = Warehouse.in_scratch(spark)
-    payloads, areas = stream_payloads(spark, data_dir), read_areas(spark, data_dir)
-    follow_refresh(warehouse, payloads, areas, EVENT_POPULATION.sources, [EVENT_POPULATION]).awaitTermination()
+    follow_refresh(warehouse, data_dir, EVENT_POPULATION.sources, [EVENT_POPULATION]).awaitTermination()
     return warehouse.read(EVENT_POPULATION.name)
 
 

@@ -33,7 +33,7 @@ _STARTING = Lock()
 
 
 def stream_payloads(spark: SparkSession, data_dir: str, files_per_delivery: int | None = None) -> DataFrame:
-    """The landed documents as a stream. The files of one batch must fall into one delivery."""
+    """The landed documents as a stream, oldest file first."""
     return _stream(spark, data_dir, PAYLOADS, PAYLOAD_SCHEMA, files_per_delivery)
 
 

@@ -28,6 +28,7 @@ LISTS = {
     "cmrcl_rsb": "rsb_lrg_ctgr rsb_mid_ctgr rsb_payment_cnt rsb_amt_min rsb_amt_max",
     "fcst_ppltn": "fcst_time fcst_congest_lvl fcst_ppltn_max",
     "road_traffic_stts": "link_id start_nd_cd end_nd_cd dist spd",
+    "sub_detail": "sub_dir sub_arv_sec",
     "sub_faciinfo": "elvtr_nm use_yn",
     "fcst24hours": "fcst_time temp precpt_type",
     "news_list": "warn_val warn_stress announce_time",
@@ -41,6 +42,8 @@ VALUES = {
     ("congest_lvl",): LEVELS,
     ("precpt_type",): WEATHER,
     ("charger_stat",): ["사용가능", "충전중", "점검중", None],
+    ("pm25_index",): ["좋음", "나쁨", "매우나쁨", "매우 나쁨", None],
+    ("sub_dir", "sub_stn_line"): ["1", "1", None],
     ("_yn",): FLAGS,
     ("_period",): PERIODS,
     ("_x", "lng"): LONGITUDES,
@@ -103,3 +106,9 @@ def write_tables(data_dir, rows, seed=0):
         columns = [*feed.columns, *LATE_COLUMNS.get(feed, [])]
         distinct = [bronze_row(columns) for _ in range(rows)]
         land(data_dir, feed.table, text_table(columns, [chance.choice(distinct) for _ in distinct]))
+    actions = ["add", "add", "remove", "ADD", None]
+    edits = [
+        {"area_id": chance.choice(AREAS[:4]), "changed_at": stamp(HOURS + chance.randint(-4, 2)), "action": action}
+        for action in chance.choices(actions, k=rows // 30)
+    ]
+    land(data_dir, "area_list_changes", text_table(["area_id", "changed_at", "action"], edits))

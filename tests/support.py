@@ -9,19 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from areapulse.feeds import FEEDS
-
-# Columns that hold JSON text, whose spelling may differ as long as the value is equal.
-LIST_COLUMNS = {
-    "charger_details",
-    "cmrcl_rsb",
-    "fcst_ppltn",
-    "road_traffic_stts",
-    "sub_detail",
-    "sub_faciinfo",
-    "fcst24hours",
-    "news_list",
-}
+from areapulse.feeds import FEEDS, LIST_COLUMNS
 
 
 def at(hour, minute=0, day=1):
@@ -72,6 +60,10 @@ def land(data_dir, name, table):
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
+def land_areas(data_dir, *ids):
+    land(data_dir, "area_list", text_table(["area_id", "area_name"], [{"area_id": area} for area in ids]))
+
+
 def rows_of(frame, *columns):
     """The rows as a multiset of tuples."""
     return Counter(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
@@ -90,7 +82,7 @@ def plan_of(frame):
 def query(sql, data_dir):
     """Run DuckDB SQL over a data folder; returns the column names and the rows."""
     with duckdb.connect() as connection:
-        for name in ("area_list", "area_payloads", *(feed.table for feed in FEEDS)):
+        for name in ("area_list", "area_list_changes", "area_payloads", *(feed.table for feed in FEEDS)):
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', union_by_name = true)")

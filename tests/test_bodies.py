@@ -98,3 +98,10 @@ def test_section_shapes(text, shape, records, defect):
 def test_objects_are_flattened_at_any_depth():
     record = decoded('{"A": {"B": {"C": " x ", "D": {}}, "E": null}, "F": [{"G": true}], "H": false}')
     assert bodies.flatten(record) == {"A.B.C": " x ", "A.E": None, "F": '[{"G":true}]', "H": "false"}
+
+
+def test_nesting_beyond_the_parser_s_stack_is_read_and_written_and_still_checked():
+    deep = '[1.50,{"]":' * 30_000 + '"NaN"' + ',"b":[]}]' * 30_000
+    assert bodies.flatten(decoded(f'{{"A": {deep}}}')) == {"A": deep}
+    for damaged in (deep[:-1], deep + "]", deep.replace('"NaN"', "NaN"), deep.replace('"NaN"', "-[]"), deep[:-1] + "}"):
+        assert bodies.root_of(f'{{"CITYDATA": {{"A": {damaged}}}}}') is None

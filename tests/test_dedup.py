@@ -81,3 +81,11 @@ def test_only_touched_hours_are_written_again(spark, warehouse):
         ("S", at(10, 30)), ("S", at(11, 5)), ("T", at(11, 50)), ("S", "soon")
     )
     assert warehouse.snapshot().version == stored.version
+
+
+def test_a_dropped_late_column_stays_dropped_when_its_name_comes_again(spark, warehouse):
+    for hour, keep in ((10, True), (11, False), (12, True)):
+        append(warehouse, BIKE, bronze(spark, BIKE, [dock("S", at(hour), late=str(hour))], ["late"]))
+        deduplicate(warehouse, keep_late_columns=keep)
+    expected = bag((at(10), None), (at(11), None), (at(12), "12"))
+    assert rows_of(warehouse.read(BIKE.table), "create_at", "late") == expected

@@ -10,22 +10,23 @@ from areapulse.feeds import BIKE, POPULATION
 from areapulse.operators.dedup import first_per_hour
 from areapulse.operators.joins import join_back
 from areapulse.operators.layout import spread
-from areapulse.plans import population, silver
+from areapulse.plans import bronze_audits, population, silver
 from areapulse.plans.dedup import deduplicate
 from areapulse.sources.inputs import read_bronze
 from areapulse.sources.scratch import materialize
-from tests.support import append, at, bronze, plan_of
+from tests.support import append, at, bronze, plan_of, rows_of
 
 
 @contextmanager
 def settings(spark, values):
+    before = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def test_deduplication_shuffles_once_and_only_one_row_per_task_and_key(spark, sample_dir):
@@ -38,6 +39,7 @@ def test_deduplication_shuffles_once_and_only_one_row_per_task_and_key(spark, sa
 def hot_rows(spark):
     """Rows of which half share one ``key``, in a session that treats kilobytes as it would gigabytes."""
     small_scale = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
@@ -81,13 +83,29 @@ def test_the_newest_stamp_is_pushed_down_to_both_scans(spark, sample_dir, model)
     assert len(re.findall(r"PushedFilters: \[[^]]*EqualTo\(create_at", plan)) >= 2
 
 
-def test_reading_an_hour_opens_only_the_write_that_holds_it(spark, warehouse):
-    for hour in (10, 11):
-        append(warehouse, BIKE, bronze(spark, BIKE, [{"create_at": at(hour)}]))
+def test_one_write_of_many_hours_gives_each_hour_and_the_undated_rows_a_file_of_their_own(spark, warehouse):
+    stamps = ["soon", *map(at, range(12))]
+    docks = [{"sbike_spot_id": str(dock), "create_at": stamp} for dock in range(20) for stamp in stamps]
+    append(warehouse, BIKE, bronze(spark, BIKE, docks).repartition(4))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         deduplicate(warehouse)
+
     stored = warehouse.snapshot()
-    for hour, folder in stored.tables[BIKE.table].hours.items():
-        assert {path.split("/")[-2] for path in stored.read_hours(BIKE.table, [hour]).inputFiles()} == {folder}
+    for hour, stamp in zip(sorted(stored.tables[BIKE.table].hours), stamps, strict=True):
+        (file,) = stored.read_hours(BIKE.table, [hour]).inputFiles()
+        assert rows_of(spark.read.parquet(file), "create_at") == {(stamp,): 20}
+
+
+def test_a_rebuild_from_history_pushes_the_last_hour_down_to_its_scans(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr("areapulse.operators.latest.checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        silver.run_silver_full_refresh(spark, sample_dir)
+    assert sum(bool(re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(create_at", plan)) for plan in plans) >= 5
+
+
+def test_the_conflict_report_scans_each_table_once(spark, sample_dir):
+    assert plan_of(bronze_audits.run_dedup_conflict_report(spark, sample_dir)).count("FileScan") == 9
 
 
 def test_size_estimates_do_not_compound_in_a_loop_of_self_joins(spark):

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from areapulse.feeds import BIKE, PARKING, POPULATION, ROAD
 from areapulse.plans.silver import EVENT_POPULATION
-from areapulse.sources.inputs import PAYLOADS, read_areas
+from areapulse.sources.inputs import AREA_LIST, PAYLOADS
 from areapulse.streaming import crowds, crowds_sql, first_rows, first_rows_sql, landing, landing_sql
 from areapulse.streaming.runner import read_appended, stream_bronze, stream_payloads
 from tests.support import assert_matches_sql, at, bag, land, rows_of, text_table
@@ -62,21 +62,23 @@ def state_rows(query):
 
 
 def test_documents_are_loaded_once(spark, sample_dir, warehouse, inbox):
+    land(inbox, AREA_LIST, sample(sample_dir, AREA_LIST))
     deliver(
         inbox,
         {PAYLOADS: whole_batches(sample(sample_dir, PAYLOADS))},
-        lambda: landing.follow_documents(warehouse, stream_payloads(spark, inbox), read_areas(spark, sample_dir)),
+        lambda: landing.follow_documents(warehouse, inbox),
         warehouse.checkpoint("load"),
     )
     assert_matches_sql(landing.rows_per_batch(warehouse.snapshot()), landing_sql.LOADED_ROWS_PER_BATCH, sample_dir)
 
 
 def test_silver_follows_stamps_and_not_arrival(spark, sample_dir, warehouse, inbox):
-    model, areas = EVENT_POPULATION, read_areas(spark, sample_dir)
+    model = EVENT_POPULATION
+    land(inbox, AREA_LIST, sample(sample_dir, AREA_LIST))
     deliver(
         inbox,
         {PAYLOADS: whole_batches(sample(sample_dir, PAYLOADS))},
-        lambda: landing.follow_refresh(warehouse, stream_payloads(spark, inbox), areas, model.sources, [model]),
+        lambda: landing.follow_refresh(warehouse, inbox, model.sources, [model]),
         warehouse.checkpoint("refresh"),
     )
     assert_matches_sql(warehouse.read(model.name), landing_sql.EVENT_POPULATION_OF_LOADED_ROWS, sample_dir)

@@ -1,7 +1,6 @@
 """Changes take effect whole or not at all, and maintenance changes no row."""
 
 import shutil
-from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -67,23 +66,53 @@ def test_history_without_stamps_is_refused(warehouse, inbox):
         adopt_history(warehouse, inbox, [BIKE])
 
 
-def test_compaction_and_retention_keep_every_row(spark, warehouse):
-    for stamps in ([at(1), at(2), at(3), at(4, 30)], [at(4)], [at(5), "soon"]):
+def test_compaction_gathers_days_keeps_every_row_and_rewrites_only_what_is_new(spark, warehouse):
+    appends = [([at(1), at(1), "soon"], []), ([at(2), at(2, day=2)], ["late"]), ([at(3, day=2), "never"], [])]
+    for stamps, late in appends:
+        rows = [{"create_at": stamp, **dict.fromkeys(late, "x")} for stamp in stamps]
+        append(warehouse, BIKE, bronze(spark, BIKE, rows, late))
+    before = rows_of(warehouse.read(BIKE.table))
+
+    compact(warehouse)
+    compacted, files = warehouse.snapshot(), set(warehouse.read(BIKE.table).inputFiles())
+    compact(warehouse)
+    assert (rows_of(warehouse.read(BIKE.table)), len(files)) == (before, 3)
+    assert warehouse.snapshot().version == compacted.version
+
+    append(warehouse, BIKE, bronze(spark, BIKE, [{"create_at": at(4, day=2)}]))
+    compact(warehouse)
+    later = set(warehouse.read(BIKE.table).inputFiles())
+    assert (len(later), len(later & files)) == (3, 2)
+    deduplicate(warehouse)
+    assert warehouse.read(BIKE.table).count() == 6
+
+
+def test_a_large_day_is_compacted_into_several_files_but_never_more_than_it_had(spark, warehouse):
+    append(warehouse, BIKE, bronze(spark, BIKE, [{"create_at": at(1, minute)} for minute in range(60)]).repartition(8))
+    compact(warehouse, text_bytes_per_file=10)
+    assert 1 < len(warehouse.read(BIKE.table).inputFiles()) <= 8 and warehouse.read(BIKE.table).count() == 60
+
+
+def test_retention_removes_superseded_hours_and_keeps_every_row(spark, warehouse):
+    for stamps in ([at(1), at(4, 30)], [at(4), "soon"]):
         append(warehouse, BIKE, bronze(spark, BIKE, [{"create_at": stamp} for stamp in stamps]))
         deduplicate(warehouse)
-        with warehouse.change() as change:
-            change.append("log", spark.range(2))
-    before = {name: rows_of(warehouse.read(name)) for name in (BIKE.table, "log")}
-
-    compact(warehouse, enough_hours=3)
     for path in map(local, warehouse.unused_paths()):
         shutil.rmtree(path) if path.is_dir() else path.unlink()
 
-    assert {name: rows_of(warehouse.read(name)) for name in before} == before
-    assert [len(list((local(warehouse.root) / name).iterdir())) for name in before] == [3, 1]
-    hours = warehouse.snapshot().table(BIKE.table).hours
-    hours_in = Counter(hours.values())
-    assert [hours_in[hours[hour]] for hour in sorted(hours)] == [1, 3, 3, 3, 2, 2]
+    all_files = spark.read.parquet(f"{warehouse.root}/{BIKE.table}", recursiveFileLookup=True)
+    assert rows_of(warehouse.read(BIKE.table)) == rows_of(all_files)
+    assert rows_of(all_files, "create_at") == bag((at(1),), (at(4),), ("soon",))
+
+
+def test_a_run_removes_only_the_superseded_folders_that_it_wrote_itself(spark, warehouse):
+    append(warehouse, BIKE, bronze(spark, BIKE, [{"create_at": at(1)}]))
+    earlier = warehouse.snapshot().table(BIKE.table).writes
+    with warehouse.without_leftovers():
+        append(warehouse, BIKE, bronze(spark, BIKE, [{"create_at": at(2)}]))
+        deduplicate(warehouse)
+    folders = {path.name for path in (local(warehouse.root) / BIKE.table).iterdir()}
+    assert folders == earlier | warehouse.snapshot().table(BIKE.table).writes
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
