@@ -10,16 +10,27 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from areapulse import plans, streaming
+from areapulse.feeds import FEEDS
 from areapulse.plans.dedup import deduplicate
 from areapulse.plans.ingest import load_documents
+from areapulse.plans.legacy import import_legacy
 from areapulse.plans.maintenance import compact, describe
 from areapulse.plans.refresh import hourly_refresh
+from areapulse.plans.reload import reload_quarantined
 from areapulse.plans.silver import MODELS, PER_AREA_MODELS, refresh_silver
 from areapulse.session import build_session
-from areapulse.sources.inputs import AREA_LIST, adopt_history, read_areas, read_payloads
+from areapulse.sources.folders import Folder
+from areapulse.sources.inputs import (
+    AREA_LIST,
+    adopt_history,
+    list_batches,
+    read_area_edits,
+    read_areas,
+    read_bronze_tables,
+    read_payloads,
+)
 from areapulse.sources.warehouse import Warehouse
 from areapulse.streaming.landing import follow_refresh
-from areapulse.streaming.runner import stream_payloads
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -40,7 +51,7 @@ def named_queries() -> dict[str, Query]:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(options.master), options.warehouse)
+    return Warehouse(build_session(options.master), options.warehouse, options.database)
 
 
 def _prepared(options: argparse.Namespace) -> tuple[Warehouse, DataFrame]:
@@ -48,7 +59,8 @@ def _prepared(options: argparse.Namespace) -> tuple[Warehouse, DataFrame]:
     warehouse = _warehouse(options)
     if options.history:
         adopt_history(warehouse, options.history)
-    return warehouse, warehouse.store(AREA_LIST, read_areas(warehouse.spark, options.input))
+    areas = warehouse.store(AREA_LIST, read_areas(warehouse.spark, options.input))
+    return warehouse, read_area_edits(warehouse.spark, options.input) if options.list_in_force else areas
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -59,23 +71,36 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """The hourly job: load new batches, deduplicate bronze, rebuild silver."""
+    """The hourly job: load new documents, deduplicate bronze, rebuild silver."""
     warehouse, areas = _prepared(options)
-    payloads = read_payloads(warehouse.spark, options.input)
-    hourly_refresh(warehouse, payloads, areas, models=options.models, keep_late_columns=options.keep_late_columns)
+    listings, payloads = list_batches(warehouse.spark, options.input), read_payloads(warehouse.spark, options.input)
+    hourly_refresh(warehouse, payloads, areas, FEEDS, options.models, options.keep_late_columns, listings)
 
 
 def _follow(options: argparse.Namespace) -> None:
     """The hourly job as a stream that runs whenever documents have landed."""
-    warehouse, areas = _prepared(options)
-    payloads = stream_payloads(warehouse.spark, options.input)
-    follow_refresh(warehouse, payloads, areas, models=options.models, interval=options.interval).awaitTermination()
+    warehouse, _ = _prepared(options)
+    query = follow_refresh(warehouse, options.input, FEEDS, options.models, options.keep_late_columns, options.interval)
+    query.awaitTermination()
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Only append the new batches to the bronze tables."""
+    """Only append the new documents to the bronze tables."""
     warehouse, areas = _prepared(options)
-    load_documents(warehouse, read_payloads(warehouse.spark, options.input), areas)
+    listings, payloads = list_batches(warehouse.spark, options.input), read_payloads(warehouse.spark, options.input)
+    load_documents(warehouse, payloads, areas, listings=listings)
+
+
+def _reload(options: argparse.Namespace) -> None:
+    """Load the quarantined documents of areas that have been listed since."""
+    reload_quarantined(*_prepared(options))
+
+
+def _import(options: argparse.Namespace) -> None:
+    """Append bronze tables in which an older loader wrote nulls and lists as Python prints them."""
+    warehouse = _warehouse(options)
+    export = read_bronze_tables(warehouse.spark, options.input, late_columns=True)
+    _deliver(import_legacy(warehouse, export, Folder(warehouse.spark, options.input).uri), options)
 
 
 def _dedup(options: argparse.Namespace) -> None:
@@ -89,7 +114,7 @@ def _silver(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Gather the small writes of many runs into few folders."""
+    """Gather the small appends of many runs into few files per day."""
     compact(_warehouse(options))
 
 
@@ -129,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
         "--input": {"required": True, "help": "folder with the input tables"},
         "--warehouse": {"required": True, "help": "folder with the bronze and silver tables"},
         "--history": {"help": "folder with existing bronze tables that a new warehouse starts from"},
+        "--database": {"help": "keep the tables readable by name in this database of Spark's catalog"},
+        "--list-in-force": {"action": "store_true", "help": "take each batch's area list from area_list_changes"},
         "--keep-late-columns": {"action": "store_true", "help": "keep undeclared columns when deduplicating"},
         "--per-area": {
             "dest": "models",
@@ -143,12 +170,14 @@ def _parser() -> argparse.ArgumentParser:
         "--show": {"type": int, "default": 20, "help": "without --output, how many rows to print"},
     }
     commands = {
-        _refresh: "--input --warehouse --history --keep-late-columns --per-area",
-        _follow: "--input --warehouse --history --per-area --interval",
-        _load: "--input --warehouse --history",
-        _dedup: "--warehouse --keep-late-columns",
-        _silver: "--warehouse --per-area",
-        _compact: "--warehouse",
+        _refresh: "--input --warehouse --database --history --list-in-force --keep-late-columns --per-area",
+        _follow: "--input --warehouse --database --history --keep-late-columns --per-area --interval",
+        _load: "--input --warehouse --database --history --list-in-force",
+        _reload: "--input --warehouse --database",
+        _import: "--input --warehouse --database --output --show",
+        _dedup: "--warehouse --database --keep-late-columns",
+        _silver: "--warehouse --database --per-area",
+        _compact: "--warehouse --database",
         _unused: "--warehouse --keep-versions",
         _describe: "--warehouse",
         _sql: "statement --warehouse --output --show",
@@ -157,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser(prog="areapulse", description="Hourly city-area snapshots on Spark.")
     parser.add_argument("--master", help="Spark master; by default, that of spark-submit")
+    parser.set_defaults(database=None, history=None, list_in_force=False)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for action, names in commands.items():
         command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)

@@ -27,6 +27,10 @@ from areapulse.plans import (
     population_sql,
     refresh,
     refresh_sql,
+    reload,
+    reload_sql,
+    runs,
+    runs_sql,
     silver,
     silver_sql,
     traffic,
@@ -41,6 +45,11 @@ from tests.support import assert_matches_sql
 CASES = [
     (refresh.run_hourly_refresh, refresh_sql.MODELS_AFTER_LOAD),
     (refresh.run_load_and_dedup_batches, refresh_sql.ROWS_FOUND_LOADED_AND_KEPT),
+    (reload.run_reload_quarantined_documents, reload_sql.PLACES_BEFORE_AND_AFTER_RELOAD),
+    (runs.run_land_batches, runs_sql.RUN_LOG),
+    (weather.run_air_quality_exposure, weather_sql.AIR_QUALITY_EXPOSURE),
+    (areas.run_visitor_payer_mix, areas_sql.VISITOR_PAYER_MIX),
+    (facilities.run_subway_waits, facilities_sql.SUBWAY_WAITS),
     (ingest.run_extract_payloads, ingest_sql.DOCUMENT_STATUSES),
     (ingest.run_ingest_all_sections, ingest_sql.LOADED_ROW_COUNTS),
     (ingest.run_ingest_charger, ingest_sql.LOADED_CHARGERS),

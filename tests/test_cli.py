@@ -14,7 +14,7 @@ def write_lines(path, rows):
 
 
 def land_batch(landing, batch, area, stamp):
-    body = document(CHARGER_STTS={"STAT_ID": f"station {batch}"})
+    body = document(CHARGER_STTS={"STAT_ID": f"station {batch}", "LATE": batch})
     fetch = {"fetch_id": batch, "batch_id": batch, "area_id": area, "fetched_at": stamp, "body": body}
     write_lines(landing / "area_payloads.jsonl" / f"{batch}.jsonl", [fetch])
 
@@ -25,10 +25,11 @@ def test_from_landed_lines_to_reports(spark, warehouse, tmp_path, capsys):
     land_batch(landing, 1, "A", at(10))
     main(["refresh", "--input", str(landing), *target])
     land_batch(landing, 2, "B", at(11))
-    main(["follow", "--input", str(landing), *target, "--per-area"])
+    main(["follow", "--input", str(landing), *target, "--per-area", "--keep-late-columns"])
 
     assert rows_of(warehouse.read("silver_charger_traffic"), "charger_id") == bag(("station 2",))
     assert rows_of(warehouse.read("silver_charger_traffic_per_area"), "area_cd") == bag(("A",), ("B",))
+    assert rows_of(warehouse.read("bronze_charger_stts"), "late") == bag((None,), ("2",))
 
     main(["query", "area_facility_counts", "--input", warehouse.root, "--output", str(tmp_path / "counts")])
     counts = spark.read.parquet(str(tmp_path / "counts"))
@@ -42,9 +43,10 @@ def test_from_landed_lines_to_reports(spark, warehouse, tmp_path, capsys):
 
 def test_the_steps_can_be_run_one_by_one(warehouse, tmp_path, capsys):
     landing, target = tmp_path / "landing", ["--warehouse", warehouse.root]
-    write_lines(landing / "area_list.jsonl", [{"area_id": "A"}])
     land_batch(landing, 1, "A", at(10))
-    main(["load", "--input", str(landing), *target])
+    for command, area in (("load", "other"), ("reload", "A")):
+        write_lines(landing / "area_list.jsonl", [{"area_id": area}])
+        main([command, "--input", str(landing), *target])
     for command in ("dedup", "silver", "compact", "unused"):
         main([command, *target])
 

@@ -6,6 +6,8 @@ from areapulse.feeds import BIKE, FEEDS, PARKING, ROAD
 from areapulse.plans.dedup import deduplicate
 from areapulse.plans.ingest import DOCUMENTS, QUARANTINE, extract_documents, load_documents
 from areapulse.plans.operations import rejection_summary
+from areapulse.plans.reload import reload_quarantined
+from areapulse.sources.tables import FURTHER
 from tests.support import area_list, at, bag, document, payloads, rows_of
 
 
@@ -76,16 +78,16 @@ def test_new_members_widen_the_table(spark, warehouse):
     load_documents(warehouse, payloads(spark, later), areas, [PARKING])
 
     table = warehouse.read(PARKING.table)
-    assert table.columns == [*PARKING.columns, "gone", "gate_height", "odd `name`, (x)"]
+    assert table.columns == [*PARKING.columns, "gate_height", "gone", "odd `name`, (x)"]
     assert {row.prk_cd: row[-3:] for row in table.collect()} == {
-        "old": ("1", None, None),
-        "nested": (None, "2.1", "y"),
-        "flat": (None, "3", None),
+        "old": (None, "1", None),
+        "nested": ("2.1", None, "y"),
+        "flat": ("3", None, None),
     }
 
 
 def test_any_member_name_makes_a_usable_column(spark, warehouse):
-    names = ["", "*", "a b", "a`b", "further", "요금"]
+    names = ["", "*", "a b", "a`b", "further", "_hour", "요금"]
     landed = payloads(spark, [(1, "A", at(10), lots("P", **{name.upper(): name for name in names}))])
     load_documents(warehouse, landed, area_list(spark, "A"), [PARKING])
     deduplicate(warehouse, keep_late_columns=True)
@@ -109,11 +111,89 @@ def test_each_table_gets_each_batch_once(spark, warehouse):
     assert rows_of(warehouse.read(QUARANTINE), "reason") == {("empty",): 1, ("stray_elements",): 4}
 
 
-def test_a_batch_that_grows_after_its_load_is_reported(spark, warehouse, caplog):
-    fetches, areas = [(7, "A", at(10), lots("P")), (7, "A", at(10), lots("Q"))], area_list(spark, "A")
-    for landed in (fetches[:1], fetches[:1], fetches):
-        load_documents(warehouse, payloads(spark, landed), areas, [PARKING])
-    assert caplog.text.count("1 batches, such as 7, changed after their load") == 1
+def test_documents_that_join_a_batch_after_its_load_are_loaded_under_its_stamp(spark, warehouse):
+    fetches, areas = [(7, "A", at(10, number), lots(str(number))) for number in range(8)], area_list(spark, "A")
+    landed = payloads(spark, fetches)
+    for part in ("fetch_id < 2", "fetch_id BETWEEN 4 AND 5", "fetch_id < 2", "true"):
+        load_documents(warehouse, landed.where(part), areas, [PARKING])
+    assert rows_of(
+        warehouse.read(PARKING.table), "prk_cd", "create_at"
+    ) == bag(*((str(n), at(10, 1)) for n in range(8)))
+
+
+def test_a_document_with_very_many_members_stops_neither_its_batch_nor_the_next(spark, warehouse):
+    members = {f"M{number}": number for number in range(10_001)}
+    fetches = [
+        (1, "A", at(10), lots("wide", MANY=members)),
+        (1, "A", at(10), lots("good")),
+        (2, "A", at(11), lots("next")),
+    ]
+    for landed in (fetches[:2], fetches):
+        load_documents(warehouse, payloads(spark, landed), area_list(spark, "A"), [PARKING])
+
+    stored = dict(warehouse.snapshot().read(PARKING.table, ["prk_cd", FURTHER]).collect())
+    assert stored == {"wide": {f"many_m{number}": str(number) for number in range(10_001)}, "good": {}, "next": {}}
+    deduplicate(warehouse)
+    assert warehouse.read(PARKING.table).count() == 3
+
+
+def test_a_deeply_nested_section_is_flattened_and_leaves_its_neighbours_alone(spark, warehouse):
+    deep = '{"N":' * 1200 + "1" + "}" * 1200
+    body = f'{{"CITYDATA": {{"PRK_STTS": {{"PRK_CD": "P"}}, "SBIKE_STTS": {deep}}}}}'
+    load_documents(warehouse, payloads(spark, [(1, "A", at(10), body)]), area_list(spark, "A"), [PARKING, BIKE])
+    assert rows_of(warehouse.read(PARKING.table), "prk_cd") == bag(("P",))
+    assert rows_of(warehouse.read(BIKE.table), "_".join("n" * 1200)) == bag(("1",))
+    assert warehouse.read(QUARANTINE).isEmpty()
+
+
+def test_a_value_whose_column_is_taken_is_quarantined_and_its_row_is_loaded(spark, warehouse):
+    members = {
+        "prk_nm": "lower",
+        "ROAD": {"ADDR": "nested"},
+        "AREA_CD": "own",
+        "lat": None,
+        "A": {"B": None},
+        "A_B": 1,
+        "a_b": 2,
+    }
+    load_documents(
+        warehouse, payloads(spark, [(1, "A", at(10), lots("P", **members))]), area_list(spark, "A"), [PARKING]
+    )
+    assert rows_of(
+        warehouse.read(PARKING.table), "area_cd", "prk_nm", "road_addr", "a_b"
+    ) == bag(("A", None, None, "1"))
+    displaced = [("prk_nm", "lower"), ("ROAD.ADDR", "nested"), ("a_b", "2")]
+    expected = bag(*(("PRK_STTS", "displaced_member", *member) for member in displaced))
+    assert rows_of(warehouse.read(QUARANTINE), "section", "reason", "path", "content") == expected
+
+
+def test_documents_of_areas_that_are_listed_later_are_reloaded_once(spark, warehouse):
+    edits = [
+        ("A", at(10, 5), "add"),
+        ("B", at(9), "add"),
+        ("B", at(9), "remove"),
+        ("B", at(10, 6), "add"),
+        ("C", "1", "add"),
+    ]
+    late = document(PRK_STTS={"PRK_CD": "b", "NEW": 1}, SBIKE_STTS="closed")
+    fetches = [
+        (1, "A", at(10), lots("a")),
+        (1, "B", at(10), late),
+        (1, "B", at(10), "{"),
+        (1, "C", at(10, 5), lots("c")),
+    ]
+    edits = spark.createDataFrame(edits, "area_id string, changed_at string, action string")
+    load_documents(warehouse, payloads(spark, fetches), edits, [PARKING, BIKE])
+    assert rows_of(warehouse.read(QUARANTINE), "reason") == {("unlisted",): 3}
+
+    for _ in range(2):
+        reload_quarantined(warehouse, area_list(spark, "B"))
+        load_documents(warehouse, payloads(spark, fetches), area_list(spark, "B"), [PARKING, BIKE])
+    loaded = rows_of(warehouse.read(PARKING.table), "prk_cd", "create_at", "new")
+    assert loaded == bag(("a", at(10, 5), None), ("b", at(10, 5), "1"))
+    remaining = rows_of(warehouse.read(QUARANTINE), "area_id", "reason")
+    assert remaining == bag(("B", "scalar_section"), ("B", "malformed"), ("C", "unlisted"))
+    assert warehouse.snapshot().version == 2
 
 
 def test_many_documents_in_one_task_keep_their_own_content(spark, warehouse):

@@ -1,44 +1,51 @@
 """Batches that a collector lands are picked up by the load and by the stream."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from areapulse.feeds import PARKING
-from areapulse.plans.ingest import load_documents
-from areapulse.sources.inputs import read_payloads
-from areapulse.sources.landing import land_batch
+from areapulse.plans.ingest import QUARANTINE, load_documents
+from areapulse.plans.runs import run_log
+from areapulse.sources.folders import NewFolder
+from areapulse.sources.inputs import list_batches, read_payloads
+from areapulse.sources.landing import land_batch, land_payloads
 from areapulse.streaming.landing import follow_documents
-from areapulse.streaming.runner import stream_payloads
-from tests.support import area_list, at, bag, document, rows_of
+from tests.support import area_list, at, bag, document, land_areas, payloads, rows_of
 
 
-def answers(spark, hour):
-    rows = [("A", datetime(2025, 1, 1, hour, minute), document(PRK_STTS={"PRK_CD": "P"})) for minute in (1, 2)]
+def answers(spark, hour, minutes=(1, 2)):
+    rows = [("A", datetime(2025, 1, 1, hour, minute), document(PRK_STTS={"PRK_CD": "P"})) for minute in minutes]
     return spark.createDataFrame(rows, "area_id string, fetched_at timestamp_ntz, body string")
 
 
 def test_a_stream_takes_over_from_the_load_without_repeating_a_batch(spark, warehouse, inbox):
-    areas = area_list(spark, "A")
+    land_areas(inbox, "A")
     land_batch(answers(spark, 13), inbox, 1)
-    load_documents(warehouse, read_payloads(spark, inbox), areas, [PARKING])
+    load_documents(warehouse, read_payloads(spark, inbox), area_list(spark, "A"), [PARKING])
     land_batch(answers(spark, 14), inbox, 2)
-    follow_documents(warehouse, stream_payloads(spark, inbox), areas).awaitTermination()
+    follow_documents(warehouse, inbox).awaitTermination()
 
     assert rows_of(warehouse.read(PARKING.table), "create_at") == {(at(13, 2),): 2, (at(14, 2),): 2}
     assert len(rows_of(read_payloads(spark, inbox), "fetch_id")) == 4
 
 
-def test_a_running_stream_picks_up_the_first_batch_of_an_empty_folder(spark, warehouse, inbox):
+def test_a_running_stream_starts_on_an_empty_folder_and_follows_the_area_list(spark, warehouse, inbox):
     Path(inbox, "area_payloads.parquet").mkdir(parents=True)
-    query = follow_documents(warehouse, stream_payloads(spark, inbox), area_list(spark, "A"), interval="1 second")
+    land_areas(inbox, "other")
+    query = follow_documents(warehouse, inbox, interval="1 second")
     try:
+        land_batch(answers(spark, 12), inbox, 0)
+        query.processAllAvailable()
+        land_areas(inbox, "A")
         land_batch(answers(spark, 13), inbox, 1)
         query.processAllAvailable()
     finally:
         query.stop()
     assert rows_of(warehouse.read(PARKING.table), "area_cd", "create_at") == {("A", at(13, 2)): 2}
+    assert rows_of(warehouse.read(QUARANTINE), "reason", "create_at") == {("unlisted", at(12, 2)): 2}
 
 
 def test_a_batch_cannot_be_landed_twice(spark, inbox):
@@ -46,3 +53,68 @@ def test_a_batch_cannot_be_landed_twice(spark, inbox):
     with pytest.raises(FileExistsError):
         land_batch(answers(spark, 14), inbox, 1)
     assert rows_of(read_payloads(spark, inbox), "batch_id", "fetched_at") == bag((1, at(13, 1)), (1, at(13, 2)))
+
+
+def test_a_batch_in_four_files_is_loaded_whole_under_one_stamp_however_it_is_delivered(spark, warehouse, inbox):
+    land_areas(inbox, "A")
+    land_batch(answers(spark, 13, range(8)).repartition(4), inbox, 1)
+    follow_documents(warehouse, inbox, files_per_delivery=1).awaitTermination()
+    assert rows_of(warehouse.read(PARKING.table), "create_at") == {(at(13, 7),): 8}
+
+
+def test_a_later_load_opens_no_file_of_an_unchanged_batch(spark, warehouse, inbox):
+    def load():
+        listings = list_batches(spark, inbox)
+        load_documents(warehouse, read_payloads(spark, inbox), area_list(spark, "A"), [PARKING], listings)
+
+    land_batch(answers(spark, 13), inbox, 1)
+    load()
+    # The loaded files are deliberately ruined, under their old names, sizes and times.
+    for path in Path(inbox).rglob("part-*"):
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    land_batch(answers(spark, 14), inbox, 2)
+    load()
+    straggler = payloads(spark, [(2, "A", at(14), document(PRK_STTS={"PRK_CD": "Q"}))]).drop("batch_id")
+    straggler.write.parquet(f"{inbox}/area_payloads.parquet/batch_id=2", mode="append")
+    load()
+    assert rows_of(warehouse.read(PARKING.table), "create_at") == {(at(13, 2),): 2, (at(14, 2),): 3}
+
+
+def test_a_restart_lands_the_remaining_batches_whole_and_no_document_twice(spark, inbox, monkeypatch):
+    collected = payloads(spark, [(number % 3, "A", at(number), None) for number in range(9)])
+    move_to = NewFolder.move_to
+
+    def move_until_killed(folder, path, entry):
+        move_to(folder, path, entry)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(NewFolder, "move_to", move_until_killed)
+        land_payloads(collected, inbox)
+    assert rows_of(read_payloads(spark, inbox), "batch_id") == {(0,): 3}
+    for _ in range(2):
+        land_payloads(collected, inbox)
+        assert rows_of(read_payloads(spark, inbox), *collected.columns) == rows_of(collected)
+
+
+def test_the_run_log_numbers_reruns_and_names_missed_hours_also_where_daylight_saving_skips_one(spark):
+    day = "2025-03-09"
+    fetches = [
+        (5, "00:59:50", "é"),
+        (5, "01:00:20", None),
+        (4, "02:30:00", ""),
+        (3, "02:30:00", ""),
+        (6, "03:00:00", ""),
+    ]
+    log = run_log(
+        payloads(spark, [*((batch, "A", f"{day}-{time}", body) for batch, time, body in fetches), (7, "A", "x", "")])
+    )
+    assert rows_of(log) == bag(
+        (5, 2, 2, f"{day}-01:00:20", 30, f"{day}-00:00:00", 1, None),
+        (3, 1, 0, f"{day}-02:30:00", 0, f"{day}-02:00:00", 1, f"{day}-01:00:00"),
+        (4, 1, 0, f"{day}-02:30:00", 0, f"{day}-02:00:00", 2, f"{day}-01:00:00"),
+        (6, 1, 0, f"{day}-03:00:00", 0, f"{day}-03:00:00", 1, None),
+        (7, 1, 0, "x", None, None, None, None),
+    )
