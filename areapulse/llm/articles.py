@@ -7,8 +7,9 @@ links and what the markup itself calls furniture are left out.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
-from areapulse.llm.markup import TEXT, Node
+from areapulse.llm.markup import HEADINGS, TEXT, Node
 from areapulse.llm.wrappers import Position, is_paragraph, match
 
 # How much more the prose inside <article> or <main> counts.
@@ -25,6 +26,11 @@ class _Place:
     first: int
     end: int = 0
 
+    def has_likes(self) -> bool:
+        """Whether the site's pages have more than one box of this kind here, on average."""
+        likes = (own for own in self.parent.position.parts if own.label == self.node.label)
+        return sum(own.matches for own in likes) > self.parent.position.matches
+
     def with_ancestors(self) -> Iterator["_Place"]:
         place = self
         while place:
@@ -52,8 +58,10 @@ def article_text(page: Node, wrapper: Position) -> str:
             boxes.append((weight * place.position.prose_chars / place.position.matches, place))
 
     visit(_Place(page, wrapper, None, 0), False, 1)
-    region = _region_around(max(boxes, key=lambda box: box[0])[1])
-    blocks = [*_lead(texts[: region.first], region), *texts[region.first : region.end]]
+    core = max(boxes, key=lambda box: box[0])[1]
+    region, appendices = _region_around(core), _appendices(core, [box for _, box in boxes])
+    kept = [texts[at] for at in range(region.first, region.end) if at not in appendices]
+    blocks = [*_lead(texts[: region.first], region), *kept]
     return "\n".join(block.node.text for block in _without_template(blocks, wrapper.matches))
 
 
@@ -69,18 +77,36 @@ def _region_around(core: _Place) -> _Place:
     for place in core.with_ancestors():
         if place.node.tag == "article":
             return place
-    if core.parent and not core.node.has_headline and core.position.matches > core.parent.position.matches:
-        return core.parent
-    return core
+    if not core.parent or core.node.has_headline:
+        return core
+    sections = [part for part in core.parent.node.parts if part.tag == core.node.tag == "section"]
+    return core.parent if len(sections) > 1 or core.position.matches > core.parent.position.matches else core
+
+
+def _appendices(core: _Place, boxes: list[_Place]) -> set[int]:
+    """The texts of the lists of records, such as comments and teasers, that follow the core's last paragraph."""
+    trailing = set(takewhile(lambda part: not is_paragraph(part.tag, part.label), reversed(core.node.parts)))
+    lists = {
+        (box.parent.first, box.parent.end)
+        for box in boxes
+        if box.node.tag == "div" and box.parent.node in trailing and box.has_likes()
+    }
+    return {at for first, end in lists for at in range(first, end)}
 
 
 def _lead(before: list[_Place], region: _Place) -> list[_Place]:
-    """If the headline stands before the region: that, and the paragraphs between the two."""
-    before = [text for text in before if not text.position.is_template()]
-    headlines = [at for at, text in enumerate(before) if text.parent.node.tag == "h1"]
-    if region.node.has_headline or not headlines:
+    """If the headline stands before the region: that, and the paragraphs between the two.
+
+    The headline is the last <h1> that changes from page to page, or else such a heading in the region's own parent.
+    """
+    if region.node.has_headline or not before:
         return []
-    return [text for text in before[headlines[-1] :] if text.parent.node.tag in ("h1", "h2", "p")]
+    before = [text for text in before if not text.position.is_template()]
+    headlines = [at for at, text in enumerate(before) if text.parent.node.tag == "h1"] or [
+        at for at, text in enumerate(before) if text.parent.node.tag in HEADINGS and text.parent.parent is region.parent
+    ]
+    lead = before[headlines[-1] :] if headlines else []
+    return [text for text in lead if text.parent.node.tag in ("p", *HEADINGS)]
 
 
 def _without_template(blocks: list[_Place], page_count: int) -> list[_Place]:

@@ -23,7 +23,7 @@ from areapulse.llm.markup import LAYOUT, PROSE, TEXT, Node
 # A wrapper stops growing here. Parts of pages that it then lacks are judged by what they hold themselves.
 _MOST_POSITIONS = 2000
 
-# So many equal boxes side by side on a first page are taken for a layout; more are a list.
+# So many nameless boxes side by side on a first page are taken for a layout; more are a list.
 _MOST_LAYOUT_BOXES = 8
 
 
@@ -108,7 +108,7 @@ class Wrapper:
         groups, at, is_first = position.groups, -1, not position.matches
         for part in sample.parts:
             found = _find_group(groups, at, part.label)
-            is_layout = is_first and part.tag in LAYOUT and len(groups) < _MOST_LAYOUT_BOXES
+            is_layout = is_first and _is_nameless_box(part.label) and len(groups) < _MOST_LAYOUT_BOXES
             if found is None or (is_layout and getattr(part, "matches", 1) and not groups[found].is_repeated):
                 if self._size >= _MOST_POSITIONS:
                     continue
@@ -168,6 +168,10 @@ def from_json(text: str) -> Position:
     return from_list(json.loads(text))
 
 
+def _is_nameless_box(label: str) -> bool:
+    return label.partition(":")[0] in LAYOUT and not label.startswith("section")
+
+
 def _find_group(groups: list[Group], at: int, label: str) -> int | None:
     """Where a stream that stands at group ``at`` goes with the label: round the group, ahead, or else back."""
     if at >= 0 and groups[at].is_repeated and label in groups[at].members:
