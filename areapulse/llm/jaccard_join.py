@@ -13,17 +13,16 @@ every list, but only between texts that are not connected yet. No pair ever beco
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from areapulse.llm.frames import lookup_table, sha256, text_or_empty
-from areapulse.llm.links import merge_components
-from areapulse.llm.pigeonhole import Threshold, fine_signatures, link_sets
+from areapulse.llm.links import merge_components, unite
+from areapulse.llm.pigeonhole import Threshold, Verifier, candidates, fine_signatures
 from areapulse.llm.segment_census import take_census
 from areapulse.llm.shingles import hashed_shingles, numbered_shingles
 from areapulse.llm.tasks import chunks_of, ship_library
@@ -37,12 +36,14 @@ _WEIGHT_PER_TEXT = 50
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.75, width: int = 5, block_shingles: int = 250_000
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, count_links: bool = False, block_shingles: int = 250_000
 ) -> DataFrame:
     """Link all documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``threshold``.
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to),
-    ``kept`` (it is the row's own) and ``text_sha256``. ``block_shingles`` changes only the cost.
+    ``kept`` (it is the row's own) and ``text_sha256``. ``count_links`` adds ``n_links``, the other
+    rows linked directly; for that, even the pairs that are already connected have to be verified.
+    ``block_shingles`` changes only the cost.
 
     A text that is null or has no word has no shingle and links with nothing. Repeated rows link with
     each other and get equal results. A row without an id is kept only if no row of its group has
@@ -54,24 +55,36 @@ def near_duplicate_groups(
     rows = rows.withColumn("digest", sha256(F.col("text")))
     census = materialize(take_census(rows, width, least))
 
-    suspects = census.where("may_link").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+    summary = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    suspects = census.where("may_link").groupBy("digest", "n_shingles").agg(*summary)
     texts = _signed_texts(rows.drop("doc_id").join(lookup_table(suspects), "digest").distinct(), width, least)
-    find_links = partial(_find_links, texts, width, least, block_shingles)
-
-    probes = materialize(_cheapest_lists(texts))
-    nodes = texts.select("digest", "first_id", "node", F.col("node").alias("component"))
-    nodes = materialize(merge_components(nodes, find_links(probes.withColumn("component", F.col("node")), False)))
-    nodes = materialize(merge_components(nodes, find_links(_unsettled_lists(probes, nodes), True)))
+    probes = materialize(_cheapest_lists(texts).withColumn("component", F.col("node")))
+    nodes = texts.select("digest", "first_id", "copies", "node", F.col("node").alias("component"))
+
+    def find_links(probes: DataFrame, exhaustive: bool) -> DataFrame:
+        tiles = _tiles(texts, _in_blocks(probes, block_shingles), exhaustive)
+        return tiles.applyInArrow(
+            lambda tile: _join_tile(tile, width, least, count_links), "a long, b long, links long"
+        )
+
+    if count_links:
+        links = materialize(find_links(probes, exhaustive=True))
+        nodes = nodes.join(links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
+    else:
+        nodes = materialize(merge_components(nodes, find_links(probes, exhaustive=False)))
+        links = find_links(_unsettled_lists(probes.drop("component"), nodes), exhaustive=True)
+    nodes = materialize(merge_components(nodes, links))
 
     names = nodes.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    names = join_back(nodes, names, ["component"]).select("digest", "smallest_id")
     component_id = F.coalesce("smallest_id", "doc_id")
-    return join_back(census, names, ["digest"], "left").select(
+    n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    return join_back(census, join_back(nodes, names, ["component"]), ["digest"], "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
         F.col("doc_id").eqNullSafe(component_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        *([n_links.alias("n_links")] if count_links else []),
     )
 
 
@@ -131,11 +144,9 @@ def _in_blocks(probes: DataFrame, block_shingles: int) -> DataFrame:
     return materialize(probes.select("node", "component", "signatures", block))
 
 
-def _find_links(
-    texts: DataFrame, width: int, threshold: Threshold, block_shingles: int, probes: DataFrame, exhaustive: bool
-) -> DataFrame:
-    """Edges ``a``, ``b`` between the components of similar texts."""
-    probes, node = _in_blocks(probes, block_shingles), ["node", "component", "block"]
+def _tiles(texts: DataFrame, probes: DataFrame, exhaustive: bool) -> GroupedData:
+    """The texts of each tile: those of its one block, or those of its two that share a chosen list with the other."""
+    node = ["node", "component", "block"]
     entries = probes.select(*node, F.explode("signatures").alias("signature"))
     spans = entries.groupBy("signature", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     holders = F.sort_array(F.collect_list(F.struct("low", "high", "block"))).alias("holders")
@@ -149,19 +160,28 @@ def _find_links(
     routes = away.union(probes.select(*node, F.array("block"))).groupBy(*node)
     routes = routes.agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
 
-    members = routes.join(texts.select("node", "text"), "node").withColumn("partner", F.explode("partners"))
+    members = routes.join(texts.select("node", "copies", "text"), "node").withColumn("partner", F.explode("partners"))
     members = members.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-    tiles = members.select("left", "right", "block", "component", "text").groupBy("left", "right")
-    return tiles.applyInArrow(lambda tile: _join_tile(tile, width, threshold), "a long, b long")
+    return members.select("left", "right", "block", "component", "copies", "text").groupBy("left", "right")
 
 
-def _join_tile(tile: pa.Table, width: int, threshold: Threshold) -> pa.Table:
-    components = tile["component"].to_numpy()
+def _join_tile(tile: pa.Table, width: int, threshold: Threshold, count_links: bool) -> pa.Table:
+    """Each component ``a`` of the tile with the smallest one ``b`` connected to it, and its verified ``links``."""
+    sets = numbered_shingles(tile["text"].combine_chunks(), width)
+    components, copies, blocks = (tile[name].to_numpy() for name in ("component", "copies", "block"))
     _, firsts, groups = np.unique(components, return_index=True, return_inverse=True)
-    labels = firsts[groups]
-    sides = np.arange(len(tile)) if tile["left"][0] == tile["right"][0] else tile["block"].to_numpy()
-    link_sets(numbered_shingles(tile["text"].combine_chunks(), width), sides, labels, threshold)
+    verifier, labels, links = Verifier(sets, threshold), firsts[groups], np.zeros_like(copies)
+
+    has_two_blocks = tile["left"][0] != tile["right"][0]
+    for own, others in candidates(sets, threshold):
+        others, at_once = others[blocks[others] != blocks[own]] if has_two_blocks else others, 8
+        while len(others := others if count_links else others[labels[others] != labels[own]]):
+            linked = verifier.similar(own, others[:at_once])
+            unite(labels, linked, np.full_like(linked, own))
+            links[own] += copies[linked].sum()
+            links[linked] += copies[own]
+            others, at_once = others[at_once:], 8 * at_once
 
     smallest = components.copy()
     np.minimum.at(smallest, labels, components)
-    return pa.table({"a": components[firsts], "b": smallest[labels[firsts]]})
+    return pa.table({"a": components[firsts], "b": smallest[labels[firsts]], "links": links[firsts]})

@@ -17,7 +17,6 @@ from fractions import Fraction
 
 import numpy as np
 
-from areapulse.llm.links import unite
 from areapulse.llm.tasks import ranges, run_starts, scramble
 
 
@@ -69,23 +68,22 @@ def fine_signatures(tokens: np.ndarray, band: int, threshold: Threshold) -> np.n
     return contents + np.uint64(band << 32)
 
 
-def link_sets(sets: Sequence[np.ndarray], sides: np.ndarray, labels: np.ndarray, threshold: Threshold) -> None:
-    """Unite the ``labels`` of all similar sets of small numbers. Sets on the same side are not compared.
+class Verifier:
+    """Decides exactly which of some sets of small numbers are similar."""
 
-    Each candidate's overlap is counted exactly, unless links found before have already connected it.
-    """
-    sizes, tokens = np.array([len(tokens) for tokens in sets]), np.concatenate(sets)
-    starts, is_own = np.cumsum(sizes) - sizes, np.zeros(tokens.max() + 1, bool)
-    for own, others in candidates(sets, threshold):
-        others, at_once = others[sides[others] != sides[own]], 8
-        is_own[sets[own]] = True
-        while len(others := others[labels[others] != labels[own]]):
-            tried, others, at_once = others[:at_once], others[at_once:], 8 * at_once
-            hits = is_own[tokens[ranges(starts[tried], sizes[tried])]]
-            shared = np.add.reduceat(hits, np.cumsum(sizes[tried]) - sizes[tried], dtype=np.int64)
-            linked = tried[threshold.is_reached(shared, sizes[tried] + sizes[own])]
-            unite(labels, linked, np.full_like(linked, own))
-        is_own[sets[own]] = False
+    def __init__(self, sets: Sequence[np.ndarray], threshold: Threshold):
+        self._sets, self._threshold, self._tokens = sets, threshold, np.concatenate(sets)
+        self._sizes = np.array([len(tokens) for tokens in sets])
+        self._starts, self._is_own = np.cumsum(self._sizes) - self._sizes, np.zeros(self._tokens.max() + 1, bool)
+
+    def similar(self, own: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other sets that reach the threshold with set ``own``."""
+        sizes = self._sizes[others]
+        self._is_own[self._sets[own]] = True
+        hits = self._is_own[self._tokens[ranges(self._starts[others], sizes)]]
+        self._is_own[self._sets[own]] = False
+        shared = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return others[self._threshold.is_reached(shared, sizes + self._sizes[own])]
 
 
 def candidates(sets: Sequence[np.ndarray], threshold: Threshold) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -85,11 +86,21 @@ def test_groups_equal_those_of_all_pairs(spark, block_shingles, percent, width):
     sets = [shingles(text, width) for text in texts]
     groups = smallest_reachable(range(len(sets)), similar_pairs(sets, percent))
 
-    found = near_duplicate_groups(documents(spark, enumerate(texts)), percent / 100, width, block_shingles)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), percent / 100, width, False, block_shingles)
     expected = [(doc_id, len(sets[doc_id]), group, doc_id == group) for doc_id, group in groups.items()]
     assert rows_of(found.drop("text_sha256")) == bag(*expected)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    texts = [*families(1), *families(1)[:40], "", ""]
+    pairs = similar_pairs(list(map(shingles, texts)))
+    groups, degrees = smallest_reachable(range(len(texts)), pairs), Counter(end for pair in pairs for end in pair)
+
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), count_links=True, block_shingles=3000)
+    expected = [(doc_id, group, degrees[doc_id]) for doc_id, group in groups.items()]
+    assert rows_of(found, "doc_id", "component_id", "n_links") == bag(*expected)
+
+
 def test_odd_rows(spark):
     long_text = " ".join(words(700_000, "long"))
     rows = [(1, None), (2, ""), (3, " \n"), (4, " \n"), (5, "Two words"), (6, "two\tWORDS "), (6, "two\tWORDS ")]
