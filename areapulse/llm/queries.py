@@ -71,7 +71,8 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's host and path, the rule that decides on it, and the verdict."""
-    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    literals = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(literals)).toDF("action", "host", "path")
     return judge_urls(read_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
