@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from areapulse.llm.frames import lookup_table, sha256, text_or_empty
@@ -27,6 +27,7 @@ from areapulse.llm.segment_census import take_census
 from areapulse.llm.shingles import hashed_shingles, numbered_shingles
 from areapulse.llm.tasks import chunks_of, ship_library
 from areapulse.operators.joins import join_back
+from areapulse.operators.layout import broadcast_if_small
 from areapulse.sources.scratch import materialize
 
 _VISIT = pa.struct([("band", pa.int64()), ("spare", pa.int64()), ("signatures", pa.list_(pa.int64()))])
@@ -57,7 +58,8 @@ def near_duplicate_groups(
 
     summary = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     suspects = census.where("may_link").groupBy("digest", "n_shingles").agg(*summary)
-    texts = _signed_texts(rows.drop("doc_id").join(lookup_table(suspects), "digest").distinct(), width, least)
+    firsts = join_back(rows.withColumnRenamed("doc_id", "first_id"), lookup_table(suspects), ["digest", "first_id"])
+    texts = _signed_texts(firsts.distinct(), width, least)
     probes = materialize(_cheapest_lists(texts).withColumn("component", F.col("node")))
     nodes = texts.select("digest", "first_id", "copies", "node", F.col("node").alias("component"))
 
@@ -150,13 +152,19 @@ def _tiles(texts: DataFrame, probes: DataFrame, exhaustive: bool) -> GroupedData
     entries = probes.select(*node, F.explode("signatures").alias("signature"))
     spans = entries.groupBy("signature", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     holders = F.sort_array(F.collect_list(F.struct("low", "high", "block"))).alias("holders")
-    lists = spans.groupBy("signature").agg(holders).where(F.size("holders") > 1)
-
-    own = F.col("component")
-    partners = F.filter("holders", lambda holder: (holder["low"] != own) | (holder["high"] != own))
-    if not exhaustive:
-        partners = F.when(F.col("holders")[0]["low"] == own, partners).otherwise(F.slice("holders", 1, 1))
-    away = join_back(entries, lists, ["signature"]).select(*node, partners["block"].alias("partners"))
+    pivot = F.mode("low", deterministic=True) if exhaustive else F.min("low")
+    lists = materialize(spans.groupBy("signature").agg(holders, pivot.alias("pivot")).where(F.size("holders") > 1))
+
+    def beside(component: Column) -> Column:
+        return F.filter("holders", lambda held: (held["low"] != component) | (held["high"] != component))["block"]
+
+    # Most members of a long list go to the same few blocks. Only the others are joined with all that hold it.
+    is_pivot = F.col("component") == F.col("pivot")
+    few, is_other = (beside(F.col("pivot")), ~is_pivot) if exhaustive else (F.slice("holders.block", 1, 1), is_pivot)
+    away = join_back(entries, broadcast_if_small(lists.select("signature", "pivot", few.alias("few"))), ["signature"])
+    whole = broadcast_if_small(lists.select("signature", "holders", F.lit(True).alias("is_other")))
+    away = join_back(away.withColumn("is_other", is_other), whole, ["signature", "is_other"], "left")
+    away = away.select(*node, F.coalesce(beside(F.col("component")), "few").alias("partners"))
     routes = away.union(probes.select(*node, F.array("block"))).groupBy(*node)
     routes = routes.agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
 
