@@ -1,9 +1,9 @@
 """Shards of near-equal size by longest-processing-time scheduling (Graham, 1969).
 
 Groups that must stay together are taken from the largest to the smallest, and a heap gives each to
-the shard that holds least so far. The largest groups decide the balance, so a bounded number of them
-passes through one heap. The rest is dealt into lanes that go on side by side, each with a heap of
-its own that starts from its share of the loads reached so far.
+the shard that holds least so far. The groups are dealt into lanes that do this side by side, each with
+a heap of its own. The few that are too large for a lane to even out are placed first, and every lane
+starts from its share of the loads that these leave.
 """
 
 import heapq
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.llm.frames import fresh_names, lookup_table, number_rows, parts_for
+from areapulse.llm.frames import fresh_names, lookup_table, number_rows
 from areapulse.llm.tasks import ship_library
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
@@ -31,6 +31,7 @@ def assign_shards(
 
     The sums of ``size`` come out near equal, unless one group is larger than a shard's fair share.
     Slots follow a hash of the ``order`` columns, so each shard is shuffled, the same way on every run.
+    At most ``groups_per_heap`` groups are placed beforehand, and a lane has less than about twice as many.
 
     Null is a group like any other, and a null size counts as 0. Equal sizes are ordered by a hash of
     the group. Repeated rows each get a slot. Columns named ``shard`` or ``slot`` are replaced.
@@ -43,10 +44,12 @@ def assign_shards(
     total = F.coalesce(F.sum(size).cast("long"), F.lit(0))
     groups = materialize(rows.groupBy(F.col(key).alias("key")).agg(total.alias("size")))
 
-    largest = groups.orderBy(F.desc("size"), "key").limit(groups_per_heap).toArrow()
+    group_count, total_size = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    lanes = max(1, group_count // groups_per_heap)
+    is_large = F.col("size") > total_size / (4 * lanes * shard_count)
+    largest = groups.where(is_large).orderBy(F.desc("size"), "key").limit(groups_per_heap).toArrow()
     shards, loads = least_loaded_first(largest["size"].to_pylist(), [0] * shard_count)
     placed = spark.createDataFrame(_placements(largest, shards))
-    lanes = parts_for(groups.count() - len(largest), groups_per_heap)
 
     def schedule(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by([("size", "descending"), ("key", "ascending")])
