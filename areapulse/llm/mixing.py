@@ -27,7 +27,7 @@ Weights = Mapping[str | None, float]
 _ADDED = ("weight", "block", "release", "deadline", "position")
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, longest_period: int = 50_000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, longest_period: int = 10_000) -> DataFrame:
     """Add each row's place in a mix that holds every ``source`` at its weight from start to end.
 
     A source's rows are shuffled by ``doc_id`` and cut into blocks of ``block_rows``; its last block
