@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from areapulse.feeds import Feed
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 # Keeps a small input on a large cluster from being cut into thousands of tasks and files.
 _MOST_SHARES_PER_TASK = 16
