@@ -10,11 +10,14 @@ from dataclasses import dataclass
 from itertools import takewhile
 
 from areapulse.llm.markup import HEADINGS, TEXT, Node
-from areapulse.llm.wrappers import Position, is_paragraph, match
+from areapulse.llm.wrappers import Position, match
 
-# How much more the prose inside <article> or <main> counts.
+# How much more the prose inside <main> or an <article> counts, unless that is one of a list of teasers.
 _ANNOUNCED_WEIGHT = 50
 
+# How much more the prose of a box counts that begins with the headline.
+_TITLED_WEIGHT = 3
+
 
 @dataclass(slots=True)
 class _Place:
@@ -26,11 +29,6 @@ class _Place:
     first: int
     end: int = 0
 
-    def has_likes(self) -> bool:
-        """Whether the site's pages have more than one box of this kind here, on average."""
-        likes = (own for own in self.parent.position.parts if own.label == self.node.label)
-        return sum(own.matches for own in likes) > self.parent.position.matches
-
     def with_ancestors(self) -> Iterator["_Place"]:
         place = self
         while place:
@@ -49,12 +47,15 @@ def article_text(page: Node, wrapper: Position) -> str:
             texts.append(place)
             return
         in_article |= node.tag == "article"
-        weight = _ANNOUNCED_WEIGHT if node.tag in ("article", "main") else weight
+        if node.tag in ("article", "main") and (node.has_headline or not place.parent.position.repeats(node.tag)):
+            weight = _ANNOUNCED_WEIGHT
         for position, part in match(place.position, node):
             if not _is_furniture(part, page, in_article):
                 visit(_Place(part, position, place, len(texts)), in_article, weight)
         place.end = len(texts)
-        if not is_paragraph(node.tag, node.label):
+        if not (place.parent and place.parent.position.has_paragraph(node)):
+            is_titled = len(node.parts) > 1 and node.parts[0].tag == "h1"
+            weight *= _TITLED_WEIGHT if is_titled else 1
             boxes.append((weight * place.position.prose_chars / place.position.matches, place))
 
     visit(_Place(page, wrapper, None, 0), False, 1)
@@ -85,13 +86,9 @@ def _region_around(core: _Place) -> _Place:
 
 def _appendices(core: _Place, boxes: list[_Place]) -> set[int]:
     """The texts of the lists of records, such as comments and teasers, that follow the core's last paragraph."""
-    trailing = set(takewhile(lambda part: not is_paragraph(part.tag, part.label), reversed(core.node.parts)))
-    lists = {
-        (box.parent.first, box.parent.end)
-        for box in boxes
-        if box.node.tag == "div" and box.parent.node in trailing and box.has_likes()
-    }
-    return {at for first, end in lists for at in range(first, end)}
+    trailing = set(takewhile(lambda part: not core.position.has_paragraph(part), reversed(core.node.parts)))
+    lists = (box for box in boxes if box.node in trailing and box.position.repeats("div"))
+    return {at for box in lists for at in range(box.first, box.end)}
 
 
 def _lead(before: list[_Place], region: _Place) -> list[_Place]:
@@ -110,11 +107,14 @@ def _lead(before: list[_Place], region: _Place) -> list[_Place]:
 
 
 def _without_template(blocks: list[_Place], page_count: int) -> list[_Place]:
-    """Leave out slots of links, and constants that most pages have, unless the pages are copies of each other."""
+    """Leave out slots of links, and constants of most pages but for titles, unless the pages are all copies."""
     blocks = [
         block
         for block in blocks
-        if block.parent.node.tag in ("h1", "p") or 2 * block.position.link_chars <= block.position.chars
+        if block.parent.node.label in ("h1", "p") or 2 * block.position.link_chars <= block.position.chars
     ]
-    changing = [block for block in blocks if not block.position.is_template(max(3, page_count / 2))]
-    return changing or blocks
+    is_constant = [block.position.is_template(max(3, page_count / 2)) for block in blocks]
+    if all(is_constant):
+        return blocks
+    marked = zip(blocks, is_constant, strict=True)
+    return [block for block, constant in marked if not constant or block.parent.node.tag in ("h1", "th")]

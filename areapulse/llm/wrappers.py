@@ -13,6 +13,7 @@ Each position also counts the text that it has matched, which later tells the ar
 
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -20,7 +21,7 @@ from itertools import chain
 
 from areapulse.llm.markup import LAYOUT, PROSE, TEXT, Node
 
-# A wrapper stops growing here. Parts of pages that it then lacks are judged by what they hold themselves.
+# A wrapper stops growing here. Parts of pages that it then lacks are rated by what they hold themselves.
 _MOST_POSITIONS = 2000
 
 # So many nameless boxes side by side on a first page are taken for a layout; more are a list.
@@ -56,7 +57,32 @@ class Position:
         """The text outside links that this position and its paragraphs have matched. Constants count little."""
         if self.tag == TEXT:
             return (self.chars - self.link_chars) * (0.05 if self.is_template() else 1)
-        return sum(part.prose_chars for part in self.parts if is_paragraph(part.tag, part.label))
+        return sum(part.prose_chars for part in self.parts if self.has_paragraph(part))
+
+    def repeats(self, tag: str) -> bool:
+        """Whether the site's pages hold, on average, more than one element of this tag here."""
+        return self._matches_by_tag[tag] > self.matches
+
+    @cached_property
+    def _matches_by_tag(self) -> Counter:
+        counts = Counter()
+        for part in self.parts:
+            counts[part.tag] += part.matches
+        return counts
+
+    def has_paragraph(self, part: "Node | Position") -> bool:
+        """Whether an inner part is running text of this position, and not a box of its own."""
+        return part.tag in PROSE or part.tag == TEXT or part.label in self._paragraph_boxes
+
+    @cached_property
+    def _paragraph_boxes(self) -> set[str]:
+        """The labels of boxes that stand for paragraphs: several of them hold nothing but text of comparable length."""
+        boxes = [box for box in self.parts if box.tag == "div" and {own.tag for own in box.parts} in ({TEXT}, {"p"})]
+        least = max((box.prose_chars / box.matches for box in boxes), default=0) / 4 if self.matches >= 3 else 0
+        counts = Counter()
+        for box in boxes:
+            counts[box.label] += box.matches * (box.prose_chars >= least * box.matches)
+        return {label for label, count in counts.items() if count > self.matches}
 
     def __str__(self) -> str:
         if self.tag == TEXT:
@@ -148,10 +174,6 @@ def match(position: Position, node: Node) -> Iterator[tuple[Position, Node]]:
             yield position.groups[at].members[part.label], part
 
 
-def is_paragraph(tag: str, label: str) -> bool:
-    return tag in PROSE or tag == TEXT or label == f"div:{TEXT}"
-
-
 def to_json(root: Position) -> str:
     def as_list(at: Position) -> list:
         groups = [[list(map(as_list, own.members.values())), own.is_optional, own.is_repeated] for own in at.groups]
@@ -173,7 +195,7 @@ def _is_nameless_box(label: str) -> bool:
 
 
 def _find_group(groups: list[Group], at: int, label: str) -> int | None:
-    """Where a stream that stands at group ``at`` goes with the label: round the group, ahead, or else back."""
+    """Where a stream that stands at group ``at`` goes with the label: into that group again, ahead, or else back."""
     if at >= 0 and groups[at].is_repeated and label in groups[at].members:
         return at
     for index in chain(range(at + 1, len(groups)), range(at, -1, -1)):
