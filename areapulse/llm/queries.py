@@ -16,7 +16,7 @@ from areapulse.llm.packing import pack_pieces
 from areapulse.llm.sharding import assign_shards
 from areapulse.llm.surrogates import replace_personal_data
 from areapulse.llm.tokens import cut_into_pieces
-from areapulse.llm.url_filter import ALLOW, BLOCK, judge_urls
+from areapulse.llm.url_filter import ALLOW, BLOCK, apply_url_rules
 from areapulse.operators.layout import spread
 from areapulse.sources.scratch import materialize
 
@@ -73,7 +73,9 @@ def run_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's host and path, the rule that decides on it, and the verdict."""
     literals = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1, numPartitions=1).select(F.inline(literals)).toDF("action", "host", "path")
-    return judge_urls(read_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+    return apply_url_rules(read_table(spark, data_dir, "pages"), rules).select(
+        "page_id", "host", "path", "rule", "verdict"
+    )
 
 
 def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     """Each distinct ``kind`` and ``value`` with a ``surrogate`` that is neither another's nor a found value.
 
-    In each round the entities without one make some proposals. A free proposal belongs to its first
+    In each pass the entities without one make some proposals. A free proposal belongs to its first
     claimant by attempt and value, and an entity takes the first one that it owns.
     """
     entities = materialize(mentions.select("kind", "value").distinct())

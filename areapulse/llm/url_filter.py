@@ -18,7 +18,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4) -> DataFrame:
+def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to rows that have a ``url``.
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A to Z in lower
@@ -43,8 +43,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     winners = hits.groupBy("host", "path").agg(F.max(confirmed).alias("winner")).where(F.col("winner").isNotNull())
     winners = winners.select("host", "path", "winner.rule", F.col("winner.action").alias("verdict"))
 
-    judged = join_back(pages.drop("rule", "verdict"), winners, ["host", "path"], "left")
-    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+    decided = join_back(pages.drop("rule", "verdict"), winners, ["host", "path"], "left")
+    return decided.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
 def _lower_ascii(text: Column) -> Column:

@@ -5,16 +5,16 @@ import pytest
 
 from areapulse.llm.queries import URL_RULES, run_url_verdicts
 from areapulse.llm.queries_sql import URL_VERDICTS
-from areapulse.llm.url_filter import judge_urls
+from areapulse.llm.url_filter import apply_url_rules
 from tests.llm.corpora import assert_equals_sql, with_clashing_columns
 from tests.support import bag, plan_of, rows_of
 
 
-def judged(spark, urls, rules, **options):
+def decided(spark, urls, rules, **options):
     pages = with_clashing_columns(
         spark.createDataFrame([(url,) for url in urls], "url string"), "host", "rule", "digest"
     )
-    result = judge_urls(pages, spark.createDataFrame(rules, "action string, host string, path string"), **options)
+    result = apply_url_rules(pages, spark.createDataFrame(rules, "action string, host string, path string"), **options)
     return result.select("url", "host", "path", "rule", "verdict")
 
 
@@ -31,7 +31,7 @@ def test_hand_worked_urls(spark):
         *[("http://a.com/fr/", "a.com", "/fr/", "com/fr/", "allow")] * 2,
         *((url, "", "", None, "allow") for url in (None, "", "example.org/es/")),
     ]
-    assert rows_of(judged(spark, [row[0] for row in expected], URL_RULES)) == bag(*expected)
+    assert rows_of(decided(spark, [row[0] for row in expected], URL_RULES)) == bag(*expected)
 
 
 def test_colliding_short_hashes_and_ties_give_the_result_of_trying_every_rule(spark):
@@ -51,17 +51,17 @@ def test_colliding_short_hashes_and_ties_give_the_result_of_trying_every_rule(sp
     rules = [(chance.choice(["allow", "block"]), *location()) for _ in range(300)]
     expected = [verdict(*location()) for _ in range(500)]
     assert rows_of(
-        judged(spark, [row[0] for row in expected], rules, default="block", prefix_bytes=1)
+        decided(spark, [row[0] for row in expected], rules, default="block", prefix_bytes=1)
     ) == bag(*expected)
 
 
 def test_odd_rules_and_empty_tables(spark):
     rules = [("block", "A", None), ("block", None, "/"), ("block", "", "")]
-    assert rows_of(judged(spark, ["s://a", "s:///"], rules), "rule") == bag(("a",), (None,))
-    assert rows_of(judged(spark, ["s://a/"], []), "rule", "verdict") == bag((None, "allow"))
-    assert judged(spark, [], URL_RULES).collect() == []
+    assert rows_of(decided(spark, ["s://a", "s:///"], rules), "rule") == bag(("a",), (None,))
+    assert rows_of(decided(spark, ["s://a/"], []), "rule", "verdict") == bag((None, "allow"))
+    assert decided(spark, [], URL_RULES).collect() == []
     with pytest.raises(Exception, match="allow or block"):
-        judged(spark, [], [("deny", "a", "/")])
+        decided(spark, [], [("deny", "a", "/")])
 
 
 def test_the_query_equals_its_sql_and_runs_no_python(spark, sample_dir):
