@@ -82,12 +82,12 @@ class CoverTree:
         return content.getvalue()
 
     @cached_property
-    def centres(self) -> np.ndarray:
-        return unit_vectors(self.vectors)[self.start]
+    def rough_centres(self) -> np.ndarray:
+        return unit_vectors(self.vectors).astype(np.float32)[self.start]
 
     def top_centres(self, count: int) -> np.ndarray:
         """Up to ``count`` different centres, from the highest levels down."""
-        return self.centres[np.sort(np.unique(self.start, return_index=True)[1])[:count]]
+        return unit_vectors(self.vectors[list(dict.fromkeys(self.start))[:count]])
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.first_child[nodes], self.child_count[nodes])
@@ -100,20 +100,22 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
     if its centres are further apart than the threshold plus both radii, and accepted whole if they
     are nearer than the threshold less both radii. Otherwise the wider node gives way to its children.
     """
-    reach, root = chord(threshold), np.zeros(1, int)
+    reach, root = float(chord(threshold)), np.zeros(1, int)
+    # The bounds work in single precision, and allow for the most that this can be off.
+    error = (left.vectors.shape[1] + 64) * float(np.finfo(np.float32).eps)
     frontier = [(root, root, np.ones((1, 1), bool))]
     while frontier:
         all_rows, columns, all_live = frontier.pop()
-        column_centres = right.centres[columns].T
+        column_centres, column_radii = right.rough_centres[columns].T, right.radius[columns].astype(np.float32)
         height = max(1, _STRIP_CELLS // len(columns))
         for top in range(0, len(all_rows), height):
             rows, live = all_rows[top : top + height], all_live[top : top + height]
-            cosines = left.centres[rows] @ column_centres
-            furthest = (left.radius[rows, None] + (reach + SLACK)) + right.radius[columns]
-            i, j = np.divmod(np.flatnonzero(live & (cosines + furthest * furthest / 2 >= 1)), len(columns))
+            cosines = left.rough_centres[rows] @ column_centres
+            furthest = (left.radius[rows, None] + reach + SLACK).astype(np.float32) + column_radii
+            i, j = np.divmod(np.flatnonzero(live & (cosines + 0.5 * furthest**2 >= 1 - error)), len(columns))
             a, b = rows[i], columns[j]
 
-            linked = chord(cosines[i, j]) + left.radius[a] + right.radius[b] <= reach - SLACK
+            linked = chord(cosines[i, j].astype(float) - error) + left.radius[a] + right.radius[b] <= reach - SLACK
             leaves = (left.size[a] == 1) & (right.size[b] == 1)
             close = leaves & ~linked
             exact = _cosines(left.vectors[left.start[a[close]]], right.vectors[right.start[b[close]]])

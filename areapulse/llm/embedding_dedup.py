@@ -58,14 +58,20 @@ def embedding_duplicates(
     found = materialize(found)
 
     links = found.groupBy("point").agg((F.sum("links") - 1).alias("n_links"))
-    points = points.join(links, "point").select("vector", "first_id", "n_links", F.col("point").alias("component"))
+    points = points.join(links.where("n_links > 0"), "point")
+    points = points.select("vector", "first_id", "n_links", F.col("point").alias("component"))
     points = materialize(merge_components(points, found.select("point", "leader").toDF("a", "b")))
     names = points.groupBy("component").agg(F.min("first_id").alias("component_id"))
 
-    linked = join_back(rows.where(usable), join_back(points, names, ["component"]), ["vector"])
-    alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
-    result = linked.select("vec_id", "n_links", "component_id").union(alone)
-    return result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+    # Only the linked points are joined back. The hash spares a sort from comparing whole vectors.
+    key, component_id = F.xxhash64("vector"), F.coalesce("component_id", "vec_id")
+    linked = join_back(points, names, ["component"]).withColumn("key", key)
+    return join_back(rows.withColumn("key", key), linked, ["key", "vector"], "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component_id.alias("component_id"),
+        F.coalesce(F.col("vec_id") == component_id, F.lit(False)).alias("kept"),
+    )
 
 
 def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

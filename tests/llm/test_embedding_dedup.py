@@ -49,7 +49,7 @@ def test_levels_are_nested_and_radii_halve():
     for node in np.flatnonzero(tree.radius > 1e-3):
         children = tree.children(np.array([node]))
         bound = 2.0 ** np.ceil(np.log2(tree.radius[node]) - 1)
-        gaps = np.linalg.norm(tree.centres[children, None] - tree.centres[children], axis=2)
+        gaps = np.linalg.norm(tree.rough_centres[children, None] - tree.rough_centres[children], axis=2)
         assert tree.start[children[0]] == tree.start[node] and tree.size[children].sum() == tree.size[node]
         assert tree.radius[children].max() <= bound < gaps[np.triu_indices(len(children), 1)].min()
 
