@@ -21,13 +21,13 @@ from areapulse.llm.tasks import ship_library
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
 
-# Gives 32 bytes for a text.
+# Gives 32 bytes for a text. Any other than SHA-256 changes only the column ``text_sha256``, even if it collides.
 Digest = Callable[[Column], Column]
 
 DIGESTS_PER_SHARD = 20_000
 
 _INDEX = "shard long, shard_count long, level_sizes array<long>, bits binary, digests binary, winners array<long>"
-_LOOKUPS = "digest binary, copies long, last_id long, text_sha256 string, is_member boolean, winner_id long"
+_LOOKUPS = "digest binary, copies long, last_id long, is_member boolean, winner_id long"
 
 
 def build_index(history: DataFrame, digest: Digest = sha256, digests_per_shard: int = DIGESTS_PER_SHARD) -> DataFrame:
@@ -66,7 +66,7 @@ def _texts(docs: DataFrame, digest: Digest) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, digest: Digest) -> DataFrame:
-    return _texts(docs, digest).select("doc_id", "digest", F.sha2("text", 256).alias("text_sha256"))
+    return _texts(docs, digest).drop("text")
 
 
 def _with_shard(rows: DataFrame, shard_count: int) -> DataFrame:
@@ -107,7 +107,7 @@ def _look_up(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
     than a few shards' worth of them.
     """
     ship_library(fingerprints.sparkSession)
-    summary = F.count("*").alias("copies"), F.max("doc_id").alias("last_id"), F.max("text_sha256").alias("text_sha256")
+    summary = F.count("*").alias("copies"), F.max("doc_id").alias("last_id")
     wanted = materialize(fingerprints.groupBy("digest").agg(*summary))
     shard_count = index.agg(F.max("shard_count")).first()[0] or 1
     lanes = parts_for(wanted.count(), 4 * DIGESTS_PER_SHARD * shard_count)
@@ -131,7 +131,7 @@ def _probe(wanted: pa.Table, shards: pa.Table) -> pa.Table:
 
 def _verdicts(docs: DataFrame, lookups: DataFrame, history: DataFrame, digest: Digest) -> DataFrame:
     is_single = (F.col("copies") == 1) & F.col("winner_id").eqNullSafe(F.col("last_id"))
-    singles = lookups.where(is_single).select("last_id", "winner_id", "copies", F.lit(True), "text_sha256")
+    singles = lookups.where(is_single).select("last_id", "winner_id", "copies", F.lit(True), "digest")
 
     checked = _check_bytes(docs, lookups.where(~is_single), history, digest)
     is_winner = F.col("doc_id").eqNullSafe(F.col("winner_id")) | F.col("winner_id").isNull()
@@ -142,7 +142,8 @@ def _verdicts(docs: DataFrame, lookups: DataFrame, history: DataFrame, digest: D
     )
     kept = F.col("row").eqNullSafe(F.col("kept_row")).alias("kept")
     repeats = join_back(checked, groups, ["digest", "other_text"])
-    return repeats.select("doc_id", "keep_id", "group_size", kept, "text_sha256").union(singles)
+    verdicts = repeats.select("doc_id", "keep_id", "group_size", kept, "digest").union(singles)
+    return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def _check_bytes(docs: DataFrame, contested: DataFrame, history: DataFrame, digest: Digest) -> DataFrame:
@@ -159,7 +160,6 @@ def _check_bytes(docs: DataFrame, contested: DataFrame, history: DataFrame, dige
         "digest",
         F.when(is_equal, F.col("winner_id")).alias("winner_id"),
         F.when(~is_equal, F.col("text")).alias("other_text"),
-        F.sha2("text", 256).alias("text_sha256"),
         F.monotonically_increasing_id().alias("row"),
     )
     return materialize(checked)

@@ -19,14 +19,15 @@ def colliding_digest(text):
     return sha256(F.length(text).cast("string"))
 
 
-def verdicts_by_grouping(rows):
+def verdicts_by_grouping(rows, digest):
     groups = {}
     for doc_id, text in rows:
         groups.setdefault(text or "", []).append(doc_id)
     for text, ids in groups.items():
         ids.sort(key=lambda doc_id: -1 if doc_id is None else doc_id, reverse=True)
+        hashed = text if digest is sha256 else str(len(text))
         for place, doc_id in enumerate(ids):
-            yield doc_id, ids[0], len(ids), place == 0, hashlib.sha256(text.encode()).hexdigest()
+            yield doc_id, ids[0], len(ids), place == 0, hashlib.sha256(hashed.encode()).hexdigest()
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 50, 20_000])
@@ -47,7 +48,7 @@ def test_verdicts_equal_those_of_grouping_by_text(spark, digest):
     rows += [(None, "no id"), (None, "no id"), (608, "x" * 3_000_000), (4, "x" * 3_000_000), (5, "x" * 2_999_999 + "y")]
 
     docs = with_clashing_columns(documents(spark, rows), "digest", "row", "kept")
-    assert rows_of(deduplicate(docs, digest, digests_per_shard=40)) == bag(*verdicts_by_grouping(rows))
+    assert rows_of(deduplicate(docs, digest, digests_per_shard=40)) == bag(*verdicts_by_grouping(rows, digest))
 
 
 @pytest.mark.parametrize("digest", [sha256, colliding_digest])
