@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes, unit_vectors
-from areapulse.llm.frames import parts_for
+from areapulse.llm.frames import parts_for, small_table
 from areapulse.llm.links import merge_components, unite
-from areapulse.llm.tasks import ship_library
+from areapulse.llm.tasks import prepare_workers
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def embedding_duplicates(
     and neither do vectors of different lengths. Repeated rows link with each other. A row without an
     id counts as a link but is not kept. Other columns are ignored; no rows give no rows.
     """
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda value: value != 0), F.lit(False))
@@ -119,7 +119,7 @@ def _tiles(points: DataFrame, centres: dict[int, np.ndarray], threshold: float,
     layout = spark.sparkContext.broadcast((blocks, neighbours))
 
     spans = [(cell, span.start, len(span)) for cell, span in blocks.items()]
-    points = points.join(F.broadcast(spark.createDataFrame(spans, "cell long, first long, count long")), "cell")
+    points = points.join(small_table(spark, spans, "cell long, first long, count long"), "cell")
     points = points.withColumn("block", F.col("first") + F.pmod(F.xxhash64("point"), "count"))
     schema = "block long, partners array<long>, tree binary, points array<long>, copies array<long>"
     trees = points.groupBy("block").applyInArrow(lambda block: _grow_subtree(block, *layout.value), schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from areapulse.llm.frames import lookup_table, parts_for, sha256, text_or_empty
 from areapulse.llm.perfect_hash import PerfectHash
-from areapulse.llm.tasks import ship_library
+from areapulse.llm.tasks import prepare_workers
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
 
@@ -78,7 +78,7 @@ def _as_keys(digests: bytes) -> np.ndarray:
 
 
 def _index_of(fingerprints: DataFrame, digests_per_shard: int) -> DataFrame:
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     shard_count = parts_for(fingerprints.count(), digests_per_shard)
 
     def fill_slots(winners: pa.Table) -> pa.Table:
@@ -106,7 +106,7 @@ def _look_up(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
     If the digests far outnumber the slots, each shard is copied to several lanes, so no task gets more
     than a few shards' worth of them.
     """
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     summary = F.count("*").alias("copies"), F.max("doc_id").alias("last_id")
     wanted = materialize(fingerprints.groupBy("digest").agg(*summary))
     shard_count = index.agg(F.max("shard_count")).first()[0] or 1

@@ -1,9 +1,12 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from areapulse.operators.joins import join_back
 from areapulse.operators.layout import broadcast_if_small
@@ -32,6 +35,13 @@ def fresh_names(rows: DataFrame, *names: str) -> list[str]:
     return [prefix + name for name in names]
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows of bounded number, broadcast in joins. As an Arrow table they need no Python workers of their own."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """``rows`` computed once, and broadcast in joins if they are measured to be small."""
     return broadcast_if_small(materialize(rows))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from areapulse.llm.articles import article_text
 from areapulse.llm.frames import fresh_names, lookup_table
 from areapulse.llm.markup import parse
-from areapulse.llm.tasks import ship_library
+from areapulse.llm.tasks import prepare_workers
 from areapulse.llm.wrappers import Wrapper, from_json, to_json
 from areapulse.operators.joins import join_back
 
@@ -27,7 +27,7 @@ _LANES_PER_HOST = 256
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` of the pages (``url``, ``html``) with its ``wrapper`` as JSON, to be stored or applied."""
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     samples = pages.select(_host().alias("host"), "html").where("host != '' AND html != ''")
     wrappers = samples.mapInArrow(_align_pages, _SCHEMA)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_LANES_PER_HOST))], ["host"]):
@@ -46,7 +46,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Null, empty or textless ``html`` gives the empty text; broken markup is read as far as it goes.
     Every row stays, and repeated rows get equal texts. A column named ``text`` is replaced.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array, known: pa.Array) -> pa.Array:

@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from areapulse.llm.frames import lookup_table, sha256, text_or_empty
+from areapulse.llm.frames import lookup_table, sha256, small_table, text_or_empty
 from areapulse.llm.links import merge_components, unite
 from areapulse.llm.pigeonhole import Threshold, Verifier, candidates, fine_signatures
 from areapulse.llm.segment_census import take_census
 from areapulse.llm.shingles import hashed_shingles, numbered_shingles
-from areapulse.llm.tasks import chunks_of, ship_library
+from areapulse.llm.tasks import chunks_of, prepare_workers
 from areapulse.operators.joins import join_back
 from areapulse.operators.layout import broadcast_if_small
 from areapulse.sources.scratch import materialize
@@ -50,7 +50,7 @@ def near_duplicate_groups(
     each other and get equal results. A row without an id is kept only if no row of its group has
     one. Other columns are ignored; no rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     least = Threshold.of(threshold)
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     rows = rows.withColumn("digest", sha256(F.col("text")))
@@ -139,8 +139,8 @@ def _in_blocks(probes: DataFrame, block_shingles: int) -> DataFrame:
     order, weight = ["longest_list", "affinity", "node"], F.col("n_shingles") + _WEIGHT_PER_TEXT
     probes = materialize(probes.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     totals = dict(sorted(probes.groupBy("part").agg(F.sum(weight)).collect()))
-    before = list(zip(totals, accumulate(totals.values(), initial=0), strict=False))
-    probes = probes.join(F.broadcast(probes.sparkSession.createDataFrame(before, "part int, before long")), "part")
+    before = zip(totals, accumulate(totals.values(), initial=0), strict=False)
+    probes = probes.join(small_table(probes.sparkSession, before, "part int, before long"), "part")
     running = F.col("before") + F.sum(weight).over(Window.partitionBy("part").orderBy(*order)) - weight
     block = F.floor(running / block_shingles).alias("block")
     return materialize(probes.select("node", "component", "signatures", block))

@@ -19,8 +19,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.llm.frames import fresh_names, lookup_table
-from areapulse.llm.tasks import run_starts, ship_library
+from areapulse.llm.frames import fresh_names, lookup_table, small_table
+from areapulse.llm.tasks import prepare_workers, run_starts
 from areapulse.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -77,7 +77,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     The sample is drawn by a hash of the text, so the model does not depend on the order of the rows.
     Each sampled text also lends a short excerpt, which prepares weights and temperature for short texts.
     """
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull() & has_letter())
     frequencies = _document_frequencies(labelled)
     sample, document_count = _sample(labelled, training)
@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned no language. Of equally likely languages the first by name wins. Every row stays, also a
     repeated one. Columns that have the two names are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred string, score double>")
@@ -224,7 +224,7 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[dict[str, list[str
             chosen.append((key,))
             room -= size
 
-    wanted = F.broadcast(labelled.sparkSession.createDataFrame(chosen, "key long"))
+    wanted = small_table(labelled.sparkSession, chosen, "key long")
     sample = defaultdict(list)
     for _, language, text in sorted(keyed.join(wanted, "key").select("key", "lang", "text").distinct().collect()):
         sample[language].append(text)

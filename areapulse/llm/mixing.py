@@ -18,7 +18,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.llm.frames import fresh_names, number_rows, parts_for
+from areapulse.llm.frames import fresh_names, number_rows, parts_for, small_table
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
 
@@ -59,12 +59,12 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, longest_
     end = min(first_missing, default=0)
 
     columns = f"{stream} string, {turn} long, {share} long, release long, deadline long, position long"
-    schedule = spark.createDataFrame(slots, columns)
-    sizes = spark.createDataFrame(list(shares.items()), f"{stream} string, {share} long")
-    rows = join_back(number_rows(docs, stream, ["doc_id"], rank), F.broadcast(sizes), [stream], "left")
+    schedule = small_table(spark, slots, columns)
+    sizes = small_table(spark, shares.items(), f"{stream} string, {share} long")
+    rows = join_back(number_rows(docs, stream, ["doc_id"], rank), sizes, [stream], "left")
     block = F.when(F.col(share).isNotNull(), F.expr(f"{rank} div {block_rows}"))
     rows = rows.withColumns({"weight": F.col(share) / max(period, 1), "block": block, turn: block % F.col(share)})
-    rows = join_back(rows, F.broadcast(schedule.drop(share)), [stream, turn], "left")
+    rows = join_back(rows, schedule.drop(share), [stream, turn], "left")
 
     elapsed = F.expr(f"block div {share}") * period
     rows = rows.withColumns({name: F.col(name) + elapsed for name in ("release", "deadline", "position")})

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.llm.frames import fresh_names, lookup_table, parts_for
-from areapulse.llm.tasks import ship_library
+from areapulse.llm.tasks import prepare_workers
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_lane: int = 20_000)
     Equal lengths are taken in the order of ``doc_id`` and ``piece``, which may be null or repeat.
     A length outside the range is an error. Columns that have the two names are replaced.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     (row,) = fresh_names(pieces, "row")
     pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
     lanes = parts_for(pieces.count(), pieces_per_lane)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.llm.frames import fresh_names, lookup_table, number_rows
-from areapulse.llm.tasks import ship_library
+from areapulse.llm.tasks import prepare_workers
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def assign_shards(
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1")
     spark, (key,) = rows.sparkSession, fresh_names(rows, "key")
-    ship_library(spark)
+    prepare_workers(spark)
     rows = rows.withColumn(key, F.xxhash64(group))
     total = F.coalesce(F.sum(size).cast("long"), F.lit(0))
     groups = materialize(rows.groupBy(F.col(key).alias("key")).agg(total.alias("size")))

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from areapulse.llm.entities import mentions_in
 from areapulse.llm.frames import fresh_names
 from areapulse.llm.stand_ins import propose, respell
-from areapulse.llm.tasks import ship_library
+from areapulse.llm.tasks import prepare_workers
 from areapulse.operators.joins import join_back
 from areapulse.operators.layout import stack
 from areapulse.sources.scratch import materialize
@@ -39,7 +39,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("the key must not be empty")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.drop("spans")
     found, row, edits = fresh_names(docs, "mentions", "row", "edits")
     scanned = docs.withColumn(found, _detect(F.col("text")))

@@ -18,11 +18,18 @@ from areapulse.sources.scratch import new_scratch_folder
 CHUNK_BYTES = 4 << 20
 CHUNK_ROWS = 1 << 14
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, also where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, and bound Arrow batches unless the session already does.
+
+    By default a batch of documents takes tens of megabytes, several times over and all outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     package = Path(areapulse.__file__).parent
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
         return
@@ -37,12 +44,16 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def chunks_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``CHUNK_BYTES`` of ``column``, and of at most ``CHUNK_ROWS`` rows."""
+    """The rows in slices of about ``CHUNK_BYTES`` of ``column``, and of at most ``CHUNK_ROWS`` rows.
+
+    After each, Arrow returns the memory that it has freed, which an idle worker would otherwise keep.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().clip(CHUNK_BYTES // CHUNK_ROWS)
         chunk = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
         for start, end in pairwise([*run_starts(chunk), len(batch)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

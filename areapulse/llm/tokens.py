@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from areapulse.llm.frames import text_or_empty
-from areapulse.llm.tasks import chunks_of, ranges, ship_library
+from areapulse.llm.tasks import chunks_of, prepare_workers, ranges
 
 _IDS = pa.list_(pa.uint32())
+_WORDS_AT_ONCE = 4096
 
 # Letters of ASCII and Latin-1, and after them any of the marks that end a clause.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
@@ -35,7 +36,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_token
     A null or empty text gives one piece that holds just ``end_id``. Repeated rows are each cut, and a
     null id stays null. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +67,7 @@ class Encoder:
     Each worker's copy remembers the words of one job, up to ``most_words`` of them.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000):
+    def __init__(self, definition: str, most_words: int = 600_000):
         self._definition, self._most_words = definition, most_words
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
 
@@ -90,7 +91,9 @@ class Encoder:
 
         new = words.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(new))
-        learned = pa.table({"word": new, "ids": pa.array(map(self._encode_word, new.to_pylist()), _IDS)})
+        parts = (new[start : start + _WORDS_AT_ONCE].to_pylist() for start in range(0, len(new), _WORDS_AT_ONCE))
+        ids = pa.chunked_array([pa.array(map(self._encode_word, part), _IDS) for part in parts], _IDS)
+        learned = pa.table({"word": new, "ids": ids})
         self._known = pa.concat_tables([self._known, learned]).combine_chunks()
         return self._known["ids"].take(rows).combine_chunks()
 
