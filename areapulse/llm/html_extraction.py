@@ -30,9 +30,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     prepare_workers(pages.sparkSession)
     samples = pages.select(_host().alias("host"), "html").where("host != '' AND html != ''")
     wrappers = samples.mapInArrow(_align_pages, _SCHEMA)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_LANES_PER_HOST))], ["host"]):
-        by_host = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = by_host.mapInArrow(_align_wrappers, _SCHEMA)
+    for lanes in (_LANES_PER_HOST, 1):
+        dealt = wrappers.withColumn("lane", F.spark_partition_id() % lanes).repartition("host", "lane").drop("lane")
+        wrappers = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(_align_wrappers, _SCHEMA)
     return wrappers
 
 

@@ -64,8 +64,7 @@ def near_duplicate_groups(
     nodes = texts.select("digest", "first_id", "copies", "node", F.col("node").alias("component"))
 
     def find_links(probes: DataFrame, exhaustive: bool) -> DataFrame:
-        tiles = _tiles(texts, _in_blocks(probes, block_shingles), exhaustive)
-        return tiles.applyInArrow(
+        return _tiles(texts, _in_blocks(probes, block_shingles), exhaustive).applyInArrow(
             lambda tile: _join_tile(tile, width, least, count_links), "a long, b long, links long"
         )
 
@@ -182,7 +181,10 @@ def _join_tile(tile: pa.Table, width: int, threshold: Threshold, count_links: bo
 
     has_two_blocks = tile["left"][0] != tile["right"][0]
     for own, others in candidates(sets, threshold):
-        others, at_once = others[blocks[others] != blocks[own]] if has_two_blocks else others, 8
+        if has_two_blocks:
+            others = others[blocks[others] != blocks[own]]
+        # One link may connect all remaining candidates, so these are verified in growing portions.
+        at_once = 8
         while len(others := others if count_links else others[labels[others] != labels[own]]):
             linked = verifier.similar(own, others[:at_once])
             unite(labels, linked, np.full_like(linked, own))

@@ -8,6 +8,10 @@ An index entry takes 8 bytes: 48 bits of the signature, and 16 that name its own
 documents. Entries travel in packed arrays, first to the bucket of their signature and then back to
 their chunk. A chunk sends each signature once, so a hot one is no burden. A collision of signatures
 can only keep a document in the join.
+
+A task that is repeated after the loss of an executor may meet its rows in another order. That is as
+harmless: a document's bucket does not depend on its chunk, and a chunk is named after its content, so
+counts can go missing but never reach the wrong document.
 """
 
 from collections.abc import Iterator
@@ -16,7 +20,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -41,6 +44,8 @@ def take_census(texts: DataFrame, width: int, threshold: Threshold) -> DataFrame
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(parts_for(text_bytes, _TEXT_BYTES_PER_BUCKET), texts.sparkSession.sparkContext.defaultParallelism)
     schema = from_arrow_schema(_MESSAGES)
+    bucket = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(buckets))
+    texts = texts.withColumns({"bucket": bucket, "task": F.spark_partition_id()})
     entries = texts.mapInArrow(partial(_enter_signatures, width, threshold, buckets), schema)
     unshared = entries.groupBy("bucket").applyInArrow(_keep_unshared, schema).groupBy("chunk")
     facts = "doc_id long, digest binary, n_shingles long, may_link boolean"
@@ -58,12 +63,10 @@ def _enter_signatures(
     for number, chunk in enumerate(chunks_of(batches, "text")):
         sets, rows = hashed_shingles(chunk["text"], width), np.arange(len(chunk))
 
-        # The content is part of the name, so a repeated task that meets other rows cannot mix up their counts.
-        seed = TaskContext.get().partitionId() << 32 | number
+        seed = chunk["task"][0].as_py() << 32 | number
         name = xxhash.xxh3_64_intdigest(b"".join(chunk["digest"].to_pylist()), seed) >> 1
         facts = {"doc_id": chunk["doc_id"], "digest": chunk["digest"], "n_shingles": [len(tokens) for tokens in sets]}
-        address = {"bucket": np.full_like(rows, name % buckets), "chunk": np.full_like(rows, name)}
-        yield from _messages(**address, row=rows, **facts).to_batches()
+        yield from _messages(bucket=chunk["bucket"], chunk=np.full_like(rows, name), row=rows, **facts).to_batches()
 
         if any(facts["n_shingles"]):
             entries = _distinct_entries(sets, threshold)

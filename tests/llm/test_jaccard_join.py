@@ -5,15 +5,16 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from areapulse.llm import segment_census
 from areapulse.llm.frames import sha256
 from areapulse.llm.jaccard_join import near_duplicate_groups
 from areapulse.llm.pigeonhole import Threshold, candidates, fine_signatures
 from areapulse.llm.queries import run_near_duplicates
 from areapulse.llm.queries_sql import NEAR_DUPLICATES
-from areapulse.llm.segment_census import take_census
 from areapulse.llm.shingles import hashed_shingles, numbered_shingles
 from tests.llm.corpora import assert_equals_sql, documents, smallest_reachable, with_clashing_columns, words
 from tests.support import bag, rows_of
@@ -77,7 +78,29 @@ def test_the_census_sets_aside_unrelated_texts(spark):
     rows = documents(spark, enumerate(map(" ".join, texts))).select(
         "doc_id", "text", sha256(F.col("text")).alias("digest")
     )
-    assert rows_of(take_census(rows, 5, Threshold(3, 4)).where("may_link"), "doc_id") == bag((100,), (101,))
+    census = segment_census.take_census(rows, 5, Threshold(3, 4))
+    assert rows_of(census.where("may_link"), "doc_id") == bag((100,), (101,))
+
+
+def test_the_census_loses_nothing_if_a_repeated_task_meets_its_rows_in_another_order():
+    texts = [" ".join(words(80, min(doc_id, 38))) for doc_id in range(40)]
+    rows = [
+        {"doc_id": doc_id, "digest": text[:32].encode(), "text": text, "bucket": doc_id % 4, "task": 0}
+        for doc_id, text in enumerate(texts)
+    ]
+    attempts = [
+        pa.Table.from_batches(
+            segment_census._enter_signatures(5, Threshold(3, 4), 4, [pa.RecordBatch.from_pylist(own)])
+        )
+        for own in (rows, rows[::-1])
+    ]
+    buckets = [attempts[bucket == 3].filter(pc.field("bucket") == bucket) for bucket in range(4)]
+    messages = pa.concat_tables(map(segment_census._keep_unshared, buckets))
+    chunks = [messages.filter(pc.field("chunk") == name) for name in messages["chunk"].unique()]
+    census = pa.concat_tables(segment_census._count_free_units(chunk, Threshold(3, 4)) for chunk in chunks)
+
+    assert sorted(census["doc_id"].to_pylist()) == list(range(40))
+    assert {38, 39} <= set(census.filter(census["may_link"])["doc_id"].to_pylist())
 
 
 @pytest.mark.parametrize(("block_shingles", "percent", "width"), [(250_000, 75, 5), (1500, 75, 5), (3000, 85, 2)])
