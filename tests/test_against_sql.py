@@ -141,7 +141,7 @@ def comparisons(spark, sample_dir, tmp_path_factory, request):
         assert_matches_sql(job(spark, folders[data]), sql, folders[data])
 
     selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=3)
+    pool = ThreadPoolExecutor(max_workers=5)
     yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
     pool.shutdown(cancel_futures=True)
 
