@@ -13,7 +13,7 @@ from areapulse.sources.warehouse import Warehouse
 RUN_LOG = "run_log"
 
 
-def run_log(payloads: DataFrame) -> DataFrame:
+def log_of_runs(payloads: DataFrame) -> DataFrame:
     """One row per batch: its size, stamp and duration, the full hour at which it was due, and its turn in that hour.
 
     ``missed_since`` is the first due hour without a run, if there are such just before the batch's
@@ -49,4 +49,4 @@ def run_land_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the folder's answers as one delivery per batch; stores and returns the log of those runs."""
     landing = new_scratch_folder(spark).uri
     land_payloads(read_payloads(spark, data_dir), landing)
-    return Warehouse.in_scratch(spark).store(RUN_LOG, run_log(read_payloads(spark, landing)))
+    return Warehouse.in_scratch(spark).store(RUN_LOG, log_of_runs(read_payloads(spark, landing)))

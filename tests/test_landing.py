@@ -8,7 +8,7 @@ import pytest
 
 from areapulse.feeds import PARKING
 from areapulse.plans.ingest import QUARANTINE, load_documents
-from areapulse.plans.runs import run_log
+from areapulse.plans.runs import log_of_runs
 from areapulse.sources.folders import NewFolder
 from areapulse.sources.inputs import list_batches, read_payloads
 from areapulse.sources.landing import land_batch, land_payloads
@@ -108,7 +108,7 @@ def test_the_run_log_numbers_reruns_and_names_missed_hours_also_where_daylight_s
         (3, "02:30:00", ""),
         (6, "03:00:00", ""),
     ]
-    log = run_log(
+    log = log_of_runs(
         payloads(spark, [*((batch, "A", f"{day}-{time}", body) for batch, time, body in fetches), (7, "A", "x", "")])
     )
     assert rows_of(log) == bag(
