@@ -27,7 +27,6 @@ from areapulse.llm.segment_census import take_census
 from areapulse.llm.shingles import hashed_shingles, numbered_shingles
 from areapulse.llm.tasks import chunks_of, prepare_workers
 from areapulse.operators.joins import join_back
-from areapulse.operators.layout import broadcast_if_small
 from areapulse.sources.scratch import materialize
 
 _VISIT = pa.struct([("band", pa.int64()), ("spare", pa.int64()), ("signatures", pa.list_(pa.int64()))])
@@ -160,8 +159,8 @@ def _tiles(texts: DataFrame, probes: DataFrame, exhaustive: bool) -> GroupedData
     # Most members of a long list go to the same few blocks. Only the others are joined with all that hold it.
     is_pivot = F.col("component") == F.col("pivot")
     few, is_other = (beside(F.col("pivot")), ~is_pivot) if exhaustive else (F.slice("holders.block", 1, 1), is_pivot)
-    away = join_back(entries, broadcast_if_small(lists.select("signature", "pivot", few.alias("few"))), ["signature"])
-    whole = broadcast_if_small(lists.select("signature", "holders", F.lit(True).alias("is_other")))
+    away = join_back(entries, lists.select("signature", "pivot", few.alias("few")), ["signature"])
+    whole = lists.select("signature", "holders", F.lit(True).alias("is_other"))
     away = join_back(away.withColumn("is_other", is_other), whole, ["signature", "is_other"], "left")
     away = away.select(*node, F.coalesce(beside(F.col("component")), "few").alias("partners"))
     routes = away.union(probes.select(*node, F.array("block"))).groupBy(*node)
