@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.llm.frames import fresh_names, lookup_table, parts_for
+from areapulse.llm.frames import fresh_names, parts_for
 from areapulse.llm.tasks import prepare_workers
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
@@ -52,7 +52,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_lane: int = 20_000)
     lengths = pieces.select(row, "doc_id", "piece", F.col("length").cast("long"))
     lengths = _with_lane(lengths, row, lanes).groupBy("lane")
     places = lengths.applyInArrow(pack_lane, f"{row} long, sequence_id long, offset long")
-    return pieces.join(lookup_table(places), row).drop(row)
+    return pieces.join(materialize(places), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
