@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.llm.frames import fresh_names, lookup_table, number_rows
+from areapulse.llm.frames import fresh_names, number_rows
 from areapulse.llm.tasks import prepare_workers
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
@@ -58,7 +58,7 @@ def assign_shards(
 
     rest = groups.join(F.broadcast(placed), "key", "left_anti").withColumn("lane", F.pmod("key", F.lit(lanes)))
     placed = placed.union(rest.groupBy("lane").applyInArrow(schedule, "key long, shard int"))
-    sharded = join_back(rows.drop("shard", "slot"), lookup_table(placed.toDF(key, "shard")), [key]).drop(key)
+    sharded = join_back(rows.drop("shard", "slot"), materialize(placed.toDF(key, "shard")), [key]).drop(key)
     return number_rows(sharded, "shard", order, "slot")
 
 
