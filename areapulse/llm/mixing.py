@@ -1,24 +1,20 @@
 """Interleaving of sources at target weights by proportionate-fair (Pfair) scheduling.
 
-After Baruah, Cohen, Plaxton and Varvel, "Proportionate progress" (Algorithmica, 1996). Block ``j`` of
-a source of weight ``w`` is released at slot ``floor(j / w)`` and is due before slot
-``ceil((j + 1) / w)``. Each slot goes to the released block with the earliest deadline. After any
-``t`` slots, every source has then had ``w * t`` blocks, give or take less than one.
-
-With whole-numbered shares the schedule repeats after as many slots as the shares add up to. So one
-period is worked out once, and every block finds its position by a join and some arithmetic.
+Each source is cut into blocks, each block gets a release time and a deadline from its source's weight,
+and a join with the earliest-deadline-first schedule gives it its position. The weights hold exactly,
+however rare a source and however long the mix.
 """
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.llm.frames import fresh_names, number_rows, parts_for, small_table
+from areapulse.llm.pfair import schedule
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
 
@@ -26,92 +22,87 @@ Weights = Mapping[str | None, float]
 
 _ADDED = ("weight", "block", "release", "deadline", "position")
 
+# As many digits as a floating-point weight can be trusted to have.
+_FINEST_SHARES = 10**15
+
 
-def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, longest_period: int = 10_000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, slots_per_task: int = 250_000) -> DataFrame:
     """Add each row's place in a mix that holds every ``source`` at its weight from start to end.
 
     A source's rows are shuffled by ``doc_id`` and cut into blocks of ``block_rows``; its last block
     may be short. Adds the source's ``weight`` as a share of all blocks, the row's ``block`` within
     its source, that block's ``release`` and ``deadline``, and its ``position``, gapless from 0. The
     mix ends where the first source runs out, and the rows that are left over have no position.
-    Weights are rounded down to shares of ``longest_period`` unless smaller whole numbers state them.
+    Of equal deadlines, the source named first wins. ``slots_per_task`` changes only the cost.
 
     The key None weights, as one source, the rows whose source is null or not named. Rows without a
     positive weight have nulls in all five columns, and a source without rows is left out of the
     weights. Repeated rows count separately. Columns that have the five names are replaced.
     """
-    spark, (stream, rank, turn, share) = docs.sparkSession, fresh_names(docs, "stream", "rank", "turn", "share")
+    spark, (stream, rank, index, share) = docs.sparkSession, fresh_names(docs, "stream", "rank", "index", "share")
     named = [source for source in weights if source is not None]
     docs = docs.drop(*_ADDED).withColumn(stream, F.when(F.col("source").isin(named), F.col("source")))
     supply = {source: parts_for(rows, block_rows) for source, rows in docs.groupBy(stream).count().collect()}
-    shares = whole_shares({source: weight for source, weight in weights.items() if source in supply}, longest_period)
-
-    sources, period = list(shares), sum(shares.values())
-    slots = [
-        (sources[index], block, shares[sources[index]], release, deadline, position)
-        for position, (index, block, release, deadline) in enumerate(earliest_deadline_first(list(shares.values())))
-    ]
-    first_missing = (
-        supply[source] // size * period + position
-        for source, block, size, _, _, position in slots
-        if block == supply[source] % size
-    )
-    end = min(first_missing, default=0)
-
-    columns = f"{stream} string, {turn} long, {share} long, release long, deadline long, position long"
-    schedule = small_table(spark, slots, columns)
-    sizes = small_table(spark, shares.items(), f"{stream} string, {share} long")
-    rows = join_back(number_rows(docs, stream, ["doc_id"], rank), sizes, [stream], "left")
-    block = F.when(F.col(share).isNotNull(), F.expr(f"{rank} div {block_rows}"))
-    rows = rows.withColumns({"weight": F.col(share) / max(period, 1), "block": block, turn: block % F.col(share)})
-    rows = join_back(rows, schedule.drop(share), [stream, turn], "left")
-
-    elapsed = F.expr(f"block div {share}") * period
-    rows = rows.withColumns({name: F.col(name) + elapsed for name in ("release", "deadline", "position")})
-    position = F.when(F.col("position") < end, F.col("position"))
-    return rows.withColumn("position", position).drop(stream, rank, turn, share)
-
-
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, most_sources: int = 1000) -> Weights:
+    shares = whole_shares({source: weight for source, weight in weights.items() if source in supply})
+    period = sum(shares.values())
+
+    numbered = [(source, number, shares[source]) for number, source in enumerate(shares)]
+    sources = small_table(spark, numbered, f"{stream} string, {index} long, {share} long")
+    positions = _positions(spark, list(shares.values()), [supply[source] for source in shares], slots_per_task)
+    rows = join_back(number_rows(docs, stream, ["doc_id"], rank), sources, [stream], "left")
+    rows = rows.withColumns({"weight": F.col(share) / max(period, 1), "block": F.expr(f"{rank} div {block_rows}")})
+
+    # The products may outgrow a long.
+    elapsed = f"cast(block AS decimal(19)) * {period}BD"
+    release, deadline = f"({elapsed}) div {share}", f"({elapsed} + {period} + {share} - 1) div {share}"
+    rows = rows.withColumns({"release": F.expr(release), "deadline": F.expr(deadline)})
+    rows = join_back(rows, positions.withColumnRenamed("source", index), [index, "block"], "left")
+
+    # A source without weight loses its block numbers only now, so that it is no hot key in the join.
+    return rows.withColumn("block", F.when(F.col(share).isNotNull(), F.col("block"))).drop(stream, rank, index, share)
+
+
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, most_sources: int = 1000, size: str | None = None
+) -> Weights:
     """Weights that keep large sources from swamping the others, as the number of blocks to take of each.
 
     A source with no more text than the median source is used in full. Beyond that, ``k`` times the
     median's bytes count as ``k ** exponent`` times. Sources with less than one in ``most_sources`` of
-    all rows are pooled, together with the rows that have no source, under the key None.
+    all rows are pooled, together with the rows that have no source, under the key None. The bytes
+    are those of ``text``, unless ``size`` names a column that holds them; null counts as 0.
     """
-    text_bytes = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    text_bytes = F.coalesce(F.sum(size or F.octet_length("text")), F.lit(0))
     sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("rows"), text_bytes.alias("bytes")))
     total = sizes.agg(F.sum("rows")).first()[0]
     if not total:
         return {}
     stream = F.when(F.col("rows") * most_sources >= total, F.col("source")).alias("stream")
     streams = sizes.groupBy(stream).agg(F.sum("rows"), F.sum("bytes") + 1).orderBy("stream").collect()
-    usual = median(size for _, _, size in streams)
+    usual = median(amount for _, _, amount in streams)
     return {
-        source: parts_for(round(rows * min(1, usual / size) ** (1 - exponent)), block_rows)
-        for source, rows, size in streams
+        source: parts_for(round(rows * min(1, usual / amount) ** (1 - exponent)), block_rows)
+        for source, rows, amount in streams
     }
 
 
-def whole_shares(weights: Weights, longest_period: int) -> dict[str | None, int]:
-    """Positive whole numbers in the proportions of the weights, which add up to at most ``longest_period``."""
+def whole_shares(weights: Weights) -> dict[str | None, int]:
+    """The smallest whole numbers in the proportions of the positive weights, to 15 digits. None of them is 0."""
     exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight > 0}
     if not exact:
         return {}
     scale = math.lcm(*(weight.denominator for weight in exact.values()))
     scale /= Fraction(math.gcd(*(int(weight * scale) for weight in exact.values())))
-    scale = min(scale, longest_period / sum(exact.values()))
-    return {source: share for source, weight in exact.items() if (share := int(weight * scale))}
+    scale = min(scale, _FINEST_SHARES / sum(exact.values()))
+    return {source: math.ceil(weight * scale) for source, weight in exact.items()}
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
-    """For each slot of one period the source, its block, the release and the deadline. Earlier sources win ties."""
+def _positions(spark: SparkSession, shares: list[int], supply: list[int], slots_per_task: int) -> DataFrame:
+    """The schedule up to the first slot that asks a source for more than its ``supply`` of blocks."""
     period = sum(shares)
-    waiting, ready = [(0, source, 0) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            release, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (parts_for((block + 1) * period, shares[source]), source, block, release))
-        deadline, source, block, release = heapq.heappop(ready)
-        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-        yield source, block, release, deadline
+    overdue = (parts_for((blocks + 1) * period, share) for blocks, share in zip(supply, shares, strict=True))
+    slot_count = min([sum(supply), *overdue])
+    slots = materialize(schedule(spark, shares, slot_count, slots_per_task))
+    missing = slots.join(small_table(spark, enumerate(supply), "source long, block long"), ["source", "block"])
+    end = missing.agg(F.coalesce(F.min("position"), F.lit(slot_count))).first()[0]
+    return slots.where(F.col("position") < end)

@@ -3,7 +3,8 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from areapulse.llm.mixing import earliest_deadline_first, mix_sources, tempered_weights, whole_shares
+from areapulse.llm.mixing import mix_sources, tempered_weights, whole_shares
+from areapulse.llm.pfair import earliest_deadline_first, least_backlogs, schedule, served_before
 from areapulse.llm.queries import run_source_mix
 from tests.llm.corpora import documents, with_clashing_columns
 from tests.support import bag, rows_of
@@ -14,6 +15,10 @@ def from_sources(spark, counts, text="x"):
     return documents(spark, [(doc_id, text, None, source) for doc_id, source in enumerate(sources)])
 
 
+def sequential(shares, slot_count):
+    return list(earliest_deadline_first(shares, range(slot_count), [0] * len(shares)))
+
+
 def assert_fair(rows):
     """One block per position, each within its window, and no source ever a whole block off its weight."""
     blocks = {
@@ -31,15 +36,44 @@ def assert_fair(rows):
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=9))
 def test_every_prefix_of_a_period_is_less_than_one_block_off(shares):
     served, period = [0] * len(shares), sum(shares)
-    for slot, (source, *_) in enumerate(earliest_deadline_first(shares), start=1):
+    for slot, (source, _) in enumerate(sequential(shares, period), start=1):
         served[source] += 1
         assert all(abs(count * period - share * slot) < period for count, share in zip(served, shares, strict=True))
     assert served == shares
 
 
-def test_weights_become_the_smallest_whole_shares_that_the_period_allows():
-    assert whole_shares({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0}, 1000) == {"a": 5, "b": 3, "c": 2}
-    assert whole_shares({"a": 10**9, "b": 10**9 + 1}, 1000) == {"a": 499, "b": 500}
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 3) | st.integers(1, 40), min_size=1, max_size=9))
+def test_the_state_at_any_slot_follows_from_the_backlogs(shares):
+    served = [0] * len(shares)
+    for slot, (source, _) in enumerate(sequential(shares, sum(shares) + 20), start=1):
+        served[source] += 1
+        assert served_before(shares, slot, least_backlogs(shares, range(slot))) == served
+
+
+def test_stretches_give_the_sequential_schedule_even_if_a_block_spans_many(spark):
+    for shares in ([1000, 500, 500, 1, 2, 3], [1, 977, 5, 313, 313, 2, 64]):
+        slots = schedule(spark, shares, 2500, slots_per_task=130).orderBy("position").collect()
+        assert slots == [(position, *slot) for position, slot in enumerate(sequential(shares, 2500))]
+
+
+def test_weights_become_the_smallest_whole_shares_and_none_vanishes():
+    assert whole_shares({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0}) == {"a": 5, "b": 3, "c": 2}
+    assert whole_shares({"a": 10**9, "b": 10**9 + 1, "c": 1}) == {"a": 10**9, "b": 10**9 + 1, "c": 1}
+    assert whole_shares({"a": 1, "b": 1e-30}) == {"a": 10**15, "b": 1}
+
+
+def test_a_long_mix_uses_small_and_rare_sources_in_full(spark):
+    small = {"a": 10_007, "b": 10_007, "c": 211, None: 1}
+    docs = from_sources(spark, {"hot": 40_028, **small})
+    weights = tempered_weights(docs, block_rows=1)
+    mixed = mix_sources(docs, weights, block_rows=1, slots_per_task=9000)
+    assert assert_fair(mixed.collect()) == {"hot": weights["hot"] + 1, **small}
+
+
+def test_weights_with_many_digits_do_not_overflow(spark):
+    docs = from_sources(spark, {"a": 12_000, "b": 12_000})
+    assert assert_fair(mix_sources(docs, {"a": 1 / 3, "b": 2**-0.5}, block_rows=1).collect())["b"] == 12_000
 
 
 def test_the_mix_runs_over_many_periods_until_a_source_is_used_up(spark):
@@ -61,7 +95,7 @@ def test_large_sources_are_tempered_and_tiny_ones_pooled(spark):
 
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (1, "", None, "other"), (2, "x" * 10**6, None, "a"), (2, "x" * 10**6, None, "a")]
-    docs = with_clashing_columns(documents(spark, rows), "position", "_stream", "_rank")
+    docs = with_clashing_columns(documents(spark, rows), "position", "_stream", "_rank", "_index")
     mixed = mix_sources(docs, {"a": 1, None: 1}, block_rows=1)
     assert rows_of(mixed.selectExpr("source <=> 'a'", "position", "_rank")) == bag(
         *((position % 2 == 0, position, "clash") for position in range(4))
