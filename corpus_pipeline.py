@@ -5,7 +5,7 @@ folder. All but the last return rows of their input, with its columns, whatever
 has. A null text counts as empty, ids may be null or repeat, and no rows give no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.llm.exact_dedup import deduplicate
@@ -14,6 +14,7 @@ from areapulse.llm.jaccard_join import near_duplicate_groups
 from areapulse.llm.language import fit_language_model, has_letter, identify_languages
 from areapulse.llm.mixing import mix_sources, tempered_weights
 from areapulse.llm.queries import packing_plan, read_table
+from areapulse.operators.joins import join_back
 from areapulse.operators.layout import spread
 from areapulse.sources.scratch import materialize
 
@@ -44,9 +45,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of a mix that tempers the large sources, and drop what these have in excess."""
-    mixed = mix_sources(_with_whole_row(docs, "doc_id", "source"), tempered_weights(docs))
-    return mixed.where(F.col("position").isNotNull()).orderBy("position", "doc_id").select("row.*")
+    """Put the documents in the order of a mix that tempers the large sources, and drop what these have in excess.
+
+    The mix is planned without the texts. Rows that agree in id, source and text share one place in it.
+    """
+    identity, size = ["doc_id", "source", "digest"], F.octet_length("text").alias("bytes")
+    rows = _with_whole_row(docs, "doc_id", "source", F.xxhash64("text").alias("digest"), size)
+    entries = materialize(rows.drop("row").distinct())
+    mixed = mix_sources(entries, tempered_weights(entries, size="bytes"))
+    places = materialize(mixed.where(F.col("position").isNotNull()).select(*identity, "position"))
+    return join_back(rows, places, identity).orderBy("position", "doc_id").select("row.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +79,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
-def _with_whole_row(docs: DataFrame, *needed: str) -> DataFrame:
+def _with_whole_row(docs: DataFrame, *needed: Column | str) -> DataFrame:
     """The needed columns beside a struct of all, which nothing that an operator adds can clash with."""
     return docs.select(*needed, F.struct("*").alias("row"))
