@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from areapulse.feeds import FEEDS
 from areapulse.plans.dedup import deduplicate
 from areapulse.plans.ingest import load_documents
 from areapulse.plans.legacy import import_legacy
-from areapulse.plans.maintenance import compact, describe
+from areapulse.plans.maintenance import compact, describe, expire
 from areapulse.plans.refresh import hourly_refresh
 from areapulse.plans.reload import reload_quarantined
 from areapulse.plans.silver import MODELS, PER_AREA_MODELS, refresh_silver
@@ -118,6 +119,11 @@ def _compact(options: argparse.Namespace) -> None:
     compact(_warehouse(options))
 
 
+def _expire(options: argparse.Namespace) -> None:
+    """Take the rows before a day out of the bronze tables."""
+    expire(_warehouse(options), options.before)
+
+
 def _unused(options: argparse.Namespace) -> None:
     """Print the paths that a retention job may remove."""
     for path in _warehouse(options).unused_paths(options.keep_versions):
@@ -165,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
             "help": "also build the silver tables from each area's own newest batches",
         },
         "--interval": {"help": "such as '5 minutes'; without it, take what has landed and stop"},
+        "--before": {"required": True, "type": date.fromisoformat, "help": "the first day to keep, as 2025-01-31"},
         "--keep-versions": {"type": int, "default": 1, "help": "how many versions stay readable"},
         "--output": {"help": "write the whole result as Parquet to this new folder"},
         "--show": {"type": int, "default": 20, "help": "without --output, how many rows to print"},
@@ -178,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
         _dedup: "--warehouse --database --keep-late-columns",
         _silver: "--warehouse --database --per-area",
         _compact: "--warehouse --database",
+        _expire: "--warehouse --database --before",
         _unused: "--warehouse --keep-versions",
         _describe: "--warehouse",
         _sql: "statement --warehouse --output --show",

@@ -1,20 +1,27 @@
-"""Looking after a warehouse: compacting its tables and documenting them."""
+"""Looking after a warehouse: compacting its tables, expiring old rows and documenting them."""
 
+from datetime import date
 from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.feeds import STAMP
-from areapulse.functions.clock import hour_or_undated
+from areapulse.feeds import FEEDS, STAMP
+from areapulse.functions.clock import UNDATED, date_of, hour_or_undated, stamp_hour
 from areapulse.functions.values import quoted
+from areapulse.operators.layout import stack
+from areapulse.plans.dedup import hourly_row_counts
 from areapulse.session import in_parallel
-from areapulse.sources.tables import Change, Snapshot, part_value
+from areapulse.sources.inputs import adopt_history
+from areapulse.sources.tables import Change, Snapshot, Table, part_value
 from areapulse.sources.warehouse import Warehouse
 
 _DAY = "snap.day"
+_TEXT_BYTES_PER_FILE = 512 << 20
+_RETAINED_DAYS = 3
 
 
-def compact(warehouse: Warehouse, text_bytes_per_file: int = 512 << 20) -> None:
+def compact(warehouse: Warehouse, text_bytes_per_file: int = _TEXT_BYTES_PER_FILE) -> None:
     """Gather the appended rows of every stamped table into few files per day. No row, copy or column changes.
 
     Every load adds a folder per table, and a reader has to list and open them all. Days that got no
@@ -26,15 +33,57 @@ def compact(warehouse: Warehouse, text_bytes_per_file: int = 512 << 20) -> None:
         in_parallel(warehouse.spark, partial(_compact_table, change, text_bytes_per_file), stamped)
 
 
-def _compact_table(change: Change, text_bytes_per_file: int, name: str) -> None:
-    table, day = change.table(name), F.floor(hour_or_undated() / 24)
+def expire(warehouse: Warehouse, before: date) -> None:
+    """Take the rows stamped before a day out of all bronze tables at once. Rows with invalid stamps stay.
+
+    Deduplicated hours and compacted days go without a file being read or written. Other appends are
+    compacted, without their old rows, if they hold any. No file is removed: ``unused_paths`` lists
+    them. The ledger stays, so expired batches are not loaded again.
+    """
+    with warehouse.change() as change:
+        names = [feed.table for feed in FEEDS if feed.table in change.tables]
+        in_parallel(warehouse.spark, partial(_expire_table, change, (before - date(1970, 1, 1)).days), names)
+
+
+def run_expire_bronze_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only the last three calendar days of all nine tables; returns their rows per hour before and after."""
+    warehouse = Warehouse.in_scratch(spark)
+    adopt_history(warehouse, data_dir)
+    before = warehouse.snapshot()
+    stamps = stack(before.read(feed.table, [STAMP]) for feed in FEEDS).distinct()
+    if first_day := stamps.agg(date_of(F.max(stamp_hour())) - (_RETAINED_DAYS - 1)).first()[0]:
+        expire(warehouse, first_day)
+    return hourly_row_counts({"rows_before": before, "rows_after": warehouse.snapshot()})
+
+
+def _expire_table(change: Change, first_day: int, name: str) -> None:
+    table = change.table(name)
+    compacted, scattered = _compacted_and_scattered(table)
+    days = {place: hour // 24 for hour, place in table.hours.items()}
+    days |= {place: part_value(place) for place in compacted}
+    change.drop_parts(name, {place for place, day in days.items() if UNDATED // 24 < day < first_day})
+
+    is_old = F.coalesce(stamp_hour() < 24 * first_day, F.lit(False))
+    if scattered and not change.read_stored(name, scattered).where(is_old).isEmpty():
+        _compact_table(change, _TEXT_BYTES_PER_FILE, name, without=is_old)
+
+
+def _compacted_and_scattered(table: Table) -> tuple[list[str], list[str]]:
+    """The unmerged places that hold one day each, and the others."""
     compacted = [place for place in table.folders if f"/{_DAY}=" in place]
-    scattered = [place for place in table.unmerged if place not in compacted]
+    return compacted, [place for place in table.unmerged if place not in compacted]
+
+
+def _compact_table(change: Change, text_bytes_per_file: int, name: str, without: Column | None = None) -> None:
+    compacted, scattered = _compacted_and_scattered(change.table(name))
+    day = F.floor(hour_or_undated() / 24)
     if not scattered:
         return
     days = change.read_stored(name, scattered).agg(F.collect_set(day)).first()[0] if compacted else []
     places = [*scattered, *(place for place in compacted if part_value(place) in days)]
     rows = change.read_stored(name, places)
+    if without is not None:
+        rows = rows.where(~without)
 
     # The days with enough text for several files are few enough to be named.
     text = F.concat_ws("", *(F.col(quoted(own)).cast("string") for own in rows.columns))

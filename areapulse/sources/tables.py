@@ -195,6 +195,12 @@ class Change(Snapshot):
         hours = table.hours | {part_value(part): part for part in parts}
         self.tables[name] = replace(table, folders=[], adopted=[], hours=hours).with_write(write, rows.schema, [])
 
+    def drop_parts(self, name: str, places: Collection[str]) -> None:
+        """Take some hours or folders out of a table. Their files stay for the readers of older versions."""
+        table = self.table(name)
+        hours = {hour: place for hour, place in table.hours.items() if place not in places}
+        self.tables[name] = replace(table, folders=[own for own in table.folders if own not in places], hours=hours)
+
     def _write(self, name: str, rows: DataFrame, *part: str) -> str:
         folder = NewFolder(self.spark, f"{self.root}/{name}")
         self.written.append(folder)

@@ -19,6 +19,8 @@ from areapulse.plans import (
     feed_health_sql,
     ingest,
     ingest_sql,
+    maintenance,
+    maintenance_sql,
     operations,
     operations_sql,
     payload_audits,
@@ -46,6 +48,7 @@ CASES = [
     (refresh.run_hourly_refresh, refresh_sql.MODELS_AFTER_LOAD),
     (refresh.run_load_and_dedup_batches, refresh_sql.ROWS_FOUND_LOADED_AND_KEPT),
     (reload.run_reload_quarantined_documents, reload_sql.PLACES_BEFORE_AND_AFTER_RELOAD),
+    (maintenance.run_expire_bronze_hours, maintenance_sql.ROWS_BEFORE_AND_AFTER_EXPIRY),
     (runs.run_land_batches, runs_sql.RUN_LOG),
     (weather.run_air_quality_exposure, weather_sql.AIR_QUALITY_EXPOSURE),
     (areas.run_visitor_payer_mix, areas_sql.VISITOR_PAYER_MIX),

@@ -53,6 +53,10 @@ def test_the_steps_can_be_run_one_by_one(warehouse, tmp_path, capsys):
     assert rows_of(warehouse.read("silver_charger_traffic"), "charger_id") == bag(("station 1",))
     assert f"{warehouse.root}/bronze_charger_stts/" in capsys.readouterr().out
 
+    main(["expire", "--before", "2025-01-02", *target])
+    main(["load", "--input", str(landing), *target])
+    assert warehouse.read("bronze_charger_stts").isEmpty()
+
 
 def test_only_listed_queries_are_accepted(capsys):
     main(["list"])
