@@ -75,6 +75,11 @@ def _compact(text: str) -> str:
     return "".join(filter(str.isalnum, text))
 
 
+def _is_access_key(text: str) -> bool:
+    """Unlike a hyphenated word, a key has a digit or a capital after its prefix."""
+    return bool(regex.match(rf"(?:{KEY_PREFIX})[^0-9A-Z]*+.", text))
+
+
 def _is_ipv6(text: str) -> bool:
     try:
         return int(ipaddress.IPv6Address(text)) >> 124 > 0
@@ -95,7 +100,7 @@ _NUMBER_START, _NUMBER_END = r"(?<!\w|[0-9][.-])", r"(?!\w|[.-][0-9])"
 
 # A mention begins at \K if a pattern has one. Of overlapping mentions, the earlier format wins.
 _FORMATS = [
-    _Format("secret", rf"\b(?:{KEY_PREFIX})(?=[\w-]*[0-9A-Z])[\w-]{{16,}}"),
+    _Format("secret", rf"\b(?:{KEY_PREFIX})[\w-]{{16,}}", str, _is_access_key),
     _Format("secret", rf"{_SECRET_LABEL}\K[^\s\"']{{5,}}[^\s\"'.,;]"),
     _Format("email", r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]+\.)+\p{L}{2,}", str.lower),
     _Format(
