@@ -30,7 +30,7 @@ def schedule(spark: SparkSession, shares: Sequence[int], slot_count: int, slots_
     """Each ``position`` below ``slot_count`` with its ``source``, an index into ``shares``, and its ``block``."""
     prepare_workers(spark)
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_backlogs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in (start for batch in batches for start in batch["id"].to_pylist()):
             least = least_backlogs(shares, range(start - slots_per_task, start)) if start else [0] * len(shares)
             columns = [start] * len(shares), np.arange(len(shares)), released_before(shares, start), least
@@ -45,7 +45,7 @@ def schedule(spark: SparkSession, shares: Sequence[int], slot_count: int, slots_
 
     tasks = parts_for(slot_count, slots_per_task)
     starts = spark.range(0, slot_count, slots_per_task, tasks)
-    backlogs = starts.mapInArrow(survey, "start long, source long, released long, least long")
+    backlogs = starts.mapInArrow(find_backlogs, "start long, source long, released long, least long")
     since_release = Window.partitionBy("source", "released").orderBy("start")
     backlogs = backlogs.withColumn("least", F.min("least").over(since_release))
 
