@@ -3,17 +3,22 @@
 Each source is cut into blocks, each block gets a release time and a deadline from its source's weight,
 and a join with the earliest-deadline-first schedule gives it its position. The weights hold exactly,
 however rare a source and however long the mix.
+
+The schedule serves *streams*. In a table of weights, the ``m`` sources of one weight take turns in a
+stream of ``m`` times that weight: block ``j`` of the ``i``-th is the stream's block ``j * m + i``, whose
+window lies within that of the source's own block. So each source keeps its own release times and
+deadlines, and whole weights that add up to ``n`` need fewer than ``sqrt(2 * n)`` streams.
 """
 
 import math
 from collections.abc import Mapping
 from fractions import Fraction
-from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from areapulse.llm.frames import fresh_names, number_rows, parts_for, small_table
+from areapulse.llm.frames import fresh_names, lookup_table, number_rows, parts_for, small_table
 from areapulse.llm.pfair import schedule
 from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
@@ -26,64 +31,64 @@ _ADDED = ("weight", "block", "release", "deadline", "position")
 _FINEST_SHARES = 10**15
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, slots_per_task: int = 250_000) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights | DataFrame, block_rows: int = 4, slots_per_task: int = 250_000
+) -> DataFrame:
     """Add each row's place in a mix that holds every ``source`` at its weight from start to end.
 
     A source's rows are shuffled by ``doc_id`` and cut into blocks of ``block_rows``; its last block
     may be short. Adds the source's ``weight`` as a share of all blocks, the row's ``block`` within
     its source, that block's ``release`` and ``deadline``, and its ``position``, gapless from 0. The
     mix ends where the first source runs out, and the rows that are left over have no position.
-    Of equal deadlines, the source named first wins. ``slots_per_task`` changes only the cost.
+    ``slots_per_task`` changes only the cost.
+
+    ``weights`` is a mapping, or a table of any size with one row per ``source`` and its ``weight``, a
+    whole number. In a table, null is a source like any other. In a mapping, the key None weights, as
+    one source, the rows whose source is null or not named, and of equal deadlines the source named
+    first wins.
 
-    The key None weights, as one source, the rows whose source is null or not named. Rows without a
-    positive weight have nulls in all five columns, and a source without rows is left out of the
-    weights. Repeated rows count separately. Columns that have the five names are replaced.
+    Rows without a positive weight have nulls in all five columns, and a source without rows is left out
+    of the weights. Repeated rows count separately. Columns that have the five names are replaced.
     """
-    spark, (stream, rank, index, share) = docs.sparkSession, fresh_names(docs, "stream", "rank", "index", "share")
-    named = [source for source in weights if source is not None]
-    docs = docs.drop(*_ADDED).withColumn(stream, F.when(F.col("source").isin(named), F.col("source")))
-    supply = {source: parts_for(rows, block_rows) for source, rows in docs.groupBy(stream).count().collect()}
-    shares = whole_shares({source: weight for source, weight in weights.items() if source in supply})
-    period = sum(shares.values())
-
-    numbered = [(source, number, shares[source]) for number, source in enumerate(shares)]
-    sources = small_table(spark, numbered, f"{stream} string, {index} long, {share} long")
-    positions = _positions(spark, list(shares.values()), [supply[source] for source in shares], slots_per_task)
-    rows = join_back(number_rows(docs, stream, ["doc_id"], rank), sources, [stream], "left")
+    names = fresh_names(docs, "source", "stream", "share", "members", "member", "rank", "turn")
+    source, stream, share, members, member, rank, turn = names
+    if isinstance(weights, DataFrame):
+        known_as, plan_streams = F.col("source"), _stream_per_weight
+    else:
+        named = [name for name in weights if name is not None]
+        known_as, plan_streams = F.when(F.col("source").isin(named), F.col("source")), _stream_per_source
+    docs = docs.drop(*_ADDED).withColumn(source, known_as)
+    blocks = F.expr(f"(count(*) + {block_rows - 1}) div {block_rows}").alias("blocks")
+    sources, shares, supply = plan_streams(docs.groupBy(F.col(source).alias("source")).agg(blocks), weights)
+    positions, period = _positions(docs.sparkSession, shares, supply, slots_per_task), sum(shares)
+
+    sources = sources.toDF(source, stream, share, members, member)
+    rows = join_back(number_rows(docs, source, ["doc_id"], rank), sources, [source], "left")
     rows = rows.withColumns({"weight": F.col(share) / max(period, 1), "block": F.expr(f"{rank} div {block_rows}")})
 
     # The products may outgrow a long.
     elapsed = f"cast(block AS decimal(19)) * {period}BD"
     release, deadline = f"({elapsed}) div {share}", f"({elapsed} + {period} + {share} - 1) div {share}"
     rows = rows.withColumns({"release": F.expr(release), "deadline": F.expr(deadline)})
-    rows = join_back(rows, positions.withColumnRenamed("source", index), [index, "block"], "left")
+    rows = rows.withColumn(turn, F.coalesce(F.col("block") * F.col(members) + F.col(member), F.col("block")))
+    rows = join_back(rows, positions.withColumnsRenamed({"source": stream, "block": turn}), [stream, turn], "left")
 
     # A source without weight loses its block numbers only now, so that it is no hot key in the join.
-    return rows.withColumn("block", F.when(F.col(share).isNotNull(), F.col("block"))).drop(stream, rank, index, share)
+    return rows.withColumn("block", F.when(F.col(share).isNotNull(), F.col("block"))).drop(*names)
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, most_sources: int = 1000, size: str | None = None
-) -> Weights:
-    """Weights that keep large sources from swamping the others, as the number of blocks to take of each.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = 4, size: str | None = None) -> DataFrame:
+    """Each ``source`` with a ``weight`` that keeps the large from swamping the others: the number of blocks to take.
 
     A source with no more text than the median source is used in full. Beyond that, ``k`` times the
-    median's bytes count as ``k ** exponent`` times. Sources with less than one in ``most_sources`` of
-    all rows are pooled, together with the rows that have no source, under the key None. The bytes
-    are those of ``text``, unless ``size`` names a column that holds them; null counts as 0.
+    median's bytes count as ``k ** exponent`` times. The rows that have no source count as one source.
+    The bytes are those of ``text``, unless ``size`` names a column that holds them; null counts as 0.
     """
-    text_bytes = F.coalesce(F.sum(size or F.octet_length("text")), F.lit(0))
+    text_bytes = F.coalesce(F.sum(size or F.octet_length("text")), F.lit(0)) + 1
     sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("rows"), text_bytes.alias("bytes")))
-    total = sizes.agg(F.sum("rows")).first()[0]
-    if not total:
-        return {}
-    stream = F.when(F.col("rows") * most_sources >= total, F.col("source")).alias("stream")
-    streams = sizes.groupBy(stream).agg(F.sum("rows"), F.sum("bytes") + 1).orderBy("stream").collect()
-    usual = median(amount for _, _, amount in streams)
-    return {
-        source: parts_for(round(rows * min(1, usual / amount) ** (1 - exponent)), block_rows)
-        for source, rows, amount in streams
-    }
+    usual = F.lit(sizes.agg(F.median("bytes")).first()[0])
+    taken = F.bround(F.col("rows") * F.least(F.lit(1.0), usual / F.col("bytes")) ** (1 - exponent))
+    return sizes.select("source", F.greatest(F.lit(1), F.ceil(taken / block_rows)).alias("weight"))
 
 
 def whole_shares(weights: Weights) -> dict[str | None, int]:
@@ -97,8 +102,39 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
     return {source: math.ceil(weight * scale) for source, weight in exact.items()}
 
 
+def _stream_per_source(supply: DataFrame, weights: Weights) -> tuple[DataFrame, list[int], list[int]]:
+    """Like ``_stream_per_weight``, with each source of the mapping as the only member of its stream."""
+    blocks = dict(supply.collect())
+    shares = whole_shares({source: weight for source, weight in weights.items() if source in blocks})
+    numbered = [(source, number, shares[source], 1, 0) for number, source in enumerate(shares)]
+    schema = "source string, stream long, share long, members long, member long"
+    return small_table(supply.sparkSession, numbered, schema), list(shares.values()), [blocks[name] for name in shares]
+
+
+def _stream_per_weight(supply: DataFrame, weights: DataFrame) -> tuple[DataFrame, list[int], list[int]]:
+    """A table that makes each source a member of a stream, and each stream's share and supply of blocks.
+
+    A stream's supply ends at the first turn of a member that has run out.
+    """
+    if not isinstance(weights.schema["weight"].dataType, IntegralType):
+        raise ValueError("the weights in a table must be whole numbers")
+    shares = weights.where("weight > 0").select("source", F.col("weight").cast("long").alias("share"))
+    sources = materialize(join_back(supply, shares, ["source"]))
+    sources = materialize(number_rows(sources, "share", ["source"], "member"))
+    streams = sources.groupBy("share").agg(F.count("*"), F.min(F.struct("blocks", "member")))
+    streams = sorted(streams.collect(), reverse=True)
+
+    numbered = [(number, share, members) for number, (share, members, _) in enumerate(streams)]
+    sources = sources.join(small_table(supply.sparkSession, numbered, "stream long, share long, members long"), "share")
+    return (
+        lookup_table(sources.select("source", "stream", "share", "members", "member")),
+        [share * members for share, members, _ in streams],
+        [first.blocks * members + first.member for _, members, first in streams],
+    )
+
+
 def _positions(spark: SparkSession, shares: list[int], supply: list[int], slots_per_task: int) -> DataFrame:
-    """The schedule up to the first slot that asks a source for more than its ``supply`` of blocks."""
+    """The schedule up to the first slot that asks a stream for more than its ``supply`` of blocks."""
     period = sum(shares)
     overdue = (parts_for((blocks + 1) * period, share) for blocks, share in zip(supply, shares, strict=True))
     slot_count = min([sum(supply), *overdue])

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -68,7 +69,7 @@ def test_a_long_mix_uses_small_and_rare_sources_in_full(spark):
     docs = from_sources(spark, {"hot": 40_028, **small})
     weights = tempered_weights(docs, block_rows=1)
     mixed = mix_sources(docs, weights, block_rows=1, slots_per_task=9000)
-    assert assert_fair(mixed.collect()) == {"hot": weights["hot"] + 1, **small}
+    assert assert_fair(mixed.collect()) == {"hot": dict(weights.collect())["hot"] + 1, **small}
 
 
 def test_weights_with_many_digits_do_not_overflow(spark):
@@ -88,9 +89,33 @@ def test_the_mix_runs_over_many_periods_until_a_source_is_used_up(spark):
     assert rows_of(mixed) == rows_of(mix_sources(docs.repartition(7), weights, block_rows=3))
 
 
-def test_large_sources_are_tempered_and_tiny_ones_pooled(spark):
+def test_large_sources_are_tempered_and_tiny_ones_keep_their_own_weights(spark):
     docs = from_sources(spark, {"hot": 900, "a": 100, "b": 100, "c": 100, "tiny": 2, "tinier": 1, None: 1}, "x" * 100)
-    assert tempered_weights(docs, block_rows=1, most_sources=100) == {"hot": 300, "a": 100, "b": 100, "c": 100, None: 4}
+    weights = dict(tempered_weights(docs, block_rows=1).collect())
+    assert weights == {"hot": 300, "a": 100, "b": 100, "c": 100, "tiny": 2, "tinier": 1, None: 1}
+
+
+def test_thousands_of_small_sources_are_used_in_full_and_the_hot_one_is_tempered(spark):
+    small = {f"small{number}": 8 if number % 5 else 3 for number in range(2000)}
+    docs = from_sources(spark, {"hot": 7200, **small})
+    rows = mix_sources(docs, tempered_weights(docs), slots_per_task=1000).collect()
+
+    # Sizes count one byte more, so the hot source gets 7200 * sqrt(9 / 7201) = 255 rows, which begin 64 blocks.
+    taken = Counter(row.source for row in rows if row.position is not None)
+    assert (taken.pop("hot"), taken.total()) == (64 * 4, sum(small.values()))
+    assert taken == small and len(assert_fair(rows)) == 2001
+
+
+def test_sources_of_equal_weight_take_turns_until_one_is_used_up(spark):
+    docs = from_sources(spark, {"a": 50, "b": 7, None: 50, "c": 90, "unwanted": 2, "unlisted": 3})
+    weights = [("a", 2), ("b", 2), (None, 2), ("c", 5), ("unwanted", 0), ("absent", 2)]
+    weights = spark.createDataFrame(weights, "source string, weight int")
+    mixed = mix_sources(docs, weights, block_rows=1)
+
+    assert assert_fair(mixed.collect())["b"] == 7 and mixed.count() == 202
+    assert rows_of(mixed.where("source LIKE 'un%'"), "weight", "block", "position") == bag(*[(None, None, None)] * 5)
+    with pytest.raises(ValueError, match="whole numbers"):
+        mix_sources(docs, weights.selectExpr("source", "weight / 2 AS weight"))
 
 
 def test_odd_rows(spark):
