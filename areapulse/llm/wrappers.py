@@ -9,6 +9,10 @@ page, or wrapper, after the other. Every mismatch generalises it:
 - what only one side has becomes *optional*.
 
 Each position also counts the text that it has matched, which later tells the article from the rest.
+
+Names that belong to one page, such as heading anchors, would make a wrapper grow with the site. Where
+they crowd a large wrapper, they are pooled in one *wildcard* for their tag, which keeps their counts
+for the element around them. What was known of each alone, its one page tells again when it is read.
 """
 
 import json
@@ -21,8 +25,11 @@ from itertools import chain
 
 from areapulse.llm.markup import LAYOUT, PROSE, TEXT, Node
 
-# A wrapper stops growing here. Parts of pages that it then lacks are rated by what they hold themselves.
-_MOST_POSITIONS = 2000
+# From this size on a wrapper looks for names to pool, and again whenever it has doubled. It never stops growing.
+_POOLING_SIZE = 2000
+
+# So many sibling elements of one tag, each with a name that was matched only once, are taken for no layout.
+_CROWD = 100
 
 # So many nameless boxes side by side on a first page are taken for a layout; more are a list.
 _MOST_LAYOUT_BOXES = 8
@@ -82,7 +89,7 @@ class Position:
         counts = Counter()
         for box in boxes:
             counts[box.label] += box.matches * (box.prose_chars >= least * box.matches)
-        return {label for label, count in counts.items() if count > self.matches}
+        return {label for label, count in counts.items() if count > self.matches} - {_wildcard("div")}
 
     def __str__(self) -> str:
         if self.tag == TEXT:
@@ -108,12 +115,15 @@ class Wrapper:
     """The expression, from its ``root`` down, that all samples so far have in common."""
 
     def __init__(self, sample: Node | Position):
-        self.root, self._size = Position(sample.tag, sample.label), 1
+        self.root, self._size, self._pooling_size = Position(sample.tag, sample.label), 1, _POOLING_SIZE
         self.generalise(sample)
 
     def generalise(self, sample: Node | Position) -> None:
         """Widen the wrapper by a page, or by the root of another wrapper."""
         self._merge(self.root, sample)
+        if self._size >= self._pooling_size:
+            self._size = self._pool_names(self.root)
+            self._pooling_size = max(_POOLING_SIZE, 2 * self._size)
 
     def _merge(self, position: Position, sample: Node | Position) -> None:
         if isinstance(sample, Position):
@@ -136,8 +146,6 @@ class Wrapper:
             found = _find_group(groups, at, part.label)
             is_layout = is_first and _is_nameless_box(part.label) and len(groups) < _MOST_LAYOUT_BOXES
             if found is None or (is_layout and getattr(part, "matches", 1) and not groups[found].is_repeated):
-                if self._size >= _MOST_POSITIONS:
-                    continue
                 found, self._size = at + 1, self._size + 1
                 groups.insert(found, Group({part.label: Position(part.tag, part.label)}, is_optional=not is_first))
             elif found > at:
@@ -162,6 +170,24 @@ class Wrapper:
                 self._merge(folded.members[member.label], member)
         return folded
 
+    def _pool_names(self, position: Position) -> int:
+        """Pool the crowds of one-off names from the position down, and count the positions that are left."""
+        one_offs = Counter(part.tag for part in position.parts if _is_one_off(part))
+        for tag, count in one_offs.items():
+            if count >= _CROWD and position.matches > 1:
+                self._pool_tag(position, tag)
+        return 1 + sum(self._pool_names(member) for group in position.groups for member in group.members.values())
+
+    def _pool_tag(self, position: Position, tag: str) -> None:
+        label = _wildcard(tag)
+        pool = next((group for group in position.groups if label in group.members), None)
+        for group in position.groups:
+            for member in [own for own in group.members.values() if own.tag == tag and _is_one_off(own)]:
+                pool = pool or group
+                self._merge(pool.members.setdefault(label, Position(tag, label)), group.members.pop(member.label))
+        pool.is_optional = pool.is_repeated = True
+        position.groups = [group for group in position.groups if group.members]
+
 
 def match(position: Position, node: Node) -> Iterator[tuple[Position, Node]]:
     """Each part of the node with the position that it fills. One that fits nowhere gets a wrapper of its own."""
@@ -190,6 +216,15 @@ def from_json(text: str) -> Position:
     return from_list(json.loads(text))
 
 
+def _wildcard(tag: str) -> str:
+    """A label that no element has, since names hold no space."""
+    return f"{tag} *"
+
+
+def _is_one_off(position: Position) -> bool:
+    return position.matches == 1 and position.label.startswith(f"{position.tag}.")
+
+
 def _is_nameless_box(label: str) -> bool:
     return label.partition(":")[0] in LAYOUT and not label.startswith("section")
 
