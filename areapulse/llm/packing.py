@@ -5,6 +5,9 @@ packed side by side. Best-fit decreasing gives a first packing. The search then
 bins that have room (one for none, one for one, or two for one) whenever that raises the sum of the
 squared fills. Such a trade makes the fuller bin fuller, so the free room gathers in a few bins until
 these are empty.
+
+That leaves each lane with room that only other lanes can fill. So the lanes hand on their least-filled
+bins, and the search goes on among those in ever fewer lanes, until they have met in one.
 """
 
 from bisect import bisect_left, insort
@@ -18,15 +21,18 @@ from pyspark.sql import functions as F
 from areapulse.llm.frames import fresh_names, parts_for
 from areapulse.llm.tasks import prepare_workers
 from areapulse.operators.joins import join_back
+from areapulse.operators.layout import stack
 from areapulse.sources.scratch import materialize
 
+# So many lanes hand their least-filled bins on to one lane, which they share equally.
+_LANES_PER_MERGE = 64
+
 
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_lane: int = 20_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (``doc_id``, ``piece``, ``length`` from 1 to ``capacity``).
 
     The pieces of a sequence lie gapless from offset 0 and have at most ``capacity`` tokens together.
-    Only the lengths are shuffled for the search. A lane wastes about half a sequence more than a
-    search over all pieces would.
+    Only the lengths are shuffled for the search.
 
     Equal lengths are taken in the order of ``doc_id`` and ``piece``, which may be null or repeat.
     A length outside the range is an error. Columns that have the two names are replaced.
@@ -42,17 +48,33 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_lane: int = 20_000)
         if not 0 < lengths.min() <= lengths.max() <= capacity:
             raise ValueError(f"a piece must have 1 to {capacity} tokens")
         bins = improve_by_swaps(lengths, best_fit(lengths, capacity), capacity)
-
-        by_bin = np.argsort(bins, kind="stable")
-        bins, before = bins[by_bin], np.cumsum(lengths[by_bin]) - lengths[by_bin]
-        offsets = before - before[np.searchsorted(bins, bins)]
-        sequences = bins * lanes + lane["lane"][0].as_py()
-        return pa.table({row: lane[row].take(by_bin), "sequence_id": sequences, "offset": offsets})
-
+        return lay_out(lane, bins * lanes + lane["lane"][0].as_py())
+
+    def merge_lanes(lane: pa.Table) -> pa.Table:
+        lane = lane.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        sequences, bins = np.unique(lane["sequence_id"].to_numpy(), return_inverse=True)
+        return lay_out(lane, sequences[improve_by_swaps(lane["length"].to_numpy(), bins, capacity)])
+
+    def lay_out(lane: pa.Table, sequences: np.ndarray) -> pa.Table:
+        """The pieces' places, with the next ``lane`` of those that are handed on."""
+        order = np.argsort(sequences, kind="stable")
+        sequences, lengths = sequences[order], lane["length"].to_numpy()[order]
+        before = np.cumsum(lengths) - lengths
+        offsets = before - before[np.searchsorted(sequences, sequences)]
+        goes_on = _in_least_filled(lengths, sequences, capacity, parts_for(pieces_per_lane, _LANES_PER_MERGE))
+        next_lane = pa.array(lane["lane"].to_numpy() // _LANES_PER_MERGE, mask=~goes_on)
+        places = {row: lane[row].take(order), "sequence_id": sequences, "offset": offsets}
+        return pa.table({**places, "length": lengths, "lane": next_lane})
+
+    schema = f"{row} long, sequence_id long, offset long, length long, lane long"
     lengths = pieces.select(row, "doc_id", "piece", F.col("length").cast("long"))
-    lengths = _with_lane(lengths, row, lanes).groupBy("lane")
-    places = lengths.applyInArrow(pack_lane, f"{row} long, sequence_id long, offset long")
-    return pieces.join(materialize(places), row).drop(row)
+    places = materialize(_with_lane(lengths, row, lanes).groupBy("lane").applyInArrow(pack_lane, schema))
+    settled, lanes_left = [], lanes
+    while lanes_left > 1:
+        settled.append(places.where("lane IS NULL"))
+        places = materialize(places.where("lane IS NOT NULL").groupBy("lane").applyInArrow(merge_lanes, schema))
+        lanes_left = parts_for(lanes_left, _LANES_PER_MERGE)
+    return pieces.join(stack([*settled, places]).drop("length", "lane"), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -72,6 +94,15 @@ def _with_lane(pieces: DataFrame, row: str, lanes: int) -> DataFrame:
     return join_back(pieces, shared, name, "left").withColumn("lane", lane).drop("count")
 
 
+def _in_least_filled(lengths: np.ndarray, sequences: np.ndarray, capacity: int, count: int) -> np.ndarray:
+    """Which items lie in bins that have room, taken whole and emptiest first until they hold ``count`` items."""
+    _, bins, sizes = np.unique(sequences, return_inverse=True, return_counts=True)
+    fills = np.bincount(bins, lengths)
+    order = np.argsort(fills, kind="stable")
+    is_taken = (np.cumsum(sizes[order]) - sizes[order] < count) & (fills[order] < capacity)
+    return np.isin(bins, order[is_taken])
+
+
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The bin of each length in turn: the one with the least room that holds it, or else a new one."""
     bins, opened = np.empty(len(lengths), np.int64), 0

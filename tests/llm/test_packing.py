@@ -91,6 +91,14 @@ def test_odd_documents_come_back_from_their_sequences(spark):
     assert bag(*unpacked) == bag(*((doc_id, ids) for doc_id, *_, ids in expected))
 
 
+@pytest.mark.parametrize("pieces_per_lane", [300, 40])
+def test_the_underfull_sequences_of_different_lanes_fill_each_other(spark, pieces_per_lane):
+    rows = [(doc_id, 0, 1 + doc_id % 7) for doc_id in range(3000)]
+    packed = pack_pieces(spark.createDataFrame(rows, "doc_id long, piece int, length long"), 512, pieces_per_lane)
+    assert rows_of(packed, "doc_id", "piece", "length") == bag(*rows)
+    assert len(fills := fills_of(packed, 512)) == -(-sum(fills) // 512)
+
+
 def test_no_rows_and_overlong_pieces(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_path(), 1, 64), 64).collect() == []
     with pytest.raises(Exception, match="1 to 64 tokens"):
