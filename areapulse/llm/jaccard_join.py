@@ -17,6 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from areapulse.operators.joins import join_back
 from areapulse.sources.scratch import materialize
 
 _VISIT = pa.struct([("band", pa.int64()), ("spare", pa.int64()), ("signatures", pa.list_(pa.int64()))])
+_ROUTES = "node long, component long, block long, partners array<long>"
 
 # What a text weighs in a block beyond its shingles, so that tiny texts do not crowd one.
 _WEIGHT_PER_TEXT = 50
@@ -146,31 +148,47 @@ def _in_blocks(probes: DataFrame, block_shingles: int) -> DataFrame:
 
 def _tiles(texts: DataFrame, probes: DataFrame, exhaustive: bool) -> GroupedData:
     """The texts of each tile: those of its one block, or those of its two that share a chosen list with the other."""
-    node = ["node", "component", "block"]
-    entries = probes.select(*node, F.explode("signatures").alias("signature"))
+    entries = probes.select("component", "block", F.explode("signatures").alias("signature"))
     spans = entries.groupBy("signature", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     holders = F.sort_array(F.collect_list(F.struct("low", "high", "block"))).alias("holders")
     pivot = F.mode("low", deterministic=True) if exhaustive else F.min("low")
     lists = materialize(spans.groupBy("signature").agg(holders, pivot.alias("pivot")).where(F.size("holders") > 1))
 
-    def beside(component: Column) -> Column:
-        return F.filter("holders", lambda held: (held["low"] != component) | (held["high"] != component))["block"]
+    def holds_others(span: Column) -> Column:
+        return (span["low"] != F.col("pivot")) | (span["high"] != F.col("pivot"))
 
-    # Most members of a long list go to the same few blocks. Only the others are joined with all that hold it.
-    is_pivot = F.col("component") == F.col("pivot")
-    few, is_other = (beside(F.col("pivot")), ~is_pivot) if exhaustive else (F.slice("holders.block", 1, 1), is_pivot)
-    away = join_back(entries, lists.select("signature", "pivot", few.alias("few")), ["signature"])
-    whole = lists.select("signature", "holders", F.lit(True).alias("is_other"))
-    away = join_back(away.withColumn("is_other", is_other), whole, ["signature", "is_other"], "left")
-    away = away.select(*node, F.coalesce(beside(F.col("component")), "few").alias("partners"))
-    routes = away.union(probes.select(*node, F.array("block"))).groupBy(*node)
-    routes = routes.agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
+    # A list is told once to each block that holds it, however many members it has there. Most of these go to the
+    # same few blocks. Only the blocks of the others learn of all holders.
+    few = F.filter("holders", holds_others)["block"] if exhaustive else F.slice("holders.block", 1, 1)
+    needs_all = holds_others(F.col("span")) if exhaustive else F.col("span.low") == F.col("pivot")
+    told = lists.withColumn("few", few).withColumn("span", F.explode("holders"))
+    told = told.select("span.block", "signature", "pivot", "few", F.when(needs_all, F.col("holders")).alias("holders"))
+    blocks = probes.groupBy("block").cogroup(told.groupBy("block"))
+    routes = blocks.applyInArrow(lambda own, shared: _route_block(own, shared, exhaustive), _ROUTES)
 
     members = routes.join(texts.select("node", "copies", "text"), "node").withColumn("partner", F.explode("partners"))
     members = members.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
     return members.select("left", "right", "block", "component", "copies", "text").groupBy("left", "right")
 
 
+def _route_block(probes: pa.Table, lists: pa.Table, exhaustive: bool) -> pa.Table:
+    """The probes of one block with their ``partners``: that block, and those to which its shared ``lists`` lead."""
+    signatures, components = probes["signatures"].combine_chunks(), probes["component"].to_pylist()
+    places = pc.index_in(signatures.flatten(), lists["signature"].combine_chunks())
+    owners = pc.list_parent_indices(signatures).filter(places.is_valid())
+    pivots, few, holders = lists["pivot"].to_pylist(), lists["few"].to_pylist(), lists["holders"].combine_chunks()
+
+    partners = [{block} for block in probes["block"].to_pylist()]
+    for own, place in zip(owners.to_pylist(), places.drop_null().to_pylist(), strict=True):
+        if (components[own] == pivots[place]) == exhaustive:
+            partners[own].update(few[place])
+        else:
+            low, high, blocks = (field.to_numpy() for field in holders[place].values.flatten())
+            partners[own].update(blocks[(low != components[own]) | (high != components[own])].tolist())
+    partners = pa.array(map(sorted, partners), pa.list_(pa.int64()))
+    return probes.select(["node", "component", "block"]).append_column("partners", partners)
+
+
 def _join_tile(tile: pa.Table, width: int, threshold: Threshold, count_links: bool) -> pa.Table:
     """Each component ``a`` of the tile with the smallest one ``b`` connected to it, and its verified ``links``."""
     sets = numbered_shingles(tile["text"].combine_chunks(), width)

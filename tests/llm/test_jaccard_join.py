@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from areapulse.llm import segment_census
+from areapulse.llm import jaccard_join, segment_census
 from areapulse.llm.frames import sha256
 from areapulse.llm.jaccard_join import near_duplicate_groups
 from areapulse.llm.pigeonhole import Threshold, candidates, fine_signatures
@@ -149,3 +149,26 @@ def test_no_rows(spark):
 
 def test_the_query_equals_its_sql(spark, sample_dir):
     assert_equals_sql(run_near_duplicates(spark, sample_dir), NEAR_DUPLICATES, sample_dir, "documents")
+
+
+def joined_rows(plan):
+    """The number of rows that each join of an executed plan made."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return joined_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return joined_rows(plan.plan())
+    own = [plan.metrics().apply("numOutputRows").value()] if "Join" in plan.nodeName() else []
+    return own + [rows for at in range(plan.children().size()) for rows in joined_rows(plan.children().apply(at))]
+
+
+@pytest.mark.parametrize("exhaustive", [False, True])
+def test_a_group_that_spans_blocks_is_routed_without_a_row_per_member_and_list(spark, exhaustive):
+    component = F.sign("node").cast("long") if exhaustive else F.col("node")
+    nodes = spark.range(300).toDF("node")
+    texts = nodes.withColumns({"copies": F.lit(1), "text": F.lit("")})
+    signatures = F.lit(list(range(40))).cast("array<long>")
+    probes = nodes.withColumns({"component": component, "signatures": signatures, "block": F.expr("node div 100")})
+
+    tiles = jaccard_join._tiles(texts, probes, exhaustive).count()
+    assert rows_of(tiles) == bag((0, 0, 100), (1, 1, 100), (2, 2, 100), (0, 1, 101), (0, 2, 101))
+    assert max(joined_rows(tiles._jdf.queryExecution().executedPlan())) == 300
