@@ -1,18 +1,29 @@
-"""How rows are laid out across tasks: stacking, spreading and size-checked broadcasts."""
+"""How rows are laid out across tasks: stacking, spreading, gathering by size and size-checked broadcasts."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.feeds import Feed
+from areapulse.functions.values import quoted
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# How much one task is given to sort, before any compression.
+TASK_BYTES = 128 << 20
+
+# The column in which ``gather`` numbers the tasks.
+TASK = "layout.task"
+
 # Keeps a small input on a large cluster from being cut into thousands of tasks and files.
 _MOST_SHARES_PER_TASK = 16
 
+_BYTES_PER_FIELD = 16
+_PLACES = pa.schema([(f"layout.{name}", pa.int64()) for name in ("group", "first", "pieces")])
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -38,6 +49,44 @@ def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     return scan.repartition(min(cores, busy * _MOST_SHARES_PER_TASK), *by) if 0 < 2 * busy <= cores else scan
 
 
+def text_bytes(names: Sequence[str]) -> Column:
+    """The UTF-8 bytes of a row's values in the named columns. They are added in halves, so columns may be many."""
+    if len(names) > 1:
+        return text_bytes(names[::2]) + text_bytes(names[1::2])
+    return F.expr(f"coalesce(octet_length(CAST({quoted(names[0])} AS STRING)), 0L)")
+
+
+def row_bytes(names: Sequence[str]) -> Column:
+    """Roughly what the named columns of a row take in a task's memory."""
+    return text_bytes(names) + _BYTES_PER_FIELD * len(names)
+
+
+def gather(
+    rows: DataFrame, group: str, sizes: Iterable[tuple[int, int, int]], by: Column, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """Shuffle ``rows`` into as many tasks as their size asks for, and add each task's number as ``TASK``.
+
+    ``sizes`` lists each number in the column ``group``, such as an hour, with its bytes and the number of
+    pieces into which the hash ``by`` cuts it. Each piece is a task; uncut groups share one up to
+    ``task_bytes``. Adaptive execution cannot do this: it sees compressed sizes, and text may take many
+    times these in a sort. A later grouping that includes ``TASK`` needs no further shuffle.
+    """
+    spark, sizes = rows.sparkSession, sorted(sizes)
+    room = min(task_bytes, sum(size for _, size, _ in sizes) / spark.sparkContext.defaultParallelism)
+    places, tasks, free = [], 0, -1
+    for value, size, pieces in sizes:
+        if pieces > 1 or size > free:
+            tasks, free = tasks + pieces, room if pieces == 1 else -1
+        free -= size
+        places.append(dict(zip(_PLACES.names, (value, tasks - pieces, pieces), strict=True)))
+
+    value, first, pieces = (F.col(quoted(name)) for name in _PLACES.names)
+    places = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(places, _PLACES)))
+    placed = rows.join(places, F.col(quoted(group)) == value, "left")
+    placed = placed.withColumn(TASK, (first + F.when(pieces > 1, F.pmod(by, pieces)).otherwise(0)).cast("int"))
+    return placed.drop(*_PLACES.names).repartitionById(max(tasks, 1), quoted(TASK))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows``, as JSON text, against the broadcast limit."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from areapulse.feeds import FEEDS, STAMP
 from areapulse.functions.clock import UNDATED, date_of, hour_or_undated, stamp_hour
 from areapulse.functions.values import quoted
-from areapulse.operators.layout import stack
+from areapulse.operators.layout import TASK, TASK_BYTES, gather, row_bytes, stack, text_bytes
 from areapulse.plans.dedup import hourly_row_counts
 from areapulse.session import in_parallel
 from areapulse.sources.inputs import adopt_history
@@ -17,16 +17,18 @@ from areapulse.sources.tables import Change, Snapshot, Table, part_value
 from areapulse.sources.warehouse import Warehouse
 
 _DAY = "snap.day"
-_TEXT_BYTES_PER_FILE = 512 << 20
 _RETAINED_DAYS = 3
 
+# A file is sorted and written by one task.
+_TEXT_BYTES_PER_FILE = TASK_BYTES
+
 
 def compact(warehouse: Warehouse, text_bytes_per_file: int = _TEXT_BYTES_PER_FILE) -> None:
     """Gather the appended rows of every stamped table into few files per day. No row, copy or column changes.
 
     Every load adds a folder per table, and a reader has to list and open them all. Days that got no
     new rows are not copied again, so a second run writes nothing. Deduplicated rows already have few
-    files per hour, and stay. All tables change at once.
+    files per hour, and stay. A day never gets more files than it had. All tables change at once.
     """
     with warehouse.change() as change:
         stamped = [name for name, table in change.tables.items() if STAMP in table.schema.names]
@@ -85,16 +87,16 @@ def _compact_table(change: Change, text_bytes_per_file: int, name: str, without:
     if without is not None:
         rows = rows.where(~without)
 
-    # The days with enough text for several files are few enough to be named.
-    text = F.concat_ws("", *(F.col(quoted(own)).cast("string") for own in rows.columns))
-    files = F.least(F.floor(F.sum("bytes") / text_bytes_per_file), F.count_distinct("file")).alias("files")
-    sizes = rows.select(day.alias("day"), F.octet_length(text).alias("bytes"), F.input_file_name().alias("file"))
-    large = sizes.groupBy("day").agg(files).where("files > 1").collect()
-    files_of_day = F.coalesce(*(F.when(F.col(quoted(_DAY)) == value, count) for value, count in large), F.lit(1))
+    names, dated = rows.columns, rows.withColumn(_DAY, day)
+    files = F.greatest(F.ceil(F.sum("text") / text_bytes_per_file), F.lit(1))
+    files = F.least(files, F.count_distinct("file"))
+    measures = text_bytes(names).alias("text"), row_bytes(names).alias("bytes"), F.input_file_name().alias("file")
+    sizes = rows.select(STAMP, *measures).groupBy(STAMP, "file")
+    sizes = sizes.agg(F.sum("text").alias("text"), F.sum("bytes").alias("bytes"))
+    sizes = sizes.groupBy(day).agg(F.sum("bytes"), files).collect()
 
-    file = F.pmod(F.xxhash64(text), files_of_day) if large else F.lit(0)
-    tasks = change.spark.sparkContext.defaultParallelism + sum(count for _, count in large)
-    change.append_parts(name, rows.withColumn(_DAY, day).repartition(tasks, quoted(_DAY), file), _DAY, set(places))
+    content = F.xxhash64(*(F.col(quoted(own)).cast("string") for own in names))
+    change.append_parts(name, gather(dated, _DAY, sizes, content).drop(TASK), _DAY, set(places))
 
 
 def describe(stored: Snapshot) -> str:

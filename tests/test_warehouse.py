@@ -117,3 +117,14 @@ def test_a_run_removes_only_the_superseded_folders_that_it_wrote_itself(spark, w
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert local(scratch_root(spark)).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_compaction_gives_every_file_of_a_large_day_a_task_of_its_own(spark, warehouse):
+    docks = [{"sbike_spot_id": f"{dock:081}", "create_at": at(1, day=1 + dock % 3)} for dock in range(1500)]
+    append(warehouse, BIKE, bronze(spark, BIKE, docks).repartition(8))
+    compact(warehouse, text_bytes_per_file=9000)
+
+    stored = warehouse.read(BIKE.table)
+    tasks = [local(uri).name.split("-")[1] for uri in stored.inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 18
+    assert rows_of(stored) == rows_of(bronze(spark, BIKE, docks))
