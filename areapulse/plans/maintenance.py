@@ -89,7 +89,9 @@ def _compact_table(change: Change, text_bytes_per_file: int, name: str, without:
 
     names, dated = rows.columns, rows.withColumn(_DAY, day)
     files = F.greatest(F.ceil(F.sum("text") / text_bytes_per_file), F.lit(1))
-    files = F.least(files, F.count_distinct("file"))
+    if without is None:
+        # Only compaction promises no more files. Expiry may meet a whole history in a few, and has to split it.
+        files = F.least(files, F.count_distinct("file"))
     measures = text_bytes(names).alias("text"), row_bytes(names).alias("bytes"), F.input_file_name().alias("file")
     sizes = rows.select(STAMP, *measures).groupBy(STAMP, "file")
     sizes = sizes.agg(F.sum("text").alias("text"), F.sum("bytes").alias("bytes"))

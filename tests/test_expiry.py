@@ -51,3 +51,13 @@ def test_a_table_whose_rows_all_expire_keeps_its_columns(spark, warehouse):
     append(warehouse, BIKE, stamped(spark, OLD))
     expire(warehouse, date(2025, 1, 2))
     assert warehouse.read(BIKE.table).columns == list(BIKE.columns) and not stamps_of(warehouse)
+
+
+def test_a_large_day_is_split_by_its_size_even_if_it_came_in_one_file(spark, warehouse, monkeypatch):
+    docks = [{"sbike_spot_id": f"{dock:081}", "create_at": at(1, day=1 + dock % 2)} for dock in range(1000)]
+    append(warehouse, BIKE, bronze(spark, BIKE, docks).coalesce(1))
+    monkeypatch.setattr("areapulse.plans.maintenance._TEXT_BYTES_PER_FILE", 10_000)
+    expire(warehouse, date(2025, 1, 2))
+
+    assert len(warehouse.read(BIKE.table).inputFiles()) == 5
+    assert rows_of(warehouse.read(BIKE.table)) == rows_of(bronze(spark, BIKE, docks[1::2]))
