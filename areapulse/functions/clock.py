@@ -16,6 +16,9 @@ from areapulse.functions.values import computed_once
 # The hour number under which rows with invalid stamps are stored. It lies before all real hours.
 UNDATED = -1_000_000_000
 
+# The working column for ``hour_or_undated``. No column of a feed has a dot in its name.
+HOUR = "snap.hour"
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _STAMP = rf"\A{_DATE}-{_HOUR_MINUTE}:[0-5][0-9]\z"

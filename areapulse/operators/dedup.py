@@ -7,14 +7,43 @@ millions of copies sends one row per task.
 """
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from areapulse.feeds import AREA, STAMP, Feed
-from areapulse.functions.clock import hour_or_undated, stamp_hour, with_hour
+from areapulse.functions.clock import HOUR, hour_or_undated, stamp_hour, with_hour
 from areapulse.functions.values import is_known_key, quoted
-from areapulse.operators.layout import stack
+from areapulse.operators.layout import TASK_BYTES, gather, row_bytes, stack
+
+# The keys of an hour are measured in this many lanes. One that stands out holds a hot key.
+_LANES = 64
+
+
+class HourLayout:
+    """Some rows, measured by clock hour so that tasks of bounded size can each get whole keys of few hours.
+
+    ``crowded`` has the rows of the hours in which a single key may overfill a task, or is None. These
+    must be reduced before they are gathered. ``even`` has all other rows. Both have the column ``HOUR``.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], task_bytes: int = TASK_BYTES):
+        self._hash, self._task_bytes = F.xxhash64(*key), task_bytes
+        lanes = rows.groupBy(STAMP, F.pmod(self._hash, F.lit(_LANES)).alias("lane"))
+        lanes = lanes.agg(F.sum(row_bytes(rows.columns)).alias("bytes"))
+        lanes = lanes.groupBy(hour_or_undated().alias("hour"), "lane").agg(F.sum("bytes").alias("bytes"))
+        hours = lanes.groupBy("hour").agg(F.sum("bytes"), F.max("bytes")).collect()
+        self._sizes = [(hour, size, ceil(size / task_bytes)) for hour, size, _ in hours]
+
+        self.even, self.crowded = rows.withColumn(HOUR, hour_or_undated()), None
+        if crowded := [hour for hour, size, fullest in hours if fullest - size / _LANES > task_bytes]:
+            is_crowded = F.col(quoted(HOUR)).isin(crowded)
+            self.even, self.crowded = self.even.where(~is_crowded), self.even.where(is_crowded)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle some of the measured rows so that those of one key and hour are in one ``TASK``."""
+        return gather(rows, HOUR, self._sizes, self._hash, self._task_bytes)
 
 
 def candidate(columns: Sequence[str], key: Sequence[str], wanted: Sequence[str]) -> Column:

@@ -4,15 +4,17 @@ from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from areapulse.feeds import AREA, CHARGER, EVENT, FACILITY_FEEDS, POPULATION, ROAD, STAMP, WEATHER, Feed
-from areapulse.functions.clock import stamp_hour
+from areapulse.functions.clock import HOUR
+from areapulse.functions.values import quoted
 from areapulse.operators.columns import filled_counts
+from areapulse.operators.dedup import HourLayout
 from areapulse.operators.joins import join_back
-from areapulse.operators.layout import stack, stack_tables
+from areapulse.operators.layout import TASK, TASK_BYTES, stack, stack_tables
 from areapulse.sources.inputs import read_bronze_tables
 
 # The columns that the documentation of the silver tables' sources lists.
@@ -83,17 +85,29 @@ def column_profile(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     return names.join(profile, ["table_name", "position"], "left").drop("position").fillna(0, counts)
 
 
-def dedup_conflicts(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+def dedup_conflicts(tables: Mapping[Feed, DataFrame], task_bytes: int = TASK_BYTES // 3) -> DataFrame:
     """How many rows each area loses to deduplication, and why.
 
     A row is dropped for coming ``later`` than the kept one or, under the same stamp, because an
-    ``other_area`` or the ``same_area`` reported the key too. Each table is scanned once, for
-    counts from which the kept rows follow as well.
+    ``other_area`` or the ``same_area`` reported the key too. The keys are measured, then shuffled once
+    into tasks of about ``task_bytes``, which hold them three times over to count and sort them. Only
+    hours with a hot key are counted before their shuffle instead, and joined with their kept rows.
     """
-    group = ["hour", "table_name", "key"]
-    rows = stack_tables(tables, lambda feed: [F.array(*feed.key).alias("key"), stamp_hour().alias("hour"), STAMP, AREA])
-    counts = rows.groupBy(*group, STAMP, AREA).agg(F.count("*").alias("rows"))
-    groups = counts.groupBy(*group).agg(F.min(F.struct(STAMP, AREA)).alias("kept"), F.sum("rows").alias("total"))
+
+    def columns(feed: Feed) -> list[Column | str]:
+        return [STAMP, AREA, *(F.col(name).alias(f"key_{place}") for place, name in enumerate(feed.key))]
+
+    rows = stack_tables(tables, columns)
+    keys = [name for name in rows.columns if name.startswith("key_")]
+    layout = HourLayout(rows, [*keys, "table_name"], task_bytes)
+    group, kept, copies = [*keys, "table_name", quoted(HOUR)], F.min(F.struct(STAMP, AREA)), F.count("*").alias("rows")
+
+    counts = layout.gather(layout.even).groupBy(*group, quoted(TASK), STAMP, AREA).agg(copies)
+    counts = counts.withColumn("kept", kept.over(Window.partitionBy(*group, quoted(TASK))))
+    if layout.crowded is not None:
+        hot = layout.crowded.groupBy(*group, STAMP, AREA).agg(copies).withColumnRenamed(HOUR, "hour")
+        on = [*keys, "table_name", "hour"]
+        counts = stack([counts, join_back(hot, hot.groupBy(*on).agg(kept.alias("kept")), on)])
     reason = (
         F.when(F.col(STAMP) != F.col("kept")[STAMP], "later")
         .when(F.col(AREA).eqNullSafe(F.col("kept")[AREA]), "same_area")
@@ -101,8 +115,7 @@ def dedup_conflicts(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     )
     dropped = F.col("rows") - (reason == "same_area").cast("int")
     return (
-        join_back(counts, groups.where(F.col("total") > 1), group)
-        .groupBy("table_name", AREA, reason.alias("reason"))
+        counts.groupBy("table_name", AREA, reason.alias("reason"))
         .agg(F.sum(dropped).alias("dropped_rows"))
         .where(F.col("dropped_rows") > 0)
     )

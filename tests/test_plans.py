@@ -118,3 +118,18 @@ def test_size_estimates_do_not_compound_in_a_loop_of_self_joins(spark):
 def test_a_scan_with_enough_splits_is_not_shuffled_to_spread_it(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert "Exchange" not in plan_of(spread(rows))
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_the_conflict_report_has_tasks_by_size_and_joins_only_for_a_hot_key(spark, copies):
+    sightings = [("A", at(10)), ("B", at(10)), ("B", at(10, 5))]
+    docks = [(str(dock), *sighting) for dock in range(400) for sighting in sightings]
+    docks += [(None, area, at(11)) for area in (None, None, *"C" * copies)]
+    rows = bronze(spark, BIKE, [dict(zip(BIKE.columns[:3], dock, strict=True)) for dock in docks])
+    report = bronze_audits.dedup_conflicts({BIKE: rows}, task_bytes=10_000)
+
+    plan = plan_of(report)
+    assert int(re.search(r"shufflepartitionidpassthrough\(.*, (\d+)\)", plan)[1]) >= 12
+    assert ("Inner" in plan) == (copies > 1)
+    expected = [("B", "other_area", 400), ("B", "later", 400), (None, "same_area", 1), ("C", "other_area", copies)]
+    assert rows_of(report.drop("table_name")) == dict.fromkeys(expected, 1)
