@@ -1,6 +1,7 @@
 """Importing bronze history from an older loader, which stored nulls and lists as Python prints them."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 import pyarrow as pa
@@ -13,9 +14,9 @@ from areapulse.feeds import AREA, LIST_COLUMNS, STAMP, Feed
 from areapulse.functions import printed_lists
 from areapulse.functions.values import quoted
 from areapulse.operators.layout import spread, stack
-from areapulse.session import cached, in_parallel
+from areapulse.session import in_parallel
 from areapulse.sources.inputs import create_bronze
-from areapulse.sources.scratch import checkpoint
+from areapulse.sources.scratch import checkpoint, staged
 from areapulse.sources.tables import Change
 from areapulse.sources.warehouse import Warehouse
 
@@ -53,8 +54,7 @@ def import_legacy(warehouse: Warehouse, export: Mapping[Feed, DataFrame], export
 def _import_table(change: Change, export: Mapping[Feed, DataFrame], feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Append one table, whose lists are read once. Returns its counts per column and its unreadable lists."""
     names, table_name = export[feed].columns, F.lit(feed.table).alias("table_name")
-    lists = {_read_as(name): _read_list(F.col(name)) for name in names if name in LIST_COLUMNS}
-    with cached(spread(export[feed]).withColumns(lists) if lists else export[feed]) as rows:
+    with _with_lists_read(export[feed]) as rows:
         create_bronze(change, feed)
         change.append(feed.table, rows.select(*(_imported(name).alias(name) for name in names)))
 
@@ -65,6 +65,16 @@ def _import_table(change: Change, export: Mapping[Feed, DataFrame], feed: Feed)
         return checkpoint(report), checkpoint(rows.select(table_name, AREA, STAMP, found).dropna(subset="content"))
 
 
+def _with_lists_read(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The rows with what was read from their list columns, staged. A text that became JSON is left empty."""
+    lists = [name for name in rows.columns if name in LIST_COLUMNS]
+    if not lists:
+        return nullcontext(rows)
+    rows = spread(rows).withColumns({_read_as(name): _read_list(F.col(name)) for name in lists})
+    unread = {name: F.when(_of_list(name, "json").isNull(), F.col(name)).otherwise("") for name in lists}
+    return staged(rows.withColumns(unread))
+
+
 def _read_list(text: Column) -> Column:
     to_json, list_type = printed_lists.to_json, _LIST
 

@@ -1,6 +1,8 @@
 """Working space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_scratch_folder(rows.sparkSession)
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in a new scratch table within the block.
+
+    Unlike a cache, of which a task reads a whole block, it is compressed and read by split and column.
+    """
+    folder = new_scratch_folder(rows.sparkSession)
+    try:
+        rows.write.parquet(folder.uri)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    finally:
+        folder.remove()

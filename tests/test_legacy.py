@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from areapulse.feeds import BIKE, CHARGER
 from areapulse.functions.printed_lists import to_json
 from areapulse.plans.legacy import UNREADABLE_LISTS, import_legacy
-from tests.support import at, bag, bronze, rows_of
+from areapulse.sources.tables import Change
+from tests.support import at, bag, bronze, plan_of, rows_of
 
 TEXTS = st.text() | st.text("'\"\\ Noe\n")
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS
@@ -53,3 +54,17 @@ def test_an_import_converts_reports_and_happens_once(spark, warehouse):
     assert rows_of(warehouse.read(UNREADABLE_LISTS)) == bag(
         *[(CHARGER.table, "A", at(1), "charger_details", "[{'cut", "old")] * 2
     )
+
+
+def test_an_import_neither_caches_a_table_nor_reads_its_lists_again(spark, warehouse, monkeypatch):
+    plans, append = [], Change.append
+
+    def watched(change, name, rows):
+        plans.append(plan_of(rows))
+        append(change, name, rows)
+
+    monkeypatch.setattr(Change, "append", watched)
+    export = {CHARGER: bronze(spark, CHARGER, [{"charger_details": "[None]"}]), BIKE: bronze(spark, BIKE, [{}])}
+    import_legacy(warehouse, export, "old")
+    assert plans and not any("InMemoryTableScan" in plan or "ArrowEvalPython" in plan for plan in plans)
+    assert rows_of(warehouse.read(CHARGER.table), "charger_details") == bag(("[null]",))
