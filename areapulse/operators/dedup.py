@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from areapulse.feeds import AREA, STAMP, Feed
 from areapulse.functions.clock import HOUR, hour_or_undated, stamp_hour, with_hour
 from areapulse.functions.values import is_known_key, quoted
-from areapulse.operators.layout import TASK_BYTES, gather, row_bytes, stack
+from areapulse.operators.layout import TASK, TASK_BYTES, gather, row_bytes, stack
 
 # The keys of an hour are measured in this many lanes. One that stands out holds a hot key.
 _LANES = 64
@@ -68,10 +68,24 @@ def first_per_hour(rows: DataFrame, key: Sequence[str], wanted: Sequence[str] |
     Keys compare exactly and null is one key. Rows with invalid stamps form one more group per key.
     """
     wanted = wanted or rows.columns
-    groups = rows.groupBy(stamp_hour().alias("snap.hour"), *key)
+    groups = rows.groupBy(stamp_hour().alias(HOUR), *key)
     return first_rows(groups, rows.columns, key, wanted).select(*map(quoted, wanted))
 
 
+def first_rows_by_hour(rows: DataFrame, key: Sequence[str], task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The rows of ``first_per_hour`` with their ``HOUR``, each hour in as few tasks as its size allows.
+
+    One shuffle serves both to deduplicate the rows and to store them by hour. Only the hours with a
+    hot key are reduced by a shuffle of their own first. ``task_bytes`` changes only the cost.
+    """
+    layout = HourLayout(rows, key, task_bytes)
+    reduced = layout.even
+    if layout.crowded is not None:
+        reduced = stack([reduced, first_per_hour(layout.crowded.drop(HOUR), key).withColumn(HOUR, hour_or_undated())])
+    groups = layout.gather(reduced).groupBy(quoted(HOUR), quoted(TASK), *key)
+    return first_rows(groups, rows.columns, key, rows.columns).select(*map(quoted, [*rows.columns, HOUR]))
+
+
 def hours_of(rows: DataFrame) -> list[int]:
     """The hour numbers that occur. How many depends on the time covered, not on the number of rows."""
     return [hour for (hour,) in rows.select(hour_or_undated()).distinct().collect()]

@@ -22,7 +22,7 @@ from areapulse.feeds import (
     Feed,
 )
 from areapulse.functions.clock import hour_start, stamp_hour
-from areapulse.operators.dedup import first_per_hour, hours_of
+from areapulse.operators.dedup import first_rows_by_hour, hours_of
 from areapulse.operators.layout import stack, stack_tables
 from areapulse.plans.ingest import load_documents
 from areapulse.session import in_parallel
@@ -56,7 +56,7 @@ def merge_hours(change: Change, feed: Feed, arrived: DataFrame | None = None, ke
         touched = hours_of(rows)
         _log.info("merging %d hours of %s", len(touched), feed.table)
         rows = stack([change.read_hours(feed.table, touched, columns), rows])
-    change.replace_hours(feed.table, first_per_hour(rows, feed.key))
+    change.replace_hours(feed.table, first_rows_by_hour(rows, feed.key))
 
 
 def hourly_row_counts(versions: Mapping[str, Snapshot]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from areapulse.functions.clock import hour_or_undated
+from areapulse.functions.clock import HOUR
 from areapulse.functions.values import quoted
 from areapulse.operators.layout import stack
 from areapulse.sources.folders import Folder, NewFolder
@@ -23,8 +23,6 @@ from areapulse.sources.folders import Folder, NewFolder
 # The map in which a load stores the undeclared members, by column name. No such name has a dot.
 FURTHER = "further.members"
 
-_HOUR = "snap.hour"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -188,12 +186,12 @@ class Change(Snapshot):
     def replace_hours(self, name: str, rows: DataFrame) -> None:
         """Let ``rows`` replace all unmerged rows and the hours that they lie in. They decide the table's columns.
 
-        Each hour is gathered first, so it gets as many files as its size asks for, not one per task.
+        The rows come gathered by their column ``HOUR``, which names their folder: an hour gets a file per task.
         """
-        by_hour = rows.withColumn(_HOUR, hour_or_undated()).hint("rebalance", F.col(quoted(_HOUR)))
-        table, (write, parts) = self.create(name, rows.schema), self._write_parts(name, by_hour, _HOUR)
+        schema = rows.drop(HOUR).schema
+        table, (write, parts) = self.create(name, schema), self._write_parts(name, rows, HOUR)
         hours = table.hours | {part_value(part): part for part in parts}
-        self.tables[name] = replace(table, folders=[], adopted=[], hours=hours).with_write(write, rows.schema, [])
+        self.tables[name] = replace(table, folders=[], adopted=[], hours=hours).with_write(write, schema, [])
 
     def drop_parts(self, name: str, places: Collection[str]) -> None:
         """Take some hours or folders out of a table. Their files stay for the readers of older versions."""

@@ -2,11 +2,14 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from areapulse.feeds import BIKE, EVENT
-from areapulse.functions.clock import UNDATED
-from areapulse.operators.dedup import first_per_hour
+from areapulse.functions.clock import HOUR, UNDATED
+from areapulse.operators.dedup import first_per_hour, first_rows_by_hour
 from areapulse.plans.dedup import deduplicate
-from tests.support import append, at, bag, bronze, rows_of
+from areapulse.sources.tables import Change
+from tests.support import append, at, bag, bronze, plan_of, rows_of
 
 
 def dock(key, stamp, area="A", **values):
@@ -89,3 +92,28 @@ def test_a_dropped_late_column_stays_dropped_when_its_name_comes_again(spark, wa
         deduplicate(warehouse, keep_late_columns=keep)
     expected = bag((at(10), None), (at(11), None), (at(12), "12"))
     assert rows_of(warehouse.read(BIKE.table), "create_at", "late") == expected
+
+
+def test_rows_are_shuffled_once_on_their_way_into_their_hours(spark, warehouse, monkeypatch):
+    append(warehouse, BIKE, bronze(spark, BIKE, [dock(key, at(hour)) for key in "SST" for hour in range(3)]))
+    plans, write = [], Change._write
+
+    def watched(change, name, rows, *part):
+        plans.append(plan_of(rows))
+        return write(change, name, rows, *part)
+
+    monkeypatch.setattr(Change, "_write", watched)
+    deduplicate(warehouse)
+    assert [plan.count("ShuffleQueryStage") for plan in plans] == [1]
+    assert warehouse.read(BIKE.table).count() == 6
+
+
+def test_a_large_hour_is_split_and_a_hot_key_is_reduced_before_it_is_gathered(spark):
+    docks = [dock(str(key), at(10, minute)) for key in range(400) for minute in (0, 5)]
+    docks += [dock(None, at(11), str(area)) for area in range(500)] + [dock("S", "soon"), dock("S", None)]
+    rows = bronze(spark, BIKE, docks)
+    first = first_rows_by_hour(rows, BIKE.key, task_bytes=10_000)
+
+    assert rows_of(first.drop(HOUR)) == rows_of(first_per_hour(rows, BIKE.key))
+    assert max(rows_of(first, F.spark_partition_id()).values()) < 60
+    assert "partial_min" in plan_of(first).split("Exchange hashpartitioning")[1]
