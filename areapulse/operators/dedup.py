@@ -3,13 +3,14 @@
 The row that stays is the one with the smallest stamp; ties go to the smallest row, comparing the
 columns left to right with nulls first, so the choice never depends on row order. It is found with
 ``min`` over a struct. Unlike a window, that aggregate also runs before the shuffle, so a key with
-millions of copies sends one row per task.
+millions of copies sends one row per task. Rows that are gathered already are only sorted and ranked.
 """
 
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from areapulse.feeds import AREA, STAMP, Feed
@@ -20,6 +21,9 @@ from areapulse.operators.layout import TASK, TASK_BYTES, gather, row_bytes, stac
 # The keys of an hour are measured in this many lanes. One that stands out holds a hot key.
 _LANES = 64
 
+_RANK = "dedup.rank"
+_KNOWN_HOURS = pa.schema([("known.stamp", pa.string()), ("known.hour", pa.int32())])
+
 
 class HourLayout:
     """Some rows, measured by clock hour so that tasks of bounded size can each get whole keys of few hours.
@@ -32,12 +36,13 @@ class HourLayout:
         self._hash, self._task_bytes = F.xxhash64(*key), task_bytes
         lanes = rows.groupBy(STAMP, F.pmod(self._hash, F.lit(_LANES)).alias("lane"))
         lanes = lanes.agg(F.sum(row_bytes(rows.columns)).alias("bytes"))
-        lanes = lanes.groupBy(hour_or_undated().alias("hour"), "lane").agg(F.sum("bytes").alias("bytes"))
-        hours = lanes.groupBy("hour").agg(F.sum("bytes"), F.max("bytes")).collect()
-        self._sizes = [(hour, size, ceil(size / task_bytes)) for hour, size, _ in hours]
+        main_stamp = F.max_by(STAMP, "bytes").alias(STAMP)
+        lanes = lanes.groupBy(hour_or_undated().alias("hour"), "lane").agg(F.sum("bytes").alias("bytes"), main_stamp)
+        hours = lanes.groupBy("hour").agg(F.sum("bytes"), F.max("bytes"), main_stamp).collect()
+        self._sizes = [(hour, size, ceil(size / task_bytes)) for hour, size, *_ in hours]
 
-        self.even, self.crowded = rows.withColumn(HOUR, hour_or_undated()), None
-        if crowded := [hour for hour, size, fullest in hours if fullest - size / _LANES > task_bytes]:
+        self.even, self.crowded = _with_hours(rows, {stamp: hour for hour, *_, stamp in hours}), None
+        if crowded := [hour for hour, size, fullest, _ in hours if fullest - size / _LANES > task_bytes]:
             is_crowded = F.col(quoted(HOUR)).isin(crowded)
             self.even, self.crowded = self.even.where(~is_crowded), self.even.where(is_crowded)
 
@@ -46,6 +51,14 @@ class HourLayout:
         return gather(rows, HOUR, self._sizes, self._hash, self._task_bytes)
 
 
+def _with_hours(rows: DataFrame, known: Mapping[str | None, int]) -> DataFrame:
+    """Add ``HOUR``. All rows of a batch share a stamp, so the ``known`` ones are looked up and only the rest parsed."""
+    stamp, hour = (F.col(quoted(name)) for name in _KNOWN_HOURS.names)
+    hours = rows.sparkSession.createDataFrame(pa.table([list(known), list(known.values())], schema=_KNOWN_HOURS))
+    matched = rows.join(F.broadcast(hours), F.col(STAMP) == stamp, "left")
+    return matched.withColumn(HOUR, F.coalesce(hour, hour_or_undated())).drop(*_KNOWN_HOURS.names)
+
+
 def candidate(columns: Sequence[str], key: Sequence[str], wanted: Sequence[str]) -> Column:
     """A struct that orders the rows of one key by stamp and then by ``columns``.
 
@@ -82,8 +95,10 @@ def first_rows_by_hour(rows: DataFrame, key: Sequence[str], task_bytes: int = TA
     reduced = layout.even
     if layout.crowded is not None:
         reduced = stack([reduced, first_per_hour(layout.crowded.drop(HOUR), key).withColumn(HOUR, hour_or_undated())])
-    groups = layout.gather(reduced).groupBy(quoted(HOUR), quoted(TASK), *key)
-    return first_rows(groups, rows.columns, key, rows.columns).select(*map(quoted, [*rows.columns, HOUR]))
+    ties = (quoted(name) for name in rows.columns if name != STAMP and name not in key)
+    rivals = Window.partitionBy(quoted(HOUR), quoted(TASK), *key).orderBy(STAMP, *ties)
+    ranked = layout.gather(reduced).withColumn(_RANK, F.row_number().over(rivals))
+    return ranked.where(F.col(quoted(_RANK)) == 1).select(*map(quoted, [*rows.columns, HOUR]))
 
 
 def hours_of(rows: DataFrame) -> list[int]:

@@ -27,6 +27,7 @@ from areapulse.operators.layout import stack, stack_tables
 from areapulse.operators.ledger import Load, is_due
 from areapulse.session import cached
 from areapulse.sources.inputs import adopt_history, create_bronze, read_areas, read_payloads
+from areapulse.sources.scratch import staged
 from areapulse.sources.tables import FURTHER, Snapshot
 from areapulse.sources.warehouse import Warehouse
 
@@ -64,8 +65,8 @@ def load_documents(
     or restarted load adds nothing twice. With the ``listings`` of ``list_batches``, unchanged batches
     are not even scanned.
 
-    The documents are decoded once and cached with a column per section, so each table's write
-    reads only its own records.
+    The documents are decoded once and staged with a column per section, so each table's write
+    reads only its own records. From a cache that has outgrown the memory, each would read them all.
     """
     with warehouse.change() as change:
         load = Load(change, payloads, [*(feed.table for feed in feeds), QUARANTINE], listings)
@@ -73,7 +74,7 @@ def load_documents(
             return
         for feed in feeds:
             create_bronze(change, feed)
-        with cached(with_records(load.documents(), areas, feeds)) as screened:
+        with staged(with_records(load.documents(), areas, feeds)) as screened:
             records = {feed.table: bronze_rows(screened, feed) for feed in feeds}
             load.append(screened, {**records, QUARANTINE: rejected(screened)})
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from areapulse.sources.folders import Folder, NewFolder
+from areapulse.sources.parquet import write_parquet
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -54,7 +55,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """
     folder = new_scratch_folder(rows.sparkSession)
     try:
-        rows.write.parquet(folder.uri)
+        write_parquet(rows, folder.uri)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
     finally:
         folder.remove()

@@ -19,6 +19,7 @@ from areapulse.functions.clock import HOUR
 from areapulse.functions.values import quoted
 from areapulse.operators.layout import stack
 from areapulse.sources.folders import Folder, NewFolder
+from areapulse.sources.parquet import write_parquet
 
 # The map in which a load stores the undeclared members, by column name. No such name has a dot.
 FURTHER = "further.members"
@@ -202,7 +203,7 @@ class Change(Snapshot):
     def _write(self, name: str, rows: DataFrame, *part: str) -> str:
         folder = NewFolder(self.spark, f"{self.root}/{name}")
         self.written.append(folder)
-        rows.write.parquet(folder.uri, partitionBy=list(part) or None)
+        write_parquet(rows, folder.uri, *part)
         return folder.name
 
     def _write_parts(self, name: str, rows: DataFrame, part: str) -> tuple[str, list[str]]:
