@@ -25,7 +25,7 @@ from areapulse.functions.clock import hour_start, stamp_hour
 from areapulse.operators.dedup import first_rows_by_hour, hours_of
 from areapulse.operators.layout import stack, stack_tables
 from areapulse.plans.ingest import load_documents
-from areapulse.session import in_parallel
+from areapulse.session import SMALL_SPLITS, defaults, in_parallel
 from areapulse.sources.inputs import adopt_history, create_bronze, read_areas, read_payloads
 from areapulse.sources.tables import Change, Snapshot
 from areapulse.sources.warehouse import Warehouse
@@ -39,8 +39,11 @@ def deduplicate(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, keep_late_c
     Only the hours that those rows touch are read and written, so an hourly run costs an hour of
     data and not the history. The tables end up as if they were deduplicated from scratch. Columns
     that were added late are dropped unless ``keep_late_columns`` is set.
+
+    Scans are cut small unless the session sets a split size: a task that shuffles to hundreds of
+    others buffers its rows, and would write them to disk twice if they outgrew its memory.
     """
-    with warehouse.change() as change:
+    with defaults(warehouse.spark, SMALL_SPLITS), warehouse.change() as change:
         due = [feed for feed in feeds if feed.table in change.tables and change.tables[feed.table].unmerged]
         in_parallel(change.spark, partial(merge_hours, change, keep_late_columns=keep_late_columns), due)
 

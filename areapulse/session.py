@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Stored text unpacks to dozens of times its size, so Spark's own split of 128 MB gives a task gigabytes of rows.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Without ``master``, spark-submit decides where it runs."""
@@ -40,6 +43,19 @@ def in_parallel[K, V](spark: SparkSession, action: Callable[[K], V], items: Iter
     return {item: future.result() for item, future in futures.items()}
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block, the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block. Lost blocks are computed again."""

@@ -1,7 +1,6 @@
 """Reading input tables as streams, and starting streaming queries into a table or a callback."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
 from threading import Lock
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 from areapulse.feeds import Feed
 from areapulse.functions.clock import stamp_seconds
 from areapulse.functions.values import computed_once
+from areapulse.session import defaults
 from areapulse.sources.folders import Folder
 from areapulse.sources.inputs import PAYLOAD_SCHEMA, PAYLOADS, locate, text_schema
 
@@ -98,18 +98,6 @@ def _start(
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # State partitions are never coalesced, so one per core is a better default than Spark's 200.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _STARTING, _defaults(spark, {**partitions, **settings}):
+    # A starting query keeps a copy of the settings.
+    with _STARTING, defaults(spark, {**partitions, **settings}):
         return writer.option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, within the block, the settings that the session leaves open. A starting query keeps a copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,15 +1,21 @@
 """What keeps the time and the disk traffic of the hourly job in step with its input."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from areapulse.feeds import BIKE, PARKING
 from areapulse.functions.clock import HOUR
 from areapulse.operators.dedup import first_rows_by_hour
 from areapulse.plans.dedup import deduplicate
 from areapulse.plans.ingest import load_documents
+from areapulse.session import defaults
 from areapulse.sources.folders import Folder
+from areapulse.sources.inputs import adopt_history
 from areapulse.sources.tables import Change
-from tests.support import append, area_list, at, bag, bronze, document, payloads, plan_of, rows_of
+from tests.support import append, area_list, at, bag, bronze, document, land, payloads, plan_of, rows_of, text_table
+
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def test_each_table_reads_only_its_own_section_of_the_decoded_documents(spark, warehouse, monkeypatch):
@@ -55,3 +61,22 @@ def test_stored_hours_are_compressed_without_a_dictionary(spark, warehouse, tmp_
     (file,) = tmp_path.rglob(f"{HOUR}=*/*.parquet")
     columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
     assert {(column["compression"], column["has_dictionary_page"]) for column in columns} == {("ZSTD", False)}
+
+
+@pytest.mark.parametrize(("chosen", "files_per_task"), [({}, 4), ({SPLIT_SIZE: "8m"}, 2)])
+def test_a_history_is_shuffled_from_small_splits(spark, warehouse, inbox, monkeypatch, chosen, files_per_task):
+    for key in range(40):
+        land(inbox, BIKE.table, text_table(BIKE.columns, [{"sbike_spot_id": str(key), "create_at": at(9)}]))
+    adopt_history(warehouse, inbox, [BIKE])
+    tasks = []
+
+    def watched(rows, key):
+        tasks.extend(rows_of(rows, F.spark_partition_id()).values())
+        return first_rows_by_hour(rows, key)
+
+    monkeypatch.setattr("areapulse.plans.dedup.first_rows_by_hour", watched)
+    with defaults(spark, chosen):
+        deduplicate(warehouse)
+        assert spark.conf.get(SPLIT_SIZE, None) == chosen.get(SPLIT_SIZE)
+    assert max(tasks) == files_per_task
+    assert warehouse.read(BIKE.table).count() == 40
