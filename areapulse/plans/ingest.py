@@ -25,7 +25,7 @@ from areapulse.operators.columns import filled_counts
 from areapulse.operators.documents import OK, with_records, with_root
 from areapulse.operators.layout import stack, stack_tables
 from areapulse.operators.ledger import Load, is_due
-from areapulse.session import cached
+from areapulse.session import SMALL_SPLITS, cached, defaults
 from areapulse.sources.inputs import adopt_history, create_bronze, read_areas, read_payloads
 from areapulse.sources.scratch import staged
 from areapulse.sources.tables import FURTHER, Snapshot
@@ -67,8 +67,9 @@ def load_documents(
 
     The documents are decoded once and staged with a column per section, so each table's write
     reads only its own records. From a cache that has outgrown the memory, each would read them all.
+    Scans are cut small, which also keeps the appended files small enough for the tasks that shuffle them.
     """
-    with warehouse.change() as change:
+    with defaults(warehouse.spark, SMALL_SPLITS), warehouse.change() as change:
         load = Load(change, payloads, [*(feed.table for feed in feeds), QUARANTINE], listings)
         if not load.is_needed:
             return

@@ -11,9 +11,22 @@ from areapulse.plans.dedup import deduplicate
 from areapulse.plans.ingest import load_documents
 from areapulse.session import defaults
 from areapulse.sources.folders import Folder
-from areapulse.sources.inputs import adopt_history
+from areapulse.sources.inputs import PAYLOADS, adopt_history, read_payloads
 from areapulse.sources.tables import Change
-from tests.support import append, area_list, at, bag, bronze, document, land, payloads, plan_of, rows_of, text_table
+from tests.support import (
+    append,
+    area_list,
+    at,
+    bag,
+    bronze,
+    document,
+    land,
+    payload_table,
+    payloads,
+    plan_of,
+    rows_of,
+    text_table,
+)
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
@@ -80,3 +93,14 @@ def test_a_history_is_shuffled_from_small_splits(spark, warehouse, inbox, monkey
         assert spark.conf.get(SPLIT_SIZE, None) == chosen.get(SPLIT_SIZE)
     assert max(tasks) == files_per_task
     assert warehouse.read(BIKE.table).count() == 40
+
+
+def test_a_load_appends_files_that_do_not_grow_with_the_backlog(spark, warehouse, inbox):
+    fetches = payload_table([(1, "A", at(10), document(PRK_STTS={"PRK_CD": str(lot)})) for lot in range(128)])
+    for place in range(len(fetches)):
+        land(inbox, PAYLOADS, fetches.slice(place, 1))
+    load_documents(warehouse, read_payloads(spark, inbox), area_list(spark, "A"), [PARKING])
+
+    rows_per_file = rows_of(warehouse.read(PARKING.table), F.input_file_name())
+    assert rows_per_file.total() == 128 and max(rows_per_file.values()) <= 16
+    assert spark.conf.get(SPLIT_SIZE, None) is None
